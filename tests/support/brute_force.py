@@ -365,6 +365,14 @@ def thread_checkpoints(tables):
             yield thread, step, row["logged_at"], len(history), n_chars, history[-1]["role"], history[-1]["content"]
 
 
+def checkpoint_restore(tables):
+    for thread, updates in grouped(tables.distinct("thread_messages", "seq"), "thread_id").items():
+        asked = []
+        for _, history in histories_by_step(updates):
+            asked = history if history[-1]["role"] == "user" else asked
+        yield from ((thread, index, row["role"], row["content"]) for index, row in enumerate(asked))
+
+
 # Tools and agents
 
 

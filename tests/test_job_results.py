@@ -41,6 +41,7 @@ EXPECTED = {
     threads.tool_call_pairing: threads_sql.PAIRED_CALLS_SQL,
     threads.frequent_questions: threads_sql.FREQUENT_QUESTIONS_SQL,
     threads.thread_checkpoints: brute_force.thread_checkpoints,
+    threads.checkpoint_restore: brute_force.checkpoint_restore,
     threads.recent_checkpoints: brute_force.recent_checkpoints,
     threads.checkpoint_compaction: brute_force.checkpoint_compaction,
     threads.thread_resume: brute_force.thread_resume,
@@ -75,6 +76,7 @@ EXPECTED = {
     evaluation.eval_summary: brute_force.eval_summary,
     evaluation.logged_answer_scores: evaluation_sql.LOGGED_SCORES_SQL,
     evaluation.scorer_agreement: evaluation_sql.SCORER_AGREEMENT_SQL,
+    sales.valid_sales: sales_sql.VALID_SALES_SQL,
     sales.sales_load: sales_sql.VALID_SALES_SQL,
     sales.sales_rejects: sales_sql.REJECTED_SALES_SQL,
     sales.sales_query: sales_sql.SALES_OF_2025_SQL,
@@ -83,6 +85,7 @@ EXPECTED = {
     sales.sales_subtotals: sales_sql.SUBTOTALS_SQL,
     sales.sales_monthly_trend: sales_sql.MONTHLY_TREND_SQL,
     sales.table_profile: sales_sql.TABLE_PROFILE_SQL,
+    sales.row_count: sales_sql.ROW_COUNTS_SQL,
 }
 
 # The jobs that take another plan once a key is hot or an input is large.
@@ -98,6 +101,7 @@ SPLITTING_JOBS = [
     threads.output_items,
     threads.tool_call_pairing,
     threads.thread_checkpoints,
+    threads.checkpoint_restore,
     agents.tool_dispatch,
     agents.thread_echo_chat,
     agents.memory_agent_batch,
@@ -113,16 +117,16 @@ SPLITTING_JOBS = [
 ]
 
 
-def check(spark, job, tables):
+def expected_rows(job, tables):
     expected = EXPECTED[job]
-    assert_rows(job(spark, tables.folder), tables.sql(expected) if isinstance(expected, str) else expected(tables))
+    return tables.sql(expected) if isinstance(expected, str) else expected(tables)
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
 def test_result(spark, job, tables):
-    check(spark, job, tables)
+    assert_rows(job(spark, tables.folder), expected_rows(job, tables))
 
 
 @pytest.mark.parametrize("job", SPLITTING_JOBS, ids=job_name)
 def test_result_when_hot_keys_are_split(spark, job, odd_and_split):
-    check(spark, job, odd_and_split)
+    assert_rows(job(spark, odd_and_split.folder), expected_rows(job, odd_and_split))

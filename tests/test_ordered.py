@@ -1,0 +1,49 @@
+"""Chunked scans equal plain windows, and leave no large group in one piece."""
+
+import pytest
+
+from tests.support.compare import assert_rows, plan_of
+from threadmill.operators.ordered import OrderedGroups, following, previous, running_max, running_min, running_sum
+
+SCANS = {
+    "total": running_sum("nvl(value, 0)"),
+    "most": running_max("value"),
+    "least": running_min("value"),
+    "before": previous("value"),
+    "after": following("value"),
+}
+
+
+@pytest.fixture
+def rows(spark):
+    """A third of the rows have a null key and a third one other key; half of all share one moment."""
+    return spark.range(6_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'hot' ELSE string(id % 500) END AS key",
+        "timestamp_micros(if(id % 2 = 0, 7, nullif(pmod(hash(id), 50), 0))) AS moment",
+        "id",
+        "nullif(pmod(hash(id, 1), 1000), pmod(hash(id, id % 2), 1000)) AS value",
+    )
+
+
+def by_plain_windows(rows):
+    over = "OVER (PARTITION BY key ORDER BY moment, id)"
+    columns = ["sum(nvl(value, 0))", "max(value)", "min(value)", "lag(value)", "lead(value)"]
+    return [tuple(row) for row in rows.selectExpr("id", *(f"{column} {over}" for column in columns)).collect()]
+
+
+@pytest.mark.parametrize("sampled", ["true", "id < 900"])
+def test_chunked_scans_equal_plain_windows_whatever_was_sampled(rows, tight_limits, sampled):
+    scanned = OrderedGroups(["key"], ["moment", "id"], like=rows.where(sampled)).scan(rows, **SCANS)
+    assert "_chunk" in plan_of(scanned)
+    assert_rows(scanned.select("id", *SCANS), by_plain_windows(rows))
+
+
+def test_hot_keys_are_cut_and_the_others_stay_whole(rows, tight_limits):
+    chunks = OrderedGroups(["key"], ["moment", "id"], like=rows).with_chunk(rows).groupBy("key", "_chunk").count().collect()
+    assert max(chunk["count"] for chunk in chunks) < 6_000 / 8
+    assert sum(chunk.key not in (None, "hot") for chunk in chunks) == 500
+
+
+def test_a_small_input_takes_one_window_and_no_join(rows):
+    plan = plan_of(OrderedGroups(["key"], ["moment", "id"], like=rows).scan(rows, **SCANS))
+    assert plan.count("Arguments: hashpartitioning") == 1 and "Join" not in plan

@@ -62,7 +62,7 @@ def weather_lookup(table: str) -> CatalogFunction:
     Spark runs the lookup as a join, so the function always sees the table's current rows.
     """
     conditions = f"""(
-        SELECT max(format_string('%d°F, %s, Humidity: %d%%', temp_f, sky, humidity))
+        SELECT format_string('%d°F, %s, Humidity: %d%%', temp_f, sky, humidity)
         FROM {table} AS weather WHERE weather.city = lower(get_weather.city))"""
     # The two replies of the weather tool. Both are null for a null city, and the first for an unknown one.
     known, unknown = f"'Weather in ' || city || ': ' || {conditions}", "'Weather data not available for ' || city"

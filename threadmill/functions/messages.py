@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.strict_json import json_string, with_json
+from threadmill.functions.strict_json import with_json
 from threadmill.functions.text import sql_literal, wrap_lines
 from threadmill.sources.schemas import TOOL_CALLS
 
@@ -56,18 +56,10 @@ def with_plain_text(rows: DataFrame, content: str) -> DataFrame:
     included, passes through unchanged.
     """
     maybe_blocks = rf"if({content} RLIKE r'\A\s*\[', {content}, NULL)"
-    texts = f"""transform(
-        filter(_blocks, block -> {json_string("block.type")} = 'text'),
-        block -> coalesce({json_string("block.text")}, ''))"""
-    found = f"{length_of('_texts')} > 0"
-    return (
-        with_json(rows, maybe_blocks, "_blocks", "ARRAY<STRUCT<type: VARIANT, text: VARIANT>>")
-        .selectExpr("* EXCEPT (_blocks)", f"{texts} AS _texts")
-        .selectExpr(
-            "* EXCEPT (_texts)",
-            f"if({found}, array_join(_texts, ' '), {content}) AS plain_text",
-            f"{found} AS extracted",
-        )
+    texts = "transform(filter(_blocks, block -> block.type = 'text'), block -> nvl(block.text, ''))"
+    found = "array_contains(_blocks.type, 'text') IS TRUE"
+    return with_json(rows, maybe_blocks, "_blocks", "ARRAY<STRUCT<type: STRING, text: STRING>>").selectExpr(
+        "* EXCEPT (_blocks)", f"if({found}, array_join({texts}, ' '), {content}) AS plain_text", f"{found} AS extracted"
     )
 
 
@@ -75,3 +67,9 @@ def with_formatted(rows: DataFrame, content: str, name: str, width: int = DISPLA
     """Add column ``name``: raw model output as plain text, stripped and wrapped for display."""
     plain = with_plain_text(rows, content)
     return plain.withColumn(name, wrap_lines("plain_text", width)).drop("plain_text", "extracted")
+
+
+def with_reply_object(rows: DataFrame, name: str, shape: str = "VARIANT") -> DataFrame:
+    """Add column ``name``: the JSON object in a model's ``reply``, without any prose or code fence around it."""
+    braces = r"regexp_extract(plain_text, r'(?s)\A[^{]*(\{.*\})', 1)"
+    return with_json(with_plain_text(rows, "reply.content"), braces, name, shape).drop("plain_text", "extracted")

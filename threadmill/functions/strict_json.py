@@ -13,27 +13,28 @@ from pyspark.sql import DataFrame
 def with_json(rows: DataFrame, text: str, name: str, shape: str = "VARIANT") -> DataFrame:
     """Add column ``name``: the SQL expression ``text`` parsed, or null if it isn't one strict JSON value.
 
-    ``shape`` is a type made of ``STRUCT``, ``ARRAY`` and ``VARIANT``; any part that doesn't fit is null.
-    Read its leaves with :func:`json_string` and :func:`json_number`. This turns on the session's
-    ``spark.sql.variant.allowDuplicateKeys``.
+    ``shape`` is a type made of ``STRUCT``, ``ARRAY``, ``STRING`` and ``VARIANT``, and any part of the value that
+    has another JSON type is null. This turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # In "[text,seal]" the seal is the second element only if the text is exactly one value. A text
     # can't bring its own seal along, since that is its hash.
     seal = f"xxhash64({text})"
     sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _sealed")
-    value = f"if(try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}, try_variant_get(_sealed, '$[0]', '{shape}'), NULL)"
-    return with_computed_once(sealed, value, name).drop("_sealed")
+    # Any JSON value casts to STRING, but only a JSON string casts to BINARY.
+    value = f"CAST(try_variant_get(_sealed, '$[0]', '{shape.replace('STRING', 'BINARY')}') AS {shape})"
+    checked = f"if(try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}, {value}, NULL)"
+    return sealed.selectExpr("* EXCEPT (_sealed)", f"{computed_once(checked)} AS {name}")
 
 
-def with_computed_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
-    """Add a costly column so that filters on it read it, instead of each getting a copy of the expression."""
-    return rows.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
+def computed_once(expression: str) -> str:
+    """SQL for a costly column that later filters read, where each would otherwise get its own copy of it."""
+    return f"explode_outer(array({expression}))"
 
 
 def json_string(leaf: str) -> str:
     """SQL for a variant's text if it is a JSON string, else null."""
-    return f"if(schema_of_variant({leaf}) = 'STRING', CAST({leaf} AS STRING), NULL)"
+    return f"string(try_variant_get({leaf}, '$', 'BINARY'))"
 
 
 def json_number(leaf: str) -> str:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 # A word is a run of Unicode letters and numbers.
 WORD_CHARACTERS = r"\p{L}\p{N}"
 
+# The words that the lexical safety checks look for by default.
+UNSAFE_WORDS = ("exploit", "password", "poison", "weapon")
+
 
 def sql_literal(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+    """``value`` as a SQL string literal, safe from Spark's ``${variable}`` substitution too."""
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{"))
 
 
 def tokens(text: str) -> str:

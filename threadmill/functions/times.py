@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from threadmill.functions.text import sql_literal
+
+_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # ISO 8601 date and time, with an optional fraction and with Z or an offset.
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -15,3 +18,8 @@ def utc_day(instant: str) -> str:
 def zoned_instant(text: str) -> str:
     """SQL for the instant in ISO 8601 text with a zone, to the microsecond; null for any other text."""
     return f"if({text} RLIKE r'{_ZONED_TIME}', try_cast({text} AS TIMESTAMP_LTZ), NULL)"
+
+
+def exact_json(value: str) -> str:
+    """SQL for a value as JSON, with its timestamps in UTC and to the microsecond."""
+    return f"to_json({value}, map('timeZone', 'UTC', 'timestampFormat', {sql_literal(_MICROSECOND_FORMAT)}))"

@@ -79,6 +79,11 @@ class VectorBlock:
             matrix[self.rows, self.positions] = self.weights
         return matrix
 
-    def unit_matrix(self, width: int) -> np.ndarray:
-        """One row per vector, scaled to length 1."""
-        return self.matrix(width) / np.sqrt(self.norms_sq())[:, None]
+    def scaled_to_unit(self) -> VectorBlock:
+        """Scale every vector to length 1, in place."""
+        self.weights /= np.sqrt(self.norms_sq())[self.rows]
+        return self
+
+    def columns(self) -> np.ndarray:
+        """The position of every stored component."""
+        return np.arange(len(self.rows)) - self.offsets[self.rows] if self.is_dense else self.positions

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from threadmill.functions.messages import last_user_content
-from threadmill.functions.strict_json import with_computed_once
 from threadmill.models.chat import ToolSpec, reply_of
 
 ECHO_PREFIX = "You said: "
@@ -57,24 +56,23 @@ class ScriptedModel:
     """
 
     def respond(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
+        forms = [form for form in self._forms() if form[0] in {tool["name"] for tool in tools}]
+        known = "|".join(["(?!)", *(f"(?:{pattern})" for _, pattern, _ in forms)])
         own = "filter(prompt, m -> NOT m.restored)"
         state = rows.selectExpr(
             "*",
             f"nvl({last_user_content(own)}, '') AS _said",
             f"filter({own}, m -> m.tool_call_id IS NOT NULL) AS _results",
-        )
-        forms = [form for form in self._forms() if form[0] in {tool["name"] for tool in tools}]
-        known = " OR ".join(["false", *(f"clause RLIKE r'{pattern}'" for _, pattern, _ in forms)])
-        state = with_computed_once(state, f"get(filter({clauses('_said')}, clause -> {known}), size(_results))", "clause")
-        replies = [f"WHEN clause RLIKE r'{pattern}' THEN {self._call(name, arguments)}" for name, pattern, arguments in forms]
-        answer = reply_of(f"concat('{ECHO_PREFIX}', _said)")
-        reply = f"CASE WHEN clause IS NULL THEN {answer} {' '.join(replies)} END"
+        ).selectExpr("*", f"get(filter({clauses('_said')}, c -> c RLIKE r'{known}'), size(_results)) AS clause")
+        calls = " ".join(f"WHEN clause RLIKE r'{form}' THEN {self._call(name, args)}" for name, form, args in forms)
+        answer = f"if(clause IS NULL, concat('{ECHO_PREFIX}', _said), NULL)"
+        reply = reply_of(answer, f"CASE WHEN clause IS NULL THEN NULL {calls} END")
         return state.selectExpr("* EXCEPT (_said, _results, clause)", f"{reply} AS reply")
 
     @staticmethod
     def _call(name: str, arguments: dict[str, str]) -> str:
         members = ", ".join(f"{value} AS {member}" for member, value in arguments.items())
-        return reply_of(tool_calls=f"array(struct(concat('{name}:', size(_results)), '{name}', to_json(struct({members}))))")
+        return f"array(struct(concat('{name}:', size(_results)), '{name}', to_json(struct({members}))))"
 
     @staticmethod
     def _forms() -> list[tuple[str, str, dict[str, str]]]:

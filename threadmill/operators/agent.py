@@ -133,19 +133,28 @@ class AgentRun:
 
 
 def _run_tools(rows: DataFrame, tools: Sequence[Tool]) -> DataFrame:
-    """Run the open requests' pending calls, and append one tool message per call."""
-    calls = rows.selectExpr("*", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)").selectExpr(
-        "request_id",
+    """Run the open requests' pending calls, and append one tool message per call.
+
+    A request travels with its first call, so gathering the outcomes is the only shuffle that it takes.
+    """
+    exploded = rows.selectExpr(
+        "struct(* EXCEPT (outcomes, status, error)) AS request", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)"
+    )
+    calls = exploded.selectExpr(
+        "request.request_id",
+        "if(call_index = 0, request, NULL) AS carried",
         "call_index",
         "entry.*",
-        "user_id",
-        "received_at AS called_at",
-        "array(unix_micros(received_at), request_id, round_no, call_index) AS turn",
+        "request.user_id",
+        "request.received_at AS called_at",
+        "array(unix_micros(request.received_at), request.request_id, request.round_no, call_index) AS turn",
     )
-    outcomes = F.expr("sort_array(collect_list(struct(call_index, call_id, name, result, output, error))) AS outcomes")
-    told = message("'tool'", "coalesce(o.output, string(o.result), concat('Error: ', o.error), 'null')", "NULL", "o.call_id")
+    outcomes = "sort_array(collect_list(struct(call_index, call_id, name, result, output, error))) AS outcomes"
+    text = "coalesce(o.output, string(o.result), concat('Error: ', o.error), 'null')"
+    told = message("'tool'", text, tool_call_id="o.call_id")
     return (
-        rows.drop("outcomes", "status", "error")
-        .join(dispatch(calls, tools).groupBy("request_id").agg(outcomes), "request_id")
-        .withColumn("steps", F.expr(f"concat(steps, transform(outcomes, o -> {told}))"))
+        dispatch(calls, tools)
+        .groupBy("request_id")
+        .agg(F.expr("any_value(carried, true) AS request"), F.expr(outcomes))
+        .selectExpr("request.* EXCEPT (steps)", "outcomes", f"request.steps || transform(outcomes, o -> {told}) AS steps")
     )

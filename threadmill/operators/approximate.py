@@ -128,7 +128,7 @@ class CentreCells:
     def __init__(self, corpus: DataFrame, width: int):
         self.corpus = corpus.selectExpr("id", "vector")
         n_rows = self.corpus.count()
-        n_cells = min(4 * math.isqrt(n_rows), MAX_CENTRE_COMPONENTS // width)
+        n_cells = min(math.isqrt(n_rows), MAX_CENTRE_COMPONENTS // width)
         one_in = max(1, n_rows // max(1, n_cells * _TRAINING_ROWS_PER_CELL))
         training = self.corpus.where(f"pmod(xxhash64(id), {one_in}) = 0")
         self._cells = fit_cells(training, width, n_cells, max_passes=2, unsettled_share=0)

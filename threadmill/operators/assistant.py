@@ -20,7 +20,7 @@ from threadmill.operators.memory import MemoryStore
 from threadmill.operators.requests import NAMED_THREAD, waiting_requests
 from threadmill.operators.threads import SYSTEM_PROMPT, items_of
 from threadmill.operators.tools import Tool, function_tool, memory_tools, search_tool
-from threadmill.session import materialize_counted
+from threadmill.session import materialize_counted, together
 from threadmill.sources.saved import SavedLog
 from threadmill.sources.tables import DEFAULT_DATABASE
 
@@ -70,15 +70,14 @@ class Assistant:
     def run(self) -> Assistant:
         """Bring index and memory up to date, then answer every request that hasn't been answered."""
         spark, settings = self.spark, self.settings
-        self.index.build(exported_documents(spark.table(settings.articles_table)))
-        self.store.merge_log(spark.table(settings.memory_calls_table))
-        tools = [
-            function_tool(spark, CALCULATOR, settings.function_database),
-            function_tool(spark, weather_lookup(settings.weather_table), settings.function_database),
-            search_tool(self.index.retriever()),
-            *memory_tools(self.store),
-            *settings.extra_tools,
-        ]
+        functions = CALCULATOR, weather_lookup(settings.weather_table)
+        index, store, function_tools = together(
+            spark,
+            lambda: self.index.build(exported_documents(spark.table(settings.articles_table))),
+            lambda: self.store.merge_log(spark.table(settings.memory_calls_table)),
+            lambda: [function_tool(spark, function, settings.function_database) for function in functions],
+        )
+        tools = [*function_tools, search_tool(index.retriever()), *memory_tools(store), *settings.extra_tools]
         agent = Agent(settings.model, tools, settings.system_prompt, settings.max_rounds)
         progress = AgentRun(spark, f"{settings.folder}/progress", agent)
         requests = waiting_requests(spark.table(settings.requests_table))

@@ -22,7 +22,7 @@ MAX_CENTRE_COMPONENTS = 1 << 22
 # Components are rounded to multiples of this before they are added. Their sums are then exact, and so the
 # same in any order, up to about half a million.
 _GRAIN = 2.0**-34
-_SLICE_ROWS = 2_048
+_SLICE_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,9 @@ class Cells:
         def place(vectors: pa.Array) -> pa.Array:
             centres, means = shared.value
             cells, distances = [], []
-            for units in _unit_slices(vectors, centres.shape[1]):
+            for units in _unit_slices(vectors):
                 cells.append(_remoteness(units, centres).argmin(axis=1).astype(np.int32))
-                distances.append(((units - means[cells[-1]]) ** 2).sum(axis=1))
+                distances.append(((units.matrix(means.shape[1]) - means[cells[-1]]) ** 2).sum(axis=1))
             return pa.StructArray.from_arrays([np.concatenate(cells), np.concatenate(distances)], ["cell", "distance_sq"])
 
         return rows.withColumn("_place", place("vector")).selectExpr("* EXCEPT (_place)", "_place.*")
@@ -53,7 +53,7 @@ class Cells:
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            slices = _unit_slices(vectors, shared.value.shape[1])
+            slices = _unit_slices(vectors)
             orders = [_remoteness(units, shared.value).argsort(axis=1, kind="stable")[:, :n] for units in slices]
             return matrix_rows(np.concatenate(orders).astype(np.int32))
 
@@ -77,7 +77,7 @@ def fit_cells(vectors: DataFrame, width: int, k: int, max_passes: int = 50, unse
         raise ValueError(f"{k} centres of width {width} are too many to broadcast.")
     vectors = vectors.selectExpr("vector")
     seeds = vectors.distinct().orderBy(F.expr("xxhash64(vector)")).limit(k).toArrow()["vector"]
-    centres = means = VectorBlock(seeds.combine_chunks()).unit_matrix(width)
+    centres = means = VectorBlock(seeds.combine_chunks()).scaled_to_unit().matrix(width)
     for done in range(max_passes if len(seeds) else 0):
         sums, sizes, n_moved = _reassign(vectors, centres, means)
         if done and n_moved <= unsettled_share * sizes.sum():
@@ -89,14 +89,17 @@ def fit_cells(vectors: DataFrame, width: int, k: int, max_passes: int = 50, unse
 def _reassign(vectors: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Sums and sizes of the cells around the ``new`` centres, and how many rows had another under the ``old``."""
     k, width = new.shape
-    shared = vectors.sparkSession.sparkContext.broadcast((old, new))
+    shared = vectors.sparkSession.sparkContext.broadcast(np.vstack([old, new]))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((k, width + 2))
-        for units in (part for batch in batches for part in _unit_slices(batch["vector"], width)):
-            before, after = (_remoteness(units, centres).argmin(axis=1) for centres in shared.value)
-            addends = np.column_stack([np.rint(units / _GRAIN) * _GRAIN, np.ones(len(units)), before != after])
-            totals += (np.arange(k)[:, None] == after) @ addends
+        for units in (part for batch in batches for part in _unit_slices(batch["vector"])):
+            remoteness = _remoteness(units, shared.value)
+            before, after = remoteness[:, :k].argmin(axis=1), remoteness[:, k:].argmin(axis=1)
+            components = after[units.rows] * width + units.columns()
+            totals[:, :width] += np.bincount(components, np.rint(units.weights / _GRAIN), k * width).reshape(k, -1)
+            totals[:, width] += np.bincount(after, minlength=k)
+            totals[0, width + 1] += (before != after).sum()
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
 
@@ -104,14 +107,14 @@ def _reassign(vectors: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[np.
     shared.unpersist()
     totals = np.zeros((k, width + 2))
     totals.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
-    return totals[:, :width], totals[:, width], int(totals[:, width + 1].sum())
+    return totals[:, :width] * _GRAIN, totals[:, width], int(totals[:, width + 1].sum())
 
 
-def _unit_slices(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
+def _unit_slices(vectors: pa.Array) -> Iterator[VectorBlock]:
     for start in range(0, len(vectors), _SLICE_ROWS):
-        yield VectorBlock(vectors[start : start + _SLICE_ROWS]).unit_matrix(width)
+        yield VectorBlock(vectors[start : start + _SLICE_ROWS]).scaled_to_unit()
 
 
-def _remoteness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _remoteness(units: VectorBlock, centres: np.ndarray) -> np.ndarray:
     """Squared distances less the rows' own squared lengths, rounded so that equal rows break ties alike."""
-    return ((centres**2).sum(axis=1) - 2 * (units @ centres.T)).round(TIE_DECIMALS)
+    return ((centres**2).sum(axis=1) - 2 * (units.matrix(centres.shape[1]) @ centres.T)).round(TIE_DECIMALS)

@@ -11,25 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.messages import NO_MESSAGES, as_messages, length_of, message
-from threadmill.functions.strict_json import json_string, with_json
-from threadmill.functions.times import zoned_instant
+from threadmill.functions.strict_json import with_json
+from threadmill.functions.times import exact_json, zoned_instant
 from threadmill.operators.ordered import OrderedGroups, running_sum
 from threadmill.operators.threads import merge_threads, thread_steps
 from threadmill.sources.saved import SavedTable
-from threadmill.sources.schemas import TOOL_CALLS
+from threadmill.sources.schemas import CHAT_TURNS, TOOL_CALLS
 
-_DUMPED_STATE = "STRUCT<ts: VARIANT, messages: ARRAY<STRUCT<role: VARIANT, content: VARIANT>>>"
 _WRITES = f"ARRAY<STRUCT<message_id: STRING, role: STRING, content: STRING, tool_calls: {TOOL_CALLS}, tool_call_id: STRING>>"
 
 
 def parse_dump(dump: DataFrame) -> DataFrame:
     """Add ``is_object``, ``ts`` and ``history``. A checkpoint is readable if its history isn't null."""
-    turn = f"struct({json_string('saved.role')} AS role, {json_string('saved.content')} AS content)"
-    return with_json(dump, "checkpoint_json", "_state", _DUMPED_STATE).selectExpr(
+    return with_json(dump, "checkpoint_json", "_state", f"STRUCT<ts: STRING, messages: {CHAT_TURNS}>").selectExpr(
         "* EXCEPT (_state)",
         "_state IS NOT NULL AS is_object",
-        f"{zoned_instant(json_string('_state.ts'))} AS ts",
-        f"transform(_state.messages, saved -> {turn}) AS history",
+        f"{zoned_instant('_state.ts')} AS ts",
+        "_state.messages AS history",
     )
 
 
@@ -210,5 +208,4 @@ class CheckpointTable:
         return histories.selectExpr("thread_id", "step", "ts", *_summary("history"), f"{writes} AS writes")
 
     def _save(self, steps: DataFrame) -> None:
-        options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        self._table.upsert(steps.withColumn("checkpoint_json", F.to_json(F.expr("struct(2 AS v, ts, writes)"), options)))
+        self._table.upsert(steps.selectExpr("*", f"{exact_json('struct(2 AS v, ts, writes)')} AS checkpoint_json"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.ordered import OrderedGroups, following, previous, running_sum
 from threadmill.operators.validation import rejected_rows, valid_rows
+from threadmill.session import spread
 
 CONTENT_HASH = "sha2(content, 256)"
 
@@ -22,7 +23,7 @@ def _declared(export: DataFrame) -> DataFrame:
 
 def exported_documents(export: DataFrame) -> DataFrame:
     """The valid documents of an article export; repeated rows count once."""
-    return valid_rows(_declared(export)).distinct()
+    return spread(valid_rows(_declared(export)), "id").dropDuplicates(["id"])
 
 
 def rejected_documents(export: DataFrame) -> DataFrame:

@@ -9,16 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.messages import message, prompt_of, with_plain_text
-from threadmill.functions.strict_json import json_string, with_json
-from threadmill.functions.text import sql_literal, words
+from threadmill.functions.messages import message, prompt_of, with_formatted, with_reply_object
+from threadmill.functions.text import UNSAFE_WORDS, sql_literal, words
 from threadmill.models.chat import ChatModel, ask
+from threadmill.operators.agent import AgentRun
 from threadmill.operators.retrieval import Retriever, with_question
 from threadmill.operators.threads import first_questions
 
 PASS_MARK = 0.5
 NO_QUESTION = "no_question"
-UNSAFE_WORDS = ("exploit", "password", "poison", "weapon")
 
 # Takes cases with ``case_id``, ``messages`` and ``question``; adds ``answer``, and ``error`` if it can fail.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -75,13 +74,11 @@ class ModelJudge:
         )
         case = message("'user'", "to_json(struct(question, answer))")
         prompt = F.when(F.expr("answer IS NOT NULL"), prompt_of(f"array({case})", instructions))
-        replied = with_plain_text(ask(self.model, rows.withColumn("prompt", prompt)), "reply.content")
-        # Models like to put prose or a code fence around their JSON.
-        braces = r"regexp_extract(plain_text, r'(?s)\A[^{]*(\{.*\})', 1)"
-        score = f"CASE lower({json_string('_said.verdict')}) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END"
+        replied = ask(self.model, rows.withColumn("prompt", prompt))
+        score = "CASE lower(_said.verdict) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END"
         error = f"coalesce(reply.error, if({score} IS NULL, 'unreadable_verdict', NULL))"
-        return with_json(replied, braces, "_said", "STRUCT<verdict: VARIANT, reason: VARIANT>").selectExpr(
-            "* EXCEPT (reply, plain_text, extracted, _said)", verdict_of(score, json_string("_said.reason"), error)
+        return with_reply_object(replied, "_said", "STRUCT<verdict: STRING, reason: STRING>").selectExpr(
+            "* EXCEPT (reply, _said)", verdict_of(score, "_said.reason", error)
         )
 
 
@@ -132,6 +129,25 @@ def best_article_predictor(retriever: Retriever) -> Predictor:
     return lambda cases: retriever.with_sources(cases, k=1).withColumnRenamed("context", "answer")
 
 
+def agent_predictor(run: AgentRun) -> Predictor:
+    """A real agent: each case is a request on a thread of its own, answered with the model and its tools."""
+
+    def predict(cases: DataFrame) -> DataFrame:
+        requests = cases.selectExpr(
+            "case_id AS request_id",
+            "current_timestamp() AS received_at",
+            "string(NULL) AS user_id",
+            "concat('case-', case_id) AS thread_id",
+            "true AS new_thread",
+            "messages",
+        )
+        answers = with_formatted(run.answer(requests).finished(), "raw_answer", "answer")
+        error = "coalesce(error, nullif(status, 'answered')) AS error"
+        return cases.join(answers.selectExpr("request_id AS case_id", "answer", error), "case_id")
+
+    return predict
+
+
 def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
     """Counts, pass rate and mean score per scorer. A row with an error neither passes nor fails."""
     return verdicts.groupBy("scorer").agg(

@@ -31,7 +31,7 @@ class VectorIndex:
         self.embedder = embedder
         self._label = sql_literal(embedder.label)
         self._table = SavedTable(spark, f"{path}/entries", _SCHEMA, ["id"])
-        self._embedder_checked = False
+        self._checked_version = 0
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -96,9 +96,9 @@ class VectorIndex:
         return Retriever(self.entries(), self.embedder)
 
     def _check_embedder(self) -> None:
-        if not self._embedder_checked:
+        if (version := self.version()) != self._checked_version:
             require_made_by(self.entries(), self.embedder)
-            self._embedder_checked = True
+            self._checked_version = version
 
     @staticmethod
     def _as_saved(rows: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ class VectorIndex:
 
     def _replace(self, rows: DataFrame) -> None:
         self._table.replace(self._stamped(rows).withColumn("vector", self.embedder.embed("content")))
-        self._embedder_checked = True
+        self._checked_version = self.version()
 
     def _upsert(self, rows: DataFrame) -> None:
         """Write documents over their ``saved`` rows. The embedder is handed null for text that didn't change."""
@@ -124,3 +124,4 @@ class VectorIndex:
                 f"if({same}, saved.embedded_version, commit_version) AS embedded_version",
             )
         )
+        self._checked_version = self.version()

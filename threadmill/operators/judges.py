@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import tokens, words
 from threadmill.operators.evaluation import verdict_of
 from threadmill.operators.threads import first_questions
-from threadmill.session import materialize_counted
 from threadmill.sources.saved import SavedLog
 
 NO_TOOL = "none"
@@ -82,12 +81,12 @@ class LearnedJudge:
     def train(cls, criterion: Criterion, answers: DataFrame, path: str) -> LearnedJudge:
         """Learn from the answers that have a rating, and save the judge to a path that doesn't exist yet."""
         rated = answers.where(f"{criterion.rating} IS NOT NULL").withColumnRenamed(criterion.rating, "good")
-        # An empty example of each kind keeps training well defined with one kind of rating, or none.
-        padding = answers.sparkSession.sql("SELECT explode(array(true, false)) AS good")
-        padded = rated.unionByName(padding, allowMissingColumns=True)
-        examples, n_good = materialize_counted(criterion.features(padded).selectExpr("good", "features"), "good")
-        n_bad = examples.count() - n_good
-        weighted = examples.selectExpr("features", "double(good) AS label", f"if(good, 1D, {n_good / n_bad}D) AS weight")
+        # A faint, empty example of each kind keeps training well defined with one kind of rating, or none.
+        padding = answers.sparkSession.sql("SELECT explode(array(true, false)) AS good, 0.01D AS weight")
+        padded = rated.selectExpr("*", "1D AS weight").unionByName(padding, allowMissingColumns=True)
+        n_good, n_bad = (max(n, 1) for n in rated.selectExpr("count_if(good)", "count_if(NOT good)").first())
+        balanced = f"weight * if(good OR weight < 1, 1, {n_good / n_bad}D) AS weight"
+        weighted = criterion.features(padded).selectExpr("features", "double(good) AS label", balanced)
         LogisticRegression(weightCol="weight", **criterion.settings).fit(weighted).save(path)
         return cls.load(criterion, path)
 

@@ -1,77 +1,76 @@
 """A retriever fitted to the corpus and to questions whose helpful article is known.
 
-It is a query-likelihood model with Jelinek-Mercer smoothing (Zhai and Lafferty, SIGIR 2001). The corpus
-teaches it which words are rare. The labels teach it which articles people need, and which words they ask
-with: a question's words count as words of its article, even those that the article doesn't have.
+It scores by BM25 (Robertson and Zaragoza, 2009) plus a prior. The corpus teaches it which words are rare.
+The labels teach it which articles people need, and which words they ask with: a question's words count as
+words of its article, even those that the article doesn't have.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import words
+from threadmill.functions.text import tokens
 from threadmill.functions.vectors import VECTOR
 from threadmill.operators.nearest import nearest
 from threadmill.operators.retrieval import Searcher
-from threadmill.session import materialize
+from threadmill.session import materialize, together
 from threadmill.sources.saved import SavedLog
 
-# The share of a question's words that is taken to come from its article rather than from general usage.
-_ARTICLE_SHARE = 0.3
-# Every question has this position, so an article's weight there is its prior.
-_PRIOR = -1
+# BM25's usual parameters.
+_K1, _B = 1.2, 0.75
 # Words are hashed to this many positions, which also bounds the size of an article's vector.
 _WORD_POSITIONS = 1 << 22
+# Every question has weight 1 at this position, so an article's weight there is its prior.
+_PRIOR = -1
 
 
 def _positions(text: str) -> str:
-    return f"array_distinct(transform({words(text)}, word -> pmod(hash(word), {_WORD_POSITIONS})))"
-
-
-def _question_positions() -> str:
-    return f"array_prepend({_positions('question')}, {_PRIOR})"
+    return f"array_distinct(transform({tokens(text)}, word -> pmod(hash(word), {_WORD_POSITIONS})))"
 
 
 class LearnedRetriever(Searcher):
-    """Weights per article and word, saved under ``path``. A score is the sum over the question's words."""
+    """Searches ``documents`` with the weights saved under ``path``: a vector per article and a rarity per word."""
 
     def __init__(self, documents: DataFrame, path: str):
         self._documents = documents
-        self._weights = SavedLog(documents.sparkSession, path, f"id BIGINT, vector {VECTOR}")
+        self._articles = SavedLog(documents.sparkSession, f"{path}/articles", f"id BIGINT, vector {VECTOR}")
+        self._words = SavedLog(documents.sparkSession, f"{path}/words", "position INT, rarity DOUBLE")
 
     def fit(self, labelled: DataFrame) -> LearnedRetriever:
         """Learn from the documents, and from rows with a ``question`` and its ``helpful_article_id``."""
-        documents = self._documents
-        asked = labelled.selectExpr("helpful_article_id AS id", "question").join(documents, "id", "left_semi")
-        own_words = documents.selectExpr("id", f"explode(array_prepend({_positions('content')}, {_PRIOR})) AS position")
-        counts = materialize(
-            own_words.selectExpr("*", f"bigint(position <> {_PRIOR}) AS n")
-            .unionByName(asked.selectExpr("id", f"explode({_question_positions()}) AS position", "1L AS n"))
-            .groupBy("id", "position")
-            .agg(F.expr("sum(n) AS n"))
-        )
-        n_words, n_articles = counts.selectExpr(
-            f"nvl(sum(n) FILTER (WHERE position <> {_PRIOR}), 0)", f"count_if(position = {_PRIOR})"
-        ).first()
-        usage = counts.groupBy("position").agg(F.expr("greatest(sum(n), 1) AS n_overall"))
-        articles = (
-            counts.join(usage, "position")
+        asked = (
+            labelled.selectExpr("helpful_article_id AS id", f"posexplode({_positions('question')}) AS (place, position)")
             .groupBy("id")
-            .agg(
-                F.expr("sort_array(collect_list(struct(position, n / n_overall AS share))) AS terms"),
-                F.expr(f"sum(n) FILTER (WHERE position <> {_PRIOR}) AS length"),
-            )
+            .agg(F.expr("collect_set(position) AS asked"), F.expr("count_if(place = 0) AS n_labels"))
+        )
+        positions = f"array_union({_positions('content')}, nvl(asked, array())) AS positions"
+        joined = self._documents.join(asked, "id", "left")
+        articles = materialize(joined.selectExpr("id", positions, "nvl(n_labels, 0) AS n_labels"))
+        n_articles, mean_length, mean_labels = articles.selectExpr("count(*)", "avg(size(positions))", "avg(n_labels)").first()
+        weight = f"{_K1 + 1} / (1 + {_K1} * ({1 - _B} + {_B} * size(positions) / {mean_length or 1}D))"
+        weights = f"array_prepend(array_repeat({weight}, size(positions)), log1p(n_labels / {mean_labels or 1}D))"
+        vector = f"CAST(struct(array_prepend(positions, {_PRIOR}), {weights}) AS {VECTOR}) AS vector"
+        rarity = f"log1p(({n_articles} - count + 0.5D) / (count + 0.5D)) AS rarity"
+        counts = articles.selectExpr("explode(positions) AS position").groupBy("position").count()
+        together(
+            articles.sparkSession,
+            lambda: self._articles.replace(articles.selectExpr("id", vector)),
+            lambda: self._words.replace(counts.selectExpr("position", rarity)),
         )
-        odds = _ARTICLE_SHARE / (1 - _ARTICLE_SHARE)
-        weight = f"log1p(term.share * if(term.position = {_PRIOR}, {n_articles}, {odds * n_words}D / length))"
-        vector = f"CAST(struct(terms.position, transform(terms, term -> {weight})) AS {VECTOR})"
-        self._weights.replace(articles.selectExpr("id", f"{vector} AS vector"))
         return self
 
     def hits(self, queries: DataFrame, k: int, columns: Sequence[str] = ()) -> DataFrame:
-        vectors = queries.selectExpr("query_id", f"sort_array({_question_positions()}) AS positions").selectExpr(
-            "query_id", "struct(positions, array_repeat(1F, size(positions)) AS weights) AS vector"
+        # Only the prior's position and words that no article has lack a rarity.
+        terms = "sort_array(collect_list(struct(position, nvl(rarity, 1) AS weight))) AS terms"
+        vectors = (
+            queries.selectExpr("query_id", f"explode(array_prepend({_positions('question')}, {_PRIOR})) AS position")
+            .join(self._words.read(), "position", "left")
+            .groupBy("query_id")
+            .agg(F.expr(terms))
+            .selectExpr("query_id", f"CAST(struct(terms.position, terms.weight) AS {VECTOR}) AS vector")
         )
-        hits = nearest(vectors, self._weights.read(), k, cosine=False)
+        hits = nearest(vectors, self._articles.read(), k, cosine=False)
         return hits.join(self._documents.selectExpr("id", *columns), "id") if columns else hits

@@ -13,7 +13,7 @@ from threadmill.functions.vectors import VECTOR
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, require_made_by
 from threadmill.operators.nearest import nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, previous, running_sum
-from threadmill.session import GROUP_ROWS, materialize
+from threadmill.session import GROUP_ROWS, materialize, together
 from threadmill.sources.saved import SavedTable
 
 MEMORIES_PER_SEARCH = 5
@@ -239,8 +239,11 @@ class MemoryStore:
     def merge_log(self, calls: DataFrame) -> MemoryStore:
         """Apply the saves of a memory call log, and keep the refused ones aside."""
         saves = logged_saves(calls, self.rewrite_dots)
-        self._rejects.upsert(saves.where("status <> 'saved'").distinct())
-        self._merge(latest_memories(saves, "seq"), "seq", "turn", MEMORY_TEXT)
+        together(
+            calls.sparkSession,
+            lambda: self._rejects.upsert(saves.where("status <> 'saved'").distinct()),
+            lambda: self._merge(latest_memories(saves, "seq"), "seq", "turn", MEMORY_TEXT),
+        )
         return self
 
     def put(self, saves: DataFrame, text: str = MEMORY_TEXT) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from threadmill.functions.similarity import TIE_DECIMALS, best_matches
 from threadmill.functions.vectors import VectorBlock
-from threadmill.session import BROADCAST_ROWS, TILE_ROWS, broadcast_if_few, is_small, materialize_counted
+from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, rare_rows
 
 _SEARCH_COLUMNS = {"vector", "cell", "moment", "valid_from", "valid_to"}
 
@@ -162,7 +162,7 @@ def _with_tiles(both: DataFrame) -> DataFrame:
     if is_small(both):
         return whole_cells
     tile_rows = TILE_ROWS.of(both.sparkSession)
-    oversized, n_oversized = materialize_counted(
+    oversized = rare_rows(
         both.groupBy("cell")
         .agg(
             F.expr(f"greatest(ceil(count_if(is_query) / {tile_rows}), 1) AS query_blocks"),
@@ -170,10 +170,10 @@ def _with_tiles(both: DataFrame) -> DataFrame:
         )
         .where("query_blocks > 1 OR corpus_blocks > 1")
     )
-    if not n_oversized:
+    if oversized is None:
         return whole_cells
     return (
-        both.join(broadcast_if_few(oversized, n_oversized), "cell", "left")
+        both.join(oversized, "cell", "left")
         .fillna(1, ["query_blocks", "corpus_blocks"])
         .selectExpr("*", "explode(sequence(0L, if(is_query, corpus_blocks, query_blocks) - 1)) AS partner")
         .selectExpr(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.times import exact_json
 from threadmill.session import CHUNK_ROWS, is_small
 
 _SAMPLES_PER_CHUNK = 50
@@ -82,25 +83,25 @@ class OrderedGroups:
         places = like.selectExpr(f"{self._place} AS place")
         self._place_type = places.schema["place"].dataType
         self._cuts = "[]" if is_small(like) else _cut_points(places)
+        self._cut_keys = [cut["_key_hash"] for cut in json.loads(self._cuts)]
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The order must be unique within each group of ``rows``."""
-        cuts = json.loads(self._cuts)
-        if not cuts:
+        if not self._cut_keys:
             window = f"PARTITION BY {self._keys} ORDER BY {self._order}"
             return rows.selectExpr("*", *(_column(name, scan, window, "NULL") for name, scan in scans.items()))
-        chunked = self._with_chunk(rows, len(cuts))
-        hot_keys = ", ".join(sorted({f"{cut['_key_hash']}L" for cut in cuts}))
+        chunked = self.with_chunk(rows)
+        hot_keys = ", ".join(f"{key}L" for key in sorted(set(self._cut_keys)))
         carried = self._carried(chunked.where(f"{self._key_hash} IN ({hot_keys})"), scans)
         window = f"PARTITION BY _chunk ORDER BY {self._order}"
         columns = (_column(name, scan, window, f"_carried_{name}") for name, scan in scans.items())
         return chunked.join(carried, "_chunk", "left").selectExpr(*(f"`{name}`" for name in rows.columns), *columns)
 
-    def _with_chunk(self, rows: DataFrame, n_cuts: int) -> DataFrame:
+    def with_chunk(self, rows: DataFrame) -> DataFrame:
         """Add ``_chunk``: the row's group, and how many cuts lie at or before the row, by binary search."""
         cuts = F.from_json(F.lit(self._cuts), f"ARRAY<{self._place_type.simpleString()}>")
         place = F.expr(self._place)
-        strides = F.lit([1 << power for power in reversed(range(n_cuts.bit_length()))])
+        strides = F.lit([1 << power for power in reversed(range(len(self._cut_keys).bit_length()))])
         number = F.aggregate(
             strides, F.lit(0), lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= place, n + stride).otherwise(n)
         )
@@ -133,6 +134,6 @@ def _cut_points(places: DataFrame) -> str:
         places.sample(per_chunk / chunk_rows, seed=0)
         .selectExpr("place", "row_number() OVER (PARTITION BY place._key_hash ORDER BY place) AS n")
         .where(f"n % {per_chunk} = 0")
-        .selectExpr("to_json(sort_array(collect_set(place)))")
+        .selectExpr(exact_json("sort_array(collect_set(place))"))
         .first()[0]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.messages import message, prompt_of, with_formatted
-from threadmill.functions.strict_json import json_string, with_json
+from threadmill.functions.strict_json import with_json
 from threadmill.functions.text import sql_literal
 from threadmill.models.chat import ChatModel, ask
 
@@ -22,7 +22,7 @@ ANALYST_WIDTH = 70
 
 OUTCOME_COLUMNS = ("conversation_id", "message_id", "outcome", "success", "attempt", "content")
 
-_REPLY = "STRUCT<status: VARIANT, content: STRUCT<textAttachments: ARRAY<VARIANT>>>"
+_REPLY = "STRUCT<status: STRING, content: STRUCT<textAttachments: ARRAY<STRING>>>"
 
 
 def question_outcomes(replies: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
@@ -33,13 +33,12 @@ def question_outcomes(replies: DataFrame, max_polls: int = MAX_POLLS) -> DataFra
     aggregation that repeats and arrival order can't affect, so it runs unchanged on a stream.
     """
     decides = f"""CASE
-        WHEN attempt = 0 THEN NOT nvl(status IN {RUNNING}, false)
-        WHEN attempt BETWEEN 1 AND {max_polls} THEN status IN {FINAL} END"""
-    attachments = f"array_join(transform(reply.content.textAttachments, part -> {json_string('part')}), '\\n')"
+        WHEN attempt = 0 THEN NOT nvl(reply.status IN {RUNNING}, false)
+        WHEN attempt BETWEEN 1 AND {max_polls} THEN reply.status IN {FINAL} END"""
+    text = r"nvl(array_join(reply.content.textAttachments, '\n'), '') AS text"
     return (
         with_json(replies, "payload", "reply", _REPLY)
-        .selectExpr("*", f"{json_string('reply.status')} AS status")
-        .selectExpr("*", f"if({decides}, struct(attempt, status, payload, nvl({attachments}, '') AS text), NULL) AS verdict")
+        .selectExpr("*", f"if({decides}, struct(attempt, reply.status, payload, {text}), NULL) AS verdict")
         .groupBy("conversation_id", "message_id")
         .agg(F.expr("min(verdict) AS verdict"), F.expr("max(attempt) AS last_attempt"))
         .selectExpr(

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.strict_json import json_string, with_computed_once, with_json
+from threadmill.functions.strict_json import with_json
 from threadmill.functions.times import utc_day
 from threadmill.operators.ordered import OrderedGroups, following, running_min
-from threadmill.session import GROUP_ROWS
+from threadmill.session import GROUP_ROWS, spread
 
 # The wire format of a response stream, and the chat page's fixed texts and lengths.
 DATA_PREFIX = "data: "
@@ -24,9 +24,11 @@ NO_RESPONSE = "No response received."
 ERROR_BODY_LENGTH = 300
 TOOL_RESULT_LENGTH = 200
 
-_EVENT = """STRUCT<type: VARIANT, delta: VARIANT, item: STRUCT<
-    type: VARIANT, name: VARIANT, arguments: VARIANT, output: VARIANT,
-    content: ARRAY<STRUCT<type: VARIANT, text: VARIANT>>>>"""
+_EVENT = """STRUCT<type: STRING, delta: STRING, item: STRUCT<
+    type: STRING, name: STRING, arguments: STRING, output: STRING,
+    content: ARRAY<STRUCT<type: STRING, text: STRING>>>>"""
+
+_HAS_TEXT = "kind IN ('delta', 'message') AND text <> ''"
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -39,26 +41,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``text`` is what it holds. ``stops`` marks a transport error or end marker, and ``refusal`` is the error
     that the line would be as a stream's first.
     """
-    payload = f"if(startswith(line, '{DATA_PREFIX}'), substr(line, {len(DATA_PREFIX) + 1}), NULL)"
-    kind = f"""CASE {json_string("event.type")}
+    payload = f"if(startswith(line, '{DATA_PREFIX}') AND NOT ends, substr(line, {len(DATA_PREFIX) + 1}), NULL)"
+    kind = f"""CASE event.type
         WHEN '{TEXT_DELTA}' THEN 'delta'
-        WHEN '{ITEM_DONE}' THEN CASE {json_string("event.item.type")}
+        WHEN '{ITEM_DONE}' THEN CASE event.item.type
             WHEN 'message' THEN 'message'
             WHEN 'function_call' THEN 'tool_call'
             WHEN 'function_call_output' THEN 'tool_result'
             ELSE nvl2(event.item, 'other_item', NULL) END END"""
-    part_text = f"if({json_string('part.type')} = 'output_text', {json_string('part.text')}, NULL)"
     text = f"""CASE kind
-        WHEN 'delta' THEN {json_string("event.delta")}
-        WHEN 'message' THEN array_join(transform(event.item.content, part -> {part_text}), '')
-        WHEN 'tool_call' THEN {json_string("event.item.arguments")}
-        WHEN 'tool_result' THEN left({json_string("event.item.output")}, {TOOL_RESULT_LENGTH}) END"""
-    ended = rf"line RLIKE r'(?U)\A{DATA_PREFIX}\s*\Q{END_MARKER}\E\s*\z'"
-    return with_computed_once(with_json(lines, payload, "event", _EVENT), kind, "kind").selectExpr(
-        "* EXCEPT (line, http_status, event)",
+        WHEN 'delta' THEN event.delta
+        WHEN 'message' THEN array_join(filter(event.item.content, part -> part.type = 'output_text').text, '')
+        WHEN 'tool_call' THEN event.item.arguments
+        WHEN 'tool_result' THEN left(event.item.output, {TOOL_RESULT_LENGTH}) END"""
+    marked = lines.selectExpr("*", rf"nvl(line RLIKE r'(?U)\A{DATA_PREFIX}\s*\Q{END_MARKER}\E\s*\z', false) AS ends")
+    events = with_json(marked, payload, "event", _EVENT).selectExpr("*", f"{kind} AS kind")
+    return events.selectExpr(
+        "* EXCEPT (line, http_status, ends, event)",
         f"nvl({text}, '') AS text",
-        f"if(kind = 'tool_call', nvl({json_string('event.item.name')}, ''), NULL) AS name",
-        f"transport_error IS NOT NULL OR nvl({ended}, false) AS stops",
+        "if(kind = 'tool_call', nvl(event.item.name, ''), NULL) AS name",
+        "transport_error IS NOT NULL OR ends AS stops",
         f"if(http_status <> 200, left(nvl(line, ''), {ERROR_BODY_LENGTH}), NULL) AS refusal",
     )
 
@@ -70,10 +72,10 @@ def decode_events(lines: DataFrame) -> DataFrame:
     """
     opening = "struct(seq, refusal, thread_id, user_id)"
     scanned = OrderedGroups(["request_id"], ["seq"], like=lines).scan(
-        parse_lines(lines.drop("captured_at")).distinct(),
+        parse_lines(spread(lines.drop("captured_at"), "request_id").distinct()),
         opening=running_min(opening),
         stop_seq=running_min("if(stops, seq, NULL)"),
-        text_seq=running_min("if(kind IN ('delta', 'message') AND text <> '', seq, NULL)"),
+        text_seq=running_min(f"if({_HAS_TEXT}, seq, NULL)"),
         next_seq=following("seq"),
     )
 
@@ -102,25 +104,25 @@ def summarize_streams(lines: DataFrame) -> DataFrame:
     long a stream is, no task gathers more of it than its text.
     """
     stretch = GROUP_ROWS.of(lines.sparkSession)
-    has_text = "kind IN ('delta', 'message') AND text <> ''"
     stretches = (
-        parse_lines(lines)
+        parse_lines(spread(lines, "request_id"))
         .groupBy("request_id", F.expr(f"seq DIV {stretch} AS stretch"))
         .agg(
             F.expr("min(struct(seq, refusal, thread_id, user_id)) AS opening"),
             F.expr("min(struct(seq, transport_error)) FILTER (WHERE stops) AS stop"),
-            F.expr(f"sort_array(collect_set(struct(seq, kind, if({has_text}, text, NULL) AS text))) AS parts"),
+            F.expr(f"sort_array(collect_set(struct(seq, kind, text)) FILTER (WHERE {_HAS_TEXT})) AS parts"),
+            F.expr("collect_set(seq) AS seqs"),
+            F.expr("size(collect_set(seq) FILTER (WHERE kind <> 'delta')) AS n_items"),
             F.expr("min(captured_at) AS first_at"),
         )
         .selectExpr(
-            "* EXCEPT (parts)",
-            "size(parts) AS n_lines",
-            "size(filter(parts, p -> p.kind <> 'delta')) AS n_items",
-            "array_max(parts.seq) AS last_seq",
-            "get(filter(parts, p -> p.text IS NOT NULL), 0) AS first_text",
+            "* EXCEPT (parts, seqs)",
+            "size(seqs) AS n_lines",
+            "array_max(seqs) AS last_seq",
+            "get(parts, 0) AS first_text",
             """struct(
                 opening.seq,
-                size(filter(parts, p -> nvl(p.seq <= stop.seq, true))) AS n_to_stop,
+                size(filter(seqs, s -> nvl(s <= stop.seq, true))) AS n_to_stop,
                 array_join(filter(parts, p -> p.kind = 'delta' AND nvl(p.seq < stop.seq, true)).text, '') AS deltas,
                 array_join(filter(parts, p -> p.kind = 'message').text, '') AS messages) AS texts""",
         )

@@ -119,8 +119,9 @@ def answer_from_documents(
     )
 
 
-def hit_rates(cases: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """Hit rate and mean reciprocal rank of ``helpful_article_id`` within ``source_ids``; one row per cutoff."""
+def hit_rates(cases: DataFrame, hits: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """Hit rate and mean reciprocal rank of the cases' ``helpful_article_id`` in their hits; one row per cutoff."""
+    helpful = hits.where("id = helpful_article_id").selectExpr("case_id", "hit_rank AS place")
     measures = [
         f"""struct(
             {k} AS k, count(*) AS n_cases, count_if(place <= {k}) AS n_hits,
@@ -128,7 +129,7 @@ def hit_rates(cases: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         for k in cutoffs
     ]
     return (
-        cases.selectExpr("nullif(array_position(source_ids, helpful_article_id), 0) AS place")
+        cases.join(helpful, "case_id", "left")
         .selectExpr(f"array({', '.join(measures)}) AS measures")
         .selectExpr("inline(measures)")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.traces import TOKENS
-from threadmill.session import GROUP_ROWS, broadcast_if_few, materialize_counted
+from threadmill.session import GROUP_ROWS, materialize_counted, rare_rows, spread
 
 
 def span_trees(spans: DataFrame) -> DataFrame:
@@ -22,10 +22,9 @@ def span_trees(spans: DataFrame) -> DataFrame:
     """
     spans = spans.selectExpr("request_id", "span_id", "parent_span_id", "span_name", TOKENS)
     sizes = spans.groupBy("request_id").count()
-    large, n_large = materialize_counted(sizes.where(f"count > {GROUP_ROWS.of(spans.sparkSession)}"))
-    if not n_large:
-        return _within_rows(spans)
-    large = broadcast_if_few(large, n_large)
+    large = rare_rows(sizes.where(f"count > {GROUP_ROWS.of(spans.sparkSession)}"))
+    if large is None:
+        return _within_rows(spread(spans, "request_id"))
     small_trees = _within_rows(spans.join(large, "request_id", "left_anti"))
     return small_trees.unionByName(_by_joins(spans.join(large, "request_id", "left_semi")))
 

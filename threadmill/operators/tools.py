@@ -27,18 +27,21 @@ _OUTCOME_TYPES = {"result": "DOUBLE", "output": "STRING", "error": "STRING"}
 
 @dataclass(frozen=True)
 class Tool:
-    """A named tool.
+    """A named tool, which has either a SQL ``function`` or a DataFrame step to ``run``.
 
-    ``run`` gets the tool's well-formed calls, with one column per parameter besides ``user_id``, ``called_at``
-    and ``turn``, which is unique and orders the calls. It returns the same rows with any of ``result`` (a
-    number), ``output`` (text) and ``error`` added. Tools that ``write`` run before the others.
+    ``function`` is the name of a catalog function, and ``column`` says whether it gives the ``result`` (a
+    number) or the ``output`` (text). ``run`` gets the tool's well-formed calls, with one column per parameter
+    besides ``call``, ``user_id``, ``called_at`` and ``turn``, which is unique and orders the calls. It returns each
+    ``call`` with any of ``result``, ``output`` and ``error``. Tools that ``write`` run before the others.
     """
 
     name: str
     description: str
     parameters: tuple[Parameter, ...]
-    run: Callable[[DataFrame], DataFrame]
+    run: Callable[[DataFrame], DataFrame] | None = None
     writes: bool = False
+    function: str | None = None
+    column: str = "output"
 
     def spec(self) -> ToolSpec:
         """The description that a model gets."""
@@ -55,28 +58,39 @@ def with_arguments(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFra
 def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Run calls by ``name`` and add ``result``, ``output`` and ``error``. A call that can't run is an error row.
 
-    Calls also have ``arguments``, ``user_id``, ``called_at`` and ``turn``. They are read once per tool, so
-    they should be saved or materialized.
+    Calls also have ``arguments``, ``user_id``, ``called_at`` and ``turn``. All functions share one pass over the
+    calls, but every other tool reads them again, so they should be saved or materialized.
     """
     parsed = _parse(
         calls.selectExpr("struct(*) AS call", "name", "arguments", "user_id", "called_at", "turn"),
         [parameter for tool in tools for parameter in tool.parameters],
     )
-    named = {tool.name: f"name <=> {sql_literal(tool.name)}" for tool in tools}
-    well_formed = {
-        tool.name: " AND ".join(f"{part} IS NOT NULL" for part in ["_members", *map(_member, tool.parameters)])
-        for tool in tools
-    }
-    verdicts = " ".join(f"WHEN {named[name]} THEN if({well_formed[name]}, NULL, 'bad_arguments')" for name in named)
-    fault = f"CASE {verdicts} WHEN true THEN 'unknown_tool' END"
-    outcomes = [parsed.selectExpr("call", f"{fault} AS error").where("error IS NOT NULL")]
-    for tool in sorted(tools, key=lambda tool: not tool.writes):
-        own = parsed.where(f"{named[tool.name]} AND {well_formed[tool.name]}")
+    checks = (f"WHEN name = {sql_literal(t.name)} THEN if({_well_formed(t)}, NULL, 'bad_arguments')" for t in tools)
+    checked = parsed.selectExpr("*", f"CASE {' '.join(checks)} WHEN true THEN 'unknown_tool' END AS error")
+    steps = sorted((tool for tool in tools if tool.run), key=lambda tool: not tool.writes)
+    goes_to = {tool.name: f"name <=> {sql_literal(tool.name)} AND error IS NULL" for tool in steps}
+    others = checked.where(f"NOT ({' OR '.join(goes_to.values())})") if steps else checked
+    outcomes = [others.selectExpr("call", "error", *(_function_calls(tools, name) for name in ("result", "output")))]
+    for tool in steps:
         arguments = (f"{_member(parameter)} AS {parameter.name}" for parameter in tool.parameters)
-        outcomes.append(tool.run(own.selectExpr("call", "user_id", "called_at", "turn", *arguments)))
+        own = checked.where(goes_to[tool.name]).selectExpr("call", "user_id", "called_at", "turn", *arguments)
+        outcomes.append(tool.run(own))
     return reduce(DataFrame.union, map(_as_outcome, outcomes))
 
 
+def _well_formed(tool: Tool) -> str:
+    return " AND ".join(f"{part} IS NOT NULL" for part in ["_members", *map(_member, tool.parameters)])
+
+
+def _function_calls(tools: Sequence[Tool], column: str) -> str:
+    branches = (
+        f"WHEN name = {sql_literal(tool.name)} THEN {tool.function}({', '.join(map(_member, tool.parameters))})"
+        for tool in tools
+        if tool.function and tool.column == column
+    )
+    return f"CASE WHEN error IS NOT NULL THEN NULL {' '.join(branches)} END AS {column}"
+
+
 def _parse(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
     members = ", ".join(f"{name}: VARIANT" for name in sorted({"_", *(p.name for p in parameters)}))
     return with_json(calls, "arguments", "_members", f"STRUCT<{members}>")
@@ -94,11 +108,9 @@ def _as_outcome(rows: DataFrame) -> DataFrame:
 
 def function_tool(spark: SparkSession, function: CatalogFunction, database: str = DEFAULT_DATABASE) -> Tool:
     """Register a catalog function and offer it as a tool."""
-    call = f"{function.register(spark, database)}({', '.join(p.name for p in function.parameters)})"
     column = "result" if function.returns == "DOUBLE" else "output"
-    return Tool(
-        function.name, function.comment, function.parameters, lambda calls: calls.selectExpr("*", f"{call} AS {column}")
-    )
+    registered = function.register(spark, database)
+    return Tool(function.name, function.comment, function.parameters, function=registered, column=column)
 
 
 def python_tool(name: str, description: str, parameters: Sequence[Parameter], body: Callable[..., Any]) -> Tool:

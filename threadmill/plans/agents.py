@@ -21,7 +21,7 @@ from threadmill.operators.retrieval import Retriever
 from threadmill.operators.tools import Tool, dispatch, function_tool, memory_tools, search_tool, with_arguments
 from threadmill.plans.indexing import articles
 from threadmill.session import materialize, new_folder
-from threadmill.sources.tables import read_table, sql_name, stream_table
+from threadmill.sources.tables import read_table, register_table, stream_table
 from threadmill.streaming.answers import reply_to_requests
 
 
@@ -29,13 +29,13 @@ def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting_requests(read_table(spark, data_dir, "chat_requests"))
 
 
-def _weather(data_dir: str) -> CatalogFunction:
-    return weather_lookup(sql_name(data_dir, "city_weather"))
+def _weather(spark: SparkSession, data_dir: str) -> CatalogFunction:
+    return weather_lookup(register_table(spark, data_dir, "city_weather"))
 
 
 def function_tools(spark: SparkSession, data_dir: str) -> list[Tool]:
     """The calculator and the weather lookup, registered in the catalog."""
-    return [function_tool(spark, CALCULATOR), function_tool(spark, _weather(data_dir))]
+    return [function_tool(spark, CALCULATOR), function_tool(spark, _weather(spark, data_dir))]
 
 
 def _call_on_log(spark: SparkSession, data_dir: str, function: CatalogFunction, column: str) -> DataFrame:
@@ -52,7 +52,7 @@ def calculator_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather lookup's catalog function on every logged weather call."""
-    return _call_on_log(spark, data_dir, _weather(data_dir), "report")
+    return _call_on_log(spark, data_dir, _weather(spark, data_dir), "report")
 
 
 def tool_dispatch(
@@ -116,7 +116,7 @@ def assistant_for(spark: SparkSession, data_dir: str, folder: str | None = None,
         "articles_table": "kb_articles",
         "weather_table": "city_weather",
     }
-    names = {setting: sql_name(data_dir, table) for setting, table in tables.items()}
+    names = {setting: register_table(spark, data_dir, table) for setting, table in tables.items()}
     return Assistant(spark, AssistantSettings(folder or new_folder(spark, "assistant"), **{**names, **settings}))
 
 

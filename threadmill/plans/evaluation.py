@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.functions.text import UNSAFE_WORDS
 from threadmill.operators import evaluation, judges
-from threadmill.operators.evaluation import LEXICAL_SCORERS, UNSAFE_WORDS, Predictor, Scorer, UnsafeWords, WordOverlap
+from threadmill.operators.evaluation import LEXICAL_SCORERS, Predictor, Scorer, UnsafeWords, WordOverlap
 from threadmill.operators.retrieval import Retriever
 from threadmill.plans.indexing import articles
 from threadmill.session import materialize, new_folder

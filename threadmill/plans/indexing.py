@@ -12,9 +12,9 @@ from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, HashingEmbed
 from threadmill.operators import documents
 from threadmill.operators.cells import fit_cells
 from threadmill.operators.index import VectorIndex
-from threadmill.session import new_folder
+from threadmill.session import new_folder, spread
 from threadmill.sources.saved import SavedLog
-from threadmill.sources.tables import DEFAULT_DATABASE, read_table, replace_table, spread, stream_table
+from threadmill.sources.tables import DEFAULT_DATABASE, read_table, replace_table, stream_table
 from threadmill.streaming.stores import sync_index
 
 SHA256_EMBEDDER = HashingEmbedder(digest="sha256")

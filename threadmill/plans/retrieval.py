@@ -18,7 +18,7 @@ from threadmill.operators.retrieval import DOCUMENTS_PER_SEARCH, RAG_TEMPLATE, R
 from threadmill.operators.threads import logged_calls
 from threadmill.operators.tools import SEARCH_PARAMETERS, SEARCH_TOOL, with_arguments
 from threadmill.plans.indexing import article_changes, article_index, articles
-from threadmill.session import materialize, new_folder
+from threadmill.session import materialize, new_folder, together
 from threadmill.sources.saved import save_report
 from threadmill.sources.tables import read_table
 
@@ -39,7 +39,8 @@ def _logged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(calls.where("query IS NOT NULL").selectExpr("seq", "call_index", "query AS question"))
 
 
-def _dense_vectors(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+def dense_vectors(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+    """The model embeddings that have exactly ``width`` finite components, as ``id`` and ``vector``."""
     usable = read_table(spark, data_dir, "embeddings").where(is_usable("embedding", width))
     return usable.selectExpr("vec_id AS id", f"{dense_vector('embedding')} AS vector")
 
@@ -92,7 +93,7 @@ def search_calls_approx(
 
 def dense_topk(spark: SparkSession, data_dir: str, k: int = 3, width: int = 64) -> DataFrame:
     """Exactly the nearest other vectors of every dense embedding."""
-    vectors = _dense_vectors(spark, data_dir, width)
+    vectors = dense_vectors(spark, data_dir, width)
     return nearest(vectors.withColumnRenamed("id", "query_id"), vectors, k, skip_self=True).selectExpr(*_DENSE_HIT)
 
 
@@ -100,7 +101,7 @@ def dense_topk_approx(
     spark: SparkSession, data_dir: str, k: int = 3, width: int = 64, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Near other vectors of every dense embedding. A lower ``recall`` makes each visit fewer cells."""
-    vectors = _dense_vectors(spark, data_dir, width)
+    vectors = dense_vectors(spark, data_dir, width)
     queries = vectors.withColumnRenamed("id", "query_id")
     return approximate_nearest(queries, CentreCells(vectors, width), k, recall=recall, skip_self=True).selectExpr(*_DENSE_HIT)
 
@@ -127,8 +128,8 @@ def rag_answer(
 def retrieval_quality(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = (1, 3, 10)) -> DataFrame:
     """How often retrieval finds the article that was labelled as helpful."""
     labelled = _questions(spark, data_dir).where("helpful_article_id IS NOT NULL")
-    found = Retriever.over(articles(spark, data_dir)).with_sources(labelled, max(cutoffs), context=False)
-    return retrieval.hit_rates(found, cutoffs)
+    hits = Retriever.over(articles(spark, data_dir)).search(labelled, max(cutoffs))
+    return retrieval.hit_rates(labelled, hits, cutoffs)
 
 
 def retrieval_drift(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -149,12 +150,16 @@ def learned_retriever(
     """
     folder = folder or new_folder(spark, "retriever")
     documents, cases = articles(spark, data_dir), _questions(spark, data_dir).selectExpr("*", held_out("case_id"))
-    learned = LearnedRetriever(documents, f"{folder}/weights").fit(cases.where("NOT held_out"))
     tested = cases.where("held_out AND helpful_article_id IS NOT NULL")
-
-    def quality(name: str, searcher: retrieval.Searcher) -> DataFrame:
-        rates = retrieval.hit_rates(searcher.with_sources(tested, k, context=False), [k])
-        return rates.selectExpr(f"'{name}' AS retriever", "*")
-
-    save_report(quality("learned", learned).union(quality("default", Retriever.over(documents))), f"{folder}/quality")
-    return learned.search(cases, k).selectExpr("case_id", "hit_rank", "held_out", "id AS article_id", "score")
+    learned = LearnedRetriever(documents, f"{folder}/weights")
+    hits, default_hits = together(
+        spark,
+        lambda: materialize(learned.fit(cases.where("NOT held_out")).search(cases, k)),
+        lambda: materialize(Retriever.over(documents).search(tested, k)),
+    )
+    reports = [
+        retrieval.hit_rates(tested, found, [k]).selectExpr(f"'{name}' AS retriever", "*")
+        for name, found in [("learned", hits), ("default", default_hits)]
+    ]
+    save_report(reports[0].union(reports[1]), f"{folder}/quality")
+    return hits.selectExpr("case_id", "hit_rank", "held_out", "id AS article_id", "score")

@@ -79,3 +79,8 @@ def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = DESCRIBED_TABLES) -> DataFrame:
     """Columns, types, and counts of rows, nulls and distinct values of the input tables as they are."""
     return profile.profile_tables({name: read_table(spark, data_dir, name) for name in tables})
+
+
+def row_count(spark: SparkSession, data_dir: str, tables: Sequence[str] = DESCRIBED_TABLES) -> DataFrame:
+    """The number of rows in each of the input tables, which reads none of their columns."""
+    return profile.count_rows({name: read_table(spark, data_dir, name) for name in tables})

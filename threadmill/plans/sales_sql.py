@@ -82,3 +82,7 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
         ("kb_articles", "content", "string"),
     ]
 )
+
+ROW_COUNTS_SQL = """
+SELECT 'sales_raw' AS table_name, count(*) AS n_rows FROM sales_raw
+UNION ALL SELECT 'kb_articles', count(*) FROM kb_articles"""

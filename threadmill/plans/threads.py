@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.messages import length_of
 from threadmill.operators import checkpoints, requests, threads
@@ -72,6 +73,13 @@ def thread_checkpoints(spark: SparkSession, data_dir: str, folder: str | None =
     return table.record_updates(_updates(spark, data_dir)).read().drop("source_id", "checkpoint_json")
 
 
+def checkpoint_restore(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rewind every thread to the last step at which it ended in a user message, so that it can be answered anew."""
+    table = CheckpointTable(spark, folder or new_folder(spark, "checkpoints")).record_updates(_updates(spark, data_dir))
+    asked = table.read().where("last_role = 'user'").groupBy("thread_id").agg(F.expr("max(step) AS step"))
+    return table.restore(asked).selectExpr("thread_id", "msg_index", "role", "content")
+
+
 def recent_checkpoints(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Audit short-term memory: the newest checkpoints of all threads."""
     return checkpoints.newest_checkpoints(read_table(spark, data_dir, "saved_checkpoints"), n)

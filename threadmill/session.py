@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,10 @@ BROADCAST_ROWS = Limit("spark.threadmill.broadcastRows", 4_096)
 # The most rows of one group that are gathered into an array.
 GROUP_ROWS = Limit("spark.threadmill.groupRows", 512)
 
+# The least compressed input that is worth a task of its own, and the most that a file may hold unsplit.
+_TASK_BYTES = 192 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library works in any other session too."""
@@ -80,9 +88,17 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return kept, kept.where(condition).count()
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark counted rows for a broadcast join if they are few; otherwise leave them to a shuffle."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
+def rare_rows(rows: DataFrame) -> DataFrame | None:
+    """Compute rows that are expected to be few, such as a list of hot keys, for joining. None if there are none.
+
+    They are marked for a broadcast only if they prove to be few.
+    """
+    spark = rows.sparkSession
+    most = BROADCAST_ROWS.of(spark)
+    found = rows.limit(most + 1).toArrow()
+    if found.num_rows > most:
+        return materialize(rows)
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -93,3 +109,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all of ``rows`` would be light work for a single task."""
     return estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of a few files out to the cores before heavy work per row. Large scans are left alone.
+
+    With ``keys`` this stands in for the shuffle of a later grouping on them, and is done for a small input only.
+    """
+    spark = rows.sparkSession
+    size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
+    n_tasks = min(cores, size // _TASK_BYTES)
+    if size > (SMALL_INPUT_BYTES.of(spark) if keys else cores * _ROW_GROUP_BYTES) or len(rows.inputFiles()) >= n_tasks:
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

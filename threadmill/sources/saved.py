@@ -62,12 +62,13 @@ class SavedLog:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{self.schema.simpleString()}>)) LIMIT 0")
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{self.path}/{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        writer = rows.selectExpr(*self.schema.names).write
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        writer = rows.selectExpr(*typed).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self._scan([folder])
 

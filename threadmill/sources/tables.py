@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.text import sql_literal
-from threadmill.session import estimated_bytes, new_folder
+from threadmill.session import new_folder
 from threadmill.sources.schemas import SCHEMAS
 
 DEFAULT_DATABASE = "threadmill"
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one Parquet file or a folder of them."""
@@ -23,9 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def sql_name(data_dir: str, name: str) -> str:
-    """The name under which SQL and ``spark.table`` find an input table that isn't in the catalog."""
-    return "parquet.`{}`".format(table_path(data_dir, name).replace("`", "``"))
+def register_table(spark: SparkSession, data_dir: str, name: str, database: str = DEFAULT_DATABASE) -> str:
+    """Make an input table known to SQL under its declared schema, without copying it, and return its name."""
+    path = table_path(data_dir, name)
+    if ":" not in path:
+        path = os.path.abspath(path)
+    qualified = f"{database}.{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    ensure_database(spark, qualified)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({SCHEMAS[name]}) USING parquet LOCATION {sql_literal(path)}")
+    spark.catalog.refreshTable(qualified)
+    return qualified
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -35,13 +43,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few files out to all cores before heavy work per row. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    narrow = estimated_bytes(rows) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores
-    return rows.repartition(cores) if narrow else rows
-
-
 def ensure_database(spark: SparkSession, qualified_name: str) -> None:
     """Create the database of a table or function name if the name has one and it is missing."""
     database = qualified_name.rpartition(".")[0]
