@@ -1,8 +1,9 @@
-"""Chunked scans equal plain windows, and leave no large group in one piece."""
+"""Chunked scans equal plain windows, salted lookups equal plain joins, and both leave no large group in one piece."""
 
 import pytest
 
-from tests.support.compare import assert_rows, plan_of
+from tests.support.compare import assert_rows, plan_of, rows_of
+from threadmill.operators.lookup import lookup
 from threadmill.operators.ordered import OrderedGroups, following, previous, running_max, running_min, running_sum
 
 SCANS = {
@@ -47,3 +48,11 @@ def test_hot_keys_are_cut_and_the_others_stay_whole(rows, tight_limits):
 def test_a_small_input_takes_one_window_and_no_join(rows):
     plan = plan_of(OrderedGroups(["key"], ["moment", "id"], like=rows).scan(rows, **SCANS))
     assert plan.count("Arguments: hashpartitioning") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_lookups_equal_plain_joins(rows, tight_limits, how):
+    table = rows.where("id < 100").groupBy("key").count()
+    joined = lookup(rows, table, "key", how)
+    assert "_salt" in plan_of(joined)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))

@@ -102,6 +102,7 @@ SPLITTING_JOBS = [
     threads.tool_call_pairing,
     threads.thread_checkpoints,
     threads.checkpoint_restore,
+    threads.thread_resume,
     agents.tool_dispatch,
     agents.thread_echo_chat,
     agents.memory_agent_batch,
@@ -113,6 +114,7 @@ SPLITTING_JOBS = [
     responses.endpoint_health_daily,
     traces.span_tree,
     traces.stale_retrievals,
+    evaluation.logged_answer_scores,
     sales.sales_rep_ranking,
 ]
 

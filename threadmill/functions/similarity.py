@@ -6,14 +6,18 @@ from collections.abc import Callable
 
 import numpy as np
 
-from threadmill.functions.vectors import VectorBlock
+from threadmill.functions.vectors import VectorBlock, ranges
 
 # Scores that agree to this many decimals are ties.
 TIE_DECIMALS = 9
 
-# Scores held at a time: few enough to stay in the processor's cache.
+# A strip of queries meets a slab of the corpus at a time, so that their scores stay in the processor's cache.
+_SLAB_ROWS = 2_048
 _STRIP_CELLS = 1 << 17
-_MIN_STRIP_ROWS = 32
+# A position that more than this share of all pairs have in common is cheaper to multiply densely.
+_DENSE_SHARE = 1 / 200
+
+Products = Callable[[slice], np.ndarray]
 
 
 def best_matches(
@@ -21,62 +25,91 @@ def best_matches(
     corpus: VectorBlock,
     k: int,
     cosine: bool = True,
-    hidden: Callable[[slice], np.ndarray] | None = None,
+    hidden: Callable[[slice, slice], np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` best corpus rows, as arrays of query row, corpus row and score.
 
     The score is the cosine or else the inner product. Ties go to the earlier corpus row. ``hidden`` gives,
-    for a slice of the queries, the mask of corpus rows that they may not match.
+    for slices of the queries and the corpus, the mask of pairs that may not match.
     """
     query_norms = queries.norms_sq() if cosine else np.ones(queries.size)
     corpus_norms = corpus.norms_sq() if cosine else np.ones(corpus.size)
-    query_scale, corpus_scale = 10.0**TIE_DECIMALS / np.sqrt(query_norms), 1 / np.sqrt(corpus_norms)
-    products = _dense_products(queries, corpus) if corpus.is_dense else _sparse_products(queries, corpus)
-    step = max(_MIN_STRIP_ROWS, _STRIP_CELLS // corpus.size)
-    found = []
-    for start in range(0, queries.size, step):
-        strip = slice(start, min(start + step, queries.size))
-        dots = products(strip)
-        grades = dots * corpus_scale
-        grades *= query_scale[strip, None]
-        np.rint(grades, out=grades)
-        if hidden is not None:
-            grades[hidden(strip)] = -np.inf
-        rows = np.arange(len(grades))
-        for _ in range(min(k, corpus.size)):
-            best = grades.argmax(axis=1)
-            left = grades[rows, best] > -np.inf
-            found.append((rows[left] + start, best[left], dots[rows, best][left]))
-            grades[rows, best] = -np.inf
-    query_rows, corpus_rows, dots = (np.concatenate(part) for part in zip(*found))
-    if corpus.is_dense:
-        # The last bits of a matrix product depend on the matrices' shapes; a row-wise sum's don't.
-        dots = (_as_matrix(queries)[query_rows] * _as_matrix(corpus)[corpus_rows]).sum(axis=1)
-    return query_rows, corpus_rows, dots / np.sqrt(query_norms[query_rows] * corpus_norms[corpus_rows])
-
-
-def _as_matrix(block: VectorBlock) -> np.ndarray:
-    return block.weights.reshape(block.size, -1)
-
-
-def _dense_products(queries: VectorBlock, corpus: VectorBlock) -> Callable[[slice], np.ndarray]:
-    left, right = _as_matrix(queries), _as_matrix(corpus).T
+    asked = queries.scaled(10.0**TIE_DECIMALS / np.sqrt(query_norms))
+    offered = corpus.scaled(1 / np.sqrt(corpus_norms))
+    grades = np.full((queries.size, min(k, corpus.size)), -np.inf)
+    best = np.zeros(grades.shape, np.int64)
+    for slab in _slices(corpus.size, _SLAB_ROWS):
+        products = (_dense_products if corpus.is_dense else _sparse_products)(asked, offered, slab)
+        for strip in _slices(queries.size, _STRIP_CELLS // (slab.stop - slab.start)):
+            scores = products(strip)
+            if hidden is not None:
+                scores[hidden(strip, slab)] = -np.inf
+            _admit(scores, slab.start, grades[strip], best[strip])
+    query_rows, places = np.nonzero(grades > -np.inf)
+    corpus_rows = best[query_rows, places]
+    lengths = np.sqrt(query_norms[query_rows] * corpus_norms[corpus_rows])
+    return query_rows, corpus_rows, _pair_products(queries, query_rows, corpus, corpus_rows) / lengths
+
+
+def _slices(size: int, step: int) -> list[slice]:
+    return [slice(start, min(start + step, size)) for start in range(0, size, step)]
+
+
+def _admit(scores: np.ndarray, first_row: int, grades: np.ndarray, best: np.ndarray) -> None:
+    """Merge a slab's scores into each query's sorted ``grades`` and ``best`` rows. Most queries gain nothing."""
+    gaining = np.flatnonzero(np.rint(scores.max(axis=1)) > grades[:, -1])
+    if not len(gaining):
+        return
+    left, rows, k = np.rint(scores[gaining]), np.arange(len(gaining)), grades.shape[1]
+    merged_grades, merged_best = np.hstack([grades[gaining]] * 2), np.hstack([best[gaining]] * 2)
+    for place in range(k, 2 * k):
+        top = left.argmax(axis=1)
+        merged_grades[:, place], merged_best[:, place] = left[rows, top], top + first_row
+        left[rows, top] = -np.inf
+    kept = rows[:, None], np.argsort(-merged_grades, axis=1, kind="stable")[:, :k]
+    grades[gaining], best[gaining] = merged_grades[kept], merged_best[kept]
+
+
+def _dense_products(queries: VectorBlock, corpus: VectorBlock, slab: slice) -> Products:
+    left, right = queries.weights.reshape(queries.size, -1), corpus.weights.reshape(corpus.size, -1)[slab].T
     return lambda strip: left[strip] @ right
 
 
-def _sparse_products(queries: VectorBlock, corpus: VectorBlock) -> Callable[[slice], np.ndarray]:
-    """Inner products through the corpus block's posting lists, so that only shared positions cost work."""
-    by_position = np.argsort(corpus.positions)
-    positions, owners, weights = corpus.positions[by_position], corpus.rows[by_position], corpus.weights[by_position]
-    firsts = np.searchsorted(positions, queries.positions, "left")
-    lengths = np.searchsorted(positions, queries.positions, "right") - firsts
+def _sparse_products(queries: VectorBlock, corpus: VectorBlock, slab: slice) -> Products:
+    """Multiply the few common positions as matrices, and add the rest from the slab's posting lists."""
+    n_rows, start = slab.stop - slab.start, corpus.offsets[slab.start]
+    postings = start + np.argsort(corpus.positions[start : corpus.offsets[slab.stop]])
+    positions, owners, weights = corpus.positions[postings], corpus.rows[postings] - slab.start, corpus.weights[postings]
+    terms, term_of, n_asking = queries.vocabulary
+    firsts = np.searchsorted(positions, terms)
+    lengths = np.searchsorted(positions, terms, "right") - firsts
+    common = lengths * n_asking > _DENSE_SHARE * n_rows * queries.size
+    column, asked = np.cumsum(common) - 1, common[term_of]
+    left, right = np.zeros((queries.size, common.sum())), np.zeros((common.sum(), n_rows))
+    left[queries.rows[asked], column[term_of[asked]]] = queries.weights[asked]
+    listed = ranges(firsts[common], lengths[common])
+    right[np.repeat(column[common], lengths[common]), owners[listed]] = weights[listed]
+    firsts, lengths = firsts[term_of], np.where(asked, 0, lengths[term_of])
 
     def products(strip: slice) -> np.ndarray:
-        entries = slice(queries.offsets[strip.start], queries.offsets[strip.stop])
-        counts, height = lengths[entries], strip.stop - strip.start
-        postings = np.arange(counts.sum()) + np.repeat(firsts[entries] - (np.cumsum(counts) - counts), counts)
-        cells = np.repeat((queries.rows[entries] - strip.start) * np.int64(corpus.size), counts) + owners[postings]
-        terms = np.repeat(queries.weights[entries], counts) * weights[postings]
-        return np.bincount(cells, terms, height * corpus.size).reshape(height, corpus.size)
+        scores, entries = left[strip] @ right, slice(queries.offsets[strip.start], queries.offsets[strip.stop])
+        met = ranges(firsts[entries], lengths[entries])
+        cells = np.repeat((queries.rows[entries] - strip.start) * n_rows, lengths[entries]) + owners[met]
+        np.add.at(scores.ravel(), cells, np.repeat(queries.weights[entries], lengths[entries]) * weights[met])
+        return scores
 
     return products
+
+
+def _pair_products(queries: VectorBlock, query_rows: np.ndarray, corpus: VectorBlock, corpus_rows: np.ndarray) -> np.ndarray:
+    """The chosen pairs' inner products, summed pair by pair so that no last bit depends on the blocks' shapes."""
+    if corpus.is_dense:
+        left, right = queries.weights.reshape(queries.size, -1), corpus.weights.reshape(corpus.size, -1)
+        parts = ((left[query_rows[part]] * right[corpus_rows[part]]).sum(axis=1) for part in _slices(len(query_rows), 256))
+        return np.concatenate([[], *parts])
+    counts = np.diff(queries.offsets)[query_rows]
+    entries, pairs = ranges(queries.offsets[query_rows], counts), np.repeat(np.arange(len(counts)), counts)
+    stored, wanted = (corpus.rows << 32) + corpus.positions, (corpus_rows[pairs] << 32) + queries.positions[entries]
+    found = np.searchsorted(stored, wanted)
+    shared = np.searchsorted(stored, wanted, "right") > found
+    return np.bincount(pairs[shared], queries.weights[entries[shared]] * corpus.weights[found[shared]], len(counts))

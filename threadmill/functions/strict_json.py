@@ -19,12 +19,13 @@ def with_json(rows: DataFrame, text: str, name: str, shape: str = "VARIANT") ->
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # In "[text,seal]" the seal is the second element only if the text is exactly one value. A text
     # can't bring its own seal along, since that is its hash.
-    seal = f"xxhash64({text})"
-    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _sealed")
+    sealed = rows.selectExpr("*", f"{text} AS _text").selectExpr(
+        "*", "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']')) AS _sealed"
+    )
     # Any JSON value casts to STRING, but only a JSON string casts to BINARY.
     value = f"CAST(try_variant_get(_sealed, '$[0]', '{shape.replace('STRING', 'BINARY')}') AS {shape})"
-    checked = f"if(try_variant_get(_sealed, '$[1]', 'BIGINT') = {seal}, {value}, NULL)"
-    return sealed.selectExpr("* EXCEPT (_sealed)", f"{computed_once(checked)} AS {name}")
+    checked = f"if(try_variant_get(_sealed, '$[1]', 'BIGINT') = xxhash64(_text), {value}, NULL)"
+    return sealed.selectExpr("* EXCEPT (_text, _sealed)", f"{computed_once(checked)} AS {name}")
 
 
 def computed_once(expression: str) -> str:

@@ -6,6 +6,9 @@ position; a dense one has null ``positions`` and all of its components in ``weig
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,8 +25,9 @@ def dense_vector(components: str) -> str:
 
 def is_usable(components: str, width: int) -> str:
     """SQL that tells whether an array has exactly ``width`` components, all of them finite."""
-    finite = "x -> x IS NOT NULL AND abs(x) < double('Infinity')"
-    return f"array_size({components}) = {width} AND forall({components}, {finite})"
+    # Looking for NaN gives null in an array with a null, so this refuses both without a loop over the components.
+    whole = f"array_size({components}) = {width} AND NOT array_contains({components}, float('NaN'))"
+    return f"{whole} AND greatest(array_max({components}), -array_min({components})) < float('Infinity')"
 
 
 def norm_sq(vector: str) -> str:
@@ -41,7 +45,7 @@ def all_components(vector: Column | str, width: int) -> Column:
 
     @F.arrow_udf("array<float>")
     def densify(vectors: pa.Array) -> pa.Array:
-        return matrix_rows(VectorBlock(vectors).matrix(width, np.float32), vectors.is_null())
+        return matrix_rows(VectorBlock.of(vectors).matrix(width, np.float32), vectors.is_null())
 
     return densify(vector)
 
@@ -52,24 +56,62 @@ def matrix_rows(matrix: np.ndarray, missing: pa.Array | None = None) -> pa.Array
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=missing)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of all the given ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
+
+@dataclass(frozen=True)
 class VectorBlock:
-    """An Arrow column of vectors as flat numpy arrays, with one element per stored component."""
+    """Vectors as flat numpy arrays of their stored components. Vector ``i`` starts at ``offsets[i]``."""
 
-    def __init__(self, vectors: pa.Array):
+    offsets: np.ndarray
+    positions: np.ndarray | None
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Array) -> VectorBlock:
+        """The block of an Arrow column, in which a null has no components."""
         positions, weights = vectors.flatten()
-        lengths = pc.list_value_length(weights).fill_null(0).to_numpy()
-        self.size = len(vectors)
-        self.is_dense = positions.null_count > vectors.null_count
-        self.offsets = np.concatenate([[0], np.cumsum(lengths)])
-        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), lengths)
-        self.weights = weights.flatten().to_numpy().astype(np.float64)
-        self.positions = None if self.is_dense else positions.flatten().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(weights).fill_null(0).to_numpy())])
+        dense = positions.null_count > vectors.null_count
+        return cls(offsets, None if dense else positions.flatten().to_numpy(), weights.flatten().to_numpy().astype(float))
+
+    @property
+    def size(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def is_dense(self) -> bool:
+        return self.positions is None
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The vector that each stored component belongs to."""
+        return np.repeat(np.arange(self.size), np.diff(self.offsets))
+
+    @cached_property
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of a sparse block: the distinct positions, each component's place among them, and their counts."""
+        return np.unique(self.positions, return_inverse=True, return_counts=True)
+
+    def columns(self) -> np.ndarray:
+        """The position of each stored component."""
+        return np.arange(len(self.rows)) - self.offsets[self.rows] if self.is_dense else self.positions
 
     def norms_sq(self) -> np.ndarray:
         """Squared lengths, with 1 in place of 0, so that a zero vector scores 0 against everything."""
-        norms = np.bincount(self.rows, self.weights**2, self.size)
+        norms, filled = np.zeros(self.size), self.offsets[1:] > self.offsets[:-1]
+        norms[filled] = np.add.reduceat(self.weights**2, self.offsets[:-1][filled])
         return np.where(norms > 0, norms, 1.0)
 
+    def scaled(self, factors: np.ndarray) -> VectorBlock:
+        """Each vector times its factor."""
+        return VectorBlock(self.offsets, self.positions, self.weights * np.repeat(factors, np.diff(self.offsets)))
+
+    def scaled_to_unit(self) -> VectorBlock:
+        return self.scaled(1 / np.sqrt(self.norms_sq()))
+
     def matrix(self, width: int, dtype: type = np.float64) -> np.ndarray:
         """One row per vector; zeros for a null."""
         matrix = np.zeros((self.size, width), dtype)
@@ -78,12 +120,3 @@ class VectorBlock:
         else:
             matrix[self.rows, self.positions] = self.weights
         return matrix
-
-    def scaled_to_unit(self) -> VectorBlock:
-        """Scale every vector to length 1, in place."""
-        self.weights /= np.sqrt(self.norms_sq())[self.rows]
-        return self
-
-    def columns(self) -> np.ndarray:
-        """The position of every stored component."""
-        return np.arange(len(self.rows)) - self.offsets[self.rows] if self.is_dense else self.positions

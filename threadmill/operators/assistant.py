@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.catalog import CALCULATOR, weather_lookup
-from threadmill.functions.messages import NO_MESSAGES, message, with_formatted
+from threadmill.functions.messages import MESSAGES, NO_MESSAGES, message, with_formatted
 from threadmill.models.chat import ChatModel
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder
 from threadmill.models.standins import SCRIPTED_MODEL
@@ -24,9 +24,11 @@ from threadmill.session import materialize_counted, together
 from threadmill.sources.saved import SavedLog
 from threadmill.sources.tables import DEFAULT_DATABASE
 
-_ANSWERS = """
-    request_id BIGINT, thread_id STRING, new_thread BOOLEAN, user_id STRING, status STRING, error STRING,
-    answer STRING, items ARRAY<STRUCT<item_type: STRING, call_id: STRING, name: STRING, content: STRING>>"""
+# ``items`` are what the client gets, and ``writes`` the messages that the request adds to its thread.
+_ANSWERS = f"""
+    request_id BIGINT, received_at TIMESTAMP, thread_id STRING, new_thread BOOLEAN, user_id STRING,
+    status STRING, error STRING, answer STRING, writes {MESSAGES},
+    items ARRAY<STRUCT<item_type: STRING, call_id: STRING, name: STRING, content: STRING>>"""
 
 # The formatted answer is a message of its own, after the raw one. An empty answer gets none.
 _FORMATTED = f"""if(raw_answer <> '', array({message("'assistant'", "answer")}), {NO_MESSAGES})"""
@@ -101,12 +103,18 @@ class Assistant:
 
     def _answer(self, requests: DataFrame, progress: AgentRun) -> None:
         waiting = self.checkpoints.unrecorded(requests)
-        finished = progress.answer(self.checkpoints.with_history(waiting, self.settings.context_window)).finished()
-        shown = f"concat(filter(steps, step -> step.role = 'tool' OR array_size(step.tool_calls) > 0), {_FORMATTED})"
-        unsaved = with_formatted(finished.join(self._answers.read(), "request_id", "left_anti"), "raw_answer", "answer")
-        self._answers.append(unsaved.selectExpr("*", f"flatten(transform({shown}, step -> {items_of('step')})) AS items"))
-        turns = finished.join(self._answers.read().selectExpr("request_id", "answer"), "request_id")
-        self.checkpoints.append_turns(turns.selectExpr("*", f"concat(messages, steps, {_FORMATTED}) AS writes"))
+        heads = self.checkpoints.heads(waiting)
+        progress.answer(self.checkpoints.with_history(waiting, heads, self.settings.context_window))
+        unsaved = progress.finished().join(self._answers.read(), "request_id", "left_anti")
+        shown = f"filter(steps, step -> step.role = 'tool' OR array_size(step.tool_calls) > 0) || {_FORMATTED}"
+        self._answers.append(
+            with_formatted(unsaved, "raw_answer", "answer").selectExpr(
+                "*",
+                f"flatten(transform({shown}, step -> {items_of('step')})) AS items",
+                f"messages || steps || {_FORMATTED} AS writes",
+            )
+        )
+        self.checkpoints.append_turns(self._answers.read().join(waiting, "request_id", "left_semi"), heads)
 
     def _answer_in_waves(self, requests: DataFrame, progress: AgentRun) -> None:
         place = "row_number() OVER (PARTITION BY thread_id ORDER BY received_at, request_id) AS place"

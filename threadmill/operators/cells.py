@@ -22,7 +22,7 @@ MAX_CENTRE_COMPONENTS = 1 << 22
 # Components are rounded to multiples of this before they are added. Their sums are then exact, and so the
 # same in any order, up to about half a million.
 _GRAIN = 2.0**-34
-_SLICE_ROWS = 1_024
+_SLICE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def fit_cells(vectors: DataFrame, width: int, k: int, max_passes: int = 50, unse
         raise ValueError(f"{k} centres of width {width} are too many to broadcast.")
     vectors = vectors.selectExpr("vector")
     seeds = vectors.distinct().orderBy(F.expr("xxhash64(vector)")).limit(k).toArrow()["vector"]
-    centres = means = VectorBlock(seeds.combine_chunks()).scaled_to_unit().matrix(width)
+    centres = means = VectorBlock.of(seeds.combine_chunks()).scaled_to_unit().matrix(width)
     for done in range(max_passes if len(seeds) else 0):
         sums, sizes, n_moved = _reassign(vectors, centres, means)
         if done and n_moved <= unsettled_share * sizes.sum():
@@ -112,7 +112,7 @@ def _reassign(vectors: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[np.
 
 def _unit_slices(vectors: pa.Array) -> Iterator[VectorBlock]:
     for start in range(0, len(vectors), _SLICE_ROWS):
-        yield VectorBlock(vectors[start : start + _SLICE_ROWS]).scaled_to_unit()
+        yield VectorBlock.of(vectors[start : start + _SLICE_ROWS]).scaled_to_unit()
 
 
 def _remoteness(units: VectorBlock, centres: np.ndarray) -> np.ndarray:

@@ -27,7 +27,8 @@ def echo_chat(requests: DataFrame, checkpoints: CheckpointTable) -> DataFrame:
     Counting the run gives every reply in one scan, rather than one pass per request of the longest thread.
     """
     waiting = checkpoints.unrecorded(requests)
-    starts = checkpoints.heads(waiting).selectExpr("thread_id", "nvl(last_content, '') AS last_text")
+    heads = checkpoints.heads(waiting)
+    starts = heads.selectExpr("thread_id", "nvl(last_content, '') AS last_text")
     turns = waiting.selectExpr("*", f"if(array_size(messages) > 0, {echo('messages')}, NULL) AS last_text")
     threads = OrderedGroups(["thread_id"], ["received_at", "request_id"], like=requests)
     counted = threads.scan(turns.unionByName(starts, allowMissingColumns=True), n_silent=running_sum("int(last_text IS NULL)"))
@@ -35,7 +36,7 @@ def echo_chat(requests: DataFrame, checkpoints: CheckpointTable) -> DataFrame:
     reply = f"concat(repeat('{ECHO_PREFIX}', int(n_silent - nvl(spoken.n_silent, 0))), nvl(spoken.last_text, ''))"
     writes = f"""concat({as_messages("messages")}, array({message("'assistant'", reply)})) AS writes"""
     replied = threads.scan(counted, spoken=running_max(spoken)).where("request_id IS NOT NULL")
-    checkpoints.append_turns(materialize(replied.selectExpr("request_id", "received_at", "thread_id", writes)))
+    checkpoints.append_turns(materialize(replied.selectExpr("request_id", "received_at", "thread_id", writes)), heads)
     saved = checkpoints.read().selectExpr("source_id AS request_id", "last_content AS reply", "n_messages")
     return requests.join(saved, "request_id").selectExpr("request_id", NAMED_THREAD, "reply", "n_messages")
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from threadmill.functions.messages import NO_MESSAGES, as_messages, length_of, message
 from threadmill.functions.strict_json import with_json
 from threadmill.functions.times import exact_json, zoned_instant
-from threadmill.operators.ordered import OrderedGroups, running_sum
+from threadmill.operators.lookup import having_keys_of, lookup
+from threadmill.operators.ordered import OrderedGroups, running_max, running_sum
 from threadmill.operators.threads import merge_threads, thread_steps
+from threadmill.session import materialize, materialize_if_large
 from threadmill.sources.saved import SavedTable
 from threadmill.sources.schemas import CHAT_TURNS, TOOL_CALLS
 
@@ -65,7 +67,7 @@ def unreadable_checkpoints(dump: DataFrame) -> DataFrame:
 
 
 def _with_saved_history(requests: DataFrame, dump: DataFrame) -> DataFrame:
-    joined = requests.join(saved_histories(dump), "thread_id", "left")
+    joined = lookup(requests, saved_histories(dump), "thread_id")
     return joined.selectExpr("request_id", "nvl(history, array()) AS history", "nvl(messages, array()) AS messages")
 
 
@@ -105,6 +107,14 @@ def _summary(messages: str) -> list[str]:
     ]
 
 
+def _replay(steps: DataFrame) -> DataFrame:
+    """The histories that the given steps' writes add up to."""
+    written = f"posexplode(from_json(checkpoint_json, 'writes {_WRITES}').writes) AS (place, written)"
+    updates = steps.selectExpr("*", written).selectExpr("thread_id", "struct(step, place) AS seq", "written.*")
+    merged = merge_threads(materialize_if_large(updates), ["role", "content", "tool_calls", "tool_call_id"])
+    return merged.drop("first_seq", "last_seq")
+
+
 class CheckpointTable:
     """One checkpoint per thread and step under ``path``, from which the history at any step can be restored.
 
@@ -133,79 +143,71 @@ class CheckpointTable:
 
     def restore(self, wanted: DataFrame) -> DataFrame:
         """The history of each ``thread_id`` in ``wanted`` just after its one ``step``, as a row per message."""
-        updates = (
-            self.read()
-            .join(wanted.selectExpr("thread_id", "step AS until"), "thread_id")
-            .where("step <= until")
-            .selectExpr("*", f"posexplode(from_json(checkpoint_json, 'writes {_WRITES}').writes) AS (place, written)")
-            .selectExpr("thread_id", "struct(step, place) AS seq", "written.*")
-        )
-        return merge_threads(updates, ["role", "content", "tool_calls", "tool_call_id"]).drop("first_seq", "last_seq")
+        steps = lookup(self.read(), wanted.selectExpr("thread_id", "step AS until"), "thread_id", "inner")
+        return _replay(steps.where("step <= until"))
 
     def unrecorded(self, requests: DataFrame) -> DataFrame:
         """The requests that haven't been appended to their threads yet."""
         return requests.join(self.read().selectExpr("source_id AS request_id"), "request_id", "left_anti")
 
-    def heads(self, threads: DataFrame) -> DataFrame:
-        """The latest step and summary of each of the threads that has a state.
+    def heads(self, requests: DataFrame) -> DataFrame:
+        """Where the requests' threads stand: the latest step and summary of each that has a state.
 
         ``writes`` is the whole history for a thread that comes from the dump, and null otherwise.
         """
-        own = self._own_heads(threads)
-        return own.unionByName(self._dumped_heads(threads, own), allowMissingColumns=True)
-
-    def with_history(self, requests: DataFrame, window: int) -> DataFrame:
-        """Add ``history``: the thread's latest messages, as many as a model's context ``window`` takes."""
-        own = self._own_heads(requests)
+        head = F.expr("max_by(struct(step, ts, n_messages, n_chars, last_role, last_content), step) AS head")
+        own = having_keys_of(self.read(), requests, "thread_id").groupBy("thread_id").agg(head)
+        dumped = saved_histories(having_keys_of(self._dump, requests, "thread_id")).join(own, "thread_id", "left_anti")
+        writes = f"{as_messages('history', restored=True)} AS writes"
+        adopted = dumped.selectExpr("thread_id", "step", "ts", *_summary("history"), writes)
+        return materialize(adopted.unionByName(own.selectExpr("thread_id", "head.*"), allowMissingColumns=True))
+
+    def with_history(self, requests: DataFrame, heads: DataFrame, window: int) -> DataFrame:
+        """Add ``history``: the thread's messages up to its head, as many as a model's context ``window`` takes."""
         recent = f"slice(writes, greatest(size(writes) - {window}, 0) + 1, {window}) AS history"
-        histories = self._dumped_heads(requests, own).selectExpr("thread_id", recent)
+        histories = heads.where("writes IS NOT NULL").selectExpr("thread_id", recent)
         if self._table.exists():
+            own = heads.where("writes IS NULL").selectExpr("thread_id", "step", "n_messages")
             restored = message("role", "content", "tool_calls", "tool_call_id", restored=True)
             histories = histories.unionByName(
-                self.restore(own)
-                .join(own, "thread_id")
+                lookup(self.restore(own), own, "thread_id", "inner", like=self.read())
                 .where(f"msg_index >= n_messages - {window}")
                 .groupBy("thread_id")
                 .agg(F.expr(f"sort_array(collect_list(struct(msg_index, {restored} AS item))).item AS history"))
             )
-        return requests.join(histories, "thread_id", "left").withColumn("history", F.expr(f"nvl(history, {NO_MESSAGES})"))
+        joined = lookup(requests, histories, "thread_id")
+        return joined.selectExpr("* EXCEPT (history)", f"nvl(history, {NO_MESSAGES}) AS history")
 
-    def append_turns(self, turns: DataFrame) -> None:
-        """Append each request's non-empty ``writes`` to its thread as one step, by ``received_at`` and id.
+    def append_turns(self, turns: DataFrame, heads: DataFrame) -> None:
+        """Append each request's ``writes`` to its thread's head as one step, by ``received_at`` and id.
 
         Requests that were appended before are skipped.
         """
-        turns = self.unrecorded(turns).selectExpr(
-            "thread_id", "request_id AS source_id", "received_at AS ts", "1L AS n_steps", *_summary("writes"), "writes"
+        sized = self.unrecorded(turns).selectExpr(
+            "thread_id", "request_id AS source_id", "received_at AS ts", *_summary("writes"), "writes"
         )
-        starts = self.heads(turns).selectExpr("* EXCEPT (step)", "step + 1 AS n_steps")
-        ordered = ["source_id IS NOT NULL AS is_turn", "*"]
-        totals = OrderedGroups(["thread_id"], ["is_turn", "ts", "source_id"], like=turns.selectExpr(*ordered)).scan(
-            turns.unionByName(starts, allowMissingColumns=True).selectExpr(*ordered),
+        added = sized.selectExpr("*", "true AS is_turn", "1L AS n_steps")
+        starts = heads.selectExpr("* EXCEPT (step)", "false AS is_turn", "step + 1 AS n_steps")
+        totals = OrderedGroups(["thread_id"], ["is_turn", "ts", "source_id"], like=added).scan(
+            added.unionByName(starts, allowMissingColumns=True),
             all_steps=running_sum("n_steps"),
             all_messages=running_sum("n_messages"),
             all_chars=running_sum("n_chars"),
+            last=running_max("if(n_messages > 0, struct(is_turn, ts, source_id, last_role, last_content), NULL)"),
         )
         self._save(
             totals.where("writes IS NOT NULL").selectExpr(
-                "* EXCEPT (n_messages, n_chars, writes)",
+                "thread_id",
                 "all_steps - 1 AS step",
+                "source_id",
+                "ts",
                 "all_messages AS n_messages",
                 "all_chars AS n_chars",
+                "last.last_role",
+                "last.last_content",
                 "transform(writes, m -> struct(m.role, m.content, m.tool_calls, m.tool_call_id)) AS writes",
             )
         )
 
-    def _own_heads(self, threads: DataFrame) -> DataFrame:
-        head = F.expr("max_by(struct(step, ts, n_messages, n_chars, last_role, last_content), step) AS head")
-        known = self.read().join(threads.selectExpr("thread_id"), "thread_id", "left_semi")
-        return known.groupBy("thread_id").agg(head).selectExpr("thread_id", "head.*")
-
-    def _dumped_heads(self, threads: DataFrame, own_heads: DataFrame) -> DataFrame:
-        wanted = threads.selectExpr("thread_id").distinct().join(own_heads, "thread_id", "left_anti")
-        histories = saved_histories(self._dump.join(wanted, "thread_id", "left_semi"))
-        writes = as_messages("history", restored=True)
-        return histories.selectExpr("thread_id", "step", "ts", *_summary("history"), f"{writes} AS writes")
-
     def _save(self, steps: DataFrame) -> None:
         self._table.upsert(steps.selectExpr("*", f"{exact_json('struct(2 AS v, ts, writes)')} AS checkpoint_json"))

@@ -47,8 +47,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def after_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """The documents once the whole change log is applied."""
-    changed = latest_changes(changes).where("content IS NOT NULL").drop("commit_version")
-    return documents.join(changes, "id", "left_anti").unionByName(changed)
+    latest = latest_changes(changes).drop("commit_version")
+    return documents.join(latest, "id", "left_anti").unionByName(latest.where("content IS NOT NULL"))
 
 
 def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from threadmill.functions.messages import message, prompt_of, with_formatted, wi
 from threadmill.functions.text import UNSAFE_WORDS, sql_literal, words
 from threadmill.models.chat import ChatModel, ask
 from threadmill.operators.agent import AgentRun
+from threadmill.operators.lookup import lookup
 from threadmill.operators.retrieval import Retriever, with_question
 from threadmill.operators.threads import first_questions
 
@@ -167,7 +168,7 @@ def logged_answers(updates: DataFrame) -> DataFrame:
 
 def with_logged_question(answers: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the ``question`` that each logged answer replied to; null if the log lacks it."""
-    return answers.join(first_questions(updates), "request_id", "left")
+    return lookup(answers, first_questions(updates), "request_id", like=updates)
 
 
 def agreement_with_ratings(verdicts: DataFrame, ratings: Mapping[str, str]) -> DataFrame:

@@ -60,7 +60,7 @@ class VectorIndex:
     def sync(self, changes: DataFrame) -> VectorIndex:
         """Apply a change log, embedding only new or changed text. Repeated and outdated changes do nothing."""
         self._check_embedder()
-        paired = latest_changes(changes).join(self._as_saved(self._table.lookup(changes)), "id", "left")
+        paired = latest_changes(changes).join(self._as_saved(self._table.matching(changes)), "id", "left")
         self._upsert(paired.where("saved.commit_version IS NULL OR commit_version > saved.commit_version"))
         return self
 

@@ -46,7 +46,7 @@ class LearnedRetriever(Searcher):
             .groupBy("id")
             .agg(F.expr("collect_set(position) AS asked"), F.expr("count_if(place = 0) AS n_labels"))
         )
-        positions = f"array_union({_positions('content')}, nvl(asked, array())) AS positions"
+        positions = f"sort_array(array_union({_positions('content')}, nvl(asked, array()))) AS positions"
         joined = self._documents.join(asked, "id", "left")
         articles = materialize(joined.selectExpr("id", positions, "nvl(n_labels, 0) AS n_labels"))
         n_articles, mean_length, mean_labels = articles.selectExpr("count(*)", "avg(size(positions))", "avg(n_labels)").first()

@@ -11,9 +11,10 @@ from threadmill.functions.strict_json import with_json
 from threadmill.functions.text import joined_in_order, sql_literal
 from threadmill.functions.vectors import VECTOR
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, require_made_by
+from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.nearest import nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, previous, running_sum
-from threadmill.session import GROUP_ROWS, materialize, together
+from threadmill.session import GROUP_ROWS, materialize, materialize_if_large, together
 from threadmill.sources.saved import SavedTable
 
 MEMORIES_PER_SEARCH = 5
@@ -103,7 +104,7 @@ def search_memories(
     Memories that have no ``vector`` column are embedded on the way.
     """
     if "vector" not in memories.columns:
-        memories = memories.withColumn("vector", embedder.embed(F.expr(MEMORY_TEXT)))
+        memories = materialize_if_large(memories).withColumn("vector", embedder.embed(F.expr(MEMORY_TEXT)))
     queries = searches.where("namespace IS NOT NULL").withColumn("vector", embedder.embed("query"))
     return nearest_in_cells(
         queries.selectExpr("namespace AS cell", "query_id", "vector"),
@@ -149,7 +150,7 @@ def search_as_of(
     """
     carried = [name for name in writes.columns if name not in {"namespace", "memory_key", "text", *order}]
     backwards = [f"_back_{name}" for name in order]
-    calls = (
+    calls = materialize_if_large(
         searches.selectExpr("namespace", "query_id", "text", *order)
         .where("namespace IS NOT NULL")
         .unionByName(writes, allowMissingColumns=True)
@@ -186,8 +187,9 @@ def namespace_collisions(saves: DataFrame) -> DataFrame:
         .selectExpr("namespace", "bigint(size(users)) AS n_users", "array_join(users, ',') AS user_ids")
     )
     keys = OrderedGroups(["namespace", "memory_key"], ["seq"], like=accepted)
+    colliding = lookup(accepted, shared, "namespace", "inner").distinct()
     return (
-        keys.scan(accepted.join(shared, "namespace").distinct(), last_writer=previous("user_id"))
+        keys.scan(colliding, last_writer=previous("user_id"))
         .groupBy("namespace", "n_users", "user_ids", "memory_key")
         .agg(F.expr("count_if(last_writer <> user_id) AS overwrites"))
         .groupBy("namespace", "n_users", "user_ids")
@@ -252,10 +254,10 @@ class MemoryStore:
 
     def search(self, searches: DataFrame, k: int = MEMORIES_PER_SEARCH) -> DataFrame:
         """See :func:`search_memories`. Only the searched namespaces leave the scan."""
-        return search_memories(searches, self.memories().join(searches, "namespace", "left_semi"), self.embedder, k)
+        return search_memories(searches, having_keys_of(self.memories(), searches, "namespace"), self.embedder, k)
 
     def _merge(self, latest: DataFrame, order: str, other_order: str, text: str) -> None:
-        stored = self._table.lookup(latest).selectExpr(*self._table.keys, f"{order} AS stored", other_order)
+        stored = self._table.matching(latest).selectExpr(*self._table.keys, f"{order} AS stored", other_order)
         self._table.upsert(
             latest.join(stored, self._table.keys, "left")
             .where(f"stored IS NULL OR {order} > stored")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,16 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from threadmill.functions.similarity import TIE_DECIMALS, best_matches
 from threadmill.functions.vectors import VectorBlock
-from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, rare_rows
+from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, rare_rows, shuffle_partitions
 
 _SEARCH_COLUMNS = {"vector", "cell", "moment", "valid_from", "valid_to"}
+# A query column, a comparison and a corpus column that keep a pair apart, wherever the columns are present.
+_HIDDEN_IF = [
+    ("tile_number", np.not_equal, "tile_number"),
+    ("moment", np.less, "valid_from"),
+    ("moment", np.greater_equal, "valid_to"),
+]
+_PACK_ROWS = 512
 
 
 def nearest(
@@ -88,7 +96,6 @@ class _Matcher:
     schema: StructType
     k: int
     cosine: bool
-    timed: bool
 
     @classmethod
     def of(cls, queries: DataFrame, corpus: DataFrame, k: int, cosine: bool) -> _Matcher:
@@ -97,26 +104,21 @@ class _Matcher:
             for side in (queries, corpus)
         )
         schema = StructType([*asked, *found, StructField("score", DoubleType())]).toNullable()
-        return cls([f.name for f in asked], [f.name for f in found], schema, k, cosine, "moment" in queries.columns)
-
-    def match(self, queries: pa.RecordBatch, corpus: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query rows, corpus rows and scores of the best matches. The corpus is sorted by id."""
-
-        def hidden(strip: slice) -> np.ndarray:
-            moment = queries["moment"].to_numpy()[strip, None]
-            return (moment < corpus["valid_from"].to_numpy()) | (moment >= corpus["valid_to"].to_numpy())
-
-        blocks = VectorBlock(queries["vector"]), VectorBlock(corpus["vector"])
-        return best_matches(*blocks, self.k, self.cosine, hidden if self.timed else None)
-
-    def hits(
-        self,
-        queries: pa.RecordBatch,
-        corpus: pa.RecordBatch,
-        query_rows: np.ndarray,
-        corpus_rows: np.ndarray,
-        scores: np.ndarray,
-    ) -> pa.RecordBatch:
+        return cls([f.name for f in asked], [f.name for f in found], schema, k, cosine)
+
+    def match(self, queries: pa.RecordBatch, corpus: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query's best hits. The corpus is sorted by id, within each ``tile_number`` if the blocks have one."""
+        rules = [
+            (queries[asked].to_numpy(), apart, corpus[found].to_numpy())
+            for asked, apart, found in _HIDDEN_IF
+            if asked in queries.schema.names
+        ]
+
+        def hidden(strip: slice, slab: slice) -> np.ndarray:
+            return reduce(np.logical_or, (apart(asked[strip, None], found[slab]) for asked, apart, found in rules))
+
+        blocks = VectorBlock.of(queries["vector"]), VectorBlock.of(corpus["vector"])
+        query_rows, corpus_rows, scores = best_matches(*blocks, self.k, self.cosine, hidden if rules else None)
         asked = queries.select(self.query_columns).take(query_rows)
         found = corpus.select(self.corpus_columns).take(corpus_rows)
         return pa.record_batch([*asked.columns, *found.columns, pa.array(scores)], names=self.schema.names)
@@ -129,7 +131,7 @@ def _match_broadcast(queries: pa.Table, corpus: DataFrame, matcher: _Matcher) ->
         for block in filter(len, batches):
             block = block.sort_by("id")
             for asked in shared.value.to_batches():
-                yield matcher.hits(asked, block, *matcher.match(asked, block))
+                yield matcher.match(asked, block)
 
     return (corpus if queries.num_rows else corpus.limit(0)).mapInArrow(match_partition, matcher.schema)
 
@@ -138,27 +140,21 @@ def _match_tiles(queries: DataFrame, corpus: DataFrame, matcher: _Matcher) -> Da
     """Bring each tile's queries and corpus rows together and match them. A task takes many tiles in turn."""
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, bounds in _whole_tiles(batches):
-            queries_before = np.concatenate([[0], np.cumsum(block["is_query"].to_numpy(zero_copy_only=False))])
-            found = []
-            for start, stop in zip(bounds, bounds[1:]):
-                middle = stop - (queries_before[stop] - queries_before[start])
-                if start < middle < stop:
-                    query_rows, corpus_rows, scores = matcher.match(block[middle:stop], block[start:middle])
-                    found.append((query_rows + middle, corpus_rows + start, scores))
-            if found:
-                yield matcher.hits(block, block, *(np.concatenate(part) for part in zip(*found)))
+        for block in _packed_tiles(batches):
+            is_query = block["is_query"]
+            if 0 < is_query.true_count < len(block):
+                yield matcher.match(block.filter(is_query), block.filter(pc.invert(is_query)))
 
     both = queries.selectExpr("*", "true AS is_query").unionByName(
         corpus.selectExpr("*", "false AS is_query"), allowMissingColumns=True
     )
-    tiled = _with_tiles(both).drop("cell").repartition("tile").sortWithinPartitions("tile", "is_query", "id")
+    tiled = _in_tiles(both).sortWithinPartitions("tile", "is_query", "id")
     return tiled.mapInArrow(match_partition, matcher.schema)
 
 
-def _with_tiles(both: DataFrame) -> DataFrame:
-    """Add ``tile``. Each side of an oversized cell is hashed into blocks, and each pair of blocks is a tile."""
-    whole_cells = both.selectExpr("*", "CAST(cell AS STRING) AS tile")
+def _in_tiles(both: DataFrame) -> DataFrame:
+    """Partition by ``tile``. Each side of an oversized cell is hashed into blocks, and each pair of blocks is a tile."""
+    whole_cells = both.selectExpr("* EXCEPT (cell)", "string(cell) AS tile").repartition("tile")
     if is_small(both):
         return whole_cells
     tile_rows = TILE_ROWS.of(both.sparkSession)
@@ -172,34 +168,46 @@ def _with_tiles(both: DataFrame) -> DataFrame:
     )
     if oversized is None:
         return whole_cells
+    number = """if(is_query, pmod(xxhash64(query_id), query_blocks), partner) * corpus_blocks
+        + if(is_query, partner, pmod(xxhash64(id), corpus_blocks))"""
+    # A cell's tiles are dealt to the tasks in turn. They are few and heavy, so hashing would load tasks unevenly.
+    n_tasks = shuffle_partitions(both.sparkSession)
     return (
         both.join(oversized, "cell", "left")
         .fillna(1, ["query_blocks", "corpus_blocks"])
         .selectExpr("*", "explode(sequence(0L, if(is_query, corpus_blocks, query_blocks) - 1)) AS partner")
-        .selectExpr(
-            "* EXCEPT (query_blocks, corpus_blocks, partner)",
-            """concat_ws(':',
-                if(is_query, pmod(xxhash64(query_id), query_blocks), partner),
-                if(is_query, partner, pmod(xxhash64(id), corpus_blocks)),
-                cell) AS tile""",
-        )
+        .selectExpr("* EXCEPT (query_blocks, corpus_blocks, partner)", f"{number} AS number")
+        .repartitionById(n_tasks, F.expr(f"int(pmod(hash(cell) + number, {n_tasks}))"))
+        .selectExpr("* EXCEPT (cell, number)", "concat(number, ':', cell) AS tile")
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup batches sorted by tile into blocks that split no tile, each with the bounds of its tiles."""
-
-    def bounds_of(block: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([[0], pc.run_end_encode(block["tile"]).run_ends.to_numpy()])
+def _packed_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by tile into blocks of one large tile, or of many small ones with a ``tile_number``.
 
+    Most users have a handful of memories, and matching each user alone would cost more than the arithmetic.
+    """
+    for block in _whole_tiles(batches):
+        ends = pc.run_end_encode(block["tile"]).run_ends.to_numpy()
+        sizes = np.diff(ends, prepend=0)
+        numbered = block.append_column("tile_number", pa.array(np.repeat(np.arange(len(ends)), sizes)))
+        first = 0
+        while first < len(ends):
+            start = ends[first] - sizes[first]
+            last = max(first, np.searchsorted(ends, start + _PACK_ROWS) - 1)
+            yield (numbered if last > first else block)[start : ends[last]]
+            first = last + 1
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by tile into blocks that split no tile."""
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_start = bounds_of(batch)[-2]
-        if last_start or (waiting and waiting[-1]["tile"][-1] != batch["tile"][0]):
-            block = pa.concat_batches([*waiting, batch[:last_start]])
-            yield block, bounds_of(block)
+        tiles = batch["tile"]
+        last_start = pc.index(tiles, tiles[-1]).as_py()
+        if last_start or (waiting and waiting[-1]["tile"][-1] != tiles[0]):
+            yield pa.concat_batches([*waiting, batch[:last_start]])
             waiting = []
         waiting.append(batch[last_start:])
     if waiting:
-        block = pa.concat_batches(waiting)
-        yield block, bounds_of(block)
+        yield pa.concat_batches(waiting)

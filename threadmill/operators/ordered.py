@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import exact_json
-from threadmill.session import CHUNK_ROWS, is_small
+from threadmill.session import CHUNK_ROWS, is_small, shuffle_partitions
 
 _SAMPLES_PER_CHUNK = 50
 
@@ -126,7 +126,7 @@ def _cut_points(places: DataFrame) -> str:
     """Where to cut the large groups, as a sorted JSON array of about two places per shuffle partition at most."""
     spark = places.sparkSession
     n_rows = places.count()
-    chunk_rows = max(CHUNK_ROWS.of(spark), n_rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    chunk_rows = max(CHUNK_ROWS.of(spark), n_rows // (2 * shuffle_partitions(spark)))
     if n_rows <= chunk_rows:
         return "[]"
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)

@@ -36,8 +36,10 @@ def question_outcomes(replies: DataFrame, max_polls: int = MAX_POLLS) -> DataFra
         WHEN attempt = 0 THEN NOT nvl(reply.status IN {RUNNING}, false)
         WHEN attempt BETWEEN 1 AND {max_polls} THEN reply.status IN {FINAL} END"""
     text = r"nvl(array_join(reply.content.textAttachments, '\n'), '') AS text"
+    # Most polls are still running. One that neither spells a final status nor has an escape needn't be parsed.
+    maybe_final = " OR ".join(f"contains(payload, {sql_literal(sign)})" for sign in (*FINAL, "\\u"))
     return (
-        with_json(replies, "payload", "reply", _REPLY)
+        with_json(replies, f"if(attempt = 0 OR {maybe_final}, payload, NULL)", "reply", _REPLY)
         .selectExpr("*", f"if({decides}, struct(attempt, reply.status, payload, {text}), NULL) AS verdict")
         .groupBy("conversation_id", "message_id")
         .agg(F.expr("min(verdict) AS verdict"), F.expr("max(attempt) AS last_attempt"))

@@ -28,6 +28,10 @@ _EVENT = """STRUCT<type: STRING, delta: STRING, item: STRUCT<
     type: STRING, name: STRING, arguments: STRING, output: STRING,
     content: ARRAY<STRUCT<type: STRING, text: STRING>>>>"""
 
+_END_LINE = rf"(?U)\A{DATA_PREFIX}\s*\Q{END_MARKER}\E\s*\z"
+# Most lines are deltas whose text needs no escapes. Matching those costs a fraction of parsing them.
+_PLAIN_DELTA = rf'\A{DATA_PREFIX}\{{"type": ?"\Q{TEXT_DELTA}\E", ?"delta": ?"([^"\\\x00-\x1f]++)"\}}\z'
+
 _HAS_TEXT = "kind IN ('delta', 'message') AND text <> ''"
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
@@ -41,8 +45,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``text`` is what it holds. ``stops`` marks a transport error or end marker, and ``refusal`` is the error
     that the line would be as a stream's first.
     """
-    payload = f"if(startswith(line, '{DATA_PREFIX}') AND NOT ends, substr(line, {len(DATA_PREFIX) + 1}), NULL)"
-    kind = f"""CASE event.type
+    marked = lines.selectExpr(
+        "*", f"nvl(line RLIKE r'{_END_LINE}', false) AS ends", f"regexp_extract(line, r'{_PLAIN_DELTA}', 1) AS plain_delta"
+    )
+    unknown = f"startswith(line, '{DATA_PREFIX}') AND NOT ends AND plain_delta = ''"
+    payload = f"if({unknown}, substr(line, {len(DATA_PREFIX) + 1}), NULL)"
+    kind = f"""CASE if(plain_delta <> '', '{TEXT_DELTA}', event.type)
         WHEN '{TEXT_DELTA}' THEN 'delta'
         WHEN '{ITEM_DONE}' THEN CASE event.item.type
             WHEN 'message' THEN 'message'
@@ -50,11 +58,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             WHEN 'function_call_output' THEN 'tool_result'
             ELSE nvl2(event.item, 'other_item', NULL) END END"""
     text = f"""CASE kind
-        WHEN 'delta' THEN event.delta
+        WHEN 'delta' THEN nvl(event.delta, plain_delta)
         WHEN 'message' THEN array_join(filter(event.item.content, part -> part.type = 'output_text').text, '')
         WHEN 'tool_call' THEN event.item.arguments
         WHEN 'tool_result' THEN left(event.item.output, {TOOL_RESULT_LENGTH}) END"""
-    marked = lines.selectExpr("*", rf"nvl(line RLIKE r'(?U)\A{DATA_PREFIX}\s*\Q{END_MARKER}\E\s*\z', false) AS ends")
     events = with_json(marked, payload, "event", _EVENT).selectExpr("*", f"{kind} AS kind")
     return events.selectExpr(
         "* EXCEPT (line, http_status, ends, event)",

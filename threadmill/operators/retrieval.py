@@ -13,6 +13,7 @@ from threadmill.functions.messages import last_user_content, message, with_plain
 from threadmill.functions.text import fill_template, joined_in_order
 from threadmill.models.chat import ChatModel, ask
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder
+from threadmill.operators.lookup import lookup
 from threadmill.operators.nearest import nearest
 
 DOCUMENTS_PER_SEARCH = 3
@@ -44,7 +45,7 @@ def per_distinct_question(questions: DataFrame, find: Callable[[DataFrame], Data
     """
     distinct = questions.selectExpr("question").where("question IS NOT NULL").distinct()
     found = find(distinct.selectExpr(_QUESTION_DIGEST, "question"))
-    return questions.selectExpr("*", _QUESTION_DIGEST).join(found, "query_id", how).drop("query_id")
+    return lookup(questions.selectExpr("*", _QUESTION_DIGEST), found, "query_id", how).drop("query_id")
 
 
 class Searcher(ABC):
@@ -139,7 +140,7 @@ def source_drift(questions: DataFrame, before: Retriever, after: Retriever) -> D
     """Add how each question's sources and context differ between two states of an index."""
     old = before.with_sources(questions).withColumnsRenamed({"source_ids": "old_ids", "context": "old_context"})
     new = after.with_sources(questions.selectExpr("question").distinct())
-    return old.join(new, "question").selectExpr(
+    return lookup(old, new, "question", "inner", like=questions).selectExpr(
         *questions.columns,
         "old_ids AS ids_before",
         "source_ids AS ids_after",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.ordered import OrderedGroups, previous, running_max, running_sum
 from threadmill.operators.validation import rejected_rows, valid_rows
+from threadmill.session import materialize_if_large
 
 VALID_IF = {
     "order_date": r"order_date RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z' AND try_cast(order_date AS DATE) IS NOT NULL",
@@ -144,6 +145,7 @@ def rep_ranking(sales: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT country) AS n_countries"),
         F.expr(f"-{EXACT_REVENUE} AS negated_revenue"),
     )
+    quarters = materialize_if_large(quarters)
     ranking = OrderedGroups(["order_quarter"], ["negated_revenue", "sales_rep"], like=quarters)
     numbered = ranking.scan(quarters, row_no=running_sum("1"), ahead=previous("negated_revenue"))
     placed = ranking.scan(numbered, place=running_max("if(ahead <=> negated_revenue, NULL, row_no)"))

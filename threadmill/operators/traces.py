@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import utc_day
+from threadmill.operators.lookup import lookup
 from threadmill.operators.ordered import OrderedGroups, running_max
 
 TOKENS = "nvl(input_tokens, 0) + nvl(output_tokens, 0) AS tokens"
@@ -151,17 +152,19 @@ def stale_fetches(spans: DataFrame, states: DataFrame) -> DataFrame:
     article and carries the newest state forward, so an article with many of both costs their sum.
     """
     fetches = _fetches(spans).selectExpr("article_id AS id", "started_at AS moment", "span_id", "request_id")
-    states = states.selectExpr("id", "committed_at AS moment", "commit_version", "struct(commit_version, content_hash) AS state")
+    state = "struct(commit_version, content_hash) AS state"
+    states = states.selectExpr("id", "committed_at AS moment", "commit_version", state)
+    events = fetches.unionByName(states, allowMissingColumns=True)
     # States have a null span_id, which puts them before the fetches of the same moment.
-    timelines = OrderedGroups(["id"], ["moment", "span_id", "commit_version"], like=fetches.unionByName(states, True))
+    timelines = OrderedGroups(["id"], ["moment", "span_id", "commit_version"], like=events)
+    dated = timelines.scan(events.distinct(), seen=running_max("state")).where("span_id IS NOT NULL")
+    current = states.groupBy("id").agg(F.expr("max(state).content_hash AS current_hash"))
     finding = """CASE
         WHEN seen.content_hash IS NULL THEN 'absent_then'
         WHEN current_hash IS NULL THEN 'deleted_since'
-        WHEN current_hash <> seen.content_hash THEN 'changed_since' END"""
+        WHEN current_hash <> seen.content_hash THEN 'changed_since' END AS finding"""
     return (
-        timelines.scan(fetches.distinct().unionByName(states, True), seen=running_max("state"))
-        .where("span_id IS NOT NULL")
-        .join(states.groupBy("id").agg(F.expr("max(state).content_hash AS current_hash")), "id", "left")
-        .selectExpr("span_id", "request_id", "id AS article_id", "seen.commit_version AS seen_version", f"{finding} AS finding")
+        lookup(dated, current, "id", like=fetches)
+        .selectExpr("span_id", "request_id", "id AS article_id", "seen.commit_version AS seen_version", finding)
         .where("finding IS NOT NULL")
     )

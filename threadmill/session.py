@@ -57,6 +57,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -88,6 +92,11 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return kept, kept.where(condition).count()
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that will be read several times, unless they are so few that recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def rare_rows(rows: DataFrame) -> DataFrame | None:
     """Compute rows that are expected to be few, such as a list of hot keys, for joining. None if there are none.
 

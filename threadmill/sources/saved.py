@@ -96,9 +96,9 @@ class SavedTable(SavedLog):
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
         return changes.unionByName(unchanged)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def matching(self, wanted: DataFrame) -> DataFrame:
         """The saved rows whose keys occur in ``wanted``."""
-        return self.read().join(wanted.selectExpr(*self.keys), self.keys, "left_semi")
+        return self.read().join(wanted.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, of which there is at most one per key, and return them as saved."""

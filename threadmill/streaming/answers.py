@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.functions.messages import with_formatted
 from threadmill.models.chat import ChatModel
 from threadmill.operators.inference import with_reply
+from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.requests import waiting_requests
 from threadmill.operators.responses import shown_answer, summarize_streams
 from threadmill.sources.saved import SavedLog
@@ -39,18 +40,21 @@ class AnswerAssembler:
 
     def compact(self) -> None:
         """Rewrite the waiting lines without those of requests that have since been answered."""
-        self._waiting.replace(self._unanswered(self._waiting.read()).distinct())
+        self._waiting.replace(self._still_needed(self._waiting.read()).distinct())
 
-    def _unanswered(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._answers.read(), "request_id", "left_anti")
+    def _unanswered(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._answers.read(), "request_id", "left_anti")
+
+    def _still_needed(self, lines: DataFrame) -> DataFrame:
+        return lookup(lines, self._answers.read().selectExpr("request_id"), "request_id", "left_anti")
 
     def _assemble(self, batch: DataFrame) -> None:
-        earlier = self._waiting.read().join(batch, "request_id", "left_semi")
+        earlier = having_keys_of(self._waiting.read(), batch, "request_id")
         complete = self._unanswered(summarize_streams(batch.unionByName(earlier)).where("complete"))
         self._answers.append(
             complete.selectExpr("request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error")
         )
-        self._waiting.append(self._unanswered(batch))
+        self._waiting.append(self._still_needed(batch))
 
 
 def reply_to_requests(requests: DataFrame, model: ChatModel, path: str) -> DataFrame:

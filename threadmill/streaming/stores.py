@@ -55,4 +55,4 @@ class ThreadState:
         return number_messages(messages, like=messages)
 
     def _merge(self, versions: DataFrame) -> None:
-        self._messages.upsert(fold_versions(versions.unionByName(self._messages.lookup(versions))))
+        self._messages.upsert(fold_versions(versions.unionByName(self._messages.matching(versions))))
