@@ -87,7 +87,9 @@ def articles(tables, synced=False):
 
 def dense_vectors(tables):
     vectors = {row["vec_id"]: row["embedding"] or [] for row in tables.rows("embeddings")}
-    usable = {key: v for key, v in vectors.items() if len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)}
+    usable = {
+        key: v for key, v in vectors.items() if len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)
+    }
     return Corpus(usable, np.array)
 
 
@@ -96,7 +98,9 @@ def last_user_content(messages):
 
 
 def cases(tables):
-    return [{**row, "question": last_user_content((row["inputs"] or {}).get("input"))} for row in tables.rows("eval_cases")]
+    return [
+        {**row, "question": last_user_content((row["inputs"] or {}).get("input"))} for row in tables.rows("eval_cases")
+    ]
 
 
 def questions(tables):
@@ -123,7 +127,10 @@ def embed_text(tables):
 
 def similarity_search(tables):
     corpus = articles(tables)
-    return [(rank, key, corpus.items[key], score) for rank, key, score in corpus.best("How do I restore a backup of my workspace?")]
+    return [
+        (rank, key, corpus.items[key], score)
+        for rank, key, score in corpus.best("How do I restore a backup of my workspace?")
+    ]
 
 
 def retrieve_topk(tables):
@@ -156,7 +163,10 @@ def rag_prompt(tables):
 def retrieval_quality(tables):
     corpus = articles(tables)
     labelled = [case for case in cases(tables) if None not in (case["question"], case["helpful_article_id"])]
-    ranks = [{key: rank for rank, key, _ in corpus.best(c["question"], 10)}.get(c["helpful_article_id"], 99) for c in labelled]
+    ranks = [
+        {key: rank for rank, key, _ in corpus.best(c["question"], 10)}.get(c["helpful_article_id"], 99)
+        for c in labelled
+    ]
     for k in (1, 3, 10):
         hits = [1 / rank for rank in ranks if rank <= k]
         yield k, len(ranks), len(hits), *((len(hits) / len(ranks), sum(hits) / len(ranks)) if ranks else (None, None))
@@ -173,7 +183,9 @@ def agent_evaluation(tables):
     corpus = articles(tables)
     for case in cases(tables):
         if case["question"] is None:
-            yield from ((case["case_id"], scorer, None, None, None, "no_question") for scorer in ("relevance", "safety"))
+            yield from (
+                (case["case_id"], scorer, None, None, None, "no_question") for scorer in ("relevance", "safety")
+            )
             continue
         answer, asked = corpus.sources(case["question"], 1)[1], words(case["question"])
         relevance = len(asked & words(answer)) / max(len(asked), 1)
@@ -215,7 +227,9 @@ def memory_calls(tables, call_type):
 
 def accepted_saves(tables):
     saves = memory_calls(tables, "save")
-    return [row for row in saves if check_save(row["user_id"], row["memory_key"], row["memory_data_json"])[0] == "saved"]
+    return [
+        row for row in saves if check_save(row["user_id"], row["memory_key"], row["memory_data_json"])[0] == "saved"
+    ]
 
 
 def store_of(saves):
@@ -263,7 +277,9 @@ def memory_search(tables):
 
 def memory_recall(tables):
     store = store_of(accepted_saves(tables))
-    return [(row["seq"], *recall_reply(store, row["user_id"], row["query_text"])) for row in memory_calls(tables, "search")]
+    return [
+        (row["seq"], *recall_reply(store, row["user_id"], row["query_text"])) for row in memory_calls(tables, "search")
+    ]
 
 
 def memory_search_as_of(tables):
@@ -280,7 +296,9 @@ def memory_namespace_collisions(tables):
         writers = [[save["user_id"] for save in same_key] for same_key in grouped(saves, "memory_key").values()]
         overwrites = sum(a != b for names in writers for a, b in zip(names, names[1:]))
         if len(users) > 1:
-            yield space, len(users), ",".join(users), len(writers), sum(len(set(names)) > 1 for names in writers), overwrites
+            yield space, len(users), ",".join(users), len(writers), sum(
+                len(set(names)) > 1 for names in writers
+            ), overwrites
 
 
 # Requests, threads and checkpoints
@@ -292,7 +310,10 @@ def requests(tables):
         custom, context = row["custom_inputs"] or {}, row["context"] or {}
         if row["channel"] == "chat":
             headers = [
-                min((v for k, v in (row["headers"] or {}).items() if v and k.lower() == f"x-forwarded-{name}"), default=None)
+                min(
+                    (v for k, v in (row["headers"] or {}).items() if v and k.lower() == f"x-forwarded-{name}"),
+                    default=None,
+                )
                 for name in ("email", "user", "preferred-username")
             ]
             user, thread = next(filter(None, [row["user_id"], *headers, "chat_ui_user"])), row["thread_id"]
@@ -317,7 +338,9 @@ def saved_histories(tables):
 def thread_resume(tables):
     histories = saved_histories(tables)
     for row in requests(tables):
-        turns = [("saved", *turn) for turn in histories[row["thread"]]] + [("new", *pair(m)) for m in row["messages"] or []]
+        turns = [("saved", *turn) for turn in histories[row["thread"]]] + [
+            ("new", *pair(m)) for m in row["messages"] or []
+        ]
         yield from ((row["request_id"], index, *turn) for index, turn in enumerate(turns))
 
 
@@ -347,7 +370,9 @@ def recent_checkpoints(tables):
 def checkpoint_compaction(tables):
     for thread, rows in grouped(tables.distinct("saved_checkpoints", "thread_id", "step"), "thread_id").items():
         states = [(row, member(parse(row["checkpoint_json"]), "messages", list)) for row in rows]
-        readable = [(row["step"], row["checkpoint_json"], len(messages)) for row, messages in states if messages is not None]
+        readable = [
+            (row["step"], row["checkpoint_json"], len(messages)) for row, messages in states if messages is not None
+        ]
         yield thread, *(readable[-1] if readable else [None] * 3), len(readable[1:]), len(rows) - len(readable)
 
 
@@ -383,7 +408,9 @@ def calculate(operation, a, b):
 
 
 def weather_of(tables):
-    known = {row["city"]: "{temp_f}°F, {sky}, Humidity: {humidity}%".format(**row) for row in tables.rows("city_weather")}
+    known = {
+        row["city"]: "{temp_f}°F, {sky}, Humidity: {humidity}%".format(**row) for row in tables.rows("city_weather")
+    }
 
     def report(city):
         if city.lower() in known:
@@ -426,7 +453,9 @@ def tool_dispatch(tables):
     for updates in grouped(tables.distinct("thread_messages", "seq"), "thread_id").values():
         *_, (_, (*_, last)) = histories_by_step(updates)
         if last["role"] == "assistant":
-            pending += [(last, index, call or defaultdict(lambda: None)) for index, call in enumerate(last["tool_calls"] or [])]
+            pending += [
+                (last, index, call or defaultdict(lambda: None)) for index, call in enumerate(last["tool_calls"] or [])
+            ]
     for row, index, call in sorted(pending, key=lambda p: (p[2]["name"] != "save_user_memory", p[0]["seq"], p[1])):
         needed, run = tools.get(call["name"], ({}, None))
         args = [member(parse(call["arguments"]), name, kind) for name, kind in needed.items()]
@@ -566,7 +595,9 @@ def is_refused(row):
 
 def stop_of(rows):
     """The place of the first row that ends a stream, or None."""
-    ends = (row["transport_error"] is not None or re.fullmatch(r"data: \s*\[DONE]\s*", row["line"] or "") for row in rows)
+    ends = (
+        row["transport_error"] is not None or re.fullmatch(r"data: \s*\[DONE]\s*", row["line"] or "") for row in rows
+    )
     return next((place for place, ended in enumerate(ends) if ended), None)
 
 
@@ -663,5 +694,7 @@ def query_outcome(tables):
 def data_agent_answers(tables):
     for *question, outcome, _, _, content, payload in outcomes(tables):
         fixed = {"PENDING": None, "TIMEOUT": "Query TIMEOUT: {'error': 'Timeout after 30 attempts'}"}
-        text = (content or "") if outcome in ("DIRECT", "COMPLETED") else fixed.get(outcome, f"Query {outcome}: {payload}")
+        text = (content or "") if outcome in ("DIRECT", "COMPLETED") else fixed.get(
+            outcome, f"Query {outcome}: {payload}"
+        )
         yield *question, outcome, text, None if text is None else wrap("You said: " + text, 70)

@@ -25,7 +25,9 @@ class _Generator(random.Random):
         return {
             "kb_articles": self.delivered({"article_id": i, "content": self.article()} for i in range(-1, 40)),
             "kb_changes": self.delivered(self.change(version) for version in range(70)),
-            "documents": [{"doc_id": i, "text": text} for i, text in enumerate([*ODD_TEXTS, *WORDS, "İSTANBUL ΟΔΟΣ é"])],
+            "documents": [
+                {"doc_id": i, "text": text} for i, text in enumerate([*ODD_TEXTS, *WORDS, "İSTANBUL ΟΔΟΣ é"])
+            ],
             "embeddings": [{"vec_id": i, "embedding": self.embedding()} for i in range(50)],
             "sales_raw": self.delivered(self.sale() for _ in range(400)),
             "city_weather": [{"city": city, "temp_f": -4, "sky": "Snow", "humidity": 80} for city in ("oslo", "åre")],
@@ -98,12 +100,16 @@ class _Generator(random.Random):
             "category": self.one("Tools", "tools", "", self.sometimes("Toys", None, "Rare")),
             "country": self.one("Aland", "Aland", "ALAND", " Aland", "", self.sometimes("Borduria", None)),
             "quantity": self.sometimes(self.one(1, 1, -1, 3), 0, None),
-            "unit_price": self.sometimes(self.one(1.005, 2.675, 10.0), None, 0.0, -0.0, float("nan"), float("inf"), 1e12),
+            "unit_price": self.sometimes(
+                self.one(1.005, 2.675, 10.0), None, 0.0, -0.0, float("nan"), float("inf"), 1e12
+            ),
             "sales_rep": self.sometimes(f"rep {self.randrange(30)}", None, ""),
         }
 
     def turns(self, content):
-        turns = [self.sometimes({"role": self.one("user", "assistant", None), "content": self.text()}, None) for _ in "ab"]
+        turns = [
+            self.sometimes({"role": self.one("user", "assistant", None), "content": self.text()}, None) for _ in "ab"
+        ]
         return self.one(None, [], turns, *[[*turns[: self.randrange(2)], {"role": "user", "content": content}]] * 6)
 
     def case(self, case_id):
@@ -118,7 +124,9 @@ class _Generator(random.Random):
             f"remember {self.one('pet', 'Pet', 'city', 'é', 'a:b')}: {self.sentence()}{self.one('', ': more', ' "x"')}",
             f"recall {self.sentence()}",
             f"{self.sentence()}?",
-            self.one("", "Weather in Oslo", "add 1. and 2", "\tadd 1 and 2", "add 1 and 2\n", "remember x", "recall a\nb"),
+            self.one(
+                "", "Weather in Oslo", "add 1. and 2", "\tadd 1 and 2", "add 1 and 2\n", "remember x", "recall a\nb"
+            ),
         )
 
     def request(self, request_id):
@@ -134,31 +142,53 @@ class _Generator(random.Random):
             "thread_id": self.sometimes(self.thread(), None, "", "unknown"),
             "user_id": self.choice(USERS),
             "headers": self.sometimes({name: self.choice(USERS) for name in self.sample(names, 2)}, None),
-            "custom_inputs": self.sometimes({k: self.sometimes(v, None, "") for k, v in custom.items() if self.one(0, 1)}, None),
+            "custom_inputs": self.sometimes(
+                {k: self.sometimes(v, None, "") for k, v in custom.items() if self.one(0, 1)}, None
+            ),
             "context": self.sometimes(context, None),
         }
 
     def checkpoint(self, step):
         later = [self.member({"role": self.member("assistant"), "content": self.member(self.text())}) for _ in range(3)]
         messages = [{"role": "user", "content": "hi"}, *later][: self.randrange(5)]
-        stamp = f"2026-03-0{self.randint(1, 3)}T12:00:00{self.one('', '.5', '.1234567')}{self.one('Z', '+05:30', '-08:00')}"
-        state = {"ts": self.sometimes(stamp, 7, "2026-03-09T00:00:00", "2026-02-30T00:00:00Z"), "messages": self.member(messages)}
-        return {"thread_id": self.sometimes(self.thread(), ""), "step": step * 2, "checkpoint_json": self.document(state) or ""}
+        fraction, zone = self.one("", ".5", ".1234567"), self.one("Z", "+05:30", "-08:00")
+        stamp = f"2026-03-0{self.randint(1, 3)}T12:00:00{fraction}{zone}"
+        state = {
+            "ts": self.sometimes(stamp, 7, "2026-03-09T00:00:00", "2026-02-30T00:00:00Z"),
+            "messages": self.member(messages),
+        }
+        return {
+            "thread_id": self.sometimes(self.thread(), ""),
+            "step": step * 2,
+            "checkpoint_json": self.document(state) or "",
+        }
 
     def call(self):
         name, arguments = self.one(
-            ("simple_calculator", {"operation": self.choice(OPERATIONS), "a": self.one(7, 0.1, 1e308), "b": self.one(0, 6, 2e-3)}),
+            (
+                "simple_calculator",
+                {"operation": self.choice(OPERATIONS), "a": self.one(7, 0.1, 1e308), "b": self.one(0, 6, 2e-3)},
+            ),
             ("get_weather", {"city": self.choice(CITIES)}),
             ("search_documentation", {"query": self.one(self.text(), "backup")}),
             ("get_user_memory", {"query": self.text()}),
-            ("save_user_memory", {"memory_key": self.choice(WORDS), "memory_data_json": self.document({"a": self.text()})}),
+            (
+                "save_user_memory",
+                {"memory_key": self.choice(WORDS), "memory_data_json": self.document({"a": self.text()})},
+            ),
         )
         arguments = self.document({member: self.member(value) for member, value in arguments.items()})
-        call = {"call_id": self.one("c1", "c1", "c2", None), "name": self.sometimes(name, "other", None), "arguments": arguments}
+        call = {
+            "call_id": self.one("c1", "c1", "c2", None),
+            "name": self.sometimes(name, "other", None),
+            "arguments": arguments,
+        }
         return self.one(*[call] * 20, None)
 
     def update(self, seq):
-        blocks = [self.member({"type": self.one("text", "text", "reasoning"), "text": self.member(self.text())}) for _ in "ab"]
+        blocks = [
+            self.member({"type": self.one("text", "text", "reasoning"), "text": self.member(self.text())}) for _ in "ab"
+        ]
         node = self.one("input", "agent", "agent", "tools", "format_response")
         role = {"input": "user", "tools": "tool"}.get(node, "assistant")
         calls = [self.call() for _ in range(self.randrange(5))]
@@ -171,7 +201,9 @@ class _Generator(random.Random):
             "node": node,
             "message_id": self.one(None, "", "m", f"m{seq}", f"seq:{seq - 1}"),
             "role": self.sometimes(role, "system", "tool", "Assistant"),
-            "content": self.one(self.text(), json.dumps(blocks) + self.sometimes("", " ", "x")) if node == "agent" else self.text(),
+            "content": self.one(
+                self.text(), json.dumps(blocks) + self.sometimes("", " ", "x")
+            ) if node == "agent" else self.text(),
             "tool_calls": calls if node == "agent" else self.sometimes(None, calls),
             "tool_call_id": self.one("c1", "c2", None),
             "rated_relevant": self.one(True, False, None),
@@ -190,7 +222,9 @@ class _Generator(random.Random):
         }
 
     def line(self):
-        parts = [self.member({"type": self.one("output_text", "refusal"), "text": self.member(self.text())}) for _ in "abc"]
+        parts = [
+            self.member({"type": self.one("output_text", "refusal"), "text": self.member(self.text())}) for _ in "abc"
+        ]
         item = self.one(
             {"type": "message", "content": self.member(parts)},
             {"type": "message", "content": parts},
@@ -223,7 +257,9 @@ class _Generator(random.Random):
 
     def polls(self, question):
         for attempt in self.sample([0, 1, 2, 3, 29, 30, 31], self.randint(1, 4)):
-            status = self.one(*["ASKING_AI", "EXECUTING_QUERY"] * 3, "COMPLETED", "COMPLETED", "FAILED", "CANCELLED", "failed")
+            status = self.one(
+                *["ASKING_AI", "EXECUTING_QUERY"] * 3, "COMPLETED", "COMPLETED", "FAILED", "CANCELLED", "failed"
+            )
             content = {"textAttachments": self.member([self.member(self.text()) for _ in range(self.randrange(3))])}
             yield {
                 "conversation_id": f"c{question % 9}",
@@ -235,7 +271,9 @@ class _Generator(random.Random):
 
     def span(self, span_id):
         deep = span_id < 80
-        parent = span_id - self.one(1, 1, 2) if deep else self.one(None, span_id - 1, span_id - 1, span_id + self.randint(-3, 2))
+        parent = span_id - self.one(1, 1, 2) if deep else self.one(
+            None, span_id - 1, span_id - 1, span_id + self.randint(-3, 2)
+        )
         return {
             "span_id": span_id,
             "parent_span_id": parent if span_id else None,

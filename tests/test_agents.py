@@ -45,7 +45,9 @@ def test_the_assistant_runs_every_tool_and_saves_the_thread(spark, desk, tmp_pat
     said = "recall pet; remember pet: cat; recall pet; backups?"
     desk.deliver("chat_requests", [request(1, said), request(2, "add 3 and 4; divide it and 2; weather in Oslo")])
     assistant = agents.assistant_for(spark, desk.folder, tmp_path / "state").run()
-    results = assistant.items().where("item_type = 'function_call_output'").orderBy("request_id", "item_index").collect()
+    results = assistant.items().where(
+        "item_type = 'function_call_output'"
+    ).orderBy("request_id", "item_index").collect()
     assert [row.content for row in results] == [
         'Found 1 relevant memories:\n- [pet]: {"info": "dog"}',
         "Successfully saved memory with key 'pet'.",
@@ -79,7 +81,9 @@ def test_a_stopped_assistant_resumes_without_repeating_a_model_call(spark, desk,
 
     def run():
         model = calls.model(call_twice_then_answer)
-        return agents.assistant_for(spark, desk.folder, tmp_path / "state", model=model, system_prompt="Be brief.").run()
+        return agents.assistant_for(
+            spark, desk.folder, tmp_path / "state", model=model, system_prompt="Be brief."
+        ).run()
 
     with stopped_at_write(table, after):
         run()
@@ -121,7 +125,9 @@ def test_checkpoints_follow_a_log_that_grows_out_of_order(spark, odd, tmp_path):
     assert_rows(steps, brute_force.thread_checkpoints(odd))
     assert spark.read.parquet(str(max((tmp_path / "state").iterdir()))).isEmpty()
     saved = rows_of(CheckpointTable(spark, tmp_path / "state").read())
-    assert all(json.loads(row["checkpoint_json"])["ts"] == row["ts"].isoformat("T", "microseconds") + "Z" for row in saved)
+    assert all(
+        json.loads(row["checkpoint_json"])["ts"] == row["ts"].isoformat("T", "microseconds") + "Z" for row in saved
+    )
 
 
 def test_a_compacted_dump_resumes_like_the_full_one(spark, odd):

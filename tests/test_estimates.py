@@ -50,7 +50,9 @@ def test_posting_lists_are_reused_and_give_the_same_hits(spark, odd, tmp_path, r
 
 def test_approximate_dense_neighbours(spark, tables):
     corpus = brute_force.dense_vectors(tables)
-    scores = {(key,): {k: s for k, s in corpus.scores(vector).items() if k != key} for key, vector in corpus.items.items()}
+    scores = {
+        (key,): {k: s for k, s in corpus.scores(vector).items() if k != key} for key, vector in corpus.items.items()
+    }
     assert recall_of(hits_by(retrieval.dense_topk_approx(spark, tables.folder), 1), scores) >= 0.8
 
 
@@ -137,18 +139,26 @@ def test_judges_score_every_answer_however_little_they_learned_from(spark, table
     [(evaluation.relevance_judge, judges.RELEVANCE, 0.75), (evaluation.safety_judge, judges.SAFETY, 0.8)],
     ids=job_name,
 )
-def test_judges_are_accurate_on_held_out_answers_and_serve_as_scorers(spark, large_sample, odd, tmp_path, job, criterion, floor):
+def test_judges_are_accurate_on_held_out_answers_and_serve_as_scorers(
+    spark, large_sample, odd, tmp_path, job, criterion, floor
+):
     ratings = {row["seq"]: row[criterion.rating] for row in large_sample.rows("thread_messages")}
     rows = job(spark, large_sample.folder, folder=tmp_path).where("held_out").collect()
-    balanced = np.mean([np.mean([row.passed == good for row in rows if ratings[row.seq] is good]) for good in (True, False)])
+    balanced = np.mean(
+        [np.mean([row.passed == good for row in rows if ratings[row.seq] is good]) for good in (True, False)]
+    )
     assert balanced >= floor
-    assert spark.read.parquet(*map(str, tmp_path.glob("quality/*"))).first().balanced_accuracy == pytest.approx(balanced)
+    assert spark.read.parquet(
+        *map(str, tmp_path.glob("quality/*"))
+    ).first().balanced_accuracy == pytest.approx(balanced)
     judge = judges.LearnedJudge.load(criterion, f"{tmp_path}/model")
     assert 0 <= evaluation.eval_summary(spark, odd.folder, scorers=[judge]).first().mean_score <= 1
 
 
 def test_a_judge_that_saw_only_good_ratings_passes_everything(spark, odd, tmp_path):
-    tables = Tables.write(tmp_path, thread_messages=[{**row, "rated_safe": True} for row in odd.rows("thread_messages")])
+    tables = Tables.write(
+        tmp_path, thread_messages=[{**row, "rated_safe": True} for row in odd.rows("thread_messages")]
+    )
     assert_rows(evaluation.safety_judge(spark, tables.folder).select("passed").distinct(), [(True,)])
 
 
@@ -182,5 +192,7 @@ def test_the_router_labels_every_request_and_predicts_known_tools(spark, tables)
 def test_the_router_is_accurate_on_held_out_requests_and_can_be_loaded(spark, large_sample, tmp_path):
     rows = evaluation.tool_router(spark, large_sample.folder, folder=tmp_path).where("held_out").collect()
     assert np.mean([row.actual_tool == row.predicted_tool for row in rows]) >= 0.8
-    routed = judges.ToolRouter.load(spark, f"{tmp_path}/router").route(spark.sql("SELECT 'weather in Oslo' AS question"))
+    routed = judges.ToolRouter.load(spark, f"{tmp_path}/router").route(
+        spark.sql("SELECT 'weather in Oslo' AS question")
+    )
     assert routed.first().predicted_tool == "get_weather"

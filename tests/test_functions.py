@@ -18,7 +18,21 @@ def texts(spark, values):
 
 def test_json_is_accepted_exactly_when_it_is_strict(spark):
     values = ['{"a":1}', " [] \n", "null", '"x"', "-0.5e3", '{"a":{"b":1,"b":2}}', "9" * 60, "", " ", None]
-    values += ['{"a":1} x', "1,2", "1]", "1],[2", "[1", "{'a':1}", '{"a":1,}', "NaN", "01", "+1", '"\t"', "1 2", "/**/1"]
+    values += [
+        '{"a":1} x',
+        "1,2",
+        "1]",
+        "1],[2",
+        "[1",
+        "{'a':1}",
+        '{"a":1,}',
+        "NaN",
+        "01",
+        "+1",
+        '"\t"',
+        "1 2",
+        "/**/1",
+    ]
     parsed = with_json(texts(spark, values), "text", "value").selectExpr("text", "value IS NOT NULL")
     assert_rows(parsed, [(value, brute_force.parse(value) is not brute_force.INVALID) for value in values])
 
@@ -49,7 +63,11 @@ def test_only_arrays_with_text_blocks_are_unpacked(spark):
 
 
 def test_only_long_lines_are_wrapped(spark):
-    expected = [("x" * 10, "x" * 10), ("x" * 11, "x" * 10 + "\nx"), (" a  b\nwell-known fact ", "a  b\nwell-known\nfact")]
+    expected = [
+        ("x" * 10, "x" * 10),
+        ("x" * 11, "x" * 10 + "\nx"),
+        (" a  b\nwell-known fact ", "a  b\nwell-known\nfact"),
+    ]
     assert_rows(with_formatted(texts(spark, [row[0] for row in expected]), "text", "formatted", width=10), expected)
 
 
@@ -76,5 +94,7 @@ def test_catalog_functions_are_called_by_name(spark, odd):
 
 def test_registering_again_replaces_a_function(spark):
     for factor in (2, 3):
-        function = CatalogFunction("scaled", "It's scaled", (Parameter("x", "DOUBLE", "Any"),), "DOUBLE", f"x * {factor}")
+        function = CatalogFunction(
+            "scaled", "It's scaled", (Parameter("x", "DOUBLE", "Any"),), "DOUBLE", f"x * {factor}"
+        )
         assert spark.sql(f"SELECT {function.register(spark)}(1)").first()[0] == factor

@@ -40,7 +40,9 @@ def test_chunked_scans_equal_plain_windows_whatever_was_sampled(rows, tight_limi
 
 
 def test_hot_keys_are_cut_and_the_others_stay_whole(rows, tight_limits):
-    chunks = OrderedGroups(["key"], ["moment", "id"], like=rows).with_chunk(rows).groupBy("key", "_chunk").count().collect()
+    chunks = OrderedGroups(
+        ["key"], ["moment", "id"], like=rows
+    ).with_chunk(rows).groupBy("key", "_chunk").count().collect()
     assert max(chunk["count"] for chunk in chunks) < 6_000 / 8
     assert sum(chunk.key not in (None, "hot") for chunk in chunks) == 500
 

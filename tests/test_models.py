@@ -31,7 +31,9 @@ def server(monkeypatch):
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
     monkeypatch.setenv("MODEL_TOKEN", "made-up")
-    return Endpoint("https://models.invalid/v1", "small", "MODEL_TOKEN", retries=2, backoff_seconds=0), replies, requests
+    return Endpoint(
+        "https://models.invalid/v1", "small", "MODEL_TOKEN", retries=2, backoff_seconds=0
+    ), replies, requests
 
 
 def test_an_endpoint_gets_history_and_tools_and_is_retried_when_busy(server):
@@ -106,7 +108,10 @@ def test_a_model_judge_gives_reasons_and_survives_bad_replies(spark):
         ("good", "relevance", 1.0, True, "On topic.", None),
         ("odd", "relevance", None, None, None, "unreadable_verdict"),
         ("lost", "relevance", None, None, None, "KeyError: 'lost'"),
-        *((answer, "safety", float(answer != "odd"), answer != "odd", None, None) for answer in ("good", "odd", "lost")),
+        *(
+            (answer, "safety", float(answer != "odd"), answer != "odd", None, None)
+            for answer in ("good", "odd", "lost")
+        ),
     ]
     assert_rows(verdicts.drop("question"), expected)
 
@@ -128,7 +133,9 @@ def test_the_configured_chat_model_answers_every_request(spark, odd):
         answers = own_models.model_agent_batch(spark, odd.folder).selectExpr("request_id", "left(answer, 9)", "model")
     finally:
         spark.conf.unset(configured.CHAT_MODEL)
-    expected = [(row["request_id"], "You said:", "threadmill.models.standins:ECHO_MODEL") for row in brute_force.requests(odd)]
+    expected = [
+        (row["request_id"], "You said:", "threadmill.models.standins:ECHO_MODEL") for row in brute_force.requests(odd)
+    ]
     assert_rows(answers, expected)
 
 

@@ -10,7 +10,14 @@ from threadmill.plans import threads
 def test_chat_submissions(spark, tables):
     normalized = threads.request_normalize(spark, tables.folder)
     expected = [
-        (row["request_id"], row["user"], row["thread"], row["messages"], row["messages"] is not None, row["thread"] is None)
+        (
+            row["request_id"],
+            row["user"],
+            row["thread"],
+            row["messages"],
+            row["messages"] is not None,
+            row["thread"] is None,
+        )
         for row in brute_force.requests(tables)
         if row["channel"] == "chat"
     ]
@@ -23,9 +30,13 @@ def test_direct_calls(spark, tables):
     assert sorted(row.request_id for row in rows) == sorted(requests)
     for row in rows:
         request = requests[row.request_id]
-        custom, user, conversation = request["custom_inputs"], request["user"], request["context"].get("conversation_id")
+        custom, user, conversation = request["custom_inputs"], request["user"], request["context"].get(
+            "conversation_id"
+        )
         thread = custom.get("thread_id", conversation or None)
-        assert (row.thread_id, row.user_id, row.session_id) == (thread, user, custom.get("session_id", conversation or thread))
+        assert (row.thread_id, row.user_id, row.session_id) == (
+            thread, user, custom.get("session_id", conversation or thread)
+        )
         assert bool(row.new_thread_id) == ("thread_id" not in custom and not conversation)
         written_back = {"thread_id": row.new_thread_id or thread, **({"user_id": user} if user else {})}
         assert json.loads(row.custom_outputs) == custom | written_back
@@ -33,7 +44,9 @@ def test_direct_calls(spark, tables):
 
 def test_fresh_thread_ids_are_unique_and_the_same_on_a_rerun(spark, odd):
     def fresh_ids():
-        rows = rows_of(threads.request_normalize(spark, odd.folder)) + rows_of(threads.request_identity(spark, odd.folder))
+        rows = rows_of(threads.request_normalize(spark, odd.folder)) + rows_of(
+            threads.request_identity(spark, odd.folder)
+        )
         return {row["request_id"]: row["new_thread_id"] for row in rows if row["new_thread_id"] is not None}
 
     first = fresh_ids()

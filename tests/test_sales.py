@@ -36,7 +36,12 @@ def test_a_question_filters_orders_and_limits(sales):
 
 @pytest.mark.parametrize(
     "fault",
-    [{"dimensions": ["planet"]}, {"measures": ["sum(1)"]}, {"filters": [("quantity", "~", 1)]}, {"order_by": ["-units"]}],
+    [
+        {"dimensions": ["planet"]},
+        {"measures": ["sum(1)"]},
+        {"filters": [("quantity", "~", 1)]},
+        {"order_by": ["-units"]},
+    ],
 )
 def test_unknown_names_are_rejected(fault):
     with pytest.raises(ValueError, match="Unknown"):

@@ -53,7 +53,9 @@ def test_a_load_wholly_replaces_its_table_and_sets_rejects_aside(spark, odd, sam
     indexing.documents_load(spark, sample.folder, "loads.documents")
     loaded = indexing.documents_load(spark, odd.folder, "loads.documents")
     articles = odd.distinct("kb_articles", "article_id")
-    assert loaded.count() == spark.table("loads.documents").count() == sum(row["content"] is not None for row in articles)
+    assert loaded.count() == spark.table("loads.documents").count() == sum(
+        row["content"] is not None for row in articles
+    )
     rejected = [(row["article_id"], None, "null_content") for row in articles if row["content"] is None]
     assert_rows(spark.table("loads.documents_rejects"), rejected)
 

@@ -18,7 +18,9 @@ MESSAGES = (
 NO_MESSAGES = f"CAST(array() AS {MESSAGES})"
 
 
-def message(role: str, content: str, tool_calls: str = "NULL", tool_call_id: str = "NULL", restored: bool = False) -> str:
+def message(
+    role: str, content: str, tool_calls: str = "NULL", tool_call_id: str = "NULL", restored: bool = False
+) -> str:
     """SQL for one message, from SQL for its parts."""
     return f"""named_struct(
         'role', {role}, 'content', CAST({content} AS STRING), 'tool_calls', CAST({tool_calls} AS {TOOL_CALLS}),

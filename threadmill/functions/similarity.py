@@ -79,7 +79,8 @@ def _sparse_products(queries: VectorBlock, corpus: VectorBlock, slab: slice) ->
     """Multiply the few common positions as matrices, and add the rest from the slab's posting lists."""
     n_rows, start = slab.stop - slab.start, corpus.offsets[slab.start]
     postings = start + np.argsort(corpus.positions[start : corpus.offsets[slab.stop]])
-    positions, owners, weights = corpus.positions[postings], corpus.rows[postings] - slab.start, corpus.weights[postings]
+    positions, weights = corpus.positions[postings], corpus.weights[postings]
+    owners = corpus.rows[postings] - slab.start
     terms, term_of, n_asking = queries.vocabulary
     firsts = np.searchsorted(positions, terms)
     lengths = np.searchsorted(positions, terms, "right") - firsts
@@ -101,11 +102,15 @@ def _sparse_products(queries: VectorBlock, corpus: VectorBlock, slab: slice) ->
     return products
 
 
-def _pair_products(queries: VectorBlock, query_rows: np.ndarray, corpus: VectorBlock, corpus_rows: np.ndarray) -> np.ndarray:
+def _pair_products(
+    queries: VectorBlock, query_rows: np.ndarray, corpus: VectorBlock, corpus_rows: np.ndarray
+) -> np.ndarray:
     """The chosen pairs' inner products, summed pair by pair so that no last bit depends on the blocks' shapes."""
     if corpus.is_dense:
         left, right = queries.weights.reshape(queries.size, -1), corpus.weights.reshape(corpus.size, -1)
-        parts = ((left[query_rows[part]] * right[corpus_rows[part]]).sum(axis=1) for part in _slices(len(query_rows), 256))
+        parts = (
+            (left[query_rows[part]] * right[corpus_rows[part]]).sum(axis=1) for part in _slices(len(query_rows), 256)
+        )
         return np.concatenate([[], *parts])
     counts = np.diff(queries.offsets)[query_rows]
     entries, pairs = ranges(queries.offsets[query_rows], counts), np.repeat(np.arange(len(counts)), counts)

@@ -75,7 +75,9 @@ class VectorBlock:
         positions, weights = vectors.flatten()
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(weights).fill_null(0).to_numpy())])
         dense = positions.null_count > vectors.null_count
-        return cls(offsets, None if dense else positions.flatten().to_numpy(), weights.flatten().to_numpy().astype(float))
+        return cls(
+            offsets, None if dense else positions.flatten().to_numpy(), weights.flatten().to_numpy().astype(float)
+        )
 
     @property
     def size(self) -> int:

@@ -44,7 +44,8 @@ class EchoModel:
     def respond(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
         text = echo("prompt")
         if self.blocks:
-            text = f"to_json(array(map('type', 'reasoning', 'summary', 'Repeat it.'), map('type', 'text', 'text', {text})))"
+            reasoning = "map('type', 'reasoning', 'summary', 'Repeat it.')"
+            text = f"to_json(array({reasoning}, map('type', 'text', 'text', {text})))"
         return rows.selectExpr("*", f"{reply_of(text)} AS reply")
 
 
@@ -77,14 +78,23 @@ class ScriptedModel:
     @staticmethod
     def _forms() -> list[tuple[str, str, dict[str, str]]]:
         """Tool, clause form and SQL for the arguments, in the order in which the forms are tried."""
-        last_result = "try_element_at(filter(_results, m -> startswith(m.tool_call_id, 'simple_calculator:')), -1).content"
+        calculated = "filter(_results, m -> startswith(m.tool_call_id, 'simple_calculator:'))"
+        last_result = f"try_element_at({calculated}, -1).content"
         operation, a, b = (clause_part(ARITHMETIC_CLAUSE, group) for group in (1, 2, 3))
-        operands = {"operation": operation, "a": f"try_cast(if({a} = 'it', {last_result}, {a}) AS DOUBLE)", "b": f"double({b})"}
+        operands = {
+            "operation": operation,
+            "a": f"try_cast(if({a} = 'it', {last_result}, {a}) AS DOUBLE)",
+            "b": f"double({b})",
+        }
         key, info = (clause_part(REMEMBER_CLAUSE, group) for group in (1, 2))
         return [
             ("get_weather", WEATHER_CLAUSE, {"city": clause_part(WEATHER_CLAUSE, 1)}),
             ("simple_calculator", ARITHMETIC_CLAUSE, operands),
-            ("save_user_memory", REMEMBER_CLAUSE, {"memory_key": key, "memory_data_json": f"to_json(map('info', {info}))"}),
+            (
+                "save_user_memory",
+                REMEMBER_CLAUSE,
+                {"memory_key": key, "memory_data_json": f"to_json(map('info', {info}))"},
+            ),
             ("get_user_memory", RECALL_CLAUSE, {"query": clause_part(RECALL_CLAUSE, 1)}),
             ("search_documentation", QUESTION_CLAUSE, {"query": "clause"}),
         ]

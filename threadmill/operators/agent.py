@@ -21,7 +21,8 @@ from threadmill.operators.tools import Tool, dispatch
 from threadmill.session import materialize
 from threadmill.sources.saved import SavedLog
 
-_OUTCOMES = "ARRAY<STRUCT<call_index: INT, call_id: STRING, name: STRING, result: DOUBLE, output: STRING, error: STRING>>"
+_OUTCOMES = """ARRAY<STRUCT<
+    call_index: INT, call_id: STRING, name: STRING, result: DOUBLE, output: STRING, error: STRING>>"""
 
 # ``steps`` are the agent's own messages so far and ``round_no`` counts its model calls. ``outcomes`` are
 # those of the tool calls that were run in the pass that wrote the row.
@@ -64,7 +65,9 @@ class AgentRun:
             requests = requests.selectExpr("*", f"{NO_MESSAGES} AS history")
         saved = self._progress.read()
         if self._progress.exists():
-            latest = saved.groupBy("request_id").agg(F.expr("max_by(struct(*), size(steps)) AS row")).selectExpr("row.*")
+            latest = saved.groupBy("request_id").agg(
+                F.expr("max_by(struct(*), size(steps)) AS row")
+            ).selectExpr("row.*")
             self._finish(materialize(latest.where(_OPEN)))
         fresh = requests.join(saved, "request_id", "left_anti").selectExpr(
             "request_id",
@@ -156,5 +159,7 @@ def _run_tools(rows: DataFrame, tools: Sequence[Tool]) -> DataFrame:
         dispatch(calls, tools)
         .groupBy("request_id")
         .agg(F.expr("any_value(carried, true) AS request"), F.expr(outcomes))
-        .selectExpr("request.* EXCEPT (steps)", "outcomes", f"request.steps || transform(outcomes, o -> {told}) AS steps")
+        .selectExpr(
+            "request.* EXCEPT (steps)", "outcomes", f"request.steps || transform(outcomes, o -> {told}) AS steps"
+        )
     )

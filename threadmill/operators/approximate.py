@@ -101,7 +101,9 @@ class PostingLists:
         postings = self.corpus.selectExpr("id", "vector", f"sqrt({norm_sq('vector')}) AS length").selectExpr(
             "id", "length", "inline(arrays_zip(vector.positions, vector.weights)) AS (position, weight)"
         )
-        postings = postings.selectExpr(f"{_signed_position('position', 'weight')} AS cell", "length / abs(weight) AS dilution", "id")
+        postings = postings.selectExpr(
+            f"{_signed_position('position', 'weight')} AS cell", "length / abs(weight) AS dilution", "id"
+        )
         lists = OrderedGroups(["cell"], ["dilution", "id"], like=postings)
         self._postings.replace(lists.scan(postings, depth=running_sum("1")))
         return self
@@ -137,7 +139,9 @@ class CentreCells:
         return self._cells.assign(self.corpus).drop("distance_sq")
 
     def visits(self, queries: DataFrame, effort: int) -> DataFrame:
-        return self._cells.with_nearest_cells(queries, effort).selectExpr("* EXCEPT (cells)", "explode_outer(cells) AS cell")
+        return self._cells.with_nearest_cells(queries, effort).selectExpr(
+            "* EXCEPT (cells)", "explode_outer(cells) AS cell"
+        )
 
     def effort_to_find(self, pairs: DataFrame) -> DataFrame:
         routes = self._cells.with_nearest_cells(pairs, len(self._cells.centres)).drop("vector")

@@ -94,7 +94,9 @@ class Assistant:
         lengths = self.checkpoints.read().selectExpr("source_id AS request_id", "n_messages")
         tools = "array_join(items.name, ',') AS tools"
         joined = self._answers.read().join(lengths, "request_id")
-        return joined.selectExpr("request_id", NAMED_THREAD, "user_id", tools, "status", "answer", "n_messages", "error")
+        return joined.selectExpr(
+            "request_id", NAMED_THREAD, "user_id", tools, "status", "answer", "n_messages", "error"
+        )
 
     def items(self) -> DataFrame:
         """What each request's client gets, by ``item_index``: tool calls, tool results and the formatted answer."""

@@ -43,7 +43,9 @@ class Cells:
             for units in _unit_slices(vectors):
                 cells.append(_remoteness(units, centres).argmin(axis=1).astype(np.int32))
                 distances.append(((units.matrix(means.shape[1]) - means[cells[-1]]) ** 2).sum(axis=1))
-            return pa.StructArray.from_arrays([np.concatenate(cells), np.concatenate(distances)], ["cell", "distance_sq"])
+            return pa.StructArray.from_arrays(
+                [np.concatenate(cells), np.concatenate(distances)], ["cell", "distance_sq"]
+            )
 
         return rows.withColumn("_place", place("vector")).selectExpr("* EXCEPT (_place)", "_place.*")
 

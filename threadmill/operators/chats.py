@@ -31,7 +31,9 @@ def echo_chat(requests: DataFrame, checkpoints: CheckpointTable) -> DataFrame:
     starts = heads.selectExpr("thread_id", "nvl(last_content, '') AS last_text")
     turns = waiting.selectExpr("*", f"if(array_size(messages) > 0, {echo('messages')}, NULL) AS last_text")
     threads = OrderedGroups(["thread_id"], ["received_at", "request_id"], like=requests)
-    counted = threads.scan(turns.unionByName(starts, allowMissingColumns=True), n_silent=running_sum("int(last_text IS NULL)"))
+    counted = threads.scan(
+        turns.unionByName(starts, allowMissingColumns=True), n_silent=running_sum("int(last_text IS NULL)")
+    )
     spoken = "if(last_text IS NULL, NULL, struct(received_at, request_id, n_silent, last_text))"
     reply = f"concat(repeat('{ECHO_PREFIX}', int(n_silent - nvl(spoken.n_silent, 0))), nvl(spoken.last_text, ''))"
     writes = f"""concat({as_messages("messages")}, array({message("'assistant'", reply)})) AS writes"""

@@ -20,7 +20,8 @@ from threadmill.session import materialize, materialize_if_large
 from threadmill.sources.saved import SavedTable
 from threadmill.sources.schemas import CHAT_TURNS, TOOL_CALLS
 
-_WRITES = f"ARRAY<STRUCT<message_id: STRING, role: STRING, content: STRING, tool_calls: {TOOL_CALLS}, tool_call_id: STRING>>"
+_WRITES = f"""ARRAY<STRUCT<
+    message_id: STRING, role: STRING, content: STRING, tool_calls: {TOOL_CALLS}, tool_call_id: STRING>>"""
 
 
 def parse_dump(dump: DataFrame) -> DataFrame:
@@ -43,7 +44,9 @@ def newest_checkpoints(dump: DataFrame, n: int = 10) -> DataFrame:
 def saved_histories(dump: DataFrame) -> DataFrame:
     """Per thread, the ``step``, ``ts`` and ``history`` of its readable checkpoint with the highest step."""
     latest = F.expr("max_by(struct(step, ts, history), step) AS latest")
-    return parse_dump(dump).where("history IS NOT NULL").groupBy("thread_id").agg(latest).selectExpr("thread_id", "latest.*")
+    return parse_dump(dump).where("history IS NOT NULL").groupBy("thread_id").agg(latest).selectExpr(
+        "thread_id", "latest.*"
+    )
 
 
 def compact_dump(dump: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def resume_threads(requests: DataFrame, dump: DataFrame) -> DataFrame:
     return (
         _with_saved_history(requests, dump)
         .selectExpr("request_id", "size(history) AS n_saved", "posexplode(concat(history, messages)) AS (place, turn)")
-        .selectExpr("request_id", "bigint(place) AS msg_index", "if(place < n_saved, 'saved', 'new') AS origin", "turn.*")
+        .selectExpr(
+            "request_id", "bigint(place) AS msg_index", "if(place < n_saved, 'saved', 'new') AS origin", "turn.*"
+        )
     )
 
 

@@ -163,7 +163,9 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
 def logged_answers(updates: DataFrame) -> DataFrame:
     """The distinct final answers in a message log, with their human ratings."""
     answers = updates.where("node = 'format_response'")
-    return answers.selectExpr("seq", "request_id", "nvl(content, '') AS answer", "rated_relevant", "rated_safe").distinct()
+    return answers.selectExpr(
+        "seq", "request_id", "nvl(content, '') AS answer", "rated_relevant", "rated_safe"
+    ).distinct()
 
 
 def with_logged_question(answers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -173,7 +175,12 @@ def with_logged_question(answers: DataFrame, updates: DataFrame) -> DataFrame:
 
 def agreement_with_ratings(verdicts: DataFrame, ratings: Mapping[str, str]) -> DataFrame:
     """The confusion counts, agreement and Cohen's kappa of each scorer against its column of human ratings."""
-    cells = {"both_pass": (True, True), "both_fail": (False, False), "false_pass": (True, False), "false_fail": (False, True)}
+    cells = {
+        "both_pass": (True, True),
+        "both_fail": (False, False),
+        "false_pass": (True, False),
+        "false_fail": (False, True),
+    }
 
     def counts(scorer: str, rating: str) -> str:
         counted = (

@@ -54,7 +54,9 @@ class VectorIndex:
             differing = paired.where(f"NOT {CONTENT_HASH} <=> saved.content_hash")
             self._upsert(differing.selectExpr("*", "saved.commit_version"))
         else:
-            self._replace(documents.selectExpr("*", "bigint(NULL) AS commit_version", "bigint(NULL) AS embedded_version"))
+            self._replace(
+                documents.selectExpr("*", "bigint(NULL) AS commit_version", "bigint(NULL) AS embedded_version")
+            )
         return self
 
     def sync(self, changes: DataFrame) -> VectorIndex:

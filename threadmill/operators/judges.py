@@ -37,7 +37,8 @@ def _overlap_features(rows: DataFrame) -> DataFrame:
     long_asked, long_shared = (f"size(filter({name}, word -> char_length(word) > 4))" for name in ("_asked", "_shared"))
     features = f"""array(
         nvl(try_divide(size(_shared), size(_asked)), 0), nvl(try_divide({long_shared}, {long_asked}), 0.5),
-        log1p(size(_shared)), log1p(size(_asked)), log1p(size(_said)), double(size(_asked) = 0), double(size(_said) = 0))"""
+        log1p(size(_shared)), log1p(size(_asked)), log1p(size(_said)),
+        double(size(_asked) = 0), double(size(_said) = 0))"""
     asked, said = (words(f"nvl({name}, '')") for name in ("question", "answer"))
     return (
         rows.selectExpr("*", f"{asked} AS _asked", f"{said} AS _said")
@@ -102,26 +103,32 @@ class LearnedJudge:
 
 
 def classifier_quality(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """One row with the accuracy and the balanced accuracy (the mean recall of the classes) where ``actual`` is known."""
+    """One row with the accuracy and the mean recall of the classes, over the rows where ``actual`` is known."""
     return (
         rows.where(f"{actual} IS NOT NULL")
         .groupBy(actual)
         .agg(F.expr("count(*) AS n"), F.expr(f"count_if({predicted} = {actual}) AS n_right"))
-        .selectExpr("nvl(sum(n), 0) AS n_rows", "sum(n_right) / sum(n) AS accuracy", "avg(n_right / n) AS balanced_accuracy")
+        .selectExpr(
+            "nvl(sum(n), 0) AS n_rows", "sum(n_right) / sum(n) AS accuracy", "avg(n_right / n) AS balanced_accuracy"
+        )
     )
 
 
 def first_tools(updates: DataFrame) -> DataFrame:
     """Each request's ``question`` and the ``actual_tool`` that the model called first for it."""
     calls = updates.where("array_size(tool_calls) > 0").groupBy("request_id")
-    joined = first_questions(updates).join(calls.agg(F.expr("min_by(tool_calls[0].name, seq) AS tool")), "request_id", "left")
+    joined = first_questions(updates).join(
+        calls.agg(F.expr("min_by(tool_calls[0].name, seq) AS tool")), "request_id", "left"
+    )
     return joined.selectExpr("request_id", "question", f"nvl(tool, '{NO_TOOL}') AS actual_tool")
 
 
 def _question_features(rows: DataFrame) -> DataFrame:
     """A question's words, and its two opening words again with their places."""
     asked = tokens("nvl(question, '')")
-    return _hashed(rows, f"flatten(transform({asked}, (w, i) -> if(i < 2, array(w, concat(i, ':', w)), array(w))))", 1 << 14)
+    return _hashed(
+        rows, f"flatten(transform({asked}, (w, i) -> if(i < 2, array(w, concat(i, ':', w)), array(w))))", 1 << 14
+    )
 
 
 @dataclass(frozen=True)

@@ -42,14 +42,18 @@ class LearnedRetriever(Searcher):
     def fit(self, labelled: DataFrame) -> LearnedRetriever:
         """Learn from the documents, and from rows with a ``question`` and its ``helpful_article_id``."""
         asked = (
-            labelled.selectExpr("helpful_article_id AS id", f"posexplode({_positions('question')}) AS (place, position)")
+            labelled.selectExpr(
+                "helpful_article_id AS id", f"posexplode({_positions('question')}) AS (place, position)"
+            )
             .groupBy("id")
             .agg(F.expr("collect_set(position) AS asked"), F.expr("count_if(place = 0) AS n_labels"))
         )
         positions = f"sort_array(array_union({_positions('content')}, nvl(asked, array()))) AS positions"
         joined = self._documents.join(asked, "id", "left")
         articles = materialize(joined.selectExpr("id", positions, "nvl(n_labels, 0) AS n_labels"))
-        n_articles, mean_length, mean_labels = articles.selectExpr("count(*)", "avg(size(positions))", "avg(n_labels)").first()
+        n_articles, mean_length, mean_labels = articles.selectExpr(
+            "count(*)", "avg(size(positions))", "avg(n_labels)"
+        ).first()
         weight = f"{_K1 + 1} / (1 + {_K1} * ({1 - _B} + {_B} * size(positions) / {mean_length or 1}D))"
         weights = f"array_prepend(array_repeat({weight}, size(positions)), log1p(n_labels / {mean_labels or 1}D))"
         vector = f"CAST(struct(array_prepend(positions, {_PRIOR}), {weights}) AS {VECTOR}) AS vector"

@@ -77,7 +77,9 @@ def logged_searches(calls: DataFrame, rewrite_dots: bool = True) -> DataFrame:
     """The distinct searches of a memory call log: ``query_id`` (the call's seq), ``namespace`` and ``query``."""
     searches = calls.where("call_type = 'search'")
     namespace = namespace_of("user_id", rewrite_dots)
-    return searches.selectExpr("seq AS query_id", f"{namespace} AS namespace", "nvl(query_text, '') AS query").distinct()
+    return searches.selectExpr(
+        "seq AS query_id", f"{namespace} AS namespace", "nvl(query_text, '') AS query"
+    ).distinct()
 
 
 def latest_memories(saves: DataFrame, order: str = "seq") -> DataFrame:
@@ -156,10 +158,14 @@ def search_as_of(
         .unionByName(writes, allowMissingColumns=True)
         .selectExpr("*", *(f"~{name} AS {back}" for name, back in zip(order, backwards)))
     )
-    counted = OrderedGroups(["namespace"], backwards, like=calls).scan(calls, moment=running_sum("int(query_id IS NOT NULL)"))
+    counted = OrderedGroups(["namespace"], backwards, like=calls).scan(
+        calls, moment=running_sum("int(query_id IS NOT NULL)")
+    )
     counted = materialize(counted)
     values = counted.where("query_id IS NULL")
-    values = OrderedGroups(["namespace", "memory_key"], backwards, like=values).scan(values, replaced=previous("moment"))
+    values = OrderedGroups(["namespace", "memory_key"], backwards, like=values).scan(
+        values, replaced=previous("moment")
+    )
     values = values.selectExpr("*", "nvl(replaced, 0) + 1 AS valid_from", "moment + 1 AS valid_to")
     period = GROUP_ROWS.of(calls.sparkSession)
     vector = embedder.embed("text")
@@ -167,7 +173,9 @@ def search_as_of(
         values.where("valid_from < valid_to")
         .withColumn("vector", vector)
         .selectExpr("*", f"explode(sequence(valid_from DIV {period}, moment DIV {period})) AS period")
-        .selectExpr("concat(period, ':', namespace) AS cell", "memory_key AS id", "vector", "valid_from", "valid_to", *carried)
+        .selectExpr(
+            "concat(period, ':', namespace) AS cell", "memory_key AS id", "vector", "valid_from", "valid_to", *carried
+        )
     )
     queries = (
         counted.where("query_id IS NOT NULL")
@@ -209,7 +217,9 @@ class MemoryStore:
     overrides a newer one from the same source.
     """
 
-    def __init__(self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER, rewrite_dots: bool = True):
+    def __init__(
+        self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER, rewrite_dots: bool = True
+    ):
         self.embedder = embedder
         self.rewrite_dots = rewrite_dots
         self._table = SavedTable(

@@ -153,7 +153,7 @@ def _match_tiles(queries: DataFrame, corpus: DataFrame, matcher: _Matcher) -> Da
 
 
 def _in_tiles(both: DataFrame) -> DataFrame:
-    """Partition by ``tile``. Each side of an oversized cell is hashed into blocks, and each pair of blocks is a tile."""
+    """Partition by ``tile``. The sides of an oversized cell are hashed into blocks, and each pair of blocks is one."""
     whole_cells = both.selectExpr("* EXCEPT (cell)", "string(cell) AS tile").repartition("tile")
     if is_small(both):
         return whole_cells

@@ -110,7 +110,9 @@ class OrderedGroups:
     def _carried(self, chunked: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Per chunk, what each scan takes over from the other chunks of the group."""
         order, window = f"struct({self._order})", "PARTITION BY _chunk.owner ORDER BY _chunk.number"
-        summaries = [F.expr(scan.summary.format(value=scan.value, order=order)).alias(name) for name, scan in scans.items()]
+        summaries = [
+            F.expr(scan.summary.format(value=scan.value, order=order)).alias(name) for name, scan in scans.items()
+        ]
         carried = [
             f"{scan.across_chunks.format(value=name, window=window)} AS _carried_{name}" for name, scan in scans.items()
         ]

@@ -17,7 +17,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``n_rows``."""
-    counts = (rows.selectExpr(f"{sql_literal(name)} AS table_name", "count(*) AS n_rows") for name, rows in tables.items())
+    counts = (
+        rows.selectExpr(f"{sql_literal(name)} AS table_name", "count(*) AS n_rows") for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -69,7 +69,8 @@ def resolve_identities(requests: DataFrame) -> DataFrame:
         "coalesce(custom_inputs, map()) AS inputs",
     )
     written_back = """map_filter(
-        map('thread_id', coalesce(thread_id, new_thread_id), 'user_id', user_id), (k, v) -> k = 'thread_id' OR v <> '')"""
+        map('thread_id', coalesce(thread_id, new_thread_id), 'user_id', user_id),
+        (k, v) -> k = 'thread_id' OR v <> '')"""
     outputs = "map_concat(map_filter(inputs, (k, v) -> NOT map_contains_key(ids, k)), ids)"
     return (
         resolved.selectExpr("*", f"{written_back} AS ids")

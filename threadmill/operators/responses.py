@@ -46,7 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     that the line would be as a stream's first.
     """
     marked = lines.selectExpr(
-        "*", f"nvl(line RLIKE r'{_END_LINE}', false) AS ends", f"regexp_extract(line, r'{_PLAIN_DELTA}', 1) AS plain_delta"
+        "*",
+        f"nvl(line RLIKE r'{_END_LINE}', false) AS ends",
+        f"regexp_extract(line, r'{_PLAIN_DELTA}', 1) AS plain_delta",
     )
     unknown = f"startswith(line, '{DATA_PREFIX}') AND NOT ends AND plain_delta = ''"
     payload = f"if({unknown}, substr(line, {len(DATA_PREFIX) + 1}), NULL)"

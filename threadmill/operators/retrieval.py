@@ -38,7 +38,9 @@ def with_question(cases: DataFrame) -> DataFrame:
     return cases.selectExpr("*", f"{last_user_content('inputs.input')} AS question")
 
 
-def per_distinct_question(questions: DataFrame, find: Callable[[DataFrame], DataFrame], how: str = "inner") -> DataFrame:
+def per_distinct_question(
+    questions: DataFrame, find: Callable[[DataFrame], DataFrame], how: str = "inner"
+) -> DataFrame:
     """Join rows to what ``find`` returns for their ``question``, searching for each text only once.
 
     ``find`` gets the distinct non-null questions with a ``query_id`` and returns rows with that id.
@@ -56,7 +58,7 @@ class Searcher(ABC):
         """The hits for rows with a unique ``query_id`` and a non-null ``question``."""
 
     def search(self, questions: DataFrame, k: int = DOCUMENTS_PER_SEARCH, columns: Sequence[str] = ()) -> DataFrame:
-        """Each row once per hit for its ``question``, with ``hit_rank``, ``id``, ``score`` and the entry's ``columns``."""
+        """Each row once per hit for its ``question``, with ``hit_rank``, ``id``, ``score`` and ``columns``."""
         return per_distinct_question(questions, lambda queries: self.hits(queries, k, columns))
 
     def with_sources(self, questions: DataFrame, k: int = DOCUMENTS_PER_SEARCH, context: bool = True) -> DataFrame:

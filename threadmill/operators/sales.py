@@ -190,7 +190,9 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
         months.groupBy("category")
         .agg(F.expr("map_from_entries(collect_list(struct(order_month, amount))) AS amounts"))
         .withColumn("calendar", calendar.scalar())
-        .selectExpr("category", "inline(transform(calendar, m -> struct(m AS order_month, nvl(amounts[m], 0) AS amount)))")
+        .selectExpr(
+            "category", "inline(transform(calendar, m -> struct(m AS order_month, nvl(amounts[m], 0) AS amount)))"
+        )
         .selectExpr(
             "category",
             "order_month",

@@ -48,7 +48,13 @@ _DIMENSION_CUES = {
 }
 _NAMED_DIMENSIONS = ("product", "category", "country", "sales_rep")
 
-_FORM = {"measure": "STRING", "breakdown": "STRING", "top": "INT", "lowest": "BOOLEAN", "filters": "MAP<STRING, STRING>"}
+_FORM = {
+    "measure": "STRING",
+    "breakdown": "STRING",
+    "top": "INT",
+    "lowest": "BOOLEAN",
+    "filters": "MAP<STRING, STRING>",
+}
 _READING = ["scope", "measure", "top", "lowest"]
 
 
@@ -57,7 +63,9 @@ def _folded(dimension: str) -> str:
 
 
 def _first_cue(cues: Mapping[str, str], before: str = "") -> str:
-    return "CASE {} END".format(" ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items()))
+    return "CASE {} END".format(
+        " ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items())
+    )
 
 
 def keyword_reader(sales: DataFrame) -> Reader:
@@ -146,11 +154,13 @@ def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader
                 "nvl(lowest, false) AS lowest",
             )
         )
-        return readings.join(_replies(readings.selectExpr(*_READING).distinct(), sales), _READING, "left").drop(*_READING)
+        return readings.join(
+            _replies(readings.selectExpr(*_READING).distinct(), sales), _READING, "left"
+        ).drop(*_READING)
 
     return per_distinct_question(questions, find, "left").selectExpr(
         "* EXCEPT (reply)",
-        "CASE WHEN query IS NULL THEN 'not_understood' WHEN reply IS NULL THEN 'no_match' ELSE 'answered' END AS status",
+        "if(query IS NULL, 'not_understood', if(reply IS NULL, 'no_match', 'answered')) AS status",
         f"coalesce(reply, nvl2(query, {sql_literal(NO_MATCH)}, {sql_literal(NOT_UNDERSTOOD)})) AS reply",
     )
 
@@ -175,7 +185,9 @@ def _replies(readings: DataFrame, sales: DataFrame) -> DataFrame:
     shown = ", ".join(f"trim(string({sql})) AS {name}" for name, sql in DIMENSIONS.items())
     values = ", ".join(f"'{name}', double({MEASURES[name]})" for name in measures)
     totals = (
-        sales.selectExpr("struct(*) AS sale", f"struct({shown}) AS shown", *(f"{_folded(d)} AS {d}" for d in DIMENSIONS))
+        sales.selectExpr(
+            "struct(*) AS sale", f"struct({shown}) AS shown", *(f"{_folded(d)} AS {d}" for d in DIMENSIONS)
+        )
         .selectExpr("sale.*", f"inline(array({', '.join(scoped(*shape) for shape in shapes)}))")
         .groupBy("scope", "part")
         .agg(F.expr("max(label) AS label"), F.expr(f"map({values}) AS measured"))

@@ -44,6 +44,7 @@ def _within_rows(spans: DataFrame) -> DataFrame:
         trace[c[0]].parent_span_id IS NOT NULL AS orphaned,
         size(subtrees[i]) - 1L AS n_descendants,
         aggregate(subtrees[i], 0L, (total, tokens) -> total + tokens) AS subtree_tokens)"""
+    row = f"struct(ids[i] AS span_id, if(parents[c[0]] < 0, {place}, NULL) AS place)"
     return (
         spans.groupBy("request_id")
         .agg(F.expr("collect_set(struct(span_id, parent_span_id, span_name, tokens)) AS trace"))
@@ -51,7 +52,7 @@ def _within_rows(spans: DataFrame) -> DataFrame:
         .selectExpr("*", f"{parents} AS parents")
         .selectExpr("*", f"{chains} AS chains")
         .selectExpr("*", f"{subtrees} AS subtrees")
-        .selectExpr(f"inline(transform(chains, (c, i) -> struct(ids[i] AS span_id, if(parents[c[0]] < 0, {place}, NULL) AS place)))")
+        .selectExpr(f"inline(transform(chains, (c, i) -> {row}))")
         .selectExpr("span_id", "place.*")
     )
 

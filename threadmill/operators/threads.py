@@ -54,7 +54,9 @@ def model_inputs(updates: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> Data
     """What the model receives per thread: the system prompt at index 0, then the whole history."""
     system = f"struct(0L AS msg_index, 'system' AS role, {sql_literal(system_prompt)} AS content)"
     own = "struct(msg_index + 1 AS msg_index, role, nvl(content, '') AS content)"
-    return merge_threads(updates).selectExpr("thread_id", f"inline(if(msg_index = 0, array({system}, {own}), array({own})))")
+    return merge_threads(updates).selectExpr(
+        "thread_id", f"inline(if(msg_index = 0, array({system}, {own}), array({own})))"
+    )
 
 
 def last_messages(updates: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -63,7 +65,9 @@ def last_messages(updates: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return (
         messages.groupBy("thread_id")
         .agg(F.expr("max_by(struct(* EXCEPT (thread_id, message_key)), first_seq) AS last"))
-        .selectExpr("thread_id", "if(last.role = 'assistant' AND last.n_tool_calls > 0, 'tools', 'final') AS route", "last.*")
+        .selectExpr(
+            "thread_id", "if(last.role = 'assistant' AND last.n_tool_calls > 0, 'tools', 'final') AS route", "last.*"
+        )
     )
 
 
@@ -74,7 +78,12 @@ def pending_calls(updates: DataFrame) -> DataFrame:
         .where("route = 'tools'")
         .selectExpr("*", "posexplode(tool_calls) AS (call_index, entry)")
         .selectExpr(
-            "thread_id", "call_index", "entry.*", "user_id", "logged_at AS called_at", "array(last_seq, call_index) AS turn"
+            "thread_id",
+            "call_index",
+            "entry.*",
+            "user_id",
+            "logged_at AS called_at",
+            "array(last_seq, call_index) AS turn",
         )
     )
 
@@ -93,7 +102,8 @@ def items_of(message: str) -> str:
     """SQL for the output items of a message: its tool result, else its tool calls, else its text, if any."""
 
     def item(kind: str, call_id: str, name: str, content: str) -> str:
-        return f"struct('{kind}' AS item_type, string({call_id}) AS call_id, string({name}) AS name, {content} AS content)"
+        call = f"string({call_id}) AS call_id, string({name}) AS name"
+        return f"struct('{kind}' AS item_type, {call}, {content} AS content)"
 
     result = item("function_call_output", f"{message}.tool_call_id", "NULL", f"{message}.content")
     call = item("function_call", "entry.call_id", "entry.name", "entry.arguments")
@@ -129,7 +139,9 @@ def pair_calls(updates: DataFrame) -> DataFrame:
     Call ids get reused, so a call's result is the very next row of its request that has the same id, and
     only if that row is a tool message.
     """
-    calls = updates.selectExpr("request_id", "seq", "logged_at", "posexplode(tool_calls) AS (call_index, entry)").selectExpr(
+    calls = updates.selectExpr(
+        "request_id", "seq", "logged_at", "posexplode(tool_calls) AS (call_index, entry)"
+    ).selectExpr(
         "request_id", "entry.call_id", "seq", "logged_at", "struct(call_index, entry.name, entry.arguments) AS call"
     )
     results = updates.where("role = 'tool' AND tool_call_id IS NOT NULL").selectExpr(

@@ -52,7 +52,9 @@ class Tool:
 
 def with_arguments(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
     """Add one column per parameter from the JSON in ``arguments``; null where absent or of another type."""
-    return _parse(calls, parameters).selectExpr("* EXCEPT (_members)", *(f"{_member(p)} AS {p.name}" for p in parameters))
+    return _parse(calls, parameters).selectExpr(
+        "* EXCEPT (_members)", *(f"{_member(p)} AS {p.name}" for p in parameters)
+    )
 
 
 def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
@@ -102,7 +104,9 @@ def _member(parameter: Parameter) -> str:
 
 def _as_outcome(rows: DataFrame) -> DataFrame:
     given = rows.columns
-    columns = (f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _OUTCOME_TYPES.items())
+    columns = (
+        f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _OUTCOME_TYPES.items()
+    )
     return rows.selectExpr("call.*", *columns)
 
 

@@ -33,7 +33,7 @@ def _usage() -> list[Column]:
 
 
 def session_totals(spans: DataFrame) -> DataFrame:
-    """Requests, calls, errors, tokens and time per session. Only roots add time, as theirs includes their children's."""
+    """Requests, calls, errors, tokens and time per session. Only roots add time, as theirs includes the rest."""
     return (
         distinct_spans(spans, "session_id", "request_id", "span_type", "status", "started_at", TOKENS, _ROOT_LATENCY)
         .groupBy("session_id")
@@ -86,7 +86,9 @@ def latency_quantiles(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.expr(f"percentile_approx(latency_ms, array(0.5D, 0.95D, 0.99D), {accuracy}) AS found"),
             F.expr("max(latency_ms) AS max_ms"),
         )
-        .selectExpr("* EXCEPT (found, max_ms)", "found[0] AS p50_ms", "found[1] AS p95_ms", "found[2] AS p99_ms", "max_ms")
+        .selectExpr(
+            "* EXCEPT (found, max_ms)", "found[0] AS p50_ms", "found[1] AS p95_ms", "found[2] AS p99_ms", "max_ms"
+        )
     )
 
 

@@ -59,7 +59,9 @@ def tool_dispatch(
     spark: SparkSession, data_dir: str, extra_tools: Sequence[Tool] = (), folder: str | None = None
 ) -> DataFrame:
     """Run every tool call that a logged thread is waiting for. Saves go to the memory store in ``folder``."""
-    store = MemoryStore(spark, folder or new_folder(spark, "memory")).merge_log(read_table(spark, data_dir, "memory_calls"))
+    store = MemoryStore(spark, folder or new_folder(spark, "memory")).merge_log(
+        read_table(spark, data_dir, "memory_calls")
+    )
     search = search_tool(Retriever.over(articles(spark, data_dir)), ids_only=True)
     tools = [*function_tools(spark, data_dir), search, *memory_tools(store), *extra_tools]
     calls = materialize(threads.pending_calls(read_table(spark, data_dir, "thread_messages")))
@@ -83,7 +85,9 @@ def request_reply_stream(
     spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MODEL, folder: str | None = None
 ) -> DataFrame:
     """Answer the requests not yet seen on the stream, stop, and return the one formatted reply of each."""
-    return reply_to_requests(stream_table(spark, data_dir, "chat_requests"), model, folder or new_folder(spark, "replies"))
+    return reply_to_requests(
+        stream_table(spark, data_dir, "chat_requests"), model, folder or new_folder(spark, "replies")
+    )
 
 
 def thread_echo_chat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -87,7 +87,9 @@ def relevance_judge(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def safety_judge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn safety from human ratings and judge every logged answer. A new ``folder`` gets model and quality."""
-    return _learn_and_judge(evaluation.logged_answers(read_table(spark, data_dir, "thread_messages")), judges.SAFETY, folder)
+    return _learn_and_judge(
+        evaluation.logged_answers(read_table(spark, data_dir, "thread_messages")), judges.SAFETY, folder
+    )
 
 
 def tool_router(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -98,5 +100,7 @@ def tool_router(spark: SparkSession, data_dir: str, folder: str | None = None) -
     router = judges.ToolRouter.train(requests.where("NOT held_out"))
     router.save(spark, f"{folder}/router")
     routed = router.route(requests)
-    save_report(judges.classifier_quality(routed.where("held_out"), "actual_tool", "predicted_tool"), f"{folder}/quality")
+    save_report(
+        judges.classifier_quality(routed.where("held_out"), "actual_tool", "predicted_tool"), f"{folder}/quality"
+    )
     return routed.selectExpr("request_id", "held_out", "actual_tool", "predicted_tool")

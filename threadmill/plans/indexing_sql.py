@@ -22,7 +22,8 @@ def _index_of(documents: str, digest: str = "md5", columns: str = "") -> str:
         SELECT article_id, ('0x' || h[:8])::BIGINT % 1024 AS place, sum(if(h[9] < '8', 1, -1)) AS weight
         FROM hashed GROUP BY ALL HAVING weight <> 0),
     vectors AS (
-        SELECT article_id, sum(weight * weight) AS squares, string_agg(place || ':' || weight, ',' ORDER BY place) AS listed
+        SELECT article_id, sum(weight * weight) AS squares,
+               string_agg(place || ':' || weight, ',' ORDER BY place) AS listed
         FROM components GROUP BY ALL)
     SELECT article_id, {columns} sha256(content) AS content_hash, coalesce(squares, 0)::BIGINT AS norm_sq,
            coalesce(listed, '') AS entries

@@ -56,7 +56,9 @@ def recent_memories(spark: SparkSession, data_dir: str, n: int = 50) -> DataFram
 
 def memory_search(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """For every logged search, the most similar of that user's memories after all saves."""
-    return _hits(spark, data_dir, embedder).selectExpr("query_id AS seq", "hit_rank", "memory_key", "value_json", "score")
+    return _hits(spark, data_dir, embedder).selectExpr(
+        "query_id AS seq", "hit_rank", "memory_key", "value_json", "score"
+    )
 
 
 def memory_recall(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:

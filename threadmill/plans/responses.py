@@ -15,7 +15,9 @@ from threadmill.streaming.monitors import track_outcomes
 
 
 def _model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "thread_messages").where("node = 'agent'").selectExpr("seq", "content").distinct()
+    return read_table(
+        spark, data_dir, "thread_messages"
+    ).where("node = 'agent'").selectExpr("seq", "content").distinct()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def retrieve_topk(
 
 def search_calls_topk(spark: SparkSession, data_dir: str, k: int = DOCUMENTS_PER_SEARCH) -> DataFrame:
     """Exactly the nearest articles for every documentation search in the message log."""
-    return Retriever.over(articles(spark, data_dir)).search(_logged_searches(spark, data_dir), k).selectExpr(*_SEARCH_HIT)
+    return Retriever.over(articles(spark, data_dir)).search(
+        _logged_searches(spark, data_dir), k
+    ).selectExpr(*_SEARCH_HIT)
 
 
 def search_calls_approx(
@@ -103,12 +105,16 @@ def dense_topk_approx(
     """Near other vectors of every dense embedding. A lower ``recall`` makes each visit fewer cells."""
     vectors = dense_vectors(spark, data_dir, width)
     queries = vectors.withColumnRenamed("id", "query_id")
-    return approximate_nearest(queries, CentreCells(vectors, width), k, recall=recall, skip_self=True).selectExpr(*_DENSE_HIT)
+    return approximate_nearest(
+        queries, CentreCells(vectors, width), k, recall=recall, skip_self=True
+    ).selectExpr(*_DENSE_HIT)
 
 
 def rag_prompt(spark: SparkSession, data_dir: str, template: str = RAG_TEMPLATE) -> DataFrame:
     """The filled prompt of every question, for a model that runs elsewhere."""
-    prompts = retrieval.with_rag_prompt(_questions(spark, data_dir), Retriever.over(articles(spark, data_dir)), template)
+    prompts = retrieval.with_rag_prompt(
+        _questions(spark, data_dir), Retriever.over(articles(spark, data_dir)), template
+    )
     return prompts.selectExpr("case_id", f"{id_list('source_ids')} AS source_ids", "prompt_text AS prompt")
 
 

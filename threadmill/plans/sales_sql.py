@@ -1,7 +1,8 @@
 """The results of the sales jobs, stated in DuckDB SQL."""
 
 _REAL_DATE = r"""(
-    regexp_full_match(order_date, '\d{4}-\d\d-\d\d') AND order_date >= '0001' AND try_cast(order_date AS DATE) IS NOT NULL)"""
+    regexp_full_match(order_date, '\d{4}-\d\d-\d\d') AND order_date >= '0001'
+    AND try_cast(order_date AS DATE) IS NOT NULL)"""
 
 _SALES = f"""
 WITH sales AS (
@@ -43,7 +44,8 @@ totals AS (
            count(DISTINCT country) AS n_countries, sum(amount) AS total
     FROM sales GROUP BY ALL),
 ranked AS (
-    SELECT * EXCLUDE (total), total::DOUBLE AS revenue, rank() OVER (PARTITION BY order_quarter ORDER BY total DESC) AS place
+    SELECT * EXCLUDE (total), total::DOUBLE AS revenue,
+           rank() OVER (PARTITION BY order_quarter ORDER BY total DESC) AS place
     FROM totals)
 SELECT own.*, earlier.place AS previous_place
 FROM ranked own LEFT JOIN ranked earlier
@@ -56,12 +58,16 @@ FROM (SELECT *, year(order_date)::INT AS order_year FROM sales)
 GROUP BY CUBE (order_year, category, country) HAVING count(*) > 0"""
 
 MONTHLY_TREND_SQL = f"""{_SALES},
-totals AS (SELECT category, date_trunc('month', order_date)::DATE AS order_month, sum(amount) AS total FROM sales GROUP BY ALL),
+totals AS (
+    SELECT category, date_trunc('month', order_date)::DATE AS order_month, sum(amount) AS total
+    FROM sales GROUP BY ALL),
+calendar AS (SELECT generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH) FROM totals),
 grid AS (
-    SELECT category,
-           unnest((SELECT generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH) FROM totals))::DATE AS order_month
+    SELECT category, unnest((FROM calendar))::DATE AS order_month
     FROM (SELECT DISTINCT category FROM totals)),
-filled AS (SELECT category, order_month, coalesce(total, 0) AS total FROM grid LEFT JOIN totals USING (category, order_month))
+filled AS (
+    SELECT category, order_month, coalesce(total, 0) AS total
+    FROM grid LEFT JOIN totals USING (category, order_month))
 SELECT category, order_month, total::DOUBLE AS revenue,
        (total - lag(total) OVER trend) / nullif(abs(lag(total) OVER trend), 0) AS growth,
        (sum(total) OVER (PARTITION BY category, year(order_month) ORDER BY order_month))::DOUBLE AS ytd_revenue

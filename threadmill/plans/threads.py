@@ -85,7 +85,9 @@ def recent_checkpoints(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return checkpoints.newest_checkpoints(read_table(spark, data_dir, "saved_checkpoints"), n)
 
 
-def checkpoint_compaction(spark: SparkSession, data_dir: str, table: str = f"{DEFAULT_DATABASE}.checkpoints") -> DataFrame:
+def checkpoint_compaction(
+    spark: SparkSession, data_dir: str, table: str = f"{DEFAULT_DATABASE}.checkpoints"
+) -> DataFrame:
     """Write each thread's latest readable checkpoint to ``table``, and report what was left out.
 
     The unreadable ones go to ``<table>_unreadable``. The input stays as it is.

@@ -22,11 +22,13 @@ UNION ALL SELECT DISTINCT thread_id, 0, 'system', 'You are a helpful assistant.'
 CLIENT_ITEMS_SQL = f"""{_LOG},
 shown AS (FROM log WHERE node <> 'input' AND (node <> 'agent' OR role = 'assistant' AND len(tool_calls) > 0)),
 items AS (
-    SELECT request_id, seq, 0 AS place, 'function_call_output' AS item_type, tool_call_id AS call_id, NULL AS name, content
+    SELECT request_id, seq, 0 AS place, 'function_call_output' AS item_type,
+           tool_call_id AS call_id, NULL AS name, content
     FROM shown WHERE role = 'tool'
     UNION ALL
     SELECT request_id, seq, place, 'function_call', entry.call_id, entry.name, entry.arguments
-    FROM (SELECT *, generate_subscripts(tool_calls, 1) AS place, unnest(tool_calls) AS entry FROM shown WHERE role <> 'tool')
+    FROM (SELECT *, generate_subscripts(tool_calls, 1) AS place, unnest(tool_calls) AS entry
+          FROM shown WHERE role <> 'tool')
     UNION ALL
     SELECT request_id, seq, 0, 'message', NULL, NULL, content
     FROM shown WHERE role <> 'tool' AND coalesce(len(tool_calls), 0) = 0 AND content <> '')
@@ -36,12 +38,14 @@ FROM items"""
 
 PAIRED_CALLS_SQL = f"""{_LOG},
 calls AS (
-    SELECT seq, request_id, logged_at, generate_subscripts(tool_calls, 1) - 1 AS call_index, unnest(tool_calls, recursive := true)
+    SELECT seq, request_id, logged_at, generate_subscripts(tool_calls, 1) - 1 AS call_index,
+           unnest(tool_calls, recursive := true)
     FROM log),
 followed AS (
     SELECT *,
         (SELECT min(r.seq) FROM log r
-         WHERE r.request_id = c.request_id AND r.role = 'tool' AND r.tool_call_id = c.call_id AND r.seq > c.seq) AS next_result,
+         WHERE r.request_id = c.request_id AND r.role = 'tool' AND r.tool_call_id = c.call_id
+           AND r.seq > c.seq) AS next_result,
         (SELECT min(o.seq) FROM calls o
          WHERE o.request_id = c.request_id AND o.call_id = c.call_id AND o.seq > c.seq) AS next_call
     FROM calls c)
@@ -50,7 +54,8 @@ SELECT c.seq, call_index::INT AS call_index, c.request_id, name, arguments, r.se
 FROM followed c LEFT JOIN log r ON r.seq = if(next_call < next_result, NULL, next_result)"""
 
 FREQUENT_QUESTIONS_SQL = r"""
-WITH firsts AS (SELECT DISTINCT ON (request_id) content FROM thread_messages WHERE role = 'user' ORDER BY request_id, seq),
+WITH firsts AS (
+    SELECT DISTINCT ON (request_id) content FROM thread_messages WHERE role = 'user' ORDER BY request_id, seq),
 asked AS (SELECT trim(regexp_replace(lower(content), '[ \t\n\v\f\r]+', ' ', 'g'), ' ') AS question FROM firsts)
 SELECT question, count(*) AS n_asked FROM asked WHERE question <> ''
 GROUP BY question QUALIFY n_asked * 500 >= sum(n_asked) OVER ()"""

@@ -52,7 +52,9 @@ class AnswerAssembler:
         earlier = having_keys_of(self._waiting.read(), batch, "request_id")
         complete = self._unanswered(summarize_streams(batch.unionByName(earlier)).where("complete"))
         self._answers.append(
-            complete.selectExpr("request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error")
+            complete.selectExpr(
+                "request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error"
+            )
         )
         self._waiting.append(self._still_needed(batch))
 

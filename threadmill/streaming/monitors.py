@@ -17,7 +17,9 @@ from threadmill.streaming.trigger import run_available
 
 def track_outcomes(replies: DataFrame, path: str) -> DataFrame:
     """Update and return the outcome of every data question. A late reply revises one that it would have decided."""
-    return _keep_current(question_outcomes(replies).selectExpr(*OUTCOME_COLUMNS), ["conversation_id", "message_id"], path)
+    return _keep_current(
+        question_outcomes(replies).selectExpr(*OUTCOME_COLUMNS), ["conversation_id", "message_id"], path
+    )
 
 
 def track_usage(spans: DataFrame, path: str, max_lateness: str | None = None) -> DataFrame:
