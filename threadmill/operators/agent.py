@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,15 +104,15 @@ class AgentRun:
         return calls.unionByName(endings, allowMissingColumns=True)
 
     def _finish(self, rows: DataFrame) -> None:
-        while (tools := self._tools_awaited(rows)) is not None:
-            rows = self._call_model(_run_tools(rows.where(_OPEN), tools))
-
-    def _tools_awaited(self, rows: DataFrame) -> list[Tool] | None:
-        """The agent's tools that have pending calls, so that the others cost nothing. None if no request is open."""
+        """Make passes until no request is open. A pass plans only for the tools that have pending calls."""
         tools = self.agent.tools
-        called = (f"count_if(array_contains({_PENDING_CALLS}.name, {sql_literal(tool.name)}))" for tool in tools)
-        n_open, *n_calls = rows.where(_OPEN).selectExpr("count(*)", *called).first()
-        return [tool for tool, n in zip(tools, n_calls) if n] if n_open else None
+        awaited = [f"bool_or(array_contains({_PENDING_CALLS}.name, {sql_literal(tool.name)}))" for tool in tools]
+        while True:
+            waiting = rows.where(_OPEN)
+            most_calls, *is_awaited = waiting.selectExpr(f"max(size({_PENDING_CALLS}))", *awaited).first()
+            if most_calls is None:
+                return
+            rows = self._call_model(_run_tools(waiting, list(compress(tools, is_awaited)), most_calls))
 
     def _call_model(self, rows: DataFrame) -> DataFrame:
         agent = self.agent
@@ -135,10 +136,10 @@ class AgentRun:
         )
 
 
-def _run_tools(rows: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+def _run_tools(rows: DataFrame, tools: Sequence[Tool], most_calls: int) -> DataFrame:
     """Run the open requests' pending calls, and append one tool message per call.
 
-    A request travels with its first call, so gathering the outcomes is the only shuffle that it takes.
+    A request travels with its first call, so its outcomes need a shuffle only if some request made several.
     """
     exploded = rows.selectExpr(
         "struct(* EXCEPT (outcomes, status, error)) AS request", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)"
@@ -152,14 +153,14 @@ def _run_tools(rows: DataFrame, tools: Sequence[Tool]) -> DataFrame:
         "request.received_at AS called_at",
         "array(unix_micros(request.received_at), request.request_id, request.round_no, call_index) AS turn",
     )
-    outcomes = "sort_array(collect_list(struct(call_index, call_id, name, result, output, error))) AS outcomes"
+    done, outcome = dispatch(calls, tools), "struct(call_index, call_id, name, result, output, error)"
+    if most_calls == 1:
+        gathered = done.selectExpr("carried AS request", f"array({outcome}) AS outcomes")
+    else:
+        gathered = done.groupBy("request_id").agg(
+            F.expr("any_value(carried, true) AS request"), F.expr(f"sort_array(collect_list({outcome})) AS outcomes")
+        )
     text = "coalesce(o.output, string(o.result), concat('Error: ', o.error), 'null')"
     told = message("'tool'", text, tool_call_id="o.call_id")
-    return (
-        dispatch(calls, tools)
-        .groupBy("request_id")
-        .agg(F.expr("any_value(carried, true) AS request"), F.expr(outcomes))
-        .selectExpr(
-            "request.* EXCEPT (steps)", "outcomes", f"request.steps || transform(outcomes, o -> {told}) AS steps"
-        )
-    )
+    steps = f"request.steps || transform(outcomes, o -> {told}) AS steps"
+    return gathered.selectExpr("request.* EXCEPT (steps)", "outcomes", steps)

@@ -20,7 +20,7 @@ from threadmill.operators.requests import waiting_requests
 from threadmill.operators.retrieval import Retriever
 from threadmill.operators.tools import Tool, dispatch, function_tool, memory_tools, search_tool, with_arguments
 from threadmill.plans.indexing import articles
-from threadmill.session import materialize, new_folder
+from threadmill.session import materialize, new_folder, together
 from threadmill.sources.tables import read_table, register_table, stream_table
 from threadmill.streaming.answers import reply_to_requests
 
@@ -59,12 +59,14 @@ def tool_dispatch(
     spark: SparkSession, data_dir: str, extra_tools: Sequence[Tool] = (), folder: str | None = None
 ) -> DataFrame:
     """Run every tool call that a logged thread is waiting for. Saves go to the memory store in ``folder``."""
-    store = MemoryStore(spark, folder or new_folder(spark, "memory")).merge_log(
-        read_table(spark, data_dir, "memory_calls")
+    store = MemoryStore(spark, folder or new_folder(spark, "memory"))
+    calls, functions, memory = together(
+        spark,
+        lambda: materialize(threads.pending_calls(read_table(spark, data_dir, "thread_messages"))),
+        lambda: function_tools(spark, data_dir),
+        lambda: memory_tools(store.merge_log(read_table(spark, data_dir, "memory_calls"))),
     )
-    search = search_tool(Retriever.over(articles(spark, data_dir)), ids_only=True)
-    tools = [*function_tools(spark, data_dir), search, *memory_tools(store), *extra_tools]
-    calls = materialize(threads.pending_calls(read_table(spark, data_dir, "thread_messages")))
+    tools = [*functions, search_tool(Retriever.over(articles(spark, data_dir)), ids_only=True), *memory, *extra_tools]
     return dispatch(calls, tools).selectExpr("thread_id", "call_index", "call_id", "name", "result", "output", "error")
 
 

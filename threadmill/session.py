@@ -48,6 +48,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.adaptive.enabled": "true",
         # Split a skewed join even where that costs the next operator a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # An agent repeats its plans in every pass, and they take more generated classes than Spark keeps.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
