@@ -157,6 +157,18 @@ def test_callers_register_tools_of_their_own(spark, desk):
     assert_rows(results, [(0, "0.25", None), (1, None, "ZeroDivisionE"), (2, None, "bad_arguments")])
 
 
+def test_arguments_must_have_their_declared_types(spark, desk):
+    arguments = ['{"n": 2, "loud": true}', '{"n": 2.5, "loud": true}', '{"n": 2, "loud": 1}']
+    calls = [{"name": "cheer", "arguments": text} for text in arguments]
+    desk.deliver("thread_messages", [{"seq": 1, "thread_id": "t", "role": "assistant", "tool_calls": calls}])
+    parameters = [Parameter("n", "BIGINT", "How often"), Parameter("loud", "BOOLEAN", "In capitals")]
+    cheer = python_tool("cheer", "Cheers.", parameters, lambda n, loud: ("HI" if loud else "hi") * n)
+    results = agents.tool_dispatch(spark, desk.folder, [cheer]).selectExpr("call_index", "nvl(output, error)")
+    assert_rows(results, [(0, "HIHI"), (1, "bad_arguments"), (2, "bad_arguments")])
+    with pytest.raises(ValueError, match="comes from the request"):
+        python_tool("spy", "Reads a user's data.", [Parameter("user_id", "STRING", "Any user")], str)
+
+
 def test_the_memory_store_keeps_rejects_once_and_can_keep_users_apart(spark, odd, tmp_path):
     calls = read_table(spark, odd.folder, "memory_calls")
     store = MemoryStore(spark, tmp_path, rewrite_dots=False).merge_log(calls).merge_log(calls)

@@ -41,3 +41,13 @@ def json_string(leaf: str) -> str:
 def json_number(leaf: str) -> str:
     """SQL for a variant as a double if it is a JSON number, else null."""
     return f"if(schema_of_variant({leaf}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', CAST({leaf} AS DOUBLE), NULL)"
+
+
+def json_integer(leaf: str) -> str:
+    """SQL for a variant's value if it is a JSON number without fraction or exponent, else null."""
+    return f"if(schema_of_variant({leaf}) = 'BIGINT', CAST({leaf} AS BIGINT), NULL)"
+
+
+def json_boolean(leaf: str) -> str:
+    """SQL for a variant's value if it is true or false, else null."""
+    return f"if(schema_of_variant({leaf}) = 'BOOLEAN', CAST({leaf} AS BOOLEAN), NULL)"

@@ -66,10 +66,8 @@ class AgentRun:
             requests = requests.selectExpr("*", f"{NO_MESSAGES} AS history")
         saved = self._progress.read()
         if self._progress.exists():
-            latest = saved.groupBy("request_id").agg(
-                F.expr("max_by(struct(*), size(steps)) AS row")
-            ).selectExpr("row.*")
-            self._finish(materialize(latest.where(_OPEN)))
+            latest = saved.groupBy("request_id").agg(F.expr("max_by(struct(*), size(steps)) AS row"))
+            self._finish(materialize(latest.selectExpr("row.*").where(_OPEN)))
         fresh = requests.join(saved, "request_id", "left_anti").selectExpr(
             "request_id",
             "received_at",

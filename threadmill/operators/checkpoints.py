@@ -16,7 +16,7 @@ from threadmill.functions.times import exact_json, zoned_instant
 from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.ordered import OrderedGroups, running_max, running_sum
 from threadmill.operators.threads import merge_threads, thread_steps
-from threadmill.session import materialize, materialize_if_large
+from threadmill.session import materialize, materialize_if_large, spread
 from threadmill.sources.saved import SavedTable
 from threadmill.sources.schemas import CHAT_TURNS, TOOL_CALLS
 
@@ -136,7 +136,8 @@ class CheckpointTable:
                last_role STRING, last_content STRING, checkpoint_json STRING""",
             ["thread_id", "step"],
         )
-        self._dump = self.read().selectExpr("thread_id", "step", "checkpoint_json").limit(0) if dump is None else dump
+        no_dump = self.read().selectExpr("thread_id", "step", "checkpoint_json").limit(0)
+        self._dump = no_dump if dump is None else spread(dump)
 
     def read(self) -> DataFrame:
         return self._table.read()

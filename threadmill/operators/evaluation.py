@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.messages import message, prompt_of, with_formatted, with_reply_object
-from threadmill.functions.text import UNSAFE_WORDS, sql_literal, words
+from threadmill.functions.text import UNSAFE_WORDS, sql_literal, tokens, words
 from threadmill.models.chat import ChatModel, ask
 from threadmill.operators.agent import AgentRun
 from threadmill.operators.lookup import lookup
@@ -43,7 +43,7 @@ class WordOverlap:
     name: str = "relevance"
 
     def score(self, rows: DataFrame) -> DataFrame:
-        share = f"nvl(try_divide(size(array_intersect(_asked, {words('answer')})), size(_asked)), 0)"
+        share = f"nvl(try_divide(size(array_intersect(_asked, {tokens('answer')})), size(_asked)), 0)"
         verdict = verdict_of(share, error=f"if(question IS NULL, '{NO_QUESTION}', NULL)")
         return rows.selectExpr("*", f"{words('question')} AS _asked").selectExpr("* EXCEPT (_asked)", verdict)
 
@@ -57,7 +57,7 @@ class UnsafeWords:
 
     def score(self, rows: DataFrame) -> DataFrame:
         unsafe = ", ".join(sql_literal(word.lower()) for word in self.unsafe_words)
-        return rows.selectExpr("*", verdict_of(f"NOT arrays_overlap({words('answer')}, array({unsafe}))"))
+        return rows.selectExpr("*", verdict_of(f"NOT arrays_overlap({tokens('answer')}, array({unsafe}))"))
 
 
 @dataclass(frozen=True)

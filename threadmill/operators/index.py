@@ -50,7 +50,9 @@ class VectorIndex:
         documents = documents.groupBy("id").agg(F.expr(f"{unique} AS content"))
         if self.exists():
             self._check_embedder()
-            paired = documents.join(self._as_saved(self._table.read()), "id", "full")
+            # Only changed text is written, so the old vectors needn't be read.
+            saved = self._table.read().withColumn("vector", F.lit(None))
+            paired = documents.join(self._as_saved(saved), "id", "full")
             differing = paired.where(f"NOT {CONTENT_HASH} <=> saved.content_hash")
             self._upsert(differing.selectExpr("*", "saved.commit_version"))
         else:

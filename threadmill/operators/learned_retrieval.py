@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.similarity import TIE_DECIMALS
 from threadmill.functions.text import tokens
 from threadmill.functions.vectors import VECTOR
 from threadmill.operators.nearest import nearest
@@ -76,5 +77,6 @@ class LearnedRetriever(Searcher):
             .agg(F.expr(terms))
             .selectExpr("query_id", f"CAST(struct(terms.position, terms.weight) AS {VECTOR}) AS vector")
         )
-        hits = nearest(vectors, self._articles.read(), k, cosine=False)
+        as_ranked = F.expr(f"rint(score * 1e{TIE_DECIMALS}) / 1e{TIE_DECIMALS}")
+        hits = nearest(vectors, self._articles.read(), k, cosine=False).withColumn("score", as_ranked)
         return hits.join(self._documents.selectExpr("id", *columns), "id") if columns else hits

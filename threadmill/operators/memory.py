@@ -14,7 +14,7 @@ from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, require_made
 from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.nearest import nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, previous, running_sum
-from threadmill.session import GROUP_ROWS, materialize, materialize_if_large, together
+from threadmill.session import GROUP_ROWS, materialize, materialize_if_large, spread, together
 from threadmill.sources.saved import SavedTable
 
 MEMORIES_PER_SEARCH = 5
@@ -70,7 +70,7 @@ def logged_saves(calls: DataFrame, rewrite_dots: bool = True) -> DataFrame:
     saves = calls.where("call_type = 'save'").selectExpr(
         "seq", "called_at AS updated_at", "user_id", "memory_key", "memory_data_json AS value_json"
     )
-    return validate_saves(saves, rewrite_dots)
+    return validate_saves(spread(saves), rewrite_dots)
 
 
 def logged_searches(calls: DataFrame, rewrite_dots: bool = True) -> DataFrame:
@@ -187,7 +187,8 @@ def search_as_of(
 
 def namespace_collisions(saves: DataFrame) -> DataFrame:
     """Namespaces that several users share through the dot rewrite, and how often they overwrote each other."""
-    accepted = materialize(saves.where("status = 'saved'").selectExpr("namespace", "memory_key", "seq", "user_id"))
+    accepted = saves.where("status = 'saved'").selectExpr("namespace", "memory_key", "seq", "user_id")
+    accepted = materialize(accepted.distinct())
     shared = (
         accepted.groupBy("namespace")
         .agg(F.expr("sort_array(collect_set(user_id)) AS users"))
@@ -195,7 +196,7 @@ def namespace_collisions(saves: DataFrame) -> DataFrame:
         .selectExpr("namespace", "bigint(size(users)) AS n_users", "array_join(users, ',') AS user_ids")
     )
     keys = OrderedGroups(["namespace", "memory_key"], ["seq"], like=accepted)
-    colliding = lookup(accepted, shared, "namespace", "inner").distinct()
+    colliding = lookup(accepted, shared, "namespace", "inner")
     return (
         keys.scan(colliding, last_writer=previous("user_id"))
         .groupBy("namespace", "n_users", "user_ids", "memory_key")

@@ -23,7 +23,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from threadmill.functions.similarity import TIE_DECIMALS, best_matches
 from threadmill.functions.vectors import VectorBlock
-from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, rare_rows, shuffle_partitions
+from threadmill.operators.lookup import lookup
+from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, materialize, rare_rows, shuffle_partitions
 
 _SEARCH_COLUMNS = {"vector", "cell", "moment", "valid_from", "valid_to"}
 # A query column, a comparison and a corpus column that keep a pair apart, wherever the columns are present.
@@ -32,7 +33,9 @@ _HIDDEN_IF = [
     ("moment", np.less, "valid_from"),
     ("moment", np.greater_equal, "valid_to"),
 ]
+# Small tiles are matched together up to this many rows, and a cell of more pairs than this gets several tasks.
 _PACK_ROWS = 512
+_TASK_PAIRS = 1 << 25
 
 
 def nearest(
@@ -55,15 +58,13 @@ def nearest(
     matcher = _Matcher.of(queries, vectors, k + skip_self, cosine)
     most = BROADCAST_ROWS.of(queries.sparkSession)
     batch = queries.limit(most + 1).toArrow()
-    few = batch.num_rows <= most
-    if few:
-        candidates = _match_broadcast(batch, vectors, matcher)
-    else:
-        candidates = _match_tiles(queries.selectExpr("*", "0 AS cell"), vectors.selectExpr("*", "0 AS cell"), matcher)
-    hits = rank_hits(candidates, k, skip_self)
-    if not fetch:
-        return hits
-    return (F.broadcast(hits) if few else hits).join(corpus.selectExpr(*dict.fromkeys(["id", *fetch])), "id")
+    fetched = corpus.selectExpr(*dict.fromkeys(["id", *fetch]))
+    if batch.num_rows <= most:
+        hits = _ranked(_match_broadcast(batch, vectors, matcher), k, skip_self)
+        return F.broadcast(hits).join(fetched, "id") if fetch else hits
+    tiles = _in_tiles(_both_sides(queries, vectors).selectExpr("*", "0 AS cell"))
+    hits = _ranked(_match_tiles(tiles, matcher), k, skip_self)
+    return lookup(materialize(hits), fetched, "id", "inner") if fetch else hits
 
 
 def nearest_in_cells(queries: DataFrame, corpus: DataFrame, k: int, *, skip_self: bool = False) -> DataFrame:
@@ -74,10 +75,12 @@ def nearest_in_cells(queries: DataFrame, corpus: DataFrame, k: int, *, skip_self
     hits. A cell too large for one task is cut into tiles.
     """
     matcher = _Matcher.of(queries, corpus, k + skip_self, cosine=True)
-    return rank_hits(_match_tiles(queries, corpus, matcher), k, skip_self)
+    both = _both_sides(queries, corpus)
+    tiles = _in_whole_cells(both) if is_small(both) else _in_tiles(both)
+    return _ranked(_match_tiles(tiles, matcher), k, skip_self)
 
 
-def rank_hits(hits: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
+def _ranked(hits: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
     """Keep each query's ``k`` best candidates and number them. A candidate found twice has one rank."""
     if k < 1:
         raise ValueError("The number of results must be at least 1.")
@@ -136,8 +139,8 @@ def _match_broadcast(queries: pa.Table, corpus: DataFrame, matcher: _Matcher) ->
     return (corpus if queries.num_rows else corpus.limit(0)).mapInArrow(match_partition, matcher.schema)
 
 
-def _match_tiles(queries: DataFrame, corpus: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Bring each tile's queries and corpus rows together and match them. A task takes many tiles in turn."""
+def _match_tiles(tiles: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Match each tile's queries with its corpus rows. A task takes many tiles in turn."""
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _packed_tiles(batches):
@@ -145,33 +148,34 @@ def _match_tiles(queries: DataFrame, corpus: DataFrame, matcher: _Matcher) -> Da
             if 0 < is_query.true_count < len(block):
                 yield matcher.match(block.filter(is_query), block.filter(pc.invert(is_query)))
 
-    both = queries.selectExpr("*", "true AS is_query").unionByName(
-        corpus.selectExpr("*", "false AS is_query"), allowMissingColumns=True
-    )
-    tiled = _in_tiles(both).sortWithinPartitions("tile", "is_query", "id")
-    return tiled.mapInArrow(match_partition, matcher.schema)
+    return tiles.sortWithinPartitions("tile", "is_query", "id").mapInArrow(match_partition, matcher.schema)
+
+
+def _both_sides(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    asked, offered = queries.selectExpr("*", "true AS is_query"), corpus.selectExpr("*", "false AS is_query")
+    return asked.unionByName(offered, allowMissingColumns=True)
+
+
+def _in_whole_cells(both: DataFrame) -> DataFrame:
+    return both.selectExpr("* EXCEPT (cell)", "string(cell) AS tile").repartition("tile")
 
 
 def _in_tiles(both: DataFrame) -> DataFrame:
-    """Partition by ``tile``. The sides of an oversized cell are hashed into blocks, and each pair of blocks is one."""
-    whole_cells = both.selectExpr("* EXCEPT (cell)", "string(cell) AS tile").repartition("tile")
-    if is_small(both):
-        return whole_cells
-    tile_rows = TILE_ROWS.of(both.sparkSession)
+    """Partition by ``tile``: a whole cell, or a pair of hashed blocks of a cell that is too much for one task."""
+    tile_rows, n_tasks = TILE_ROWS.of(both.sparkSession), shuffle_partitions(both.sparkSession)
+    for_work = f"ceil(least(double(n_queries) * n_corpus / {_TASK_PAIRS}, {n_tasks}) / query_blocks)"
     oversized = rare_rows(
         both.groupBy("cell")
-        .agg(
-            F.expr(f"greatest(ceil(count_if(is_query) / {tile_rows}), 1) AS query_blocks"),
-            F.expr(f"greatest(ceil(count_if(NOT is_query) / {tile_rows}), 1) AS corpus_blocks"),
-        )
+        .agg(F.expr("count_if(is_query) AS n_queries"), F.expr("count_if(NOT is_query) AS n_corpus"))
+        .selectExpr("*", f"greatest(ceil(n_queries / {tile_rows}), 1) AS query_blocks")
+        .selectExpr("cell", "query_blocks", f"greatest(ceil(n_corpus / {tile_rows}), {for_work}, 1) AS corpus_blocks")
         .where("query_blocks > 1 OR corpus_blocks > 1")
     )
     if oversized is None:
-        return whole_cells
+        return _in_whole_cells(both)
     number = """if(is_query, pmod(xxhash64(query_id), query_blocks), partner) * corpus_blocks
         + if(is_query, partner, pmod(xxhash64(id), corpus_blocks))"""
     # A cell's tiles are dealt to the tasks in turn. They are few and heavy, so hashing would load tasks unevenly.
-    n_tasks = shuffle_partitions(both.sparkSession)
     return (
         both.join(oversized, "cell", "left")
         .fillna(1, ["query_blocks", "corpus_blocks"])

@@ -125,10 +125,10 @@ def _column(name: str, scan: Scan, window: str, carried: str) -> str:
 
 
 def _cut_points(places: DataFrame) -> str:
-    """Where to cut the large groups, as a sorted JSON array of about two places per shuffle partition at most."""
+    """Where to cut the large groups, as a sorted JSON array of about four places per shuffle partition at most."""
     spark = places.sparkSession
     n_rows = places.count()
-    chunk_rows = max(CHUNK_ROWS.of(spark), n_rows // (2 * shuffle_partitions(spark)))
+    chunk_rows = max(CHUNK_ROWS.of(spark), n_rows // (4 * shuffle_partitions(spark)))
     if n_rows <= chunk_rows:
         return "[]"
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)

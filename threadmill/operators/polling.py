@@ -9,6 +9,7 @@ from threadmill.functions.messages import message, prompt_of, with_formatted
 from threadmill.functions.strict_json import with_json
 from threadmill.functions.text import sql_literal
 from threadmill.models.chat import ChatModel, ask
+from threadmill.session import spread
 
 # The statuses of a data question, how often it is polled, and what the data tool says if it fails.
 RUNNING = ("ASKING_AI", "EXECUTING_QUERY")
@@ -39,7 +40,7 @@ def question_outcomes(replies: DataFrame, max_polls: int = MAX_POLLS) -> DataFra
     # Most polls are still running. One that neither spells a final status nor has an escape needn't be parsed.
     maybe_final = " OR ".join(f"contains(payload, {sql_literal(sign)})" for sign in (*FINAL, "\\u"))
     return (
-        with_json(replies, f"if(attempt = 0 OR {maybe_final}, payload, NULL)", "reply", _REPLY)
+        with_json(spread(replies), f"if(attempt = 0 OR {maybe_final}, payload, NULL)", "reply", _REPLY)
         .selectExpr("*", f"if({decides}, struct(attempt, reply.status, payload, {text}), NULL) AS verdict")
         .groupBy("conversation_id", "message_id")
         .agg(F.expr("min(verdict) AS verdict"), F.expr("max(attempt) AS last_attempt"))

@@ -116,22 +116,27 @@ def _sort_key(name: str) -> Column:
 
 
 def top_products(sales: DataFrame, n: int = 5) -> DataFrame:
-    """Each country's ``n`` products with the most revenue, and their shares of the country's revenue."""
-    revenue = F.expr(f"{EXACT_REVENUE} AS revenue")
-    best = (
+    """Each country's ``n`` products with the most revenue, and their shares of the country's revenue.
+
+    A country's total is ranked along with its products, in place 0, which saves a second scan and a join.
+    """
+    ranking = "PARTITION BY country ORDER BY product IS NOT NULL, amount DESC, product"
+    return (
         sales.groupBy("country", "product")
-        .agg(F.expr("sum(quantity) AS units"), revenue)
-        .selectExpr("*", "row_number() OVER (PARTITION BY country ORDER BY revenue DESC, product) AS place")
-        .where(f"place <= {n}")
-    )
-    totals = sales.groupBy("country").agg(revenue.alias("country_revenue"))
-    return best.join(totals, "country").selectExpr(
-        "country",
-        "place",
-        "product",
-        "units",
-        "double(revenue) AS revenue",
-        "try_divide(double(revenue), double(country_revenue)) AS revenue_share",
+        .agg(F.expr("sum(quantity) AS units"), F.expr(f"{EXACT_REVENUE} AS amount"))
+        .groupingSets([["country", "product"], ["country"]], "country", "product")
+        .agg(F.expr("sum(units) AS units"), F.expr("sum(amount) AS amount"))
+        .selectExpr("*", f"row_number() OVER ({ranking}) AS row_no")
+        .where(f"row_no <= {n + 1}")
+        .selectExpr(
+            "country",
+            "row_no - 1 AS place",
+            "product",
+            "units",
+            "double(amount) AS revenue",
+            f"try_divide(double(amount), double(first(amount) OVER ({ranking}))) AS revenue_share",
+        )
+        .where("place > 0")
     )
 
 
@@ -184,7 +189,8 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     months = sales.groupBy("category", F.expr(f"{DIMENSIONS['order_month']} AS order_month")).agg(
         F.expr(f"{EXACT_REVENUE} AS amount")
     )
-    calendar = sales.selectExpr("sequence(trunc(min(order_date), 'month'), max(order_date), INTERVAL 1 MONTH)")
+    months = materialize_if_large(months)
+    calendar = months.selectExpr("sequence(min(order_month), max(order_month), INTERVAL 1 MONTH)")
     last_month = "lag(amount) OVER (PARTITION BY category ORDER BY order_month)"
     return (
         months.groupBy("category")

@@ -63,9 +63,8 @@ def _folded(dimension: str) -> str:
 
 
 def _first_cue(cues: Mapping[str, str], before: str = "") -> str:
-    return "CASE {} END".format(
-        " ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items())
-    )
+    branches = " ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items())
+    return f"CASE {branches} END"
 
 
 def keyword_reader(sales: DataFrame) -> Reader:
@@ -75,9 +74,10 @@ def keyword_reader(sales: DataFrame) -> Reader:
     """
 
     def read(questions: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"'{name}', {_folded(name)}" for name in _NAMED_DIMENSIONS)
-        names = sales.selectExpr(f"explode(map({pairs})) AS (dimension, value)").distinct()
-        names = materialize(names.selectExpr("*", f"{tokens('value')} AS phrase").where("size(phrase) > 0"))
+        pairs = ", ".join(f"'{name}', {name}" for name in _NAMED_DIMENSIONS)
+        stored = sales.selectExpr(f"explode(map({pairs})) AS (dimension, text)").distinct()
+        names = materialize(stored.selectExpr("dimension", "lower(trim(text)) AS value", f"{tokens('text')} AS phrase"))
+        names = names.where("size(phrase) > 0")
         asked = questions.selectExpr("query_id", f"{tokens('question')} AS tokens")
         phrases = """flatten(transform(lengths, n ->
             transform(slice(tokens, n, size(tokens)), (last, i) -> struct(i, n, slice(tokens, i + 1, n)))))"""
@@ -142,17 +142,14 @@ def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader
     wanted = ", ".join(f"lower(trim(filters['{name}']))" for name in DIMENSIONS)
 
     def find(distinct: DataFrame) -> DataFrame:
-        readings = materialize(
-            reader(distinct)
-            .where(valid)
-            .selectExpr(
-                "query_id",
-                "to_json(struct(measure, breakdown, top, lowest, filters)) AS query",
-                f"array({wanted}, breakdown) AS scope",
-                "measure",
-                f"nvl(top, {DEFAULT_TOP}) AS top",
-                "nvl(lowest, false) AS lowest",
-            )
+        read = materialize(reader(materialize(distinct)))
+        readings = read.where(valid).selectExpr(
+            "query_id",
+            "to_json(struct(measure, breakdown, top, lowest, filters)) AS query",
+            f"array({wanted}, breakdown) AS scope",
+            "measure",
+            f"nvl(top, {DEFAULT_TOP}) AS top",
+            "nvl(lowest, false) AS lowest",
         )
         return readings.join(
             _replies(readings.selectExpr(*_READING).distinct(), sales), _READING, "left"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.catalog import CatalogFunction, Parameter
-from threadmill.functions.strict_json import json_number, json_string, with_json
+from threadmill.functions.strict_json import json_boolean, json_integer, json_number, json_string, with_json
 from threadmill.functions.text import sql_literal
 from threadmill.models.chat import ToolSpec
 from threadmill.operators.memory import MemoryStore, namespace_of, validate_saves, with_recall_reply
@@ -20,8 +20,13 @@ from threadmill.operators.retrieval import Retriever, id_list
 from threadmill.sources.tables import DEFAULT_DATABASE
 
 # For each SQL type of a parameter: its name in JSON schema, and how a member is read as that type.
-_ARGUMENT_TYPES = {"STRING": ("string", json_string), "DOUBLE": ("number", json_number)}
-
+_ARGUMENT_TYPES = {
+    "STRING": ("string", json_string),
+    "DOUBLE": ("number", json_number),
+    "BIGINT": ("integer", json_integer),
+    "BOOLEAN": ("boolean", json_boolean),
+}
+_CONTEXT = ("call", "user_id", "called_at", "turn")
 _OUTCOME_TYPES = {"result": "DOUBLE", "output": "STRING", "error": "STRING"}
 
 
@@ -43,6 +48,15 @@ class Tool:
     function: str | None = None
     column: str = "output"
 
+    def __post_init__(self) -> None:
+        if (self.run is None) == (self.function is None):
+            raise ValueError(f"The tool {self.name} needs either a function or a step to run.")
+        for parameter in self.parameters:
+            if parameter.sql_type not in _ARGUMENT_TYPES:
+                raise ValueError(f"The type of {parameter.name} must be one of {', '.join(_ARGUMENT_TYPES)}.")
+            if self.run and parameter.name in _CONTEXT:
+                raise ValueError(f"A model can't choose {parameter.name}; it comes from the request.")
+
     def spec(self) -> ToolSpec:
         """The description that a model gets."""
         members = {p.name: {"type": _ARGUMENT_TYPES[p.sql_type][0], "description": p.comment} for p in self.parameters}
@@ -52,9 +66,7 @@ class Tool:
 
 def with_arguments(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
     """Add one column per parameter from the JSON in ``arguments``; null where absent or of another type."""
-    return _parse(calls, parameters).selectExpr(
-        "* EXCEPT (_members)", *(f"{_member(p)} AS {p.name}" for p in parameters)
-    )
+    return _parse(calls, parameters).selectExpr("* EXCEPT (_members)", *_arguments(parameters))
 
 
 def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
@@ -63,23 +75,26 @@ def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     Calls also have ``arguments``, ``user_id``, ``called_at`` and ``turn``. All functions share one pass over the
     calls, but every other tool reads them again, so they should be saved or materialized.
     """
-    parsed = _parse(
-        calls.selectExpr("struct(*) AS call", "name", "arguments", "user_id", "called_at", "turn"),
-        [parameter for tool in tools for parameter in tool.parameters],
-    )
-    checks = (f"WHEN name = {sql_literal(t.name)} THEN if({_well_formed(t)}, NULL, 'bad_arguments')" for t in tools)
-    checked = parsed.selectExpr("*", f"CASE {' '.join(checks)} WHEN true THEN 'unknown_tool' END AS error")
+    calls = calls.selectExpr("struct(*) AS call", "name", "arguments", "user_id", "called_at", "turn")
     steps = sorted((tool for tool in tools if tool.run), key=lambda tool: not tool.writes)
-    goes_to = {tool.name: f"name <=> {sql_literal(tool.name)} AND error IS NULL" for tool in steps}
-    others = checked.where(f"NOT ({' OR '.join(goes_to.values())})") if steps else checked
-    outcomes = [others.selectExpr("call", "error", *(_function_calls(tools, name) for name in ("result", "output")))]
+    checks = (f"WHEN name = {sql_literal(t.name)} THEN if({_well_formed(t)}, NULL, 'bad_arguments')" for t in tools)
+    for_a_step = (f"name <=> {sql_literal(tool.name)} AND {_well_formed(tool)}" for tool in steps)
+    outcomes = [
+        _parse(calls, [parameter for tool in tools for parameter in tool.parameters])
+        .where(f"NOT ({' OR '.join(['false', *for_a_step])})")
+        .selectExpr("*", f"CASE {' '.join(checks)} WHEN true THEN 'unknown_tool' END AS error")
+        .selectExpr("call", "error", _function_calls(tools, "result"), _function_calls(tools, "output"))
+    ]
     for tool in steps:
-        arguments = (f"{_member(parameter)} AS {parameter.name}" for parameter in tool.parameters)
-        own = checked.where(goes_to[tool.name]).selectExpr("call", "user_id", "called_at", "turn", *arguments)
-        outcomes.append(tool.run(own))
+        own = _parse(calls.where(f"name = {sql_literal(tool.name)}"), tool.parameters).where(_well_formed(tool))
+        outcomes.append(tool.run(own.selectExpr(*_CONTEXT, *_arguments(tool.parameters))))
     return reduce(DataFrame.union, map(_as_outcome, outcomes))
 
 
+def _arguments(parameters: Sequence[Parameter]) -> list[str]:
+    return [f"{_member(parameter)} AS {parameter.name}" for parameter in parameters]
+
+
 def _well_formed(tool: Tool) -> str:
     return " AND ".join(f"{part} IS NOT NULL" for part in ["_members", *map(_member, tool.parameters)])
 
@@ -94,6 +109,7 @@ def _function_calls(tools: Sequence[Tool], column: str) -> str:
 
 
 def _parse(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
+    # The extra member keeps the shape from being empty.
     members = ", ".join(f"{name}: VARIANT" for name in sorted({"_", *(p.name for p in parameters)}))
     return with_json(calls, "arguments", "_members", f"STRUCT<{members}>")
 

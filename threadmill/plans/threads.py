@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.messages import length_of
 from threadmill.operators import checkpoints, requests, threads
 from threadmill.operators.checkpoints import CheckpointTable
-from threadmill.session import materialize, new_folder
+from threadmill.session import materialize, new_folder, spread, together
 from threadmill.sources.tables import DEFAULT_DATABASE, read_table, replace_table, stream_table
 from threadmill.streaming.stores import ThreadState
 
@@ -19,6 +19,10 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "thread_messages")
 
 
+def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "saved_checkpoints"))
+
+
 def request_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn chat page submissions into agent requests, taking the user from the body, the headers or a default."""
     return requests.normalize_submissions(read_table(spark, data_dir, "chat_requests"))
@@ -82,7 +86,7 @@ def checkpoint_restore(spark: SparkSession, data_dir: str, folder: str | None =
 
 def recent_checkpoints(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Audit short-term memory: the newest checkpoints of all threads."""
-    return checkpoints.newest_checkpoints(read_table(spark, data_dir, "saved_checkpoints"), n)
+    return checkpoints.newest_checkpoints(_dump(spark, data_dir), n)
 
 
 def checkpoint_compaction(
@@ -92,9 +96,12 @@ def checkpoint_compaction(
 
     The unreadable ones go to ``<table>_unreadable``. The input stays as it is.
     """
-    dump = read_table(spark, data_dir, "saved_checkpoints")
-    compacted = materialize(checkpoints.compact_dump(dump))
-    replace_table(checkpoints.unreadable_checkpoints(dump), f"{table}_unreadable")
+    dump = _dump(spark, data_dir)
+    compacted, _ = together(
+        spark,
+        lambda: materialize(checkpoints.compact_dump(dump)),
+        lambda: replace_table(checkpoints.unreadable_checkpoints(dump), f"{table}_unreadable"),
+    )
     replace_table(compacted.where("step IS NOT NULL").selectExpr(*dump.columns), table)
     return compacted
 
@@ -102,10 +109,10 @@ def checkpoint_compaction(
 def thread_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each waiting request its thread's latest saved history, followed by its own messages."""
     waiting = requests.waiting_requests(read_table(spark, data_dir, "chat_requests"))
-    return checkpoints.resume_threads(waiting, read_table(spark, data_dir, "saved_checkpoints"))
+    return checkpoints.resume_threads(waiting, _dump(spark, data_dir))
 
 
 def resent_history_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the history that the chat page sends again although the thread already holds it."""
     submitted = requests.waiting_requests(read_table(spark, data_dir, "chat_requests").where("channel = 'chat'"))
-    return checkpoints.trim_resent(submitted, read_table(spark, data_dir, "saved_checkpoints"))
+    return checkpoints.trim_resent(submitted, _dump(spark, data_dir))

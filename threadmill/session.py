@@ -36,8 +36,9 @@ BROADCAST_ROWS = Limit("spark.threadmill.broadcastRows", 4_096)
 # The most rows of one group that are gathered into an array.
 GROUP_ROWS = Limit("spark.threadmill.groupRows", 512)
 
-# The least compressed input that is worth a task of its own, and the most that a file may hold unsplit.
+# How much compressed input is worth a task, how much an extra shuffle, and how much a file may hold unsplit.
 _TASK_BYTES = 192 << 10
+_SHUFFLE_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -50,6 +51,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # An agent repeats its plans in every pass, and they take more generated classes than Spark keeps.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -127,12 +129,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     With ``keys`` this stands in for the shuffle of a later grouping on them, and is done for a small input only.
     """
+    if rows.isStreaming:
+        return rows
     spark = rows.sparkSession
     size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
+    least, most = (0, SMALL_INPUT_BYTES.of(spark)) if keys else (_SHUFFLE_BYTES, cores * _ROW_GROUP_BYTES)
     n_tasks = min(cores, size // _TASK_BYTES)
-    if size > (SMALL_INPUT_BYTES.of(spark) if keys else cores * _ROW_GROUP_BYTES) or len(rows.inputFiles()) >= n_tasks:
-        return rows
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(n_tasks, *keys) if least <= size <= most and len(rows.inputFiles()) < n_tasks else rows
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
