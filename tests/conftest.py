@@ -23,16 +23,19 @@ TIGHT_LIMITS = {
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR that holds the sample tables")
+    parser.addoption("--seed", default=7, type=int, help="the seed of the made-up odd tables")
+    parser.addoption("--conf", action="append", default=[], help="a Spark setting to test under, as key=value")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
     }
     spark = session.build_session("local[*]", conf)
     spark.sparkContext.setLogLevel("ERROR")
@@ -59,8 +62,8 @@ def large_sample():
 
 
 @pytest.fixture(scope="session")
-def odd(spark, tmp_path_factory):
-    return Tables.write(tmp_path_factory.mktemp("odd"), **odd_tables.generate())
+def odd(spark, request, tmp_path_factory):
+    return Tables.write(tmp_path_factory.mktemp("odd"), **odd_tables.generate(request.config.getoption("--seed")))
 
 
 @pytest.fixture

@@ -16,7 +16,7 @@ OPERATIONS = ["add", "subtract", "multiply", "divide", "ADD", "recall"]
 NOT_OBJECTS = [None, "", "[1]", "7", "-1.5", "1e3", "null", "true", '"text"', "NaN", "1,2", "{'a': 1}", '{"a": 1,}']
 
 
-def generate(seed=7):
+def generate(seed):
     return _Generator(seed).tables()
 
 

@@ -12,7 +12,7 @@ from tests.support.tables import Tables
 from threadmill.functions.catalog import Parameter
 from threadmill.operators.checkpoints import CheckpointTable, saved_histories
 from threadmill.operators.memory import MemoryStore
-from threadmill.operators.tools import python_tool
+from threadmill.operators.tools import Tool, python_tool
 from threadmill.plans import agents, threads
 from threadmill.sources.tables import read_table
 
@@ -157,6 +157,14 @@ def test_callers_register_tools_of_their_own(spark, desk):
     assert_rows(results, [(0, "0.25", None), (1, None, "ZeroDivisionE"), (2, None, "bad_arguments")])
 
 
+def test_a_registered_python_function_serves_as_a_tool(spark, desk):
+    spark.udf.register("shout", lambda text: text and text.upper(), "STRING")
+    calls = [{"name": "shout", "arguments": '{"text": "hi"}'}]
+    desk.deliver("thread_messages", [{"seq": 1, "thread_id": "t", "role": "assistant", "tool_calls": calls}])
+    shout = Tool("shout", "Shouts.", (Parameter("text", "STRING", "What to shout"),), function="shout")
+    assert_rows(agents.tool_dispatch(spark, desk.folder, [shout]).select("output"), [("HI",)])
+
+
 def test_arguments_must_have_their_declared_types(spark, desk):
     arguments = ['{"n": 2, "loud": true}', '{"n": 2.5, "loud": true}', '{"n": 2, "loud": 1}']
     calls = [{"name": "cheer", "arguments": text} for text in arguments]

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _FULL, _PART = "full", "part"
@@ -37,6 +38,12 @@ class SavedLog:
         """All rows; none if nothing was written yet."""
         return self._scan(self.live_folders())
 
+    def read_range(self, key: str, like: DataFrame) -> DataFrame:
+        """The rows whose ``key`` lies within its range in ``like``. Where ids rise with time, old files are skipped."""
+        if not self.exists():
+            return self.read()
+        return self.read().where(F.col(key).between(*like.selectExpr(f"min({key})", f"max({key})").first()))
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, all or none, and return them as saved."""
         return self._write(rows, _PART)

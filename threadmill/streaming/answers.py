@@ -34,29 +34,24 @@ class AnswerAssembler:
 
     def requests(self) -> DataFrame:
         """Every request seen so far: whether it is ``complete``, and if so its answer."""
-        incomplete = self._unanswered(self._waiting.read().selectExpr("request_id", "false AS complete").distinct())
         complete = self._answers.read().selectExpr("request_id", "true AS complete", "content", "had_error")
-        return complete.unionByName(incomplete, allowMissingColumns=True)
+        waited = self._waiting.read().selectExpr("request_id", "false AS complete").distinct()
+        return complete.unionByName(waited.join(complete, "request_id", "left_anti"), allowMissingColumns=True)
 
     def compact(self) -> None:
         """Rewrite the waiting lines without those of requests that have since been answered."""
-        self._waiting.replace(self._still_needed(self._waiting.read()).distinct())
-
-    def _unanswered(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._answers.read(), "request_id", "left_anti")
-
-    def _still_needed(self, lines: DataFrame) -> DataFrame:
-        return lookup(lines, self._answers.read().selectExpr("request_id"), "request_id", "left_anti")
+        self._waiting.replace(lookup(self._waiting.read(), self._answers.read(), "request_id", "left_anti").distinct())
 
     def _assemble(self, batch: DataFrame) -> None:
-        earlier = having_keys_of(self._waiting.read(), batch, "request_id")
-        complete = self._unanswered(summarize_streams(batch.unionByName(earlier)).where("complete"))
-        self._answers.append(
-            complete.selectExpr(
-                "request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error"
-            )
+        answered = self._answers.read_range("request_id", like=batch)
+        earlier = having_keys_of(self._waiting.read_range("request_id", like=batch), batch, "request_id")
+        completed = self._answers.append(
+            summarize_streams(batch.unionByName(earlier))
+            .where("complete")
+            .join(answered, "request_id", "left_anti")
+            .selectExpr("request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error")
         )
-        self._waiting.append(self._still_needed(batch))
+        self._waiting.append(lookup(batch, answered.union(completed), "request_id", "left_anti"))
 
 
 def reply_to_requests(requests: DataFrame, model: ChatModel, path: str) -> DataFrame:
@@ -66,7 +61,8 @@ def reply_to_requests(requests: DataFrame, model: ChatModel, path: str) -> DataF
     )
 
     def reply(batch: DataFrame) -> None:
-        replied = with_reply(waiting_requests(batch).join(replies.read(), "request_id", "left_anti"), model)
+        answered = replies.read_range("request_id", like=batch)
+        replied = with_reply(waiting_requests(batch).join(answered, "request_id", "left_anti"), model)
         replies.append(with_formatted(replied, "reply.content", "answer").selectExpr("*", "reply.error"))
 
     run_available(requests, f"{path}/progress", reply)
