@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.error
+import urllib.parse
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from threadmill.models.chat import PythonModel
 from threadmill.models.endpoints import Endpoint
 from threadmill.models.onnx import onnx_embedder
 from threadmill.operators.evaluation import ModelJudge, UnsafeWords, apply_scorers
-from threadmill.plans import own_models
+from threadmill.plans import agents, own_models
 
 
 @pytest.fixture
@@ -65,6 +66,16 @@ def test_an_endpoint_that_refuses_is_not_retried(server):
     assert endpoint.encode(["a", "b"]) == [[1], [2]]
 
 
+def test_endpoints_are_called_from_tasks(spark, odd):
+    def giving(reply):
+        return Endpoint(f"data:application/json,{urllib.parse.quote(json.dumps(reply))}", "fixed")
+
+    replies = agents.batch_infer(spark, odd.folder, giving({"choices": [{"message": {"content": "hi"}}]}).chat_model())
+    assert_rows(replies.select("content", "error").distinct(), [("hi", None), (None, "invalid_request")])
+    embedder = giving({"data": [{"index": 0, "embedding": [3, 4]}]}).embedder(width=2)
+    assert spark.sql("SELECT 'a' AS text").select(embedder.embed("text").weights).first()[0] == [3, 4]
+
+
 def lookup_model(table):
     """The bytes of an ONNX model that looks every token id up in ``table``, written as raw protocol buffers."""
 

@@ -61,13 +61,13 @@ def replies_to(spark, expected, sales, reader=None):
 
 def test_questions_are_read_by_keywords_and_names(spark, sales):
     expected = {
-        "What was our revenue?": "revenue = 2,640.99",
-        "Revenue in aland, please": "revenue = 2,600.99",
-        "How many orders did ANN LEE take in 2025?": "n_sales = 2",
-        "Units of Garden Hose": "units = 3",
-        "Units of Garden by product": "units by product, highest 2 = Rake: 4; Garden Hose: 2",
-        "Which rep had the lowest revenue?": "revenue by sales_rep, lowest 1 = Bo: 1.01",
-        "Top 2 months by revenue": "revenue by order_month, highest 2 = 2024-12-01: 2,599.98; 2025-02-01: 40.00",
+        "What was our revenue?": "For all sales: revenue = 2,640.99",
+        "Revenue in aland, please": "For country aland: revenue = 2,600.99",
+        "How many orders did ANN LEE take in 2025?": "For order_year 2025, sales_rep ann lee: n_sales = 2",
+        "Units of Garden Hose": "For product garden hose: units = 3",
+        "Units of Garden by product": "For category garden: units by product, highest 2 = Rake: 4; Garden Hose: 2",
+        "Which rep had the lowest revenue?": "For all sales: revenue by sales_rep, lowest 1 = Bo: 1.01",
+        "Top 2 months by units": "For all sales: units by order_month, highest 2 = 2025-02-01: 4; 2024-12-01: 2",
         "Revenue of Bo in 2024": NO_MATCH,
         "Revenue in 2019": NO_MATCH,
         "Revenue in Aland and Borduria": NOT_UNDERSTOOD,
@@ -80,7 +80,8 @@ def test_questions_are_read_by_keywords_and_names(spark, sales):
 
 def test_what_a_model_reads_is_checked_before_it_is_run(spark, sales):
     forms = [
-        ({"measure": "units", "filters": {"order_year": 2025, "country": "borduria"}}, "units = 4"),
+        ({"measure": "units", "filters": {"order_year": 2025}}, "For order_year 2025: units = 5"),
+        ({"measure": "units", "filters": {"country": "BORDURIA"}}, "For country borduria: units = 4"),
         ({"measure": "units", "filters": {"planet": "Mars"}}, NOT_UNDERSTOOD),
         ({"measure": "units", "filters": ["2025"]}, NOT_UNDERSTOOD),
         ({"measure": "units", "breakdown": "1); DROP TABLE sales"}, NOT_UNDERSTOOD),

@@ -16,13 +16,16 @@ from threadmill.functions.vectors import norm_sq
 from threadmill.operators.cells import MAX_CENTRE_COMPONENTS, fit_cells
 from threadmill.operators.nearest import nearest, nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, running_sum
-from threadmill.session import materialize, materialize_counted
+from threadmill.session import materialize, materialize_counted, spread
 from threadmill.sources.saved import SavedLog
 
 DEFAULT_RECALL = 0.9
 
 _CALIBRATION_QUERIES = 300
 _TRAINING_ROWS_PER_CELL = 256
+# Sending a query to a cell costs as much as scoring about this many pairs. Beyond a few cells, none is smaller.
+_CELL_ROWS = 2_048
+_FEW_CELLS = 32
 
 
 class Layout(Protocol):
@@ -128,9 +131,9 @@ class CentreCells:
     """
 
     def __init__(self, corpus: DataFrame, width: int):
-        self.corpus = corpus.selectExpr("id", "vector")
-        n_rows = self.corpus.count()
-        n_cells = min(math.isqrt(n_rows), MAX_CENTRE_COMPONENTS // width)
+        self.corpus = spread(corpus.selectExpr("id", "vector"))
+        n_rows = corpus.count()
+        n_cells = min(math.isqrt(n_rows), max(n_rows // _CELL_ROWS, _FEW_CELLS), MAX_CENTRE_COMPONENTS // width)
         one_in = max(1, n_rows // max(1, n_cells * _TRAINING_ROWS_PER_CELL))
         training = self.corpus.where(f"pmod(xxhash64(id), {one_in}) = 0")
         self._cells = fit_cells(training, width, n_cells, max_passes=2, unsettled_share=0)

@@ -1,4 +1,4 @@
-"""Answer a table of free-text questions about the sales table, all in one scan of it.
+"""Answer a table of free-text questions about the sales table, all at once.
 
 A *reader* turns each question into a reading: a ``measure``, an optional ``breakdown`` with how many of its
 values to list (``top``) and from which end (``lowest``), and ``filters``, a map from dimension to value.
@@ -7,7 +7,7 @@ Filters match whatever the case and outer spaces of the stored text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +58,6 @@ _FORM = {
 _READING = ["scope", "measure", "top", "lowest"]
 
 
-def _folded(dimension: str) -> str:
-    return f"lower(trim(string({DIMENSIONS[dimension]})))"
-
-
 def _first_cue(cues: Mapping[str, str], before: str = "") -> str:
     branches = " ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items())
     return f"CASE {branches} END"
@@ -133,7 +129,8 @@ def model_reader(model: ChatModel) -> Reader:
 def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader | None = None) -> DataFrame:
     """Add to each ``question`` its ``query`` (the reading, as JSON), a ``status`` and the ``reply``.
 
-    The status is ``answered``, ``no_match`` or ``not_understood``.
+    The status is ``answered``, ``no_match`` or ``not_understood``. A reply names the filters that were applied,
+    so that it shows when the reader missed one.
     """
     reader = reader or keyword_reader(sales)
     known = f"array({', '.join(map(repr, DIMENSIONS))})"
@@ -162,42 +159,50 @@ def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader
     )
 
 
+def _totals(sales: DataFrame, shapes: Sequence[tuple[list[str], str | None]], measures: Sequence[str]) -> DataFrame:
+    """The ``measured`` values per ``scope`` and ``part`` of its breakdown, for each shape, from one grouping."""
+    groupings, scopes = set(), []
+    for filtered, breakdown in shapes:
+        grouped = [name for name in DIMENSIONS if name in (*filtered, breakdown)]
+        groupings.add(tuple(f"by_{name}" for name in grouped))
+        fits = " AND ".join(f"by_{name} IS {'NOT ' * (name in grouped)}NULL" for name in DIMENSIONS)
+        values = ", ".join(f"by_{name}" if name in filtered else "NULL" for name in DIMENSIONS)
+        kind, part = (f"'{breakdown}'", f"by_{breakdown}") if breakdown else ["string(NULL)"] * 2
+        scopes.append(f"if({fits}, struct(array({values}, {kind}) AS scope, {part} AS part), NULL)")
+    measured = ", ".join(f"'{name}', double({MEASURES[name]})" for name in measures)
+    return (
+        sales.selectExpr("*", *(f"lower(trim(string({sql}))) AS by_{name}" for name, sql in DIMENSIONS.items()))
+        .groupingSets([list(grouping) for grouping in sorted(groupings)], *(f"by_{name}" for name in DIMENSIONS))
+        .agg(F.expr(f"map({measured}) AS measured"))
+        .selectExpr("measured", f"inline(array({', '.join(scopes)}))")
+    )
+
+
 def _replies(readings: DataFrame, sales: DataFrame) -> DataFrame:
     """The reply to each reading that has sales.
 
-    A ``scope`` lists a value or null per dimension, and then the breakdown. Its *shape* is which of those are
-    set, and only so many shapes exist. Each sale is given its scope in every shape that was asked for, which
-    turns all filters into one equi-join.
+    A ``scope`` lists a value or null per dimension, and then the breakdown. Its *shape* is which dimensions it
+    filters on and breaks down by, and only so many shapes exist. Totalling the sales in every shape that was
+    asked for turns all filters into one equi-join.
     """
-    shape = "struct(transform(slice(scope, 1, size(scope) - 1), v -> v IS NOT NULL), element_at(scope, -1))"
+    filtered = ", ".join(f"nvl2(scope[{i}], '{name}', NULL)" for i, name in enumerate(DIMENSIONS))
+    shape = f"struct(array_compact(array({filtered})), element_at(scope, -1))"
     shapes, measures = readings.selectExpr(f"collect_set({shape})", "collect_set(measure)").first()
     if not shapes:
         return readings.selectExpr("*", "string(NULL) AS reply")
-
-    def scoped(filtered: list[bool], breakdown: str | None) -> str:
-        values = ", ".join(name if is_set else "NULL" for name, is_set in zip(DIMENSIONS, filtered))
-        kind, part, label = (f"'{breakdown}'", breakdown, f"shown.{breakdown}") if breakdown else ["string(NULL)"] * 3
-        return f"struct(array({values}, {kind}) AS scope, {part} AS part, {label} AS label)"
-
-    shown = ", ".join(f"trim(string({sql})) AS {name}" for name, sql in DIMENSIONS.items())
-    values = ", ".join(f"'{name}', double({MEASURES[name]})" for name in measures)
-    totals = (
-        sales.selectExpr(
-            "struct(*) AS sale", f"struct({shown}) AS shown", *(f"{_folded(d)} AS {d}" for d in DIMENSIONS)
-        )
-        .selectExpr("sale.*", f"inline(array({', '.join(scoped(*shape) for shape in shapes)}))")
-        .groupBy("scope", "part")
-        .agg(F.expr("max(label) AS label"), F.expr(f"map({values}) AS measured"))
-    )
     place = f"row_number() OVER (PARTITION BY {', '.join(_READING)} ORDER BY if(lowest, value, -value), part)"
     number = "format_number(value, if(measure RLIKE 'revenue|price', 2, 0))"
-    listed = joined_in_order(f"concat_ws(': ', label, {number})", "place", "; ")
-    heading = "nvl(concat(' by ', element_at(scope, -1), if(lowest, ', lowest ', ', highest '), count(*)), '')"
+    listed = joined_in_order(f"concat_ws(': ', initcap(part), {number})", "place", "; ")
+    filters = ", ".join(f"concat('{name} ', scope[{i}])" for i, name in enumerate(DIMENSIONS))
+    reply = f"""concat(
+        'For ', nvl(nullif(concat_ws(', ', {filters}), ''), 'all sales'), ': ', measure,
+        nvl(concat(' by ', element_at(scope, -1), if(lowest, ', lowest ', ', highest '), count(*)), ''),
+        ' = ', {listed}) AS reply"""
     return (
-        readings.join(totals, "scope")
+        readings.join(_totals(sales, shapes, measures), "scope")
         .selectExpr("* EXCEPT (measured)", "measured[measure] AS value")
         .selectExpr("*", f"{place} AS place")
         .where(f"place <= {MAX_TOP} AND place <= top")
         .groupBy(*_READING)
-        .agg(F.expr(f"concat(measure, {heading}, ' = ', {listed}) AS reply"))
+        .agg(F.expr(reply))
     )

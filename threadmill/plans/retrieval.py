@@ -18,7 +18,7 @@ from threadmill.operators.retrieval import DOCUMENTS_PER_SEARCH, RAG_TEMPLATE, R
 from threadmill.operators.threads import logged_calls
 from threadmill.operators.tools import SEARCH_PARAMETERS, SEARCH_TOOL, with_arguments
 from threadmill.plans.indexing import article_changes, article_index, articles
-from threadmill.session import materialize, new_folder, together
+from threadmill.session import materialize, new_folder, spread, together
 from threadmill.sources.saved import save_report
 from threadmill.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def dense_topk_approx(
 ) -> DataFrame:
     """Near other vectors of every dense embedding. A lower ``recall`` makes each visit fewer cells."""
     vectors = dense_vectors(spark, data_dir, width)
-    queries = vectors.withColumnRenamed("id", "query_id")
+    queries = spread(vectors).withColumnRenamed("id", "query_id")
     return approximate_nearest(
         queries, CentreCells(vectors, width), k, recall=recall, skip_self=True
     ).selectExpr(*_DENSE_HIT)
