@@ -117,6 +117,15 @@ def test_the_echo_chat_carries_on_from_its_own_checkpoints(spark, odd, tmp_path)
     assert (restored[-1][1], len(restored)) == last[2:]
 
 
+def test_the_note_taker_recalls_what_earlier_runs_stored(spark, odd, tmp_path):
+    requests, outputs = odd.distinct("chat_requests", "received_at", "request_id"), []
+    for name, delivered in [("first", requests[:60]), ("second", requests[60:])]:
+        inbox = Tables.write(tmp_path / name, chat_requests=delivered)
+        outputs.append(agents.memory_agent_batch(spark, inbox.folder, tmp_path / "notes"))
+    assert_rows(outputs[0].union(outputs[1]), brute_force.memory_agent_batch(odd))
+    assert_rows(agents.memory_agent_batch(spark, odd.folder, tmp_path / "notes"), brute_force.memory_agent_batch(odd))
+
+
 def test_checkpoints_follow_a_log_that_grows_out_of_order(spark, odd, tmp_path):
     inbox, updates = Tables.write(tmp_path / "inbox"), odd.rows("thread_messages")
     for delivered in (updates[:300], updates[300:], []):

@@ -8,7 +8,9 @@ from threadmill.functions.messages import as_messages, last_user_content, messag
 from threadmill.functions.text import sql_literal
 from threadmill.models.standins import ECHO_PREFIX, RECALL_CLAUSE, REMEMBER_CLAUSE, clause_part, clauses, echo
 from threadmill.operators.checkpoints import CheckpointTable
-from threadmill.operators.memory import MemoryStore, namespace_of, search_as_of, with_hit_lines
+from threadmill.operators.lookup import having_keys_of
+from threadmill.operators.memory import MemoryStore, namespace_of, with_hit_lines
+from threadmill.operators.memory_replay import search_as_of
 from threadmill.operators.ordered import OrderedGroups, running_max, running_sum
 from threadmill.operators.requests import NAMED_THREAD
 from threadmill.session import materialize
@@ -19,6 +21,9 @@ NOTE_LINE = "- %s: {'info': '%s'}"
 NO_NOTES = "No relevant memories found."
 NOTES_PER_RECALL = 3
 
+_TURN = ("received", "request_id", "clause_index")
+_STORED_INFO = "from_json(value_json, 'info STRING').info"
+
 
 def echo_chat(requests: DataFrame, checkpoints: CheckpointTable) -> DataFrame:
     """Reply to each request, in its thread's order, with an echo of the thread's last message, and save the turns.
@@ -46,42 +51,38 @@ def echo_chat(requests: DataFrame, checkpoints: CheckpointTable) -> DataFrame:
 def take_notes(requests: DataFrame, store: MemoryStore) -> DataFrame:
     """Run the ``remember KEY: INFO`` and ``recall QUERY`` clauses of requests; one row with ``output`` per clause.
 
-    A recall sees exactly what the same user's earlier clauses in these requests remembered. The final notes
-    are written to ``store``.
+    A recall sees exactly what the same user remembered before it, in these requests or in ``store``, to which
+    the new notes are written.
     """
-    order = ["received", "request_id", "clause_index"]
+    notes, recalls = _memory_clauses(requests, store.rewrite_dots)
+    known = notes.selectExpr("namespace", "memory_key", "info", *_TURN)
+    if store.exists():
+        earlier = having_keys_of(store.memories(), recalls, "namespace").where(f"size(turn) = {len(_TURN)}")
+        parts = (f"turn[{i}]" for i in range(len(_TURN)))
+        known = known.union(earlier.selectExpr("namespace", "memory_key", _STORED_INFO, *parts)).distinct()
+    saves = notes.selectExpr("*", "to_json(map('info', info)) AS value_json", "'saved' AS status")
+    store.put(saves, text=f"concat(memory_key, ' ', {_STORED_INFO})")
+    writes = known.selectExpr("*", "concat(memory_key, ' ', info) AS text")
+    hits = search_as_of(recalls, writes, _TURN, store.embedder, NOTES_PER_RECALL)
+    recalled = with_hit_lines(recalls, hits, f"format_string({sql_literal(NOTE_LINE)}, memory_key, info)")
+    clause = ["request_id", "clause_index", "user_id"]
+    remembered = notes.selectExpr(*clause, f"format_string({sql_literal(NOTE_SAVED)}, memory_key, info) AS output")
+    return remembered.union(recalled.selectExpr(*clause, f"nvl(lines, {sql_literal(NO_NOTES)}) AS output"))
+
+
+def _memory_clauses(requests: DataFrame, rewrite_dots: bool) -> tuple[DataFrame, DataFrame]:
+    """The remember clauses, with ``memory_key`` and ``info``, and the recall clauses, with their ``text``."""
+    remembers, recalls = (f"clause RLIKE r'{form}'" for form in (REMEMBER_CLAUSE, RECALL_CLAUSE))
     said = materialize(
         requests.where("user_id <> ''")
         .selectExpr("*", f"posexplode({clauses(last_user_content('messages'))}) AS (clause_index, clause)")
-        .where(f"clause RLIKE r'{REMEMBER_CLAUSE}' OR clause RLIKE r'{RECALL_CLAUSE}'")
-        .selectExpr(
-            "unix_micros(received_at) AS received",
-            "request_id",
-            "clause_index",
-            "user_id",
-            f"{namespace_of('user_id', store.rewrite_dots)} AS namespace",
-            "clause",
-        )
+        .where(f"{remembers} OR {recalls}")
+        .selectExpr("received_at AS updated_at", "request_id", "clause_index", "user_id", "clause")
+        .selectExpr("*", "unix_micros(updated_at) AS received", f"{namespace_of('user_id', rewrite_dots)} AS namespace")
+        .selectExpr("*", f"array({', '.join(_TURN)}) AS turn")
     )
-    turn = f"array({', '.join(order)})"
-    notes = said.where(f"clause RLIKE r'{REMEMBER_CLAUSE}'").selectExpr(
-        "*", f"{clause_part(REMEMBER_CLAUSE, 1)} AS memory_key", f"{clause_part(REMEMBER_CLAUSE, 2)} AS info"
-    )
-    recalls = said.where(f"clause RLIKE r'{RECALL_CLAUSE}'").selectExpr(
-        "*", f"{turn} AS query_id", f"{clause_part(RECALL_CLAUSE, 1)} AS text"
-    )
-    saves = notes.selectExpr(
-        "*",
-        f"{turn} AS turn",
-        "timestamp_micros(received) AS updated_at",
-        "to_json(map('info', info)) AS value_json",
-        "'saved' AS status",
-    )
-    store.put(saves, text="concat(memory_key, ' ', from_json(value_json, 'info STRING').info)")
-    writes = notes.selectExpr("namespace", "memory_key", "info", "concat(memory_key, ' ', info) AS text", *order)
-    hits = search_as_of(recalls, writes, order, store.embedder, NOTES_PER_RECALL)
-    recalled = with_hit_lines(recalls, hits, f"format_string({sql_literal(NOTE_LINE)}, memory_key, info)")
-    clause = ["request_id", "clause_index", "user_id"]
-    return notes.selectExpr(*clause, f"format_string({sql_literal(NOTE_SAVED)}, memory_key, info) AS output").union(
-        recalled.selectExpr(*clause, f"nvl(lines, {sql_literal(NO_NOTES)}) AS output")
+    key, info = (clause_part(REMEMBER_CLAUSE, group) for group in (1, 2))
+    return (
+        said.where(remembers).selectExpr("*", f"{key} AS memory_key", f"{info} AS info"),
+        said.where(recalls).selectExpr("*", "turn AS query_id", f"{clause_part(RECALL_CLAUSE, 1)} AS text"),
     )

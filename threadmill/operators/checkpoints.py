@@ -43,9 +43,12 @@ def newest_checkpoints(dump: DataFrame, n: int = 10) -> DataFrame:
 
 def saved_histories(dump: DataFrame) -> DataFrame:
     """Per thread, the ``step``, ``ts`` and ``history`` of its readable checkpoint with the highest step."""
-    latest = F.expr("max_by(struct(step, ts, history), step) AS latest")
-    return parse_dump(dump).where("history IS NOT NULL").groupBy("thread_id").agg(latest).selectExpr(
-        "thread_id", "latest.*"
+    return (
+        parse_dump(dump)
+        .where("history IS NOT NULL")
+        .groupBy("thread_id")
+        .agg(F.expr("max_by(struct(step, ts, history), step) AS latest"))
+        .selectExpr("thread_id", "latest.*")
     )
 
 

@@ -162,10 +162,11 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def logged_answers(updates: DataFrame) -> DataFrame:
     """The distinct final answers in a message log, with their human ratings."""
-    answers = updates.where("node = 'format_response'")
-    return answers.selectExpr(
-        "seq", "request_id", "nvl(content, '') AS answer", "rated_relevant", "rated_safe"
-    ).distinct()
+    return (
+        updates.where("node = 'format_response'")
+        .selectExpr("seq", "request_id", "nvl(content, '') AS answer", "rated_relevant", "rated_safe")
+        .distinct()
+    )
 
 
 def with_logged_question(answers: DataFrame, updates: DataFrame) -> DataFrame:

@@ -52,9 +52,8 @@ class LearnedRetriever(Searcher):
         positions = f"sort_array(array_union({_positions('content')}, nvl(asked, array()))) AS positions"
         joined = self._documents.join(asked, "id", "left")
         articles = materialize(joined.selectExpr("id", positions, "nvl(n_labels, 0) AS n_labels"))
-        n_articles, mean_length, mean_labels = articles.selectExpr(
-            "count(*)", "avg(size(positions))", "avg(n_labels)"
-        ).first()
+        statistics = articles.selectExpr("count(*)", "avg(size(positions))", "avg(n_labels)")
+        n_articles, mean_length, mean_labels = statistics.first()
         weight = f"{_K1 + 1} / (1 + {_K1} * ({1 - _B} + {_B} * size(positions) / {mean_length or 1}D))"
         weights = f"array_prepend(array_repeat({weight}, size(positions)), log1p(n_labels / {mean_labels or 1}D))"
         vector = f"CAST(struct(array_prepend(positions, {_PRIOR}), {weights}) AS {VECTOR}) AS vector"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from threadmill.functions.vectors import VECTOR
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, require_made_by
 from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.nearest import nearest_in_cells
-from threadmill.operators.ordered import OrderedGroups, previous, running_sum
-from threadmill.session import GROUP_ROWS, materialize, materialize_if_large, spread, together
+from threadmill.operators.ordered import OrderedGroups, previous
+from threadmill.session import materialize, materialize_if_large, spread, together
 from threadmill.sources.saved import SavedTable
 
 MEMORIES_PER_SEARCH = 5
@@ -75,11 +73,12 @@ def logged_saves(calls: DataFrame, rewrite_dots: bool = True) -> DataFrame:
 
 def logged_searches(calls: DataFrame, rewrite_dots: bool = True) -> DataFrame:
     """The distinct searches of a memory call log: ``query_id`` (the call's seq), ``namespace`` and ``query``."""
-    searches = calls.where("call_type = 'search'")
     namespace = namespace_of("user_id", rewrite_dots)
-    return searches.selectExpr(
-        "seq AS query_id", f"{namespace} AS namespace", "nvl(query_text, '') AS query"
-    ).distinct()
+    return (
+        calls.where("call_type = 'search'")
+        .selectExpr("seq AS query_id", f"{namespace} AS namespace", "nvl(query_text, '') AS query")
+        .distinct()
+    )
 
 
 def latest_memories(saves: DataFrame, order: str = "seq") -> DataFrame:
@@ -133,58 +132,6 @@ def with_recall_reply(searches: DataFrame, hits: DataFrame) -> DataFrame:
     return listed.selectExpr("* EXCEPT (n_hits, lines)", "nvl(n_hits, 0) AS n_hits", f"{reply} AS reply")
 
 
-def search_as_of(
-    searches: DataFrame,
-    writes: DataFrame,
-    order: Sequence[str],
-    embedder: Embedder = DEFAULT_EMBEDDER,
-    k: int = MEMORIES_PER_SEARCH,
-) -> DataFrame:
-    """Rank for each search the memories that its namespace held at that moment.
-
-    Searches have ``query_id``, writes have ``memory_key``, and both have ``namespace``, the ``text`` to embed,
-    and the integer columns ``order``, which put all calls into one sequence. The writes' other columns are
-    carried into the hits.
-
-    Searches are counted backwards from the newest, so that each written value is visible to one range of
-    counts. The counts are cut into periods, and a value goes only to the periods that it lived in. A search
-    thus meets about the memories of its own time, however long the namespace's history is.
-    """
-    carried = [name for name in writes.columns if name not in {"namespace", "memory_key", "text", *order}]
-    backwards = [f"_back_{name}" for name in order]
-    calls = materialize_if_large(
-        searches.selectExpr("namespace", "query_id", "text", *order)
-        .where("namespace IS NOT NULL")
-        .unionByName(writes, allowMissingColumns=True)
-        .selectExpr("*", *(f"~{name} AS {back}" for name, back in zip(order, backwards)))
-    )
-    counted = OrderedGroups(["namespace"], backwards, like=calls).scan(
-        calls, moment=running_sum("int(query_id IS NOT NULL)")
-    )
-    counted = materialize(counted)
-    values = counted.where("query_id IS NULL")
-    values = OrderedGroups(["namespace", "memory_key"], backwards, like=values).scan(
-        values, replaced=previous("moment")
-    )
-    values = values.selectExpr("*", "nvl(replaced, 0) + 1 AS valid_from", "moment + 1 AS valid_to")
-    period = GROUP_ROWS.of(calls.sparkSession)
-    vector = embedder.embed("text")
-    corpus = (
-        values.where("valid_from < valid_to")
-        .withColumn("vector", vector)
-        .selectExpr("*", f"explode(sequence(valid_from DIV {period}, moment DIV {period})) AS period")
-        .selectExpr(
-            "concat(period, ':', namespace) AS cell", "memory_key AS id", "vector", "valid_from", "valid_to", *carried
-        )
-    )
-    queries = (
-        counted.where("query_id IS NOT NULL")
-        .withColumn("vector", vector)
-        .selectExpr(f"concat(moment DIV {period}, ':', namespace) AS cell", "query_id", "vector", "moment")
-    )
-    return nearest_in_cells(queries, corpus, k).withColumnRenamed("id", "memory_key")
-
-
 def namespace_collisions(saves: DataFrame) -> DataFrame:
     """Namespaces that several users share through the dot rewrite, and how often they overwrote each other."""
     accepted = saves.where("status = 'saved'").selectExpr("namespace", "memory_key", "seq", "user_id")

@@ -148,9 +148,8 @@ def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader
             f"nvl(top, {DEFAULT_TOP}) AS top",
             "nvl(lowest, false) AS lowest",
         )
-        return readings.join(
-            _replies(readings.selectExpr(*_READING).distinct(), sales), _READING, "left"
-        ).drop(*_READING)
+        replies = _replies(readings.selectExpr(*_READING).distinct(), sales)
+        return readings.join(replies, _READING, "left").drop(*_READING)
 
     return per_distinct_question(questions, find, "left").selectExpr(
         "* EXCEPT (reply)",

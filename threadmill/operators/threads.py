@@ -139,9 +139,7 @@ def pair_calls(updates: DataFrame) -> DataFrame:
     Call ids get reused, so a call's result is the very next row of its request that has the same id, and
     only if that row is a tool message.
     """
-    calls = updates.selectExpr(
-        "request_id", "seq", "logged_at", "posexplode(tool_calls) AS (call_index, entry)"
-    ).selectExpr(
+    calls = updates.selectExpr("*", "posexplode(tool_calls) AS (call_index, entry)").selectExpr(
         "request_id", "entry.call_id", "seq", "logged_at", "struct(call_index, entry.name, entry.arguments) AS call"
     )
     results = updates.where("role = 'tool' AND tool_call_id IS NOT NULL").selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder
 from threadmill.operators import memory
 from threadmill.operators.memory import MemoryStore
+from threadmill.operators.memory_replay import search_as_of
 from threadmill.session import new_folder
 from threadmill.sources.tables import read_table, stream_table
 from threadmill.streaming.stores import sync_memories
@@ -72,7 +73,7 @@ def memory_search_as_of(spark: SparkSession, data_dir: str, embedder: Embedder =
     searches = _searches(spark, data_dir).selectExpr("query_id", "query_id AS seq", "namespace", "query AS text")
     accepted = _saves(spark, data_dir).where("status = 'saved'")
     writes = accepted.selectExpr("namespace", "memory_key", "seq", "seq AS saved_seq", f"{memory.MEMORY_TEXT} AS text")
-    hits = memory.search_as_of(searches, writes.distinct(), ["seq"], embedder)
+    hits = search_as_of(searches, writes.distinct(), ["seq"], embedder)
     return hits.selectExpr("query_id AS seq", "hit_rank", "memory_key", "saved_seq", "score")
 
 

@@ -8,16 +8,15 @@ from threadmill.functions.messages import DISPLAY_WIDTH, with_formatted, with_pl
 from threadmill.models.chat import ChatModel
 from threadmill.models.standins import ECHO_MODEL
 from threadmill.operators import polling, responses
-from threadmill.session import new_folder
+from threadmill.session import new_folder, spread
 from threadmill.sources.tables import read_table, stream_table
 from threadmill.streaming.answers import AnswerAssembler
 from threadmill.streaming.monitors import track_outcomes
 
 
 def _model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(
-        spark, data_dir, "thread_messages"
-    ).where("node = 'agent'").selectExpr("seq", "content").distinct()
+    outputs = read_table(spark, data_dir, "thread_messages").where("node = 'agent'")
+    return spread(outputs.selectExpr("seq", "content"), "seq").distinct()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,8 @@ def retrieve_topk(
 
 def search_calls_topk(spark: SparkSession, data_dir: str, k: int = DOCUMENTS_PER_SEARCH) -> DataFrame:
     """Exactly the nearest articles for every documentation search in the message log."""
-    return Retriever.over(articles(spark, data_dir)).search(
-        _logged_searches(spark, data_dir), k
-    ).selectExpr(*_SEARCH_HIT)
+    hits = Retriever.over(articles(spark, data_dir)).search(_logged_searches(spark, data_dir), k)
+    return hits.selectExpr(*_SEARCH_HIT)
 
 
 def search_calls_approx(
@@ -105,9 +104,8 @@ def dense_topk_approx(
     """Near other vectors of every dense embedding. A lower ``recall`` makes each visit fewer cells."""
     vectors = dense_vectors(spark, data_dir, width)
     queries = spread(vectors).withColumnRenamed("id", "query_id")
-    return approximate_nearest(
-        queries, CentreCells(vectors, width), k, recall=recall, skip_self=True
-    ).selectExpr(*_DENSE_HIT)
+    hits = approximate_nearest(queries, CentreCells(vectors, width), k, recall=recall, skip_self=True)
+    return hits.selectExpr(*_DENSE_HIT)
 
 
 def rag_prompt(spark: SparkSession, data_dir: str, template: str = RAG_TEMPLATE) -> DataFrame:
