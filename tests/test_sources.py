@@ -35,6 +35,16 @@ def test_later_writes_win_and_earlier_readers_keep_their_version(spark, table):
     assert_rows(first, [(0, "a"), (1, "a"), (2, "a")])
 
 
+@pytest.mark.parametrize(("n_rows", "n_folders"), [(100_000, 3), (10, 2)])
+def test_many_writes_are_merged_and_rewrite_only_a_table_that_they_rival(spark, tmp_path, n_rows, n_folders):
+    table = SavedTable(spark, tmp_path, "id BIGINT, value STRING", ["id"], max_parts=2)
+    table.upsert(values(spark, (0, n_rows), "'old'"))
+    for number in range(4):
+        table.upsert(values(spark, (number, 4), f"'{number}'"))
+    assert len(table.live_folders()) == n_folders
+    assert_rows(table.read().groupBy("value").count(), [("old", n_rows - 4), *((str(n), 1) for n in range(4))])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(values(spark, (0, 1), "'a'"))
     with pytest.raises(Exception, match="lost"):

@@ -49,9 +49,10 @@ def session_totals(spans: DataFrame) -> DataFrame:
 
 def hourly_usage(spans: DataFrame) -> DataFrame:
     """Requests, calls, errors, tokens and the slowest request per UTC hour and version; batch or stream."""
-    is_root = "parent_span_id IS NULL AS is_root"
     return (
-        distinct_spans(spans, "started_at", "agent_version", "span_type", "status", is_root, TOKENS, _ROOT_LATENCY)
+        spans.selectExpr("*", "parent_span_id IS NULL AS is_root", TOKENS, _ROOT_LATENCY)
+        .select("span_id", "started_at", "agent_version", "span_type", "status", "is_root", "tokens", "root_latency_ms")
+        .dropDuplicates(["span_id", "started_at"])
         .groupBy(F.window("started_at", "1 hour"), "agent_version")
         .agg(F.expr("count_if(is_root) AS n_requests"), *_usage(), F.expr("max(root_latency_ms) AS max_latency_ms"))
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")

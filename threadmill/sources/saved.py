@@ -7,6 +7,7 @@ made from. Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -14,8 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_FULL, _PART = "full", "part"
-_MAX_PARTS = 32
+from threadmill.session import estimated_bytes
+
+log = logging.getLogger(__name__)
+
+# A folder holds the whole table, some new rows, or all the parts since the last whole table merged into one.
+_FULL, _PART, _MERGED = "full", "part", "merged"
+# Changes are merged among themselves until they reach this share of the table; then it is rewritten.
+_REWRITE_SHARE = 0.25
 
 
 class SavedLog:
@@ -62,7 +69,8 @@ class SavedLog:
         markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
         live = []
         for name in sorted((marker.getPath().getParent().getName() for marker in markers), reverse=True):
-            live.append(f"{self.path}/{name}")
+            if name.endswith(_FULL) or not (live and live[-1].endswith(_MERGED)):
+                live.append(f"{self.path}/{name}")
             if name.endswith(_FULL):
                 break
         return live[::-1]
@@ -84,24 +92,20 @@ class SavedTable(SavedLog):
     """A table with one row per key, where a later write replaces an earlier one. Keys are never null.
 
     An upsert writes only the changed rows. Readers lay them over the oldest folder, which is scanned
-    without a shuffle for as long as the changes are few.
+    without a shuffle for as long as the changes are few. Beyond ``max_parts`` folders of changes, those are merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 32):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         folders = self.live_folders()
-        base = self._scan(folders[:1])
-        if len(folders) < 2:
+        base, parts = self._scan(folders[:1]), folders[1:]
+        if not parts:
             return base
-        changes = self._scan(folders[1:])
-        unchanged = base.join(changes, self.keys, "left_anti")
-        if len(folders) > 2:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _metadata.file_path DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
-        return changes.unionByName(unchanged)
+        return self._newest(parts).unionByName(base.join(self._scan(parts), self.keys, "left_anti"))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The saved rows whose keys occur in ``wanted``."""
@@ -109,12 +113,25 @@ class SavedTable(SavedLog):
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, of which there is at most one per key, and return them as saved."""
-        saved = self.append(rows)
-        if len(self.live_folders()) > _MAX_PARTS:
-            self.compact()
+        saved = self.append(rows) if self.exists() else self.replace(rows)
+        base, *parts = self.live_folders()
+        if len(parts) > self._max_parts:
+            if estimated_bytes(self._scan(parts)) < _REWRITE_SHARE * estimated_bytes(self._scan([base])):
+                self._write(self._newest(parts), _MERGED)
+            else:
+                self.compact()
         return saved
 
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's row from the last of the folders that has it."""
+        rows = self._scan(folders)
+        if len(folders) == 1:
+            return rows
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _metadata.file_path DESC)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
 
 def save_report(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as the newest version of the report under ``path``, and return them as saved."""
+    log.info("Saving a report to %s.", path)
     return SavedLog(rows.sparkSession, path, rows.schema.toNullable().toDDL()).replace(rows)
