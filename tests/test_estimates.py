@@ -113,9 +113,10 @@ def test_the_learned_retriever_beats_the_default_on_held_out_cases(spark, tables
     corpus = brute_force.articles(tables)
     cases = [case for case in brute_force.cases(tables) if case["question"] is not None]
     hits = grouped(sorted(retrieval.learned_retriever(spark, tables.folder, folder=tmp_path).collect()), "case_id")
-    assert hits.keys() == {case["case_id"] for case in cases}
+    ranks = [1, 2, 3][: len(corpus.ids)]
+    assert hits.keys() == {case["case_id"] for case in cases if ranks}
     for found in hits.values():
-        assert [hit.hit_rank for hit in found] == [1, 2, 3] and len({hit.article_id for hit in found}) == 3
+        assert [hit.hit_rank for hit in found] == ranks and len({hit.article_id for hit in found}) == len(ranks)
         assert found == sorted(found, key=lambda hit: (-hit.score, hit.article_id))
     tested = [case for case in cases if case["case_id"] % 5 == 0 and case["helpful_article_id"] is not None]
     learned = sum(case["helpful_article_id"] in [hit.article_id for hit in hits[case["case_id"]]] for case in tested)
@@ -186,7 +187,7 @@ def test_the_router_labels_every_request_and_predicts_known_tools(spark, tables)
             expected[request] = brute_force.member(first_call, "name") or "none"
     rows = evaluation.tool_router(spark, tables.folder).collect()
     assert sorted((row.request_id, row.actual_tool) for row in rows) == sorted(expected.items())
-    assert {row.predicted_tool for row in rows} <= {row.actual_tool for row in rows if not row.held_out}
+    assert {row.predicted_tool for row in rows} <= ({row.actual_tool for row in rows if not row.held_out} or {"none"})
 
 
 def test_the_router_is_accurate_on_held_out_requests_and_can_be_loaded(spark, large_sample, tmp_path):

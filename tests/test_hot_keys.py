@@ -35,7 +35,7 @@ def by_plain_windows(rows):
 @pytest.mark.parametrize("sampled", ["true", "id < 900"])
 def test_chunked_scans_equal_plain_windows_whatever_was_sampled(rows, tight_limits, sampled):
     scanned = OrderedGroups(["key"], ["moment", "id"], like=rows.where(sampled)).scan(rows, **SCANS)
-    assert "_chunk" in plan_of(scanned)
+    assert "_chunk" in plan_of(scanned) and "from_json" not in plan_of(scanned)
     assert_rows(scanned.select("id", *SCANS), by_plain_windows(rows))
 
 

@@ -83,29 +83,31 @@ class OrderedGroups:
         places = like.selectExpr(f"{self._place} AS place")
         self._place_type = places.schema["place"].dataType
         self._cuts = "[]" if is_small(like) else _cut_points(places)
-        self._cut_keys = [cut["_key_hash"] for cut in json.loads(self._cuts)]
+        cut_keys = [f"{cut['_key_hash']}L" for cut in json.loads(self._cuts)]
+        self._n_cuts = len(cut_keys)
+        self._is_hot = f"{self._key_hash} IN ({', '.join(dict.fromkeys(cut_keys))})"
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The order must be unique within each group of ``rows``."""
-        if not self._cut_keys:
+        if not self._n_cuts:
             window = f"PARTITION BY {self._keys} ORDER BY {self._order}"
             return rows.selectExpr("*", *(_column(name, scan, window, "NULL") for name, scan in scans.items()))
         chunked = self.with_chunk(rows)
-        hot_keys = ", ".join(f"{key}L" for key in sorted(set(self._cut_keys)))
-        carried = self._carried(chunked.where(f"{self._key_hash} IN ({hot_keys})"), scans)
+        carried = self._carried(chunked.where(self._is_hot), scans)
         window = f"PARTITION BY _chunk ORDER BY {self._order}"
         columns = (_column(name, scan, window, f"_carried_{name}") for name, scan in scans.items())
         return chunked.join(carried, "_chunk", "left").selectExpr(*(f"`{name}`" for name in rows.columns), *columns)
 
     def with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Add ``_chunk``: the row's group, and how many cuts lie at or before the row, by binary search."""
+        """Add ``_chunk``: the row's group and, in a hot one, how many cuts lie up to the row, by binary search."""
         cuts = F.from_json(F.lit(self._cuts), f"ARRAY<{self._place_type.simpleString()}>")
         place = F.expr(self._place)
-        strides = F.lit([1 << power for power in reversed(range(len(self._cut_keys).bit_length()))])
-        number = F.aggregate(
+        strides = F.lit([1 << power for power in reversed(range(self._n_cuts.bit_length()))])
+        found = F.aggregate(
             strides, F.lit(0), lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= place, n + stride).otherwise(n)
         )
-        return rows.withColumn("_chunk", F.struct(F.expr(f"struct({self._keys}) AS owner"), number.alias("number")))
+        number = F.when(F.expr(self._is_hot), found).otherwise(0).alias("number")
+        return rows.withColumn("_chunk", F.struct(F.expr(f"struct({self._keys}) AS owner"), number))
 
     def _carried(self, chunked: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Per chunk, what each scan takes over from the other chunks of the group."""

@@ -38,6 +38,8 @@ class Tool:
     number) or the ``output`` (text). ``run`` gets the tool's well-formed calls, with one column per parameter
     besides ``call``, ``user_id``, ``called_at`` and ``turn``, which is unique and orders the calls. It returns each
     ``call`` with any of ``result``, ``output`` and ``error``. Tools that ``write`` run before the others.
+
+    Neither kind may raise on a bad value. :func:`python_tool` turns exceptions into error rows.
     """
 
     name: str

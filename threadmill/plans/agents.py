@@ -41,8 +41,11 @@ def function_tools(spark: SparkSession, data_dir: str) -> list[Tool]:
 def _call_on_log(spark: SparkSession, data_dir: str, function: CatalogFunction, column: str) -> DataFrame:
     """Register a function, and call it by name from SQL with the arguments of each logged call of it."""
     calls = threads.logged_calls(read_table(spark, data_dir, "thread_messages"), function.name)
-    call = f"{function.register(spark)}({', '.join(parameter.name for parameter in function.parameters)})"
-    return with_arguments(calls, function.parameters).selectExpr("* EXCEPT (arguments)", f"{call} AS {column}")
+    arguments = ", ".join(parameter.name for parameter in function.parameters)
+    return spark.sql(
+        f"SELECT seq, call_index, {arguments}, {function.register(spark)}({arguments}) AS {column} FROM {{calls}}",
+        calls=with_arguments(calls, function.parameters),
+    )
 
 
 def calculator_function(spark: SparkSession, data_dir: str) -> DataFrame:
