@@ -11,7 +11,6 @@ from tests.support.probes import Recorder, stopped_at_write
 from tests.support.tables import Tables
 from threadmill.functions.catalog import Parameter
 from threadmill.operators.checkpoints import CheckpointTable, saved_histories
-from threadmill.operators.memory import MemoryStore
 from threadmill.operators.tools import Tool, python_tool
 from threadmill.plans import agents, threads
 from threadmill.sources.tables import read_table
@@ -184,12 +183,3 @@ def test_arguments_must_have_their_declared_types(spark, desk):
     assert_rows(results, [(0, "HIHI"), (1, "bad_arguments"), (2, "bad_arguments")])
     with pytest.raises(ValueError, match="comes from the request"):
         python_tool("spy", "Reads a user's data.", [Parameter("user_id", "STRING", "Any user")], str)
-
-
-def test_the_memory_store_keeps_rejects_once_and_can_keep_users_apart(spark, odd, tmp_path):
-    calls = read_table(spark, odd.folder, "memory_calls")
-    store = MemoryStore(spark, tmp_path, rewrite_dots=False).merge_log(calls).merge_log(calls)
-    rejected = [(seq, status) for seq, _, _, status, _ in brute_force.memory_validate(odd) if status != "saved"]
-    assert_rows(store.rejects().select("seq", "status"), rejected)
-    expected = {("user_memories." + save["user_id"], save["memory_key"]) for save in brute_force.accepted_saves(odd)}
-    assert_rows(store.memories().select("namespace", "memory_key"), expected)

@@ -214,10 +214,17 @@ class MemoryStore:
         """See :func:`search_memories`. Only the searched namespaces leave the scan."""
         return search_memories(searches, having_keys_of(self.memories(), searches, "namespace"), self.embedder, k)
 
+    def move_to(self, embedder: Embedder, text: str = MEMORY_TEXT) -> MemoryStore:
+        """Embed all memories again with another embedder. The old vectors serve until the new ones are complete."""
+        self._table.replace(_embedded(self.memories(), embedder, text))
+        self.embedder = embedder
+        return self
+
     def _merge(self, latest: DataFrame, order: str, other_order: str, text: str) -> None:
         stored = self._table.matching(latest).selectExpr(*self._table.keys, f"{order} AS stored", other_order)
-        self._table.upsert(
-            latest.join(stored, self._table.keys, "left")
-            .where(f"stored IS NULL OR {order} > stored")
-            .withColumns({"embedder": F.lit(self.embedder.label), "vector": self.embedder.embed(F.expr(text))})
-        )
+        newer = latest.join(stored, self._table.keys, "left").where(f"stored IS NULL OR {order} > stored")
+        self._table.upsert(_embedded(newer, self.embedder, text))
+
+
+def _embedded(memories: DataFrame, embedder: Embedder, text: str) -> DataFrame:
+    return memories.withColumns({"embedder": F.lit(embedder.label), "vector": embedder.embed(F.expr(text))})
