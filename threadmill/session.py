@@ -33,6 +33,8 @@ CHUNK_ROWS = Limit("spark.threadmill.chunkRows", 50_000)
 TILE_ROWS = Limit("spark.threadmill.tileRows", 16_384)
 # The most rows that are ever broadcast: query vectors, or a list of oversized groups.
 BROADCAST_ROWS = Limit("spark.threadmill.broadcastRows", 4_096)
+# The most bytes that are ever broadcast, where rows are many or wide.
+BROADCAST_BYTES = Limit("spark.threadmill.broadcastBytes", 32 << 20)
 # The most rows of one group that are gathered into an array.
 GROUP_ROWS = Limit("spark.threadmill.groupRows", 512)
 
