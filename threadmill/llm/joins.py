@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def draw(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, and is the same whenever a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
 def joinable(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
     """Materialize rows of fixed width for a join, and mark them for a broadcast only if they prove to be few.
 
@@ -35,12 +41,17 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
     return joinable(rows.groupBy(key).count().where("count > 1").select(key))
 
 
-def annotate(docs: DataFrame, key: Column, notes: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Look ``key`` up in the first column of ``notes``, and add the ``columns`` made from the row found.
+def per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``function`` to each group of bounded size. Unlike ``applyInArrow`` itself, this takes a bound method."""
+    return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
+
+
+def annotate(docs: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
+    """Look ``key`` up in the first column of ``notes``, and add the other columns as one struct, null if not found.
 
-    That row is passed as a struct, null if there is none. New columns replace input columns of the same names.
+    Also gives the name of that struct, which no column of ``docs`` has.
     """
-    spare = "_" * max(map(len, docs.columns)) + "note"
-    packed = notes.select(F.col(notes.columns[0]).alias(f"{spare}_key"), F.struct("*").alias(spare))
-    joined = docs.join(packed, key == F.col(f"{spare}_key"), "left")
-    return joined.withColumns(columns(F.col(spare))).drop(*packed.columns)
+    note = "_" * max(map(len, docs.columns)) + "note"
+    first, *others = notes.columns
+    packed = notes.select(F.col(first).alias(f"{note}_key"), F.struct(*others).alias(note))
+    return docs.join(packed, key == F.col(f"{note}_key"), "left").drop(f"{note}_key"), note

@@ -47,7 +47,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
         suspects = lines.join(_sharing_a_half(firsts), "place")
         kept = kept.join(joinable(_later_neighbours(suspects)), "place", "left_anti")
     per_document = kept.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept"))
-    return annotate(docs, document_key(), per_document, lambda note: _rewritten(note["kept"]))
+    noted, note = annotate(docs, document_key(), per_document)
+    return noted.withColumns(_rewritten(F.col(note)["kept"])).drop(note)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

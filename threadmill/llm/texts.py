@@ -65,6 +65,28 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs with these starts and lengths, laid end to end."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def runs(*keys: np.ndarray) -> np.ndarray:
+    """The offsets between the runs of neighbouring rows that agree in all keys."""
+    is_cut = np.ones(len(keys[0]) + 1, bool)
+    is_cut[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_cut)
+
+
+def char_offsets(data: np.ndarray) -> np.ndarray:
+    """The offsets between the characters of UTF-8 bytes."""
+    return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+
+
+def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """Sum the rows of ``values`` between neighbouring offsets. An empty run sums to zero."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype or values.dtype)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from threadmill.llm.double_array import DoubleArrayTrie
-from threadmill.llm.texts import bytes_of, cut_bytes, offsets_of, sliced_udf, struct_of, with_fields
+from threadmill.llm.texts import bytes_of, char_offsets, cut_bytes, lists_of, offsets_of, sliced_udf, struct_of, with_fields
 from threadmill.llm.vocabulary import SPACE_MARKER, Vocabulary
 
 # How much worse than the rarest piece it is to spell a character in bytes.
@@ -80,7 +80,7 @@ class UnigramTokenizer:
         """The ids of the best cut of each word, given the words' bytes end to end."""
         word_starts = np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets))
         word_ends = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))
-        chars = np.flatnonzero(np.append(data & 0xC0 != 0x80, True)).astype(np.int32)
+        chars = char_offsets(data).astype(np.int32)
         as_bytes = np.stack([chars[:-1], chars[1:], np.full_like(chars[1:], _FALLBACK)])
         starts, ends, pieces = np.hstack([as_bytes, *self._trie.matches(data, chars[:-1], word_ends[chars[:-1]])])
         path = _best_paths(starts, ends, self._scores[pieces], word_starts[starts], offsets[1:])
@@ -89,7 +89,7 @@ class UnigramTokenizer:
         speaks = covering == _FALLBACK
         ids = np.where(speaks, self._byte_ids[data], covering)
         speaks[starts[path]] = True
-        return pa.ListArray.from_arrays(offsets_of(speaks)[offsets].astype(np.int32), ids[speaks])
+        return lists_of(ids[speaks], offsets_of(speaks)[offsets])
 
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
