@@ -138,6 +138,14 @@ def retrieve_topk(tables):
     return [(case, *hit, corpus.items[hit[1]]) for case, question in questions(tables) for hit in corpus.best(question)]
 
 
+def synced_index_search(tables):
+    corpus = articles(tables, synced=True)
+    versions = {row["article_id"]: row["commit_version"] for row in tables.distinct("kb_changes", "commit_version", "article_id")}
+    for case in (case for case in cases(tables) if case["question"] is not None):
+        for rank, key, score in corpus.best(case["question"]):
+            yield case["case_id"], rank, key, score, corpus.items[key], versions.get(key)
+
+
 def search_calls_topk(tables):
     corpus = articles(tables)
     return [(*call, *hit) for call, query in logged_searches(tables).items() for hit in corpus.best(query)]
@@ -551,6 +559,45 @@ def assistant_batch(tables):
         yield row["request_id"], row["thread"], row["user"], ",".join(tools), status, answer, lengths[thread]
 
 
+def assistant_replay(tables):
+    """The assistant's items, spans and final memories, from running one call after the other."""
+    corpus, report, store = articles(tables), weather_of(tables), store_of(accepted_saves(tables))
+    items, spans = [], []
+    for row, (*_, answer, n_messages) in zip(requests(tables), assistant_batch(tables)):
+        calls, user, last_result = list(scripted_calls(row, CLAUSE_FORMS))[:8], row["user"], None
+        n_input = 1 + n_messages - 2 * len(calls) - 2 * bool(answer)
+        own_items, own_spans = [], [(None, "AGENT", None, None, None, None)]
+        for number, (_, tool, args) in enumerate(calls):
+            result, content, hits = None, None, []
+            if tool == "simple_calculator":
+                a = last_result if args[1] == "it" else float(args[1])
+                arguments = {"operation": args[0], "a": a, "b": float(args[2])}
+                result = last_result = calculate(*arguments.values())
+            elif tool == "get_weather":
+                arguments, content = {"city": args[0]}, report(*args)
+            elif tool == "save_user_memory":
+                arguments = {"memory_key": args[0], "memory_data_json": json.dumps({"info": args[1]}, ensure_ascii=False)}
+                status, content = check_save(user, *arguments.values())
+                if status == "saved":
+                    store[namespace(user)][args[0]] = arguments
+            elif tool == "get_user_memory":
+                arguments, content = {"query": args[0]}, recall_reply(store, user, *args)[1]
+            else:
+                arguments, content, hits = {"query": args[0]}, corpus.sources(*args)[0], corpus.best(*args)
+            own_items += [("function_call", tool, arguments, None, None), ("function_call_output", tool, None, result, content)]
+            own_spans += [(0, "CHAT_MODEL", None, n_input + 2 * number, None, None), (0, "TOOL", tool, None, None, None)]
+            own_spans += [(len(own_spans) - 1, "FETCH", None, None, *hit[1:]) for hit in hits]
+        if answer:
+            own_items.append(("message", None, None, None, answer))
+            own_spans += [(0, "CHAT_MODEL", None, n_input + 2 * len(calls), None, None), (0, "PARSER", *[None] * 4)]
+        direct = row["context"].get("conversation_id") or row["custom_inputs"].get("thread_id")
+        session = row["thread"] if row["channel"] == "chat" else row["custom_inputs"].get("session_id", direct)
+        items += [(row["request_id"], index, *item) for index, item in enumerate(own_items)]
+        spans += [(row["request_id"], index, parent, session, *span) for index, (parent, *span) in enumerate(own_spans)]
+    memories = [(space, key, save["memory_data_json"]) for space, own in store.items() for key, save in own.items()]
+    return items, spans, memories
+
+
 # Model output, response streams and polled questions
 
 

@@ -1,6 +1,7 @@
 """Agents, their tools and their saved state. All chat turns here are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -9,9 +10,9 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.odd_tables import START
 from tests.support.probes import Recorder, stopped_at_write
 from tests.support.tables import Tables
-from threadmill.functions.catalog import Parameter
+from threadmill.functions.catalog import CatalogFunction, Parameter
 from threadmill.operators.checkpoints import CheckpointTable, saved_histories
-from threadmill.operators.tools import Tool, python_tool
+from threadmill.operators.tools import Tool, function_tool, python_tool
 from threadmill.plans import agents, threads
 from threadmill.sources.tables import read_table
 
@@ -44,23 +45,22 @@ def test_the_assistant_runs_every_tool_and_saves_the_thread(spark, desk, tmp_pat
     said = "recall pet; remember pet: cat; recall pet; backups?"
     desk.deliver("chat_requests", [request(1, said), request(2, "add 3 and 4; divide it and 2; weather in Oslo")])
     assistant = agents.assistant_for(spark, desk.folder, tmp_path / "state").run()
-    results = assistant.items().where(
-        "item_type = 'function_call_output'"
-    ).orderBy("request_id", "item_index").collect()
-    assert [row.content for row in results] == [
+    outputs = assistant.items().where("item_type = 'function_call_output'")
+    assert [row.content or row.result for row in outputs.orderBy("request_id", "item_index").collect()] == [
         'Found 1 relevant memories:\n- [pet]: {"info": "dog"}',
         "Successfully saved memory with key 'pet'.",
-        'Found 1 relevant memories:\n- [pet]: {"info":"cat"}',
-        "Backups run nightly.",
-        "7.0",
-        "3.5",
+        'Found 1 relevant memories:\n- [pet]: {"info": "cat"}',
+        "1",
+        7.0,
+        3.5,
         "Weather in Oslo: 20°F, Snow, Humidity: 80%",
     ]
     first_turn = history(spark, assistant.checkpoints, "t", step=5)
     assert [role for role, _ in first_turn] == ["user", "user", *["assistant", "tool"] * 4, "assistant", "assistant"]
     assert first_turn[0] == ("user", "earlier") and first_turn[-1] == ("assistant", f"You said: {said}")
+    assert first_turn[-3] == ("tool", "Backups run nightly.")
     assert len(history(spark, assistant.checkpoints, "t")) == 21
-    assert_rows(assistant.run().store.memories().select("memory_key", "value_json"), [("pet", '{"info":"cat"}')])
+    assert_rows(assistant.run().store.memories().select("memory_key", "value_json"), [("pet", '{"info": "cat"}')])
 
 
 def call_twice_then_answer(messages, tools):
@@ -75,7 +75,7 @@ def call_twice_then_answer(messages, tools):
 
 @pytest.mark.parametrize(("table", "after"), [("progress", 1), ("answers", 0), ("checkpoints", 0)])
 def test_a_stopped_assistant_resumes_without_repeating_a_model_call(spark, desk, tmp_path, table, after):
-    desk.deliver("chat_requests", [request(1, "hello"), request(2, "crash")])
+    desk.deliver("chat_requests", [request(1, "hello"), request(2, "crash", thread="u")])
     calls = Recorder(tmp_path / "calls")
 
     def run():
@@ -88,19 +88,19 @@ def test_a_stopped_assistant_resumes_without_repeating_a_model_call(spark, desk,
         run()
     expected = [
         (1, "get_weather,made_up", "answered", "Weather data not available for Rome / Error: unknown_tool", 7, None),
-        (2, "", "failed", None, 8, "TimeoutError: no reply"),
+        (2, "", "failed", None, None, "TimeoutError: no reply"),
     ]
     assert_rows(run().answers().drop("thread_id", "user_id"), expected)
-    prompts = calls.take()
-    assert len(prompts) == 3
+    prompts = [prompt for prompt in calls.take() if prompt[-1]["content"] != "crash"]
+    assert len(prompts) == 2
     assert all([message["content"] for message in prompt[:2]] == ["Be brief.", "earlier"] for prompt in prompts)
 
 
-def test_turn_by_turn_each_request_sees_the_answers_before_it(spark, desk, tmp_path):
+def test_each_request_sees_the_answers_before_it(spark, desk, tmp_path):
     desk.deliver("chat_requests", [request(1, "a"), request(2, "b"), request(3, "c", thread="other")])
     model = Recorder(tmp_path / "calls").model(lambda messages, tools: "+".join(m["content"] for m in messages[1:]))
-    answers = agents.assistant_batch(spark, desk.folder, model=model, turn_by_turn=True, context_window=3)
-    expected = [(1, "earlier+a", 4), (2, "a+earlier+a+earlier+a+b", 7), (3, "c", 3)]
+    answers = agents.assistant_batch(spark, desk.folder, model=model)
+    expected = [(1, "earlier+a", 4), (2, "earlier+a+earlier+a+earlier+a+b", 7), (3, "c", 3)]
     assert_rows(answers.select("request_id", "answer", "n_messages"), expected)
 
 
@@ -165,11 +165,23 @@ def test_callers_register_tools_of_their_own(spark, desk):
     assert_rows(results, [(0, "0.25", None), (1, None, "ZeroDivisionE"), (2, None, "bad_arguments")])
 
 
-def test_a_registered_python_function_serves_as_a_tool(spark, desk):
+@pytest.mark.parametrize("body", ["1 / x", "if(x = 0, raise_error('no'), (1 / x + 1 / x) / 2)"])
+def test_a_failing_catalog_function_becomes_an_error_row(spark, desk, body):
+    calls = [{"name": "invert", "arguments": text} for text in ('{"x": 4}', '{"x": 0}')]
+    desk.deliver("thread_messages", [{"seq": 1, "thread_id": "t", "role": "assistant", "tool_calls": calls}])
+    number = Parameter("x", "DOUBLE", "The number")
+    function = CatalogFunction(name="invert", parameters=(number,), returns="DOUBLE", comment="Inverts.", body=body)
+    results = agents.tool_dispatch(spark, desk.folder, [function_tool(spark, function)])
+    assert_rows(results.select("result", "error"), [(0.25, None), (None, "function_failed")])
+
+
+def test_a_registered_python_function_serves_as_a_tool_only_if_it_never_fails(spark, desk):
     spark.udf.register("shout", lambda text: text and text.upper(), "STRING")
     calls = [{"name": "shout", "arguments": '{"text": "hi"}'}]
     desk.deliver("thread_messages", [{"seq": 1, "thread_id": "t", "role": "assistant", "tool_calls": calls}])
-    shout = Tool("shout", "Shouts.", (Parameter("text", "STRING", "What to shout"),), function="shout")
+    shout = Tool("shout", "Shouts.", (Parameter("text", "STRING", "What to shout"),), function="shout", never_fails=True)
+    with pytest.raises(ValueError, match="python_tool"):
+        replace(shout, never_fails=False)
     assert_rows(agents.tool_dispatch(spark, desk.folder, [shout]).select("output"), [("HI",)])
 
 

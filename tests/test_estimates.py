@@ -11,7 +11,7 @@ from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, job_name, rows_of
 from tests.support.tables import Tables
 from threadmill.operators import judges
-from threadmill.operators.approximate import CentreCells, calibrate
+from threadmill.operators.approximate import CentreCells, Recall, calibrate
 from threadmill.plans import evaluation, indexing, responses, retrieval, traces
 
 
@@ -56,13 +56,28 @@ def test_approximate_dense_neighbours(spark, tables):
     assert recall_of(hits_by(retrieval.dense_topk_approx(spark, tables.folder), 1), scores) >= 0.8
 
 
-def test_less_recall_takes_less_effort(spark, sample):
+def test_less_recall_takes_less_effort(spark, sample, tmp_path):
     vectors = retrieval.dense_vectors(spark, sample.folder, 64)
-    layout, queries = CentreCells(vectors, 64), vectors.withColumnRenamed("id", "query_id")
-    low, high = (calibrate(queries, layout, 3, recall, skip_self=True) for recall in (0.5, 0.9))
+    layout, queries = CentreCells(vectors, 64, tmp_path), vectors.withColumnRenamed("id", "query_id")
+    low, high = (calibrate(queries, layout, 3, Recall(share), skip_self=True) for share in (0.5, 0.9))
     assert low < high < math.isqrt(vectors.count())
 
 
+def test_a_second_batch_neither_refits_nor_calibrates(spark, sample, tmp_path, monkeypatch):
+    first = retrieval.dense_topk_approx(spark, sample.folder, folder=tmp_path).collect()
+    monkeypatch.setattr("threadmill.operators.approximate.fit_cells", None)
+    monkeypatch.setattr(CentreCells, "effort_to_find", None)
+    assert_rows(retrieval.dense_topk_approx(spark, sample.folder, folder=tmp_path), first)
+
+
+def test_a_router_learns_even_the_rarest_of_many_tools(spark, monkeypatch):
+    requests = spark.range(139).selectExpr("concat('use', id % 70) AS question", "concat('tool', id % 70) AS actual_tool")
+    assert judges.ToolRouter.train(requests).route(requests).where("predicted_tool <> actual_tool").isEmpty()
+    monkeypatch.setattr(judges, "MAX_ROUTES", 69)
+    with pytest.raises(ValueError, match="too large"):
+        judges.ToolRouter.train(requests)
+
+
 def test_index_cells(spark, tables):
     corpus = brute_force.articles(tables)
     units = {key: row / np.linalg.norm(row) for key, row in zip(corpus.ids, corpus.matrix) if row.any()}

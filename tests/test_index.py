@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support import brute_force
+from tests.support.compare import assert_rows, plan_of
 from tests.support.probes import Recorder
+from tests.support.tables import Tables
 from threadmill.models.embedders import EmbedderMismatch, HashingEmbedder, ModelEmbedder
 from threadmill.operators.documents import diff_tables
 from threadmill.operators.index import IndexNotReady, VectorIndex
-from threadmill.plans import indexing
+from threadmill.plans import indexing, indexing_sql, retrieval
 
 
 def documents(spark, *rows):
@@ -47,6 +49,32 @@ def test_the_primary_key_must_be_unique(spark, tmp_path):
     assert not index.exists()
 
 
+def test_the_build_job_refuses_two_texts_under_one_id(spark, tmp_path):
+    export = Tables.write(tmp_path, kb_articles=[{"article_id": 1, "content": text} for text in "aab"])
+    with pytest.raises(Exception, match="primary key is not unique: 1"):
+        indexing.index_build(spark, export.folder)
+
+
+def test_one_index_survives_sync_build_sync_and_search(spark, odd, tmp_path):
+    indexing.index_sync(spark, odd.folder, tmp_path)
+    assert_rows(indexing.index_build(spark, odd.folder, tmp_path), odd.sql(indexing_sql.BUILT_INDEX_SQL))
+    assert_rows(indexing.index_sync(spark, odd.folder, tmp_path), odd.sql(indexing_sql.SYNCED_INDEX_SQL))
+    expected = list(brute_force.synced_index_search(odd))
+    assert_rows(retrieval.synced_index_search(spark, odd.folder, folder=tmp_path), expected)
+    hits = retrieval.retrieve_topk(spark, odd.folder, folder=tmp_path)
+    assert_rows(hits, [row[:-1] for row in expected])
+    assert "kb_articles" not in plan_of(hits)
+    found = retrieval.similarity_search(spark, odd.folder, folder=tmp_path).drop("content")
+    assert_rows(found, brute_force.articles(odd, synced=True).best(retrieval.SAMPLE_QUERY))
+
+
+def test_a_large_batch_of_questions_is_embedded_once(spark, tmp_path, tight_limits):
+    calls = Recorder(tmp_path / "calls")
+    retriever = VectorIndex(spark, tmp_path, calls.embedder()).build(documents(spark, (1, "a"))).retriever()
+    assert retriever.search(spark.range(9).selectExpr("string(id) AS question")).count() == 9
+    assert sorted(calls.take()) == [*"012345678a"]
+
+
 def test_searches_are_refused_until_the_index_is_ready(spark, tmp_path):
     index, source = VectorIndex(spark, tmp_path), documents(spark, (1, "a"), (2, "b"))
     with pytest.raises(IndexNotReady, match="no index"):

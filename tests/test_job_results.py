@@ -18,6 +18,7 @@ EXPECTED = {
     indexing.index_status: indexing_sql.INDEX_STATUS_SQL,
     indexing.index_reembed: indexing_sql.REEMBEDDED_INDEX_SQL,
     retrieval.similarity_search: brute_force.similarity_search,
+    retrieval.synced_index_search: brute_force.synced_index_search,
     retrieval.retrieve_topk: brute_force.retrieve_topk,
     retrieval.search_calls_topk: brute_force.search_calls_topk,
     retrieval.dense_topk: brute_force.dense_topk,

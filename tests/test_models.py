@@ -9,13 +9,16 @@ import numpy as np
 import pytest
 
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, job_name
+from tests.support.odd_tables import START
+from tests.support.probes import Recorder
+from tests.support.tables import Tables
 from threadmill.models import configured
 from threadmill.models.chat import PythonModel
 from threadmill.models.endpoints import Endpoint
 from threadmill.models.onnx import onnx_embedder
 from threadmill.operators.evaluation import ModelJudge, UnsafeWords, apply_scorers
-from threadmill.plans import agents, own_models
+from threadmill.plans import agents, own_models, responses, retrieval
 
 
 @pytest.fixture
@@ -97,14 +100,39 @@ def lookup_model(table):
     return field(1, 8) + field(7, graph) + field(8, field(2, 13))
 
 
-def test_an_onnx_model_embeds_whole_texts(spark, tmp_path):
+@pytest.fixture
+def word_counter(tmp_path):
+    """Makes an ONNX embedder that gives the shares of unknown words and of each of two known ones."""
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "cat": 1, "dog": 2}, unk_token="?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(f"{tmp_path}/tokenizer.json")
-    (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3, dtype=np.float32)))
-    embedder = onnx_embedder("lookup", f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json", width=3, window=3)
+
+    def make(first, second):
+        tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, first: 1, second: 2}, unk_token="?"))
+        tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        tokenizer.save(f"{tmp_path}/tokenizer.json")
+        (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3, dtype=np.float32)))
+        return onnx_embedder("lookup", f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json", width=3, window=3)
+
+    return make
+
+
+@pytest.fixture
+def configure(spark, monkeypatch):
+    """Names a model in the session's settings, as a user would."""
+    settings = {}
+
+    def name(setting, model):
+        settings[setting] = f"MODEL_{len(settings)}"
+        monkeypatch.setitem(globals(), settings[setting], model)
+        spark.conf.set(setting, f"{__name__}:{settings[setting]}")
+
+    yield name
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_an_onnx_model_embeds_whole_texts(spark, word_counter):
+    embedder = word_counter("cat", "dog")
     expected = [("cat", [0, 1, 0]), ("cat " * 7 + "dog", [0, 0.875, 0.125]), ("", [0, 0, 0]), (None, None)]
     texts = spark.createDataFrame([row[:1] for row in expected], "text STRING").coalesce(1)
     assert_rows(texts.select("text", embedder.embed("text").weights), expected)
@@ -159,3 +187,48 @@ def test_model_judges_rate_every_case(spark, tables):
     ]
     judged = "passed IS NOT NULL AND reason IS NOT NULL"
     assert_rows(verdicts.selectExpr("case_id", "scorer", judged, "error", "judge"), expected)
+
+
+def test_the_configured_onnx_embedder_finds_articles_and_memories(spark, tmp_path, configure, word_counter):
+    articles = [{"article_id": 1, "content": "dog"}, {"article_id": 2, "content": "cat cat cat dog dog dog dog"}]
+    save = {"seq": 1, "user_id": "ann", "call_type": "save", "memory_key": "cat", "memory_data_json": "{}"}
+    search = {"seq": 2, "user_id": "ann", "call_type": "search", "query_text": "cat"}
+    tables = Tables.write(tmp_path / "tables", kb_articles=articles, memory_calls=[save, search])
+    configure(configured.EMBEDDER, word_counter("cat", "dog"))
+    hits = own_models.model_embed_index(spark, tables.folder).selectExpr("hit_rank", "article_id", "round(score, 4)")
+    assert_rows(hits, [(1, 2, 0.6), (2, 1, 0.0), (1, None, 0.7071)])
+
+
+def test_the_configured_agent_calls_tools_and_the_configured_judge_rates_its_answers(spark, tmp_path, configure):
+    def forecaster(messages, tools):
+        if messages[-1]["role"] == "tool":
+            return messages[-1]["content"]
+        return {"tool_calls": [{"call_id": "1", "name": "get_weather", "arguments": {"city": messages[-1]["content"]}}]}
+
+    def judge(messages, tools):
+        wanted = "not available" if "safety" in messages[0]["content"] else "Snow"
+        return json.dumps({"verdict": "yes" if wanted in messages[-1]["content"] else "no", "reason": wanted})
+
+    turns = dict(enumerate([{"role": "user", "content": city}] for city in ("Oslo", "Rome")))
+    tables = Tables.write(
+        tmp_path,
+        city_weather=[{"city": "oslo", "temp_f": 20, "sky": "Snow", "humidity": 80}],
+        chat_requests=[{"request_id": i, "received_at": START, "channel": "api", "messages": turns[i]} for i in turns],
+        eval_cases=[{"case_id": i, "inputs": {"input": turns[i]}} for i in turns],
+    )
+    configure(configured.CHAT_MODEL, PythonModel(lambda: forecaster, tasks=1))
+    configure(configured.JUDGE_MODEL, PythonModel(lambda: judge, tasks=1))
+    answers = own_models.model_agent_batch(spark, tables.folder).select("tools", "answer")
+    reports = "Weather in Oslo: 20°F, Snow, Humidity: 80%", "Weather data not available for Rome"
+    assert_rows(answers, [("get_weather", report) for report in reports])
+    verdicts = own_models.model_judge_evaluation(spark, tables.folder).select("case_id", "scorer", "passed")
+    assert_rows(verdicts, [(0, "relevance", True), (0, "safety", False), (1, "relevance", False), (1, "safety", True)])
+
+
+@pytest.mark.parametrize("job", [retrieval.rag_answer, responses.data_agent_answers], ids=job_name)
+def test_replies_are_saved_with_their_errors_and_never_asked_for_twice(spark, odd, tmp_path, job):
+    calls = Recorder(tmp_path / "calls")
+    answers = job(spark, odd.folder, calls.model(lambda messages, tools: 1 / 0), folder=f"{tmp_path}/state")
+    assert answers.collect() == answers.collect()
+    errors = spark.read.parquet(f"{tmp_path}/state/answers/*").where("error LIKE 'ZeroDivisionError%'")
+    assert len(calls.take()) == errors.count() > 0

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from threadmill.functions.text import UNSAFE_WORDS
-from threadmill.models.chat import PythonModel, ToolSpec
+from threadmill.models.chat import PythonModel, SingleRoundModel, ToolSpec
 from threadmill.models.embedders import ModelEmbedder
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ def _encode_trigrams(texts: list[str]) -> np.ndarray:
 
 
 _STAND_INS = {
-    CHAT_MODEL: PythonModel(lambda: _chat_by_cues),
+    CHAT_MODEL: SingleRoundModel(lambda: _chat_by_cues),
     JUDGE_MODEL: PythonModel(lambda: _judge_by_words),
     EMBEDDER: ModelEmbedder(f"{STAND_IN}-trigrams", _TRIGRAM_WIDTH, lambda: _encode_trigrams),
 }

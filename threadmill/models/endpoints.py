@@ -16,6 +16,7 @@ from threadmill.models.chat import PythonModel, ToolSpec
 from threadmill.models.embedders import ModelEmbedder
 
 _WORTH_RETRYING = {408, 429, 500, 502, 503, 504}
+_TOKEN_COUNTS = {"prompt_tokens": "input_tokens", "completion_tokens": "output_tokens"}
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,11 @@ class Endpoint:
         body: dict[str, Any] = {"messages": [_wire_message(message) for message in messages]}
         if tools:
             body["tools"] = [{"type": "function", "function": tool} for tool in tools]
-        reply = self._post(body)["choices"][0]["message"]
+        response = self._post(body)
+        reply, usage = response["choices"][0]["message"], response.get("usage") or {}
         calls = [{"call_id": call["id"], **call["function"]} for call in reply.get("tool_calls") or ()]
-        return {"content": reply.get("content"), "tool_calls": calls}
+        tokens = {name: usage[member] for member, name in _TOKEN_COUNTS.items() if member in usage}
+        return {"content": reply.get("content"), "tool_calls": calls, **tokens}
 
     def encode(self, texts: list[str]) -> list[list[float]]:
         # Many servers refuse an empty text.

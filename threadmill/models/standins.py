@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from threadmill.functions.messages import last_user_content
 from threadmill.models.chat import ToolSpec, reply_of
+from threadmill.sources.schemas import TOOL_CALLS
 
 ECHO_PREFIX = "You said: "
 
@@ -57,26 +58,31 @@ class ScriptedModel:
     """
 
     def respond(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
-        forms = [form for form in self._forms() if form[0] in {tool["name"] for tool in tools}]
-        known = "|".join(["(?!)", *(f"(?:{pattern})" for _, pattern, _ in forms)])
+        state = self._read(rows, tools).selectExpr("*", "get(_clauses, size(_results)) AS clause")
+        reply = reply_of(f"if(clause IS NULL, concat('{ECHO_PREFIX}', _said), NULL)", self._calls(tools, "size(_results)"))
+        return state.selectExpr("* EXCEPT (_said, _results, _clauses, clause)", f"{reply} AS reply")
+
+    def foresee(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
+        rounds = f"transform(_clauses, (clause, number) -> CAST({self._calls(tools, 'number')} AS {TOOL_CALLS}))"
+        return self._read(rows, tools).selectExpr("* EXCEPT (_said, _results, _clauses)", f"{rounds} AS rounds")
+
+    def _read(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
+        """Add what the user ``_said``, its ``_clauses`` that call for a tool, and the tools' ``_results`` so far."""
+        known = "|".join(["(?!)", *(f"(?:{pattern})" for _, pattern, _ in self._forms(tools))])
         own = "filter(prompt, m -> NOT m.restored)"
-        state = rows.selectExpr(
+        return rows.selectExpr(
             "*",
             f"nvl({last_user_content(own)}, '') AS _said",
             f"filter({own}, m -> m.tool_call_id IS NOT NULL) AS _results",
-        ).selectExpr("*", f"get(filter({clauses('_said')}, c -> c RLIKE r'{known}'), size(_results)) AS clause")
-        calls = " ".join(f"WHEN clause RLIKE r'{form}' THEN {self._call(name, args)}" for name, form, args in forms)
-        answer = f"if(clause IS NULL, concat('{ECHO_PREFIX}', _said), NULL)"
-        reply = reply_of(answer, f"CASE WHEN clause IS NULL THEN NULL {calls} END")
-        return state.selectExpr("* EXCEPT (_said, _results, clause)", f"{reply} AS reply")
+        ).selectExpr("*", f"filter({clauses('_said')}, c -> c RLIKE r'{known}') AS _clauses")
 
-    @staticmethod
-    def _call(name: str, arguments: dict[str, str]) -> str:
-        members = ", ".join(f"{value} AS {member}" for member, value in arguments.items())
-        return f"array(struct(concat('{name}:', size(_results)), '{name}', to_json(struct({members}))))"
+    def _calls(self, tools: Sequence[ToolSpec], number: str) -> str:
+        """SQL for the calls that ``clause`` makes as the request's call of that number."""
+        cases = (f"WHEN clause RLIKE r'{form}' THEN {_call(name, number, args)}" for name, form, args in self._forms(tools))
+        return f"CASE WHEN clause IS NULL THEN NULL {' '.join(cases)} END"
 
     @staticmethod
-    def _forms() -> list[tuple[str, str, dict[str, str]]]:
+    def _forms(tools: Sequence[ToolSpec]) -> list[tuple[str, str, dict[str, str]]]:
         """Tool, clause form and SQL for the arguments, in the order in which the forms are tried."""
         calculated = "filter(_results, m -> startswith(m.tool_call_id, 'simple_calculator:'))"
         last_result = f"try_element_at({calculated}, -1).content"
@@ -87,18 +93,32 @@ class ScriptedModel:
             "b": f"double({b})",
         }
         key, info = (clause_part(REMEMBER_CLAUSE, group) for group in (1, 2))
-        return [
+        fact = f"overlay(to_json(map('info', {info})) PLACING ' ' FROM 9 FOR 0)"  # with a space after the colon
+        forms = [
             ("get_weather", WEATHER_CLAUSE, {"city": clause_part(WEATHER_CLAUSE, 1)}),
             ("simple_calculator", ARITHMETIC_CLAUSE, operands),
-            (
-                "save_user_memory",
-                REMEMBER_CLAUSE,
-                {"memory_key": key, "memory_data_json": f"to_json(map('info', {info}))"},
-            ),
+            ("save_user_memory", REMEMBER_CLAUSE, {"memory_key": key, "memory_data_json": fact}),
             ("get_user_memory", RECALL_CLAUSE, {"query": clause_part(RECALL_CLAUSE, 1)}),
             ("search_documentation", QUESTION_CLAUSE, {"query": "clause"}),
         ]
+        return [form for form in forms if form[0] in {tool["name"] for tool in tools}]
+
+
+class RelayModel:
+    """Hands the last message to the first tool, as its ``query``, and then echoes that tool's output."""
+
+    def respond(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
+        last = "try_element_at(prompt, -1)"
+        call = reply_of(tool_calls=_call(tools[0]["name"], "0", {"query": f"nvl({last}.content, '')"}))
+        return rows.selectExpr("*", f"if({last}.tool_call_id IS NULL, {call}, {reply_of(echo('prompt'))}) AS reply")
+
+
+def _call(name: str, number: str, arguments: dict[str, str]) -> str:
+    members = ", ".join(f"{value} AS {member}" for member, value in arguments.items())
+    as_json = f"to_json(struct({members}), map('ignoreNullFields', 'false'))"
+    return f"array(struct(concat('{name}:', {number}), '{name}', {as_json}))"
 
 
 ECHO_MODEL = EchoModel()
 SCRIPTED_MODEL = ScriptedModel()
+RELAY_MODEL = RelayModel()

@@ -16,24 +16,29 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.messages import MESSAGES, NO_MESSAGES, as_messages, message, prompt_of
 from threadmill.functions.text import sql_literal
-from threadmill.models.chat import ChatModel, ask
+from threadmill.models.chat import USAGE, ChatModel, ask
 from threadmill.operators.threads import SYSTEM_PROMPT
-from threadmill.operators.tools import Tool, dispatch
+from threadmill.operators.tools import HITS, OUTCOME_TYPES, Tool, dispatch
 from threadmill.session import materialize
 from threadmill.sources.saved import SavedLog
 
-_OUTCOMES = """ARRAY<STRUCT<
-    call_index: INT, call_id: STRING, name: STRING, result: DOUBLE, output: STRING, error: STRING>>"""
+# What is known of a step beyond its message. ``tool`` is null for a reply of the model.
+NOTES = f"""ARRAY<STRUCT<
+    round_no: INT, at: TIMESTAMP, usage: {USAGE}, tool: STRING, result: DOUBLE, has_output: BOOLEAN, error: STRING,
+    hits: {HITS}>>"""
 
-# ``steps`` are the agent's own messages so far and ``round_no`` counts its model calls. ``outcomes`` are
-# those of the tool calls that were run in the pass that wrote the row.
+# ``steps`` are the agent's own messages so far, each with its note, and ``round_no`` counts the model's replies.
 _PROGRESS = f"""
-    request_id BIGINT, received_at TIMESTAMP, user_id STRING, thread_id STRING, new_thread BOOLEAN,
-    history {MESSAGES}, messages {MESSAGES}, steps {MESSAGES}, outcomes {_OUTCOMES},
-    round_no INT, status STRING, error STRING"""
+    request_id BIGINT, received_at TIMESTAMP, user_id STRING, messages {MESSAGES}, steps {MESSAGES}, notes {NOTES},
+    round_no INT, pass_no BIGINT, status STRING, error STRING"""
 
 _OPEN = "status = 'called'"
 _PENDING_CALLS = "try_element_at(steps, -1).tool_calls"
+_CALL_CONTEXT = (
+    "user_id",
+    "received_at AS called_at",
+    "array(unix_micros(received_at), request_id, round_no, call_index) AS turn",
+)
 
 
 @dataclass(frozen=True)
@@ -45,77 +50,101 @@ class Agent:
     system_prompt: str | None = SYSTEM_PROMPT
     max_rounds: int = 8
 
+    def foreseen_calls(self, requests: DataFrame) -> DataFrame:
+        """All the calls that a foreseeable model will make for ``requests``, ready for dispatch."""
+        prompts = requests.withColumn("prompt", prompt_of(as_messages("messages"), self.system_prompt))
+        return (
+            self.model.foresee(prompts, [tool.spec() for tool in self.tools])
+            .selectExpr("*", f"posexplode(slice(rounds, 1, {self.max_rounds})) AS (earlier_rounds, calls)")
+            .selectExpr("*", "earlier_rounds + 1 AS round_no", "posexplode(calls) AS (call_index, entry)")
+            .selectExpr("request_id", "entry.name", "entry.arguments", *_CALL_CONTEXT)
+        )
+
+
+@dataclass(frozen=True)
+class PreparedCalls:
+    """The ``outcomes``, by ``turn``, of all calls to the tools with these ``names``, which were run beforehand."""
+
+    names: Sequence[str]
+    outcomes: DataFrame
+
 
 class AgentRun:
     """An agent's progress on requests, saved under ``path`` as one row per request and pass.
 
     A row's ``status`` is ``called`` while tool calls are pending, and in the end ``answered``, ``max_rounds``,
-    or ``failed`` with the model's ``error``. The system prompt is never saved.
+    or ``failed`` with the model's ``error``. If ``histories`` has a ``history`` for a ``request_id``, the model sees
+    that before the request's own messages. Neither it nor the system prompt is saved here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, agent: Agent):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        agent: Agent,
+        histories: DataFrame | None = None,
+        prepared: PreparedCalls | None = None,
+    ):
         self.agent = agent
+        self._histories, self._prepared = histories, prepared
         self._progress = SavedLog(spark, path, _PROGRESS)
+        self._is_resumed = False
 
     def answer(self, requests: DataFrame) -> AgentRun:
-        """Take waiting requests to their end. Those begun before go on where they stopped.
-
-        If the requests have a ``history`` of earlier messages, the model sees that before their own.
-        """
-        if "history" not in requests.columns:
-            requests = requests.selectExpr("*", f"{NO_MESSAGES} AS history")
-        saved = self._progress.read()
-        if self._progress.exists():
-            latest = saved.groupBy("request_id").agg(F.expr("max_by(struct(*), size(steps)) AS row"))
-            self._finish(materialize(latest.selectExpr("row.*").where(_OPEN)))
-        fresh = requests.join(saved, "request_id", "left_anti").selectExpr(
+        """Take waiting requests to their end. Those begun before go on where they stopped or failed."""
+        ready = requests.join(self._progress.read(), "request_id", "left_anti").selectExpr(
             "request_id",
             "received_at",
             "user_id",
-            "thread_id",
-            "new_thread",
-            "history",
             f"{as_messages('messages')} AS messages",
             f"{NO_MESSAGES} AS steps",
-            f"CAST(array() AS {_OUTCOMES}) AS outcomes",
+            f"CAST(array() AS {NOTES}) AS notes",
             "0 AS round_no",
         )
-        self._finish(self._call_model(fresh))
+        self._is_resumed = self._progress.exists()
+        if self._is_resumed:
+            unfinished = materialize(self._latest().where(f"{_OPEN} OR status = 'failed'"))
+            ready = ready.union(unfinished.where("status = 'failed'").select(ready.columns))
+            self._finish(unfinished)
+        self._finish(self._call_model(ready))
         return self
 
     def finished(self) -> DataFrame:
-        """The last row of every request that has ended, with ``raw_answer`` where it was answered."""
+        """The last row of every request that ``answer`` has ended, with ``raw_answer`` where it was answered."""
+        rows = self._latest() if self._is_resumed else self._progress.read()
         raw_answer = "if(status = 'answered', try_element_at(steps, -1).content, NULL) AS raw_answer"
-        return self._progress.read().where(f"NOT {_OPEN}").selectExpr("* EXCEPT (history, outcomes)", raw_answer)
+        return rows.where(f"NOT {_OPEN}").selectExpr("*", raw_answer)
 
     def trail(self) -> DataFrame:
-        """One row per tool call, with its outcome, and one per reply that ended a request."""
-        rows = self._progress.read()
-        cut_off = "status = 'max_rounds'"
-        calls = rows.selectExpr(
-            "request_id",
-            f"if({cut_off}, round_no, round_no - 1) AS round_no",
-            f"if({cut_off}, status, 'called') AS status",
-            "inline(outcomes)",
-        )
-        endings = rows.where("status IN ('answered', 'failed')").selectExpr("request_id", "round_no", "status", "error")
-        return calls.unionByName(endings, allowMissingColumns=True)
+        """One row per tool call, with its outcome, and one per reply or failure that ended a request."""
+        calls = """zip_with(steps, notes, (step, note) -> if(step.role = 'tool', struct(
+            note.round_no, note.tool AS name, note.result, if(note.has_output, step.content, NULL) AS output, note.error,
+            if(status = 'max_rounds' AND note.round_no = round_no, status, 'called') AS status), NULL))"""
+        ending = """if(status = 'max_rounds', NULL, struct(
+            round_no + int(status = 'failed') AS round_no, NULL AS name, NULL AS result, NULL AS output, error, status))"""
+        return self.finished().selectExpr("request_id", f"inline(array_compact({calls} || array({ending})))")
+
+    def _latest(self) -> DataFrame:
+        latest = self._progress.read().groupBy("request_id").agg(F.expr("max_by(struct(*), pass_no) AS row"))
+        return latest.selectExpr("row.*")
 
     def _finish(self, rows: DataFrame) -> None:
         """Make passes until no request is open. A pass plans only for the tools that have pending calls."""
-        tools = self.agent.tools
+        tools = [tool for tool in self.agent.tools if not (self._prepared and tool.name in self._prepared.names)]
         awaited = [f"bool_or(array_contains({_PENDING_CALLS}.name, {sql_literal(tool.name)}))" for tool in tools]
         while True:
             waiting = rows.where(_OPEN)
             most_calls, *is_awaited = waiting.selectExpr(f"max(size({_PENDING_CALLS}))", *awaited).first()
             if most_calls is None:
                 return
-            rows = self._call_model(_run_tools(waiting, list(compress(tools, is_awaited)), most_calls))
+            rows = self._call_model(self._run_tools(waiting, list(compress(tools, is_awaited)), most_calls))
 
     def _call_model(self, rows: DataFrame) -> DataFrame:
-        agent = self.agent
+        agent, shown = self.agent, "messages || steps"
+        if self._histories is not None:
+            rows, shown = rows.join(self._histories, "request_id", "left"), f"nvl(history, array()) || {shown}"
         allowed = f"round_no < {agent.max_rounds}"
-        prompt = F.when(F.expr(allowed), prompt_of("concat(history, messages, steps)", agent.system_prompt))
+        prompt = F.when(F.expr(allowed), prompt_of(shown, agent.system_prompt))
         replied = ask(agent.model, rows.withColumn("prompt", prompt), [tool.spec() for tool in agent.tools])
         status = f"""CASE
             WHEN NOT {allowed} THEN 'max_rounds'
@@ -123,42 +152,43 @@ class AgentRun:
             WHEN array_size(reply.tool_calls) > 0 THEN 'called'
             ELSE 'answered' END"""
         said = message("'assistant'", "reply.content", "reply.tool_calls")
+        noted = f"CAST(array(struct(round_no + 1, now(), reply.usage, NULL, NULL, NULL, NULL, NULL)) AS {NOTES})"
         return self._progress.append(
             replied.selectExpr("*", f"{status} AS status").selectExpr(
-                "* EXCEPT (history, steps, round_no, reply)",
-                f"if({_OPEN}, history, NULL) AS history",
-                f"if(reply.error IS NULL, concat(steps, array({said})), steps) AS steps",
-                f"round_no + int({allowed}) AS round_no",
+                "* EXCEPT (steps, notes, round_no, reply)",
+                f"if(reply.error IS NULL, steps || array({said}), steps) AS steps",
+                f"if(reply.error IS NULL, notes || {noted}, notes) AS notes",
+                "round_no + int(reply.error IS NULL) AS round_no",
+                f"{self._progress.version()} AS pass_no",
                 "if(status = 'failed', reply.error, NULL) AS error",
             )
         )
 
+    def _run_tools(self, rows: DataFrame, tools: Sequence[Tool], most_calls: int) -> DataFrame:
+        """Run the open requests' pending calls, and append one tool message per call.
 
-def _run_tools(rows: DataFrame, tools: Sequence[Tool], most_calls: int) -> DataFrame:
-    """Run the open requests' pending calls, and append one tool message per call.
-
-    A request travels with its first call, so its outcomes need a shuffle only if some request made several.
-    """
-    exploded = rows.selectExpr(
-        "struct(* EXCEPT (outcomes, status, error)) AS request", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)"
-    )
-    calls = exploded.selectExpr(
-        "request.request_id",
-        "if(call_index = 0, request, NULL) AS carried",
-        "call_index",
-        "entry.*",
-        "request.user_id",
-        "request.received_at AS called_at",
-        "array(unix_micros(request.received_at), request.request_id, request.round_no, call_index) AS turn",
-    )
-    done, outcome = dispatch(calls, tools), "struct(call_index, call_id, name, result, output, error)"
-    if most_calls == 1:
-        gathered = done.selectExpr("carried AS request", f"array({outcome}) AS outcomes")
-    else:
-        gathered = done.groupBy("request_id").agg(
-            F.expr("any_value(carried, true) AS request"), F.expr(f"sort_array(collect_list({outcome})) AS outcomes")
+        A request travels with its first call, so its outcomes need a shuffle only if some request made several.
+        """
+        request = "struct(request_id, received_at, user_id, messages, steps, notes, round_no)"
+        calls = rows.selectExpr("*", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)").selectExpr(
+            "request_id", f"if(call_index = 0, {request}, NULL) AS carried", "call_index", "entry.*", *_CALL_CONTEXT
+        )
+        done, values = dispatch(calls, tools), f"struct({', '.join(OUTCOME_TYPES)})"
+        if self._prepared:
+            done = done.join(self._prepared.outcomes.selectExpr("turn", f"{values} AS prepared"), "turn", "left")
+            values = f"nvl(prepared, {values})"
+        outcome = f"struct(call_index, call_id, name, {values} AS it)"
+        if most_calls == 1:
+            gathered = done.selectExpr("carried AS request", f"array({outcome}) AS outcomes")
+        else:
+            gathered = done.groupBy("request_id").agg(
+                F.expr("any_value(carried, true) AS request"), F.expr(f"sort_array(collect_list({outcome})) AS outcomes")
+            )
+        text = "coalesce(o.it.output, string(o.it.result), concat('Error: ', o.it.error), 'null')"
+        told = message("'tool'", text, tool_call_id="o.call_id")
+        noted = "struct(request.round_no, now(), NULL, o.name, o.it.result, o.it.output IS NOT NULL, o.it.error, o.it.hits)"
+        return gathered.selectExpr(
+            "request.* EXCEPT (steps, notes)",
+            f"request.steps || transform(outcomes, o -> {told}) AS steps",
+            f"request.notes || CAST(transform(outcomes, o -> {noted}) AS {NOTES}) AS notes",
         )
-    text = "coalesce(o.output, string(o.result), concat('Error: ', o.error), 'null')"
-    told = message("'tool'", text, tool_call_id="o.call_id")
-    steps = f"request.steps || transform(outcomes, o -> {told}) AS steps"
-    return gathered.selectExpr("request.* EXCEPT (steps)", "outcomes", steps)

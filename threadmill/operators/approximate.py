@@ -6,32 +6,45 @@ of the corpus a query meets. Scores are always true cosines. Only which rows get
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import norm_sq
-from threadmill.operators.cells import MAX_CENTRE_COMPONENTS, fit_cells
+from threadmill.operators.cells import CENTRES, MAX_CENTRE_COMPONENTS, Cells, fit_cells
 from threadmill.operators.nearest import nearest, nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, running_sum
 from threadmill.session import materialize, materialize_counted, spread
 from threadmill.sources.saved import SavedLog
 
-DEFAULT_RECALL = 0.9
+log = logging.getLogger(__name__)
 
-_CALIBRATION_QUERIES = 300
-_TRAINING_ROWS_PER_CELL = 256
-# Sending a query to a cell costs as much as scoring about this many pairs. Beyond a few cells, none is smaller.
-_CELL_ROWS = 2_048
-_FEW_CELLS = 32
+
+@dataclass(frozen=True)
+class Recall:
+    """Stands for the least effort at which ``sample_queries`` queries find this ``share`` of their true hits."""
+
+    share: float = 0.9
+    sample_queries: int = 300
+
+    def __post_init__(self) -> None:
+        if not 0 < self.share <= 1:
+            raise ValueError("The recall must be above 0 and at most 1.")
+
+
+Effort = int | Recall
+DEFAULT_EFFORT = Recall()
 
 
 class Layout(Protocol):
-    """A way to bring queries to their likely neighbours in ``corpus`` (``id``, ``vector``)."""
+    """A way to bring queries to their likely neighbours in ``corpus`` (``id``, ``vector``), saved under ``path``."""
 
     corpus: DataFrame
+    path: str
 
     def members(self, effort: int) -> DataFrame:
         """Corpus rows, once per ``cell`` that they are in."""
@@ -44,40 +57,42 @@ class Layout(Protocol):
 
 
 def approximate_nearest(
-    queries: DataFrame,
-    layout: Layout,
-    k: int,
-    *,
-    recall: float = DEFAULT_RECALL,
-    effort: int | None = None,
-    skip_self: bool = False,
+    queries: DataFrame, layout: Layout, k: int, effort: Effort = DEFAULT_EFFORT, *, skip_self: bool = False
 ) -> DataFrame:
     """Each query's ``k`` best rows among those it meets, with ``score`` and ``hit_rank``.
 
-    Unless ``effort`` is given, it is the least that reaches ``recall`` on a sample of the queries, which are
-    searched exactly for that. A query that meets fewer than ``k`` similar rows is searched exactly too.
+    A query that meets fewer than ``k`` similar rows is searched exactly; a warning tells how many are.
     """
     queries, n_queries = materialize_counted(queries)
-    if effort is None:
-        effort = calibrate(queries, layout, k, recall, skip_self)
+    if isinstance(effort, Recall):
+        effort = calibrate(queries, layout, k, effort, skip_self)
     hits = nearest_in_cells(layout.visits(queries, effort), layout.members(effort), k, skip_self=skip_self)
     served = f"hit_rank = {k} AND score > 0"
     hits, n_served = materialize_counted(hits.distinct(), served)
     if n_served == n_queries:
         return hits
+    log.warning("%d of %d queries met too few similar rows, and are searched exactly.", n_queries - n_served, n_queries)
     starved = materialize(queries.join(hits.where(served), "query_id", "left_anti"))
     exact = nearest(starved, layout.corpus, k, skip_self=skip_self)
     return hits.join(starved, "query_id", "left_anti").unionByName(exact)
 
 
-def calibrate(queries: DataFrame, layout: Layout, k: int, recall: float, skip_self: bool = False) -> int:
-    """The least effort at which a sample of the queries finds the share ``recall`` of its true hits."""
-    if not 0 < recall <= 1:
-        raise ValueError("The recall must be above 0 and at most 1.")
-    sample = queries.orderBy(F.expr("xxhash64(query_id)")).limit(_CALIBRATION_QUERIES)
+def calibrate(queries: DataFrame, layout: Layout, k: int, recall: Recall, skip_self: bool = False) -> int:
+    """The effort that ``recall`` stands for, from an exact search for a sample of the queries.
+
+    It is saved with the layout and serves later batches, unless there were too few queries for a full sample.
+    """
+    spark = queries.sparkSession
+    saved = SavedLog(spark, f"{layout.path}/effort/{k}-{recall.share}-{recall.sample_queries}", "effort INT")
+    if saved.exists():
+        return saved.read().first().effort
+    sample = queries.orderBy(F.expr("xxhash64(query_id)")).limit(recall.sample_queries)
     truth = nearest(sample.selectExpr("*", "vector AS asked"), layout.corpus, k, skip_self=skip_self)
     efforts = layout.effort_to_find(truth.where("score > 0").selectExpr("query_id", "asked AS vector", "id"))
-    return int(efforts.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY effort)").first()[0] or 1)
+    effort = int(efforts.selectExpr(f"percentile_disc({recall.share}) WITHIN GROUP (ORDER BY effort)").first()[0] or 1)
+    if queries.count() >= recall.sample_queries:
+        saved.replace(spark.sql(f"SELECT {effort} AS effort"))
+    return effort
 
 
 def _signed_position(position: str, weight: str) -> str:
@@ -93,7 +108,7 @@ class PostingLists:
     """
 
     def __init__(self, corpus: DataFrame, path: str):
-        self.corpus = corpus.selectExpr("id", "vector")
+        self.corpus, self.path = corpus.selectExpr("id", "vector"), path
         self._postings = SavedLog(corpus.sparkSession, path, "cell INT, depth BIGINT, id BIGINT")
 
     def exists(self) -> bool:
@@ -127,16 +142,21 @@ class CentreCells:
     """The layout for dense vectors: an inverted file (Jégou et al., TPAMI 2011).
 
     Each row lies in the cell of its nearest centre, and the effort is the number of cells a query visits.
-    The centres are fitted to a sample; every row is then placed and can be found.
+    Unless ``path`` holds centres already, they are fitted to all rows, until no more than ``unsettled_share`` of
+    those would change cells, and saved there.
     """
 
-    def __init__(self, corpus: DataFrame, width: int):
-        self.corpus = spread(corpus.selectExpr("id", "vector"))
-        n_rows = corpus.count()
-        n_cells = min(math.isqrt(n_rows), max(n_rows // _CELL_ROWS, _FEW_CELLS), MAX_CENTRE_COMPONENTS // width)
-        one_in = max(1, n_rows // max(1, n_cells * _TRAINING_ROWS_PER_CELL))
-        training = self.corpus.where(f"pmod(xxhash64(id), {one_in}) = 0")
-        self._cells = fit_cells(training, width, n_cells, max_passes=2, unsettled_share=0)
+    def __init__(
+        self, corpus: DataFrame, width: int, path: str, n_cells: int | None = None, unsettled_share: float = 0.25
+    ):
+        self.corpus, self.path = spread(corpus.selectExpr("id", "vector")), f"{path}/{n_cells or 'default'}-cells"
+        saved = SavedLog(corpus.sparkSession, f"{self.path}/centres", CENTRES)
+        if saved.exists():
+            self._cells = Cells.of(saved.read())
+        else:
+            self._cells = fit_cells(self.corpus, width, n_cells or default_cells(corpus.count(), width), unsettled_share)
+            if len(self._cells.centres):
+                saved.replace(self._cells.as_table(corpus.sparkSession))
 
     def members(self, effort: int = 0) -> DataFrame:
         return self._cells.assign(self.corpus).drop("distance_sq")
@@ -149,3 +169,12 @@ class CentreCells:
     def effort_to_find(self, pairs: DataFrame) -> DataFrame:
         routes = self._cells.with_nearest_cells(pairs, len(self._cells.centres)).drop("vector")
         return self._cells.assign(routes.join(self.corpus, "id")).selectExpr("array_position(cells, cell) AS effort")
+
+
+def default_cells(n_rows: int, width: int, cell_rows: int = 2_048, few_cells: int = 32) -> int:
+    """The square root of the rows, but no more cells than can be broadcast.
+
+    Sending a query to a cell costs as much as scoring about ``cell_rows`` pairs, so beyond ``few_cells`` cells they
+    are no smaller than that.
+    """
+    return min(math.isqrt(n_rows), max(n_rows // cell_rows, few_cells), MAX_CENTRE_COMPONENTS // width)

@@ -1,37 +1,63 @@
-"""The full assistant: restored threads, five tools, long-term memory, formatted answers and saved state."""
+"""The full assistant: restored threads, five tools, long-term memory, formatted answers, saved state and traces.
+
+Its results are those of answering the requests one after the other, by ``received_at`` and id. A model sees its
+thread's whole history, earlier requests included, and a recall sees exactly the saves up to its own round.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.catalog import CALCULATOR, weather_lookup
 from threadmill.functions.messages import MESSAGES, NO_MESSAGES, message, with_formatted
-from threadmill.models.chat import ChatModel
+from threadmill.models.chat import ChatModel, ForeseeableModel
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder
 from threadmill.models.standins import SCRIPTED_MODEL
-from threadmill.operators.agent import Agent, AgentRun
+from threadmill.operators.agent import NOTES, Agent, AgentRun, PreparedCalls
+from threadmill.operators.agent_traces import SPANS, request_spans
 from threadmill.operators.checkpoints import CheckpointTable
-from threadmill.operators.documents import exported_documents
+from threadmill.operators.documents import change_log, exported_documents
 from threadmill.operators.index import VectorIndex
-from threadmill.operators.memory import MemoryStore
-from threadmill.operators.requests import NAMED_THREAD, waiting_requests
-from threadmill.operators.threads import SYSTEM_PROMPT, items_of
-from threadmill.operators.tools import Tool, function_tool, memory_tools, search_tool
-from threadmill.session import materialize_counted, together
-from threadmill.sources.saved import SavedLog
+from threadmill.operators.memory import MemoryStore, namespace_of
+from threadmill.operators.ordered import OrderedGroups, previous
+from threadmill.operators.requests import NAMED_THREAD, custom_outputs, waiting_requests
+from threadmill.operators.retrieval import id_list
+from threadmill.operators.threads import SYSTEM_PROMPT
+from threadmill.operators.tools import HITS, Tool, dispatch, function_tool, memory_tools, saves_among, search_tool
+from threadmill.session import materialize, materialize_counted, together
+from threadmill.sources.saved import SavedLog, SavedTable
 from threadmill.sources.tables import DEFAULT_DATABASE
 
+log = logging.getLogger(__name__)
+
+_WRITER = "assistant"
+_ITEMS = """ARRAY<STRUCT<
+    item_type: STRING, call_id: STRING, name: STRING, arguments: STRING, result: DOUBLE, content: STRING>>"""
 # ``items`` are what the client gets, and ``writes`` the messages that the request adds to its thread.
 _ANSWERS = f"""
-    request_id BIGINT, received_at TIMESTAMP, thread_id STRING, new_thread BOOLEAN, user_id STRING,
-    status STRING, error STRING, answer STRING, writes {MESSAGES},
-    items ARRAY<STRUCT<item_type: STRING, call_id: STRING, name: STRING, content: STRING>>"""
+    request_id BIGINT, received_at TIMESTAMP, thread_id STRING, new_thread BOOLEAN, user_id STRING, session_id STRING,
+    custom_outputs STRING, status STRING, error STRING, answer STRING, items {_ITEMS}, writes {MESSAGES}, n_sent INT,
+    notes {NOTES}"""
+_PREPARED = f"""
+    request_id BIGINT, name STRING, arguments STRING, user_id STRING, called_at TIMESTAMP, turn ARRAY<BIGINT>,
+    result DOUBLE, output STRING, error STRING, hits {HITS}"""
 
 # The formatted answer is a message of its own, after the raw one. An empty answer gets none.
 _FORMATTED = f"""if(raw_answer <> '', array({message("'assistant'", "answer")}), {NO_MESSAGES})"""
+# The model reads the articles that a search finds; the client is told which they are.
+_SHOWN_OUTPUT = f"if(note.tool <=> '{CALCULATOR.name}', NULL, nvl({id_list('note.hits.id')}, step.content))"
+_CLIENT_ITEMS = f"""
+    flatten(zip_with(steps, notes, (step, note) -> if(step.role = 'tool',
+        CAST(array(struct(
+            'function_call_output', step.tool_call_id, note.tool, NULL, note.result, {_SHOWN_OUTPUT})) AS {_ITEMS}),
+        CAST(transform(nvl(step.tool_calls, array()), call -> struct(
+            'function_call', call.call_id, call.name, call.arguments, NULL, NULL)) AS {_ITEMS}))))
+    || CAST(if(raw_answer <> '', array(struct('message', NULL, NULL, NULL, NULL, answer)), array()) AS {_ITEMS})"""
 
 
 @dataclass(frozen=True)
@@ -44,85 +70,169 @@ class AssistantSettings:
     memory_calls_table: str = "memory_calls"
     articles_table: str = "kb_articles"
     weather_table: str = "city_weather"
+    # The index is built from the articles only if it is missing. It may be one that other jobs keep in sync.
+    index_folder: str | None = None
+    changes_table: str | None = None
     function_database: str = DEFAULT_DATABASE
     model: ChatModel = SCRIPTED_MODEL
     embedder: Embedder = DEFAULT_EMBEDDER
     extra_tools: Sequence[Tool] = ()
     system_prompt: str = SYSTEM_PROMPT
     max_rounds: int = 8
-    # How many of a thread's latest messages the model is shown. The saved thread is always whole.
-    context_window: int = 1_000
-    # By default all waiting requests are answered side by side, each on its thread as it was last saved.
-    # Turn by turn, each also sees the answers before it, which takes one wave per request of the busiest thread.
-    turn_by_turn: bool = False
+    agent_version: int = 1
 
 
 class Assistant:
-    """Answers waiting requests. Every write skips what it already holds, so a stopped run can just be repeated."""
+    """Answers waiting requests. Every write skips what it already holds, so a stopped run can just be repeated.
+
+    A request whose model call fails is reported with its error, adds nothing to its thread, and is tried again by
+    the next run.
+    """
 
     def __init__(self, spark: SparkSession, settings: AssistantSettings):
         self.spark = spark
         self.settings = settings
         folder = settings.folder
-        self.index = VectorIndex(spark, f"{folder}/index", settings.embedder)
+        self.index = VectorIndex(spark, settings.index_folder or f"{folder}/index", settings.embedder)
         self.store = MemoryStore(spark, f"{folder}/memory", settings.embedder)
         self.checkpoints = CheckpointTable(spark, f"{folder}/checkpoints", spark.table(settings.checkpoints_table))
-        self._answers = SavedLog(spark, f"{folder}/answers", _ANSWERS)
+        self._answers = SavedTable(spark, f"{folder}/answers", _ANSWERS, ["request_id"])
+        self._spans = SavedLog(spark, f"{folder}/spans", SPANS)
 
     def run(self) -> Assistant:
         """Bring index and memory up to date, then answer every request that hasn't been answered."""
         spark, settings = self.spark, self.settings
         functions = CALCULATOR, weather_lookup(settings.weather_table)
-        index, store, function_tools = together(
+        search, _, function_tools, (waiting, heads) = together(
             spark,
-            lambda: self.index.build(exported_documents(spark.table(settings.articles_table))),
+            self._search_tool,
             lambda: self.store.merge_log(spark.table(settings.memory_calls_table)),
             lambda: [function_tool(spark, function, settings.function_database) for function in functions],
+            self._waiting,
         )
-        tools = [*function_tools, search_tool(index.retriever()), *memory_tools(store), *settings.extra_tools]
+        tools = [*function_tools, search, *memory_tools(self.store, _WRITER), *settings.extra_tools]
         agent = Agent(settings.model, tools, settings.system_prompt, settings.max_rounds)
-        progress = AgentRun(spark, f"{settings.folder}/progress", agent)
-        requests = waiting_requests(spark.table(settings.requests_table))
-        if settings.turn_by_turn:
-            self._answer_in_waves(requests, progress)
+        if isinstance(settings.model, ForeseeableModel):
+            prepared = self._prepare(agent, search, waiting)
+            self._answer(waiting, AgentRun(spark, self._progress_folder("progress"), agent, prepared=prepared))
         else:
-            self._answer(requests, progress)
+            self._answer_in_waves(agent, waiting, heads)
+        self.checkpoints.append_turns(self._settled(), heads)
+        self._trace()
         return self
 
     def answers(self) -> DataFrame:
-        """One row per finished request: the tools it called, its answer, and its thread's length afterwards."""
-        lengths = self.checkpoints.read().selectExpr("source_id AS request_id", "n_messages")
-        tools = "array_join(items.name, ',') AS tools"
-        joined = self._answers.read().join(lengths, "request_id")
-        return joined.selectExpr(
-            "request_id", NAMED_THREAD, "user_id", tools, "status", "answer", "n_messages", "error"
-        )
+        """One row per request: the tools it called, its answer or error, and its thread's length afterwards."""
+        tools = "array_join(notes.tool, ',') AS tools"
+        columns = "request_id", NAMED_THREAD, "user_id", tools, "status", "answer", "n_messages", "error"
+        return self._with_thread_length(self._answers.read()).selectExpr(*columns)
 
     def items(self) -> DataFrame:
         """What each request's client gets, by ``item_index``: tool calls, tool results and the formatted answer."""
         items = self._answers.read().selectExpr("request_id", "posexplode(items) AS (item_index, item)")
         return items.selectExpr("request_id", "item_index", "item.*")
 
-    def _answer(self, requests: DataFrame, progress: AgentRun) -> None:
-        waiting = self.checkpoints.unrecorded(requests)
-        heads = self.checkpoints.heads(waiting)
-        progress.answer(self.checkpoints.with_history(waiting, heads, self.settings.context_window))
-        unsaved = progress.finished().join(self._answers.read(), "request_id", "left_anti")
-        shown = f"filter(steps, step -> step.role = 'tool' OR array_size(step.tool_calls) > 0) || {_FORMATTED}"
-        self._answers.append(
-            with_formatted(unsaved, "raw_answer", "answer").selectExpr(
-                "*",
-                f"flatten(transform({shown}, step -> {items_of('step')})) AS items",
-                f"messages || steps || {_FORMATTED} AS writes",
-            )
+    def responses(self) -> DataFrame:
+        """Each client's response. Sent back as custom inputs, its ``custom_outputs`` continue the thread."""
+        return self._answers.read().selectExpr(
+            "request_id",
+            NAMED_THREAD,
+            "if(new_thread, thread_id, NULL) AS new_thread_id",
+            "user_id",
+            "custom_outputs",
+            "size(items) AS n_items",
+            "nvl(answer, '') AS content",
+        )
+
+    def spans(self) -> DataFrame:
+        """The trace of every request that was added to its thread, with the columns that trace reports read."""
+        return self._spans.read()
+
+    def _search_tool(self) -> Tool:
+        if not self.index.exists():
+            self.index.build(exported_documents(self.spark.table(self.settings.articles_table)))
+        if self.settings.changes_table:
+            self.index.sync(change_log(self.spark.table(self.settings.changes_table)))
+        return search_tool(self.index.retriever())
+
+    def _settled(self) -> DataFrame:
+        return self._answers.read().where("status <> 'failed'")
+
+    def _waiting(self) -> tuple[DataFrame, DataFrame]:
+        """The requests to answer and the heads of their threads, once the turns of a stopped run are recorded."""
+        if self._answers.exists() and not (behind := self.checkpoints.unrecorded(self._settled())).isEmpty():
+            self.checkpoints.append_turns(behind, self.checkpoints.heads(behind))
+        requests = waiting_requests(self.spark.table(self.settings.requests_table))
+        waiting = materialize(self.checkpoints.unrecorded(requests))
+        return waiting, self.checkpoints.heads(waiting)
+
+    def _progress_folder(self, name: str) -> str:
+        """A folder that stays the same until answers are saved, so that a repeated run finds its work again."""
+        return f"{self.settings.folder}/waves/{self._answers.version()}/{name}"
+
+    def _prepare(self, agent: Agent, search: Tool, waiting: DataFrame) -> PreparedCalls:
+        """Run all foreseen searches, saves and recalls at once. Their outcomes are kept before memory changes."""
+        saved = SavedLog(self.spark, self._progress_folder("prepared"), _PREPARED)
+        calls = materialize(agent.foreseen_calls(waiting.join(saved.read(), "request_id", "left_anti")))
+        saves = saves_among(calls.union(saved.read().select(calls.columns)), self.store)
+        tools = [search, *memory_tools(self.store, all_saves=saves)]
+        names = [tool.name for tool in tools]
+        saved.append(dispatch(calls.where(F.col("name").isin(names)), tools))
+        self.store.put(saves, _WRITER)
+        return PreparedCalls(names, saved.read())
+
+    def _answer_in_waves(self, agent: Agent, waiting: DataFrame, heads: DataFrame) -> None:
+        """Answer in each wave the requests that no longer wait for an earlier one of their thread or their memory.
+
+        A thread's history lies with its next request only, and is handed on when that is answered.
+        """
+        queue = waiting.selectExpr("*", f"nvl({namespace_of('user_id', self.store.rewrite_dots)}, thread_id) AS memory")
+        for key in ("thread_id", "memory"):
+            line = OrderedGroups([key], ["received_at", "request_id"], like=queue)
+            queue = materialize(line.scan(queue, **{f"after_{key}": previous("request_id")}))
+        first = queue.where("after_thread_id IS NULL").join(self.checkpoints.histories(heads), "thread_id", "left")
+        queue = first.unionByName(queue.where("after_thread_id IS NOT NULL"), allowMissingColumns=True)
+        ready = "after_thread_id IS NULL AND after_memory IS NULL"
+        while (counted := materialize_counted(queue))[1]:
+            wave, later = counted[0].where(ready), counted[0].where(f"NOT ({ready})")
+            histories = wave.select("request_id", "history")
+            done = self._answer(wave, AgentRun(self.spark, self._progress_folder("progress"), agent, histories))
+            queue = _released(later, done.join(histories, "request_id"))
+
+    def _answer(self, requests: DataFrame, progress: AgentRun) -> DataFrame:
+        """Take requests to their end, and return their answers as saved."""
+        outputs = f"{custom_outputs('thread_id')} AS custom_outputs"
+        identities = requests.selectExpr("request_id", "thread_id", "new_thread", "session_id", outputs)
+        finished = with_formatted(progress.answer(requests).finished(), "raw_answer", "answer")
+        added = f"{_CLIENT_ITEMS} AS items", f"messages || steps || {_FORMATTED} AS writes", "size(messages) AS n_sent"
+        return self._answers.upsert(finished.join(identities, "request_id").selectExpr("*", *added))
+
+    def _with_thread_length(self, answers: DataFrame) -> DataFrame:
+        lengths = self.checkpoints.read().selectExpr("source_id AS request_id", "n_messages")
+        return answers.join(lengths, "request_id", "left")
+
+    def _trace(self) -> None:
+        """Save the spans of the requests that have none yet. If that fails, the next run makes up for it."""
+        try:
+            untraced = self._with_thread_length(self._settled().join(self.spans(), "request_id", "left_anti"))
+            before = "1 + n_messages - size(writes) + n_sent AS n_before"
+            steps = untraced.selectExpr("*", before, "slice(writes, n_sent + 1, size(notes)) AS steps")
+            self._spans.append(request_spans(steps, self.settings.agent_version))
+        except Exception:
+            log.exception("The answers are saved, but their traces are not.")
+
+
+def _released(queue: DataFrame, done: DataFrame) -> DataFrame:
+    """The queue after some requests are ``done``: none waits for them, and their threads' histories move on."""
+    restored = message("it.role", "it.content", "it.tool_calls", "it.tool_call_id", restored=True)
+    grown = f"nvl(history, array()) || if(status = 'failed', array(), transform(writes, it -> {restored})) AS grown"
+    return (
+        queue.join(done.selectExpr("request_id AS after_thread_id", grown), "after_thread_id", "left")
+        .join(done.selectExpr("request_id AS after_memory", "true AS is_free"), "after_memory", "left")
+        .selectExpr(
+            "* EXCEPT (after_thread_id, after_memory, history, grown, is_free)",
+            "nvl2(grown, NULL, after_thread_id) AS after_thread_id",
+            "nvl2(is_free, NULL, after_memory) AS after_memory",
+            "nvl(grown, history) AS history",
         )
-        self.checkpoints.append_turns(self._answers.read().join(waiting, "request_id", "left_semi"), heads)
-
-    def _answer_in_waves(self, requests: DataFrame, progress: AgentRun) -> None:
-        place = "row_number() OVER (PARTITION BY thread_id ORDER BY received_at, request_id) AS place"
-        while True:
-            earliest = self.checkpoints.unrecorded(requests).selectExpr("*", place).where("place = 1").drop("place")
-            wave, n_waiting = materialize_counted(earliest)
-            if not n_waiting:
-                return
-            self._answer(wave, progress)
+    )

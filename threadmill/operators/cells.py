@@ -6,6 +6,7 @@ a matrix of checked size, are gathered and broadcast again.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from threadmill.functions.similarity import TIE_DECIMALS
 from threadmill.functions.vectors import VectorBlock, matrix_rows
 
 MAX_CENTRE_COMPONENTS = 1 << 22
+CENTRES = "cell INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>"
 
 # Components are rounded to multiples of this before they are added. Their sums are then exact, and so the
 # same in any order, up to about half a million.
@@ -32,6 +34,12 @@ class Cells:
     centres: np.ndarray
     means: np.ndarray
 
+    @classmethod
+    def of(cls, table: DataFrame) -> Cells:
+        """The inverse of :meth:`as_table`."""
+        rows = table.toArrow().sort_by("cell")
+        return cls(np.stack(rows["centre"].to_numpy()), np.stack(rows["mean"].to_numpy()))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cell``, and ``distance_sq`` from the row's unit vector to the cell's mean."""
         shared = rows.sparkSession.sparkContext.broadcast((self.centres, self.means))
@@ -69,10 +77,10 @@ class Cells:
         )
 
 
-def fit_cells(vectors: DataFrame, width: int, k: int, max_passes: int = 50, unsettled_share: float = 0.04) -> Cells:
+def fit_cells(vectors: DataFrame, width: int, k: int, unsettled_share: float = 0.04) -> Cells:
     """Lloyd's algorithm over a ``vector`` column, from ``k`` distinct vectors picked by hash.
 
-    It stops once at most ``unsettled_share`` of the rows have a nearer mean than their own cell's. The rows
+    It runs until at most ``unsettled_share`` of the rows have a nearer mean than their own cell's. The rows
     are scanned once per pass, so they should come from a saved table.
     """
     if k * width > MAX_CENTRE_COMPONENTS:
@@ -80,7 +88,7 @@ def fit_cells(vectors: DataFrame, width: int, k: int, max_passes: int = 50, unse
     vectors = vectors.selectExpr("vector")
     seeds = vectors.distinct().orderBy(F.expr("xxhash64(vector)")).limit(k).toArrow()["vector"]
     centres = means = VectorBlock.of(seeds.combine_chunks()).scaled_to_unit().matrix(width)
-    for done in range(max_passes if len(seeds) else 0):
+    for done in itertools.count() if len(seeds) else ():
         sums, sizes, n_moved = _reassign(vectors, centres, means)
         if done and n_moved <= unsettled_share * sizes.sum():
             break

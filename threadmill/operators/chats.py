@@ -10,7 +10,7 @@ from threadmill.models.standins import ECHO_PREFIX, RECALL_CLAUSE, REMEMBER_CLAU
 from threadmill.operators.checkpoints import CheckpointTable
 from threadmill.operators.lookup import having_keys_of
 from threadmill.operators.memory import MemoryStore, namespace_of, with_hit_lines
-from threadmill.operators.memory_replay import search_as_of
+from threadmill.operators.memory_replay import BEFORE_ALL, search_as_of
 from threadmill.operators.ordered import OrderedGroups, running_max, running_sum
 from threadmill.operators.requests import NAMED_THREAD
 from threadmill.session import materialize
@@ -21,6 +21,7 @@ NOTE_LINE = "- %s: {'info': '%s'}"
 NO_NOTES = "No relevant memories found."
 NOTES_PER_RECALL = 3
 
+_WRITER = "notes"
 _TURN = ("received", "request_id", "clause_index")
 _STORED_INFO = "from_json(value_json, 'info STRING').info"
 
@@ -57,11 +58,12 @@ def take_notes(requests: DataFrame, store: MemoryStore) -> DataFrame:
     notes, recalls = _memory_clauses(requests, store.rewrite_dots)
     known = notes.selectExpr("namespace", "memory_key", "info", *_TURN)
     if store.exists():
-        earlier = having_keys_of(store.memories(), recalls, "namespace").where(f"size(turn) = {len(_TURN)}")
-        parts = (f"turn[{i}]" for i in range(len(_TURN)))
-        known = known.union(earlier.selectExpr("namespace", "memory_key", _STORED_INFO, *parts)).distinct()
+        earlier = having_keys_of(store.memories(), recalls, "namespace")
+        parts = (f"if(writer = '{_WRITER}', turns[writer][{i}], {BEFORE_ALL})" for i in range(len(_TURN)))
+        info = f"nvl({_STORED_INFO}, value_json)"
+        known = known.union(earlier.selectExpr("namespace", "memory_key", info, *parts)).distinct()
     saves = notes.selectExpr("*", "to_json(map('info', info)) AS value_json", "'saved' AS status")
-    store.put(saves, text=f"concat(memory_key, ' ', {_STORED_INFO})")
+    store.put(saves, _WRITER, text=f"concat(memory_key, ' ', {_STORED_INFO})")
     writes = known.selectExpr("*", "concat(memory_key, ' ', info) AS text")
     hits = search_as_of(recalls, writes, _TURN, store.embedder, NOTES_PER_RECALL)
     recalled = with_hit_lines(recalls, hits, f"format_string({sql_literal(NOTE_LINE)}, memory_key, info)")

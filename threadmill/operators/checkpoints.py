@@ -171,21 +171,14 @@ class CheckpointTable:
         adopted = dumped.selectExpr("thread_id", "step", "ts", *_summary("history"), writes)
         return materialize(adopted.unionByName(own.selectExpr("thread_id", "head.*"), allowMissingColumns=True))
 
-    def with_history(self, requests: DataFrame, heads: DataFrame, window: int) -> DataFrame:
-        """Add ``history``: the thread's messages up to its head, as many as a model's context ``window`` takes."""
-        recent = f"slice(writes, greatest(size(writes) - {window}, 0) + 1, {window}) AS history"
-        histories = heads.where("writes IS NOT NULL").selectExpr("thread_id", recent)
-        if self._table.exists():
-            own = heads.where("writes IS NULL").selectExpr("thread_id", "step", "n_messages")
-            restored = message("role", "content", "tool_calls", "tool_call_id", restored=True)
-            histories = histories.unionByName(
-                lookup(self.restore(own), own, "thread_id", "inner", like=self.read())
-                .where(f"msg_index >= n_messages - {window}")
-                .groupBy("thread_id")
-                .agg(F.expr(f"sort_array(collect_list(struct(msg_index, {restored} AS item))).item AS history"))
-            )
-        joined = lookup(requests, histories, "thread_id")
-        return joined.selectExpr("* EXCEPT (history)", f"nvl(history, {NO_MESSAGES}) AS history")
+    def histories(self, heads: DataFrame) -> DataFrame:
+        """Each thread's whole ``history`` up to its head, as the one list that a model call needs."""
+        dumped = heads.where("writes IS NOT NULL").selectExpr("thread_id", "writes AS history")
+        if not self._table.exists():
+            return dumped
+        restored = message("role", "content", "tool_calls", "tool_call_id", restored=True)
+        history = F.expr(f"sort_array(collect_list(struct(msg_index, {restored} AS item))).item AS history")
+        return dumped.unionByName(self.restore(heads.where("writes IS NULL")).groupBy("thread_id").agg(history))
 
     def append_turns(self, turns: DataFrame, heads: DataFrame) -> None:
         """Append each request's ``writes`` to its thread's head as one step, by ``received_at`` and id.

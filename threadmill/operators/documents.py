@@ -22,8 +22,15 @@ def _declared(export: DataFrame) -> DataFrame:
 
 
 def exported_documents(export: DataFrame) -> DataFrame:
-    """The valid documents of an article export; repeated rows count once."""
-    return spread(valid_rows(_declared(export)), "id").dropDuplicates(["id"])
+    """The valid documents of an article export, one per id."""
+    return one_per_id(spread(valid_rows(_declared(export)), "id"))
+
+
+def one_per_id(documents: DataFrame) -> DataFrame:
+    """Count exact copies once. Two texts under one id stop the job that reads them."""
+    agreed = "min(xxhash64(content)) = max(xxhash64(content))"
+    refusal = "raise_error(concat('The primary key is not unique: ', id))"
+    return documents.groupBy("id").agg(F.expr(f"if({agreed}, first(content), {refusal}) AS content"))
 
 
 def rejected_documents(export: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from threadmill.functions.text import UNSAFE_WORDS, sql_literal, tokens, words
 from threadmill.models.chat import ChatModel, ask
 from threadmill.operators.agent import AgentRun
 from threadmill.operators.lookup import lookup
+from threadmill.operators.requests import lone_requests
 from threadmill.operators.retrieval import Retriever, with_question
 from threadmill.operators.threads import first_questions
 
@@ -134,15 +135,7 @@ def agent_predictor(run: AgentRun) -> Predictor:
     """A real agent: each case is a request on a thread of its own, answered with the model and its tools."""
 
     def predict(cases: DataFrame) -> DataFrame:
-        requests = cases.selectExpr(
-            "case_id AS request_id",
-            "current_timestamp() AS received_at",
-            "string(NULL) AS user_id",
-            "concat('case-', case_id) AS thread_id",
-            "true AS new_thread",
-            "messages",
-        )
-        answers = with_formatted(run.answer(requests).finished(), "raw_answer", "answer")
+        answers = with_formatted(run.answer(lone_requests(cases, "case_id", "messages")).finished(), "raw_answer", "answer")
         error = "coalesce(error, nullif(status, 'answered')) AS error"
         return cases.join(answers.selectExpr("request_id AS case_id", "answer", error), "case_id")
 

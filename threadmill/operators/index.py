@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import sql_literal
 from threadmill.functions.vectors import VECTOR
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, require_made_by
-from threadmill.operators.documents import CONTENT_HASH, latest_changes
+from threadmill.operators.documents import CONTENT_HASH, latest_changes, one_per_id
 from threadmill.operators.retrieval import Retriever
 from threadmill.sources.saved import SavedTable
 
@@ -40,21 +40,27 @@ class VectorIndex:
         """Rises with every update, so that what is derived from the index can name the state that it fits."""
         return self._table.version()
 
+    def is_synced(self) -> bool:
+        """Whether any document stands as a change left it, rather than as it was built."""
+        return not self._table.read().where("commit_version IS NOT NULL").isEmpty()
+
     def entries(self) -> DataFrame:
         """The indexed documents as of now; later updates don't show in the returned frame."""
         return self._table.read().where("content_hash IS NOT NULL")
 
     def build(self, documents: DataFrame) -> VectorIndex:
-        """Make the index match ``documents``, whose ids must be unique. An existing index is synced instead."""
-        unique = "if(count(*) = 1, first(content), raise_error(concat('The primary key is not unique: ', id)))"
-        documents = documents.groupBy("id").agg(F.expr(f"{unique} AS content"))
+        """Make the index match ``documents``, whose ids must be unique. An existing index is synced instead.
+
+        A document that this rewrites forgets its version, so that the next sync applies its changes again.
+        """
+        documents = one_per_id(documents)
         if self.exists():
             self._check_embedder()
             # Only changed text is written, so the old vectors needn't be read.
             saved = self._table.read().withColumn("vector", F.lit(None))
             paired = documents.join(self._as_saved(saved), "id", "full")
             differing = paired.where(f"NOT {CONTENT_HASH} <=> saved.content_hash")
-            self._upsert(differing.selectExpr("*", "saved.commit_version"))
+            self._upsert(differing.selectExpr("*", "bigint(NULL) AS commit_version"))
         else:
             self._replace(
                 documents.selectExpr("*", "bigint(NULL) AS commit_version", "bigint(NULL) AS embedded_version")

@@ -18,8 +18,8 @@ from threadmill.sources.saved import SavedLog
 
 NO_TOOL = "none"
 
-# A model that makes up tool names mustn't make the router grow without bound; it learns the commonest.
-_MAX_ROUTES = 64
+# A router holds 128 KiB of weights per tool, and every task gets all of them.
+MAX_ROUTES = 1_024
 
 
 def held_out(id_column: str) -> str:
@@ -140,14 +140,16 @@ class ToolRouter:
 
     @classmethod
     def train(cls, requests: DataFrame) -> ToolRouter:
-        """Learn from rows with ``question`` and ``actual_tool``. Without any, the router always says ``none``."""
+        """Learn every ``actual_tool`` from its ``question``. Without any rows, the router always says ``none``."""
         examples = requests.selectExpr("question", "actual_tool")
-        commonest = examples.groupBy("actual_tool").count().orderBy(F.desc("count"), "actual_tool").take(_MAX_ROUTES)
-        tools = [row.actual_tool for row in commonest]
+        commonest = examples.groupBy("actual_tool").count().orderBy(F.desc("count"), "actual_tool")
+        tools = [row.actual_tool for row in commonest.take(MAX_ROUTES + 1)]
+        if len(tools) > MAX_ROUTES:
+            raise ValueError(f"A router for more than {MAX_ROUTES} tools is too large; merge the rare names first.")
         if not tools:
             tools, examples = [NO_TOOL], requests.sparkSession.sql(f"SELECT '' AS question, '{NO_TOOL}' AS actual_tool")
         label = F.array_position(F.lit(tools), F.col("actual_tool")) - 1
-        labelled = _question_features(examples).withColumn("label", label).where("label >= 0")
+        labelled = _question_features(examples).withColumn("label", label)
         return cls(tools, NaiveBayes(smoothing=0.1).fit(labelled))
 
     @classmethod

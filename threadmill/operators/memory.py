@@ -29,6 +29,8 @@ RECALL_NOTHING = "No memories found for this user."
 RECALL_FOUND = "Found %d relevant memories:\n%s"
 RECALL_LINE = "- [%s]: %s"
 
+_LOG = "log"
+
 
 def namespace_of(user_id: str, rewrite_dots: bool = True) -> str:
     """SQL for a user's namespace; null without a user. With ``rewrite_dots``, a.b and a-b share one."""
@@ -160,9 +162,9 @@ def namespace_collisions(saves: DataFrame) -> DataFrame:
 class MemoryStore:
     """Memories with their vectors, saved under ``path``.
 
-    Writes come from a call log, ordered by ``seq``, and from tool calls, ordered by ``turn``. A memory keeps
-    the highest of each that it has seen, so replaying either changes nothing and a late write never
-    overrides a newer one from the same source.
+    Writes come from a call log, ordered by ``seq``, and from jobs that run tool calls, each ordered by a ``turn``
+    on its own clock. A memory keeps the highest of each writer that it has seen, so a replay changes nothing and a
+    late write never overrides a newer one of the same writer. Between writers, the one that runs later wins.
     """
 
     def __init__(
@@ -174,7 +176,7 @@ class MemoryStore:
             spark,
             f"{path}/memories",
             f"""namespace STRING, memory_key STRING, value_json STRING, updated_at TIMESTAMP, seq BIGINT,
-                turn ARRAY<BIGINT>, embedder STRING, vector {VECTOR}""",
+                writer STRING, turns MAP<STRING, ARRAY<BIGINT>>, embedder STRING, vector {VECTOR}""",
             ["namespace", "memory_key"],
         )
         self._rejects = SavedTable(
@@ -199,16 +201,17 @@ class MemoryStore:
     def merge_log(self, calls: DataFrame) -> MemoryStore:
         """Apply the saves of a memory call log, and keep the refused ones aside."""
         saves = logged_saves(calls, self.rewrite_dots)
+        latest = latest_memories(saves, "seq").selectExpr("* EXCEPT (seq)", "array(seq) AS turn")
         together(
             calls.sparkSession,
             lambda: self._rejects.upsert(saves.where("status <> 'saved'").distinct()),
-            lambda: self._merge(latest_memories(saves, "seq"), "seq", "turn", MEMORY_TEXT),
+            lambda: self._merge(latest, _LOG, MEMORY_TEXT),
         )
         return self
 
-    def put(self, saves: DataFrame, text: str = MEMORY_TEXT) -> None:
-        """Apply validated saves in the order of their ``turn``. ``text`` is the SQL for what gets embedded."""
-        self._merge(latest_memories(saves, "turn"), "turn", "seq", text)
+    def put(self, saves: DataFrame, writer: str = "tools", text: str = MEMORY_TEXT) -> None:
+        """Apply a writer's validated saves in the order of their ``turn``. ``text`` is SQL for what gets embedded."""
+        self._merge(latest_memories(saves, "turn"), writer, text)
 
     def search(self, searches: DataFrame, k: int = MEMORIES_PER_SEARCH) -> DataFrame:
         """See :func:`search_memories`. Only the searched namespaces leave the scan."""
@@ -220,9 +223,15 @@ class MemoryStore:
         self.embedder = embedder
         return self
 
-    def _merge(self, latest: DataFrame, order: str, other_order: str, text: str) -> None:
-        stored = self._table.matching(latest).selectExpr(*self._table.keys, f"{order} AS stored", other_order)
-        newer = latest.join(stored, self._table.keys, "left").where(f"stored IS NULL OR {order} > stored")
+    def _merge(self, latest: DataFrame, writer: str, text: str) -> None:
+        stored = self._table.matching(latest).selectExpr(*self._table.keys, "turns AS stored")
+        turns = "map_concat(map_filter(nvl(stored, map()), (name, _) -> name <> writer), map(writer, turn)) AS turns"
+        newer = (
+            latest.withColumn("writer", F.lit(writer))
+            .join(stored, self._table.keys, "left")
+            .where("nvl(turn > stored[writer], true)")
+            .selectExpr("*", turns, f"turns['{_LOG}'][0] AS seq")
+        )
         self._table.upsert(_embedded(newer, self.embedder, text))
 
 

@@ -18,6 +18,9 @@ from threadmill.operators.nearest import nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, previous, running_sum
 from threadmill.session import GROUP_ROWS, TILE_ROWS, is_small, materialize, materialize_if_large, rare_rows
 
+# SQL for a place in the order that comes before any call.
+BEFORE_ALL = f"{-(2**63) + 1}L"
+
 _CELL = "concat(period, ':', namespace) AS cell"
 
 

@@ -24,7 +24,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from threadmill.functions.similarity import TIE_DECIMALS, best_matches
 from threadmill.functions.vectors import VectorBlock
 from threadmill.operators.lookup import lookup
-from threadmill.session import BROADCAST_ROWS, TILE_ROWS, is_small, materialize, rare_rows, shuffle_partitions
+from threadmill.session import (
+    BROADCAST_BYTES,
+    BROADCAST_ROWS,
+    TILE_ROWS,
+    is_small,
+    materialize,
+    rare_rows,
+    shuffle_partitions,
+)
 
 _SEARCH_COLUMNS = {"vector", "cell", "moment", "valid_from", "valid_to"}
 # A query column, a comparison and a corpus column that keep a pair apart, wherever the columns are present.
@@ -36,6 +44,7 @@ _HIDDEN_IF = [
 # Small tiles are matched together up to this many rows, and a cell of more pairs than this gets several tasks.
 _PACK_ROWS = 512
 _TASK_PAIRS = 1 << 25
+_COMPONENT_BYTES, _HIT_BYTES = 12, 64
 
 
 def nearest(
@@ -49,21 +58,24 @@ def nearest(
 ) -> DataFrame:
     """Each query's ``k`` best rows of the whole corpus, with ``score`` and ``hit_rank``.
 
-    A batch of queries that proves small is broadcast, and the corpus is scanned where it lies. A larger one
-    meets the corpus in tiles. The corpus columns in ``fetch`` are looked up for the final hits only.
+    Queries are computed once. If they prove few and narrow they are broadcast, and the corpus is scanned where it
+    lies. A larger batch meets the corpus in tiles. The corpus columns in ``fetch`` are looked up for the final hits.
     Without ``cosine`` the score is the inner product. With ``skip_self`` a query never finds the row whose
     ``id`` is its ``query_id``.
     """
     vectors = corpus.selectExpr("id", "vector")
     matcher = _Matcher.of(queries, vectors, k + skip_self, cosine)
-    most = BROADCAST_ROWS.of(queries.sparkSession)
-    batch = queries.limit(most + 1).toArrow()
+    queries, most_bytes = materialize(queries), BROADCAST_BYTES.of(queries.sparkSession)
+    n_queries, n_bytes = queries.selectExpr("count(*)", f"{_COMPONENT_BYTES} * sum(size(vector.weights))").first()
     fetched = corpus.selectExpr(*dict.fromkeys(["id", *fetch]))
-    if batch.num_rows <= most:
+    if n_queries <= BROADCAST_ROWS.of(queries.sparkSession) and (n_bytes or 0) <= most_bytes:
+        batch = queries.toArrow()
         hits = _ranked(_match_broadcast(batch, vectors, matcher), k, skip_self)
-        return F.broadcast(hits).join(fetched, "id") if fetch else hits
-    tiles = _in_tiles(_both_sides(queries, vectors).selectExpr("*", "0 AS cell"))
-    hits = _ranked(_match_tiles(tiles, matcher), k, skip_self)
+        if fetch and k * (n_queries * _HIT_BYTES + batch.select(matcher.query_columns).nbytes) <= most_bytes:
+            return F.broadcast(hits).join(fetched, "id")
+    else:
+        tiles = _in_tiles(_both_sides(queries, vectors).selectExpr("*", "0 AS cell"))
+        hits = _ranked(_match_tiles(tiles, matcher), k, skip_self)
     return lookup(materialize(hits), fetched, "id", "inner") if fetch else hits
 
 

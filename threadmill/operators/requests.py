@@ -35,6 +35,7 @@ def _custom_or(key: str, fallback: str) -> str:
 
 _CHAT_USER = f"coalesce(nullif(user_id, ''), {', '.join(map(_header, USER_HEADERS))}, '{DEFAULT_USER}')"
 _DIRECT_THREAD = _custom_or("thread_id", _CONVERSATION)
+_DIRECT_SESSION = _custom_or("session_id", f"coalesce({_CONVERSATION}, {_DIRECT_THREAD})")
 
 
 def normalize_submissions(requests: DataFrame) -> DataFrame:
@@ -65,25 +66,33 @@ def resolve_identities(requests: DataFrame) -> DataFrame:
         f"{_DIRECT_THREAD} AS thread_id",
         f"if({fresh}, {_FRESH_THREAD}, NULL) AS new_thread_id",
         f"{_DIRECT_USER} AS user_id",
-        f"{_custom_or('session_id', f'coalesce({_CONVERSATION}, {_DIRECT_THREAD})')} AS session_id",
+        f"{_DIRECT_SESSION} AS session_id",
         "coalesce(custom_inputs, map()) AS inputs",
     )
-    written_back = """map_filter(
-        map('thread_id', coalesce(thread_id, new_thread_id), 'user_id', user_id),
-        (k, v) -> k = 'thread_id' OR v <> '')"""
-    outputs = "map_concat(map_filter(inputs, (k, v) -> NOT map_contains_key(ids, k)), ids)"
-    return (
-        resolved.selectExpr("*", f"{written_back} AS ids")
-        .selectExpr("* EXCEPT (inputs, ids)", f"to_json({outputs}) AS custom_outputs")
-        .distinct()
+    outputs = custom_outputs("coalesce(thread_id, new_thread_id)")
+    return resolved.selectExpr("* EXCEPT (inputs)", f"{outputs} AS custom_outputs").distinct()
+
+
+def custom_outputs(thread_id: str) -> str:
+    """SQL for the map ``inputs`` as JSON, with the thread set, and with ``user_id`` set unless that is empty."""
+    ids = f"map_filter(map('thread_id', {thread_id}, 'user_id', user_id), (k, v) -> k = 'thread_id' OR v <> '')"
+    others = "map_filter(inputs, (k, v) -> k <> 'thread_id' AND (k <> 'user_id' OR nvl(user_id, '') = ''))"
+    return f"to_json(map_concat({others}, {ids}))"
+
+
+def lone_requests(rows: DataFrame, request_id: str, messages: str) -> DataFrame:
+    """Rows as requests without a user, each on a thread of its own; from SQL for their ids and messages."""
+    return rows.selectExpr(
+        f"{request_id} AS request_id", "current_timestamp() AS received_at", "string(NULL) AS user_id", f"{messages} AS messages"
     )
 
 
 def waiting_requests(requests: DataFrame) -> DataFrame:
     """The distinct requests of both channels in the one shape that agents take.
 
-    Returns ``request_id``, ``received_at``, ``user_id``, ``messages``, ``thread_id`` and ``new_thread``. A
-    request that names no thread, or an empty one, gets a fresh id and has ``new_thread`` set.
+    Returns ``request_id``, ``received_at``, ``user_id``, ``messages``, ``session_id``, the custom ``inputs``,
+    ``thread_id`` and ``new_thread``. A request that names no thread, or an empty one, gets a fresh id and has
+    ``new_thread`` set.
     """
     return (
         requests.selectExpr(
@@ -91,6 +100,8 @@ def waiting_requests(requests: DataFrame) -> DataFrame:
             "received_at",
             f"if(channel = 'chat', {_CHAT_USER}, {_DIRECT_USER}) AS user_id",
             "messages",
+            f"if(channel = 'chat', nullif(thread_id, ''), {_DIRECT_SESSION}) AS session_id",
+            "if(channel = 'chat' OR custom_inputs IS NULL, map(), custom_inputs) AS inputs",
             f"nullif(if(channel = 'chat', thread_id, {_DIRECT_THREAD}), '') AS named",
         )
         .dropDuplicates(["request_id"])

@@ -62,11 +62,11 @@ class Searcher(ABC):
         return per_distinct_question(questions, lambda queries: self.hits(queries, k, columns))
 
     def with_sources(self, questions: DataFrame, k: int = DOCUMENTS_PER_SEARCH, context: bool = True) -> DataFrame:
-        """Add ``source_ids``, the hits' ids in rank order, and ``context``, their texts on separate lines.
+        """Add the ``hits`` (id and score) in rank order, their ``source_ids``, and ``context``, a line per text.
 
-        Every row stays; both are empty without hits.
+        Every row stays; all three are empty without hits.
         """
-        gathered = {"source_ids": ("sort_array(collect_list(struct(hit_rank, id))).id", "array()")}
+        gathered = {"hits": ("sort_array(collect_list(struct(hit_rank, struct(id, score) AS hit))).hit", "array()")}
         if context:
             gathered["context"] = (joined_in_order("content", "hit_rank", "\n"), "''")
 
@@ -75,7 +75,8 @@ class Searcher(ABC):
             return hits.groupBy("query_id").agg(*(F.expr(f"{sql} AS {name}") for name, (sql, _) in gathered.items()))
 
         defaults = {name: F.expr(f"coalesce({name}, {empty})") for name, (_, empty) in gathered.items()}
-        return per_distinct_question(questions, find, "left").withColumns(defaults)
+        ids = F.col("hits.id")
+        return per_distinct_question(questions, find, "left").withColumns(defaults).withColumn("source_ids", ids)
 
 
 @dataclass(frozen=True)

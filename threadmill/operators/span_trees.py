@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators.lookup import lookup
 from threadmill.operators.traces import TOKENS
 from threadmill.session import GROUP_ROWS, materialize_counted, rare_rows, spread
 
@@ -85,18 +86,15 @@ def _by_joins(spans: DataFrame) -> DataFrame:
 
 
 def _doubled(chains: DataFrame) -> DataFrame:
-    upper = chains.selectExpr("request_id", "struct(chain, span_path, above, open) AS upper", "span_id AS above")
-    longer = (
-        chains.where("open")
-        .join(upper, ["request_id", "above"], "left")
-        .selectExpr(
-            "request_id",
-            "span_id",
-            "tokens",
-            "concat(nvl(upper.chain, array()), chain) AS chain",
-            "concat_ws('/', upper.span_path, span_path) AS span_path",
-            "if(upper IS NULL, above, upper.above) AS above",
-            "nvl(upper.open, false) AS open",
-        )
+    link = "struct(request_id, {} AS span_id) AS link"
+    upper = chains.selectExpr(link.format("span_id"), "struct(chain, span_path, above, open) AS upper")
+    longer = lookup(chains.where("open").selectExpr("*", link.format("above")), upper, "link").selectExpr(
+        "request_id",
+        "span_id",
+        "tokens",
+        "concat(nvl(upper.chain, array()), chain) AS chain",
+        "concat_ws('/', upper.span_path, span_path) AS span_path",
+        "if(upper IS NULL, above, upper.above) AS above",
+        "nvl(upper.open, false) AS open",
     )
     return longer.unionByName(chains.where("NOT open"))

@@ -15,7 +15,9 @@ from threadmill.functions.catalog import CatalogFunction, Parameter
 from threadmill.functions.strict_json import json_boolean, json_integer, json_number, json_string, with_json
 from threadmill.functions.text import sql_literal
 from threadmill.models.chat import ToolSpec
-from threadmill.operators.memory import MemoryStore, namespace_of, validate_saves, with_recall_reply
+from threadmill.operators.lookup import having_keys_of
+from threadmill.operators.memory import MEMORY_TEXT, MemoryStore, namespace_of, validate_saves, with_recall_reply
+from threadmill.operators.memory_replay import BEFORE_ALL, search_as_of
 from threadmill.operators.retrieval import Retriever, id_list
 from threadmill.sources.tables import DEFAULT_DATABASE
 
@@ -27,7 +29,8 @@ _ARGUMENT_TYPES = {
     "BOOLEAN": ("boolean", json_boolean),
 }
 _CONTEXT = ("call", "user_id", "called_at", "turn")
-_OUTCOME_TYPES = {"result": "DOUBLE", "output": "STRING", "error": "STRING"}
+HITS = "ARRAY<STRUCT<id: BIGINT, score: DOUBLE>>"
+OUTCOME_TYPES = {"result": "DOUBLE", "output": "STRING", "error": "STRING", "hits": HITS}
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,11 @@ class Tool:
     ``function`` is the name of a catalog function, and ``column`` says whether it gives the ``result`` (a
     number) or the ``output`` (text). ``run`` gets the tool's well-formed calls, with one column per parameter
     besides ``call``, ``user_id``, ``called_at`` and ``turn``, which is unique and orders the calls. It returns each
-    ``call`` with any of ``result``, ``output`` and ``error``. Tools that ``write`` run before the others.
+    ``call`` with any of ``result``, ``output``, ``error`` and the ``hits`` of a search. Tools that ``write`` run first.
 
-    Neither kind may raise on a bad value. :func:`python_tool` turns exceptions into error rows.
+    A SQL function that raises gives that call the error ``function_failed``. Spark can't catch what a registered
+    Python function raises, so one is refused unless it ``never_fails``; :func:`python_tool` has no such limit. A
+    step must not raise on a bad value.
     """
 
     name: str
@@ -49,6 +54,7 @@ class Tool:
     writes: bool = False
     function: str | None = None
     column: str = "output"
+    never_fails: bool = False
 
     def __post_init__(self) -> None:
         if (self.run is None) == (self.function is None):
@@ -58,6 +64,8 @@ class Tool:
                 raise ValueError(f"The type of {parameter.name} must be one of {', '.join(_ARGUMENT_TYPES)}.")
             if self.run and parameter.name in _CONTEXT:
                 raise ValueError(f"A model can't choose {parameter.name}; it comes from the request.")
+        if self.function and not self.never_fails and _runs_python(self):
+            raise ValueError(f"An exception in {self.function} would stop all calls; offer it through python_tool.")
 
     def spec(self) -> ToolSpec:
         """The description that a model gets."""
@@ -66,13 +74,18 @@ class Tool:
         return {"name": self.name, "description": self.description, "parameters": schema}
 
 
+def _runs_python(tool: Tool) -> bool:
+    arguments = ", ".join(f"CAST(id AS {parameter.sql_type})" for parameter in tool.parameters)
+    return "EvalPython" in SparkSession.active().sql(f"EXPLAIN SELECT {tool.function}({arguments}) FROM range(1)").first()[0]
+
+
 def with_arguments(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
     """Add one column per parameter from the JSON in ``arguments``; null where absent or of another type."""
     return _parse(calls, parameters).selectExpr("* EXCEPT (_members)", *_arguments(parameters))
 
 
 def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
-    """Run calls by ``name`` and add ``result``, ``output`` and ``error``. A call that can't run is an error row.
+    """Run calls by ``name`` and add the ``OUTCOME_TYPES`` columns. A call that can't run is an error row.
 
     Calls also have ``arguments``, ``user_id``, ``called_at`` and ``turn``. All functions share one pass over the
     calls, but every other tool reads them again, so they should be saved or materialized.
@@ -85,7 +98,7 @@ def dispatch(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
         _parse(calls, [parameter for tool in tools for parameter in tool.parameters])
         .where(f"NOT ({' OR '.join(['false', *for_a_step])})")
         .selectExpr("*", f"CASE {' '.join(checks)} WHEN true THEN 'unknown_tool' END AS error")
-        .selectExpr("call", "error", _function_calls(tools, "result"), _function_calls(tools, "output"))
+        .transform(_with_function_values, [tool for tool in tools if tool.function])
     ]
     for tool in steps:
         own = _parse(calls.where(f"name = {sql_literal(tool.name)}"), tool.parameters).where(_well_formed(tool))
@@ -101,13 +114,22 @@ def _well_formed(tool: Tool) -> str:
     return " AND ".join(f"{part} IS NOT NULL" for part in ["_members", *map(_member, tool.parameters)])
 
 
-def _function_calls(tools: Sequence[Tool], column: str) -> str:
-    branches = (
-        f"WHEN name = {sql_literal(tool.name)} THEN {tool.function}({', '.join(map(_member, tool.parameters))})"
+def _with_function_values(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """Call the functions. A value is carried as marked text, so that null can stand for a failure."""
+    branches = " ".join(
+        f"WHEN name = {sql_literal(tool.name)} THEN string({tool.function}({', '.join(map(_member, tool.parameters))}))"
         for tool in tools
-        if tool.function and tool.column == column
     )
-    return f"CASE WHEN error IS NOT NULL THEN NULL {' '.join(branches)} END AS {column}"
+    # try_to_binary is null if anything within it raises, which makes it SQL's only general try.
+    marked = f"string(try_to_binary(concat_ws('=', '', CASE WHEN error IS NOT NULL THEN NULL {branches} END), 'utf-8'))"
+    is_number = F.col("name").isin([tool.name for tool in tools if tool.column == "result"])
+    value = F.expr("substr(nullif(marked, ''), 2)")
+    return calls.selectExpr("call", "name", "error", f"{marked} AS marked").select(
+        "call",
+        F.expr("if(marked IS NULL, 'function_failed', error) AS error"),
+        F.when(is_number, value.try_cast("double")).alias("result"),
+        F.when(~is_number, value).alias("output"),
+    )
 
 
 def _parse(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
@@ -122,9 +144,7 @@ def _member(parameter: Parameter) -> str:
 
 def _as_outcome(rows: DataFrame) -> DataFrame:
     given = rows.columns
-    columns = (
-        f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _OUTCOME_TYPES.items()
-    )
+    columns = (f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in OUTCOME_TYPES.items())
     return rows.selectExpr("call.*", *columns)
 
 
@@ -156,8 +176,12 @@ def python_tool(name: str, description: str, parameters: Sequence[Parameter], bo
     return Tool(name, description, tuple(parameters), run)
 
 
-SEARCH_TOOL = "search_documentation"
+SEARCH_TOOL, SAVE_TOOL, RECALL_TOOL = "search_documentation", "save_user_memory", "get_user_memory"
 SEARCH_PARAMETERS = (Parameter("query", "STRING", "What to look for"),)
+_SAVE_PARAMETERS = (
+    Parameter("memory_key", "STRING", "A short name for the fact; saving under it again replaces the fact"),
+    Parameter("memory_data_json", "STRING", "The fact, as the text of a JSON object"),
+)
 
 
 def search_tool(retriever: Retriever, ids_only: bool = False) -> Tool:
@@ -165,30 +189,56 @@ def search_tool(retriever: Retriever, ids_only: bool = False) -> Tool:
 
     def run(calls: DataFrame) -> DataFrame:
         found = retriever.with_sources(calls.withColumnRenamed("query", "question"), context=not ids_only)
-        return found.selectExpr("call", f"{id_list('source_ids') if ids_only else 'context'} AS output")
+        return found.selectExpr("call", "hits", f"{id_list('source_ids') if ids_only else 'context'} AS output")
 
     return Tool(SEARCH_TOOL, "Finds the knowledge base articles closest to a question.", SEARCH_PARAMETERS, run)
 
 
-def memory_tools(store: MemoryStore) -> list[Tool]:
-    """The tools that save to and recall from the calling user's long-term memory."""
+def saves_among(calls: DataFrame, store: MemoryStore) -> DataFrame:
+    """The calls that save to memory, validated and ready for ``store.put``."""
+    return _validated(with_arguments(calls.where(f"name = '{SAVE_TOOL}'"), _SAVE_PARAMETERS), store)
+
+
+def memory_tools(store: MemoryStore, writer: str = "tools", all_saves: DataFrame | None = None) -> list[Tool]:
+    """The tools that save to and recall from the calling user's long-term memory.
+
+    Saves are put into the store under the name ``writer``, before any recall that is dispatched with them. Given
+    ``all_saves`` of an agent's run, a recall sees instead the store and those saves up to its own round, and it is
+    left to the caller to put them.
+    """
 
     def save(calls: DataFrame) -> DataFrame:
-        writes = calls.withColumnsRenamed({"memory_data_json": "value_json", "called_at": "updated_at"})
-        saves = validate_saves(writes, store.rewrite_dots)
-        store.put(saves)
+        saves = _validated(calls, store)
+        if all_saves is None:
+            store.put(saves, writer)
         return saves.withColumnRenamed("message", "output")
 
     def recall(calls: DataFrame) -> DataFrame:
         namespace = namespace_of("user_id", store.rewrite_dots)
-        searches = calls.selectExpr("call", "turn AS query_id", f"{namespace} AS namespace", "query")
-        return with_recall_reply(searches, store.search(searches)).withColumnRenamed("reply", "output")
+        searches = calls.selectExpr("call", "turn", "turn AS query_id", f"{namespace} AS namespace", "query")
+        hits = store.search(searches) if all_saves is None else _search_in_turn(searches, all_saves, store)
+        return with_recall_reply(searches, hits).withColumnRenamed("reply", "output")
 
-    fact = (
-        Parameter("memory_key", "STRING", "A short name for the fact; saving under it again replaces the fact"),
-        Parameter("memory_data_json", "STRING", "The fact, as the text of a JSON object"),
-    )
     return [
-        Tool("save_user_memory", "Remembers a fact about the user for later conversations.", fact, save, writes=True),
-        Tool("get_user_memory", "Recalls what is remembered about the user on a topic.", SEARCH_PARAMETERS, recall),
+        Tool(SAVE_TOOL, "Remembers a fact about the user for later conversations.", _SAVE_PARAMETERS, save, writes=True),
+        Tool(RECALL_TOOL, "Recalls what is remembered about the user on a topic.", SEARCH_PARAMETERS, recall),
     ]
+
+
+def _validated(calls: DataFrame, store: MemoryStore) -> DataFrame:
+    writes = calls.withColumnsRenamed({"memory_data_json": "value_json", "called_at": "updated_at"})
+    return validate_saves(writes, store.rewrite_dots)
+
+
+def _search_in_turn(searches: DataFrame, saves: DataFrame, store: MemoryStore) -> DataFrame:
+    """Search memory as it stands at the end of each search's round. A turn is time, request, round and call."""
+    order = ["received", "request", "round", "place"]
+
+    def placed(*values: str) -> list[str]:
+        return [f"{value} AS {name}" for value, name in zip(values, order)]
+
+    memory, moment = ("namespace", "memory_key", "value_json", f"{MEMORY_TEXT} AS text"), ("turn[0]", "turn[1]", "turn[2]")
+    stored = store.memories().selectExpr(*memory, *placed(*[BEFORE_ALL] * len(order)))
+    written = saves.where("status = 'saved'").selectExpr(*memory, *placed(*moment, "turn[3]"))
+    asked = searches.selectExpr("namespace", "query_id", "query AS text", *placed(*moment, f"turn[3] + {2**31}"))
+    return search_as_of(asked, having_keys_of(stored.union(written), searches, "namespace"), order, store.embedder)

@@ -17,9 +17,8 @@ from threadmill.operators.checkpoints import CheckpointTable
 from threadmill.operators.inference import ReplyTable
 from threadmill.operators.memory import MemoryStore
 from threadmill.operators.requests import waiting_requests
-from threadmill.operators.retrieval import Retriever
 from threadmill.operators.tools import Tool, dispatch, function_tool, memory_tools, search_tool, with_arguments
-from threadmill.plans.indexing import articles
+from threadmill.plans.indexing import article_retriever
 from threadmill.session import materialize, new_folder, together
 from threadmill.sources.tables import read_table, register_table, stream_table
 from threadmill.streaming.answers import reply_to_requests
@@ -59,17 +58,25 @@ def weather_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tool_dispatch(
-    spark: SparkSession, data_dir: str, extra_tools: Sequence[Tool] = (), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    extra_tools: Sequence[Tool] = (),
+    folder: str | None = None,
+    index_folder: str | None = None,
 ) -> DataFrame:
-    """Run every tool call that a logged thread is waiting for. Saves go to the memory store in ``folder``."""
+    """Run every tool call that a logged thread is waiting for.
+
+    Saves go to the memory store in ``folder``, and searches to the index in ``index_folder`` if that is given.
+    """
     store = MemoryStore(spark, folder or new_folder(spark, "memory"))
     calls, functions, memory = together(
         spark,
         lambda: materialize(threads.pending_calls(read_table(spark, data_dir, "thread_messages"))),
         lambda: function_tools(spark, data_dir),
-        lambda: memory_tools(store.merge_log(read_table(spark, data_dir, "memory_calls"))),
+        lambda: memory_tools(store.merge_log(read_table(spark, data_dir, "memory_calls")), "dispatch"),
     )
-    tools = [*functions, search_tool(Retriever.over(articles(spark, data_dir)), ids_only=True), *memory, *extra_tools]
+    search = search_tool(article_retriever(spark, data_dir, index_folder), ids_only=True)
+    tools = [*functions, search, *memory, *extra_tools]
     return dispatch(calls, tools).selectExpr("thread_id", "call_index", "call_id", "name", "result", "output", "error")
 
 
@@ -132,3 +139,21 @@ def assistant_for(spark: SparkSession, data_dir: str, folder: str | None = None,
 def assistant_batch(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: object) -> DataFrame:
     """Run the full assistant over all waiting requests; one row per request with its tools and its answer."""
     return assistant_for(spark, data_dir, folder, **settings).run().answers().drop("error")
+
+
+def assistant_items(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: object) -> DataFrame:
+    """Run the full assistant; one row per tool call, tool result and formatted answer that a client gets."""
+    return assistant_for(spark, data_dir, folder, **settings).run().items()
+
+
+def assistant_responses(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: object) -> DataFrame:
+    """Run the full assistant; each client's response, with the custom outputs by which it continues its thread."""
+    return assistant_for(spark, data_dir, folder, **settings).run().responses()
+
+
+def assistant_traces(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: object) -> DataFrame:
+    """Run the full assistant; each request's tree of model calls, tool calls and fetched articles, by session."""
+    spans = assistant_for(spark, data_dir, folder, **settings).run().spans()
+    return spans.select(
+        "request_id", "span_index", "parent_index", "session_id", "span_type", "tool", "n_input", "article_id", "score"
+    )

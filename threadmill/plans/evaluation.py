@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.functions.text import UNSAFE_WORDS
 from threadmill.operators import evaluation, judges
 from threadmill.operators.evaluation import LEXICAL_SCORERS, Predictor, Scorer, UnsafeWords, WordOverlap
-from threadmill.operators.retrieval import Retriever
-from threadmill.plans.indexing import articles
+from threadmill.plans.indexing import article_retriever
 from threadmill.session import materialize, new_folder
 from threadmill.sources.saved import save_report
 from threadmill.sources.tables import read_table
 
 
-def _verdicts(spark: SparkSession, data_dir: str, agent: Predictor | None, scorers: Sequence[Scorer]) -> DataFrame:
-    agent = agent or evaluation.best_article_predictor(Retriever.over(articles(spark, data_dir)))
+def _verdicts(
+    spark: SparkSession, data_dir: str, agent: Predictor | None, scorers: Sequence[Scorer], index_folder: str | None
+) -> DataFrame:
+    agent = agent or evaluation.best_article_predictor(article_retriever(spark, data_dir, index_folder))
     return evaluation.evaluate(read_table(spark, data_dir, "eval_cases"), agent, scorers)
 
 
@@ -35,17 +36,22 @@ def agent_evaluation(
     agent: Predictor | None = None,
     scorers: Sequence[Scorer] = LEXICAL_SCORERS,
     folder: str | None = None,
+    index_folder: str | None = None,
 ) -> DataFrame:
     """Score an agent's answer to every evaluation case. The default agent answers with the best article."""
-    verdicts = save_evaluation(_verdicts(spark, data_dir, agent, scorers), folder)
+    verdicts = save_evaluation(_verdicts(spark, data_dir, agent, scorers, index_folder), folder)
     return verdicts.selectExpr("case_id", "scorer", "answer", "score", "passed", "error")
 
 
 def eval_summary(
-    spark: SparkSession, data_dir: str, agent: Predictor | None = None, scorers: Sequence[Scorer] = LEXICAL_SCORERS
+    spark: SparkSession,
+    data_dir: str,
+    agent: Predictor | None = None,
+    scorers: Sequence[Scorer] = LEXICAL_SCORERS,
+    index_folder: str | None = None,
 ) -> DataFrame:
     """Evaluate an agent, and roll the verdicts up per scorer."""
-    return evaluation.summarize_verdicts(_verdicts(spark, data_dir, agent, scorers))
+    return evaluation.summarize_verdicts(_verdicts(spark, data_dir, agent, scorers, index_folder))
 
 
 def logged_answer_scores(

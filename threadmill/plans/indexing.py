@@ -10,8 +10,9 @@ from threadmill.functions.text import words
 from threadmill.functions.vectors import all_components, entries_text, norm_sq
 from threadmill.models.embedders import DEFAULT_EMBEDDER, Embedder, HashingEmbedder
 from threadmill.operators import documents
-from threadmill.operators.cells import fit_cells
+from threadmill.operators.cells import CENTRES, fit_cells
 from threadmill.operators.index import VectorIndex
+from threadmill.operators.retrieval import Retriever
 from threadmill.session import new_folder, spread
 from threadmill.sources.saved import SavedLog
 from threadmill.sources.tables import DEFAULT_DATABASE, read_table, replace_table, stream_table
@@ -38,6 +39,16 @@ def article_index(
     return index if index.exists() else index.build(articles(spark, data_dir))
 
 
+def current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The knowledge base after all of its changes."""
+    return documents.after_changes(articles(spark, data_dir), article_changes(spark, data_dir))
+
+
+def article_retriever(spark: SparkSession, data_dir: str, folder: str | None = None) -> Retriever:
+    """Searches the index saved in ``folder`` as it stands. Without one, the export is embedded as it is scanned."""
+    return article_index(spark, data_dir, folder).retriever() if folder else Retriever.over(articles(spark, data_dir))
+
+
 def _listing(index: VectorIndex, *columns: str) -> DataFrame:
     """The saved index with each vector's squared length and, for hashed vectors, its entries as text."""
     return index.entries().selectExpr(
@@ -121,7 +132,7 @@ def index_cells(spark: SparkSession, data_dir: str, folder: str | None = None, m
     index = article_index(spark, data_dir, folder)
     vectors = index.entries().where("size(vector.weights) > 0").selectExpr("id", "vector")
     cells = fit_cells(vectors, index.embedder.width, min(math.isqrt(vectors.count()), max_cells))
-    centres = SavedLog(spark, f"{index.path}/centres", "cell INT, centre ARRAY<DOUBLE>, mean ARRAY<DOUBLE>")
+    centres = SavedLog(spark, f"{index.path}/centres", CENTRES)
     centres.replace(cells.as_table(spark))
     members = SavedLog(spark, f"{index.path}/cells", "id BIGINT, cell INT, distance_sq DOUBLE")
     return members.replace(cells.assign(vectors)).withColumnRenamed("id", "article_id")

@@ -9,6 +9,7 @@ from threadmill.models.chat import ChatModel
 from threadmill.models.standins import ECHO_MODEL
 from threadmill.operators import polling, responses
 from threadmill.session import new_folder, spread
+from threadmill.sources.saved import save_report
 from threadmill.sources.tables import read_table, stream_table
 from threadmill.streaming.answers import AnswerAssembler
 from threadmill.streaming.monitors import track_outcomes
@@ -76,6 +77,9 @@ def query_outcome_stream(spark: SparkSession, data_dir: str, folder: str | None
     return track_outcomes(stream_table(spark, data_dir, "poll_log"), folder or new_folder(spark, "outcomes"))
 
 
-def data_agent_answers(spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MODEL) -> DataFrame:
-    """The analyst agent's formatted answer to every finished data question."""
-    return polling.analyst_answers(read_table(spark, data_dir, "poll_log"), model).drop("error")
+def data_agent_answers(
+    spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MODEL, folder: str | None = None
+) -> DataFrame:
+    """The analyst agent's formatted answer to every finished data question, saved with the model's ``error``."""
+    answers = polling.analyst_answers(read_table(spark, data_dir, "poll_log"), model)
+    return save_report(answers, f"{folder or new_folder(spark, 'analyst')}/answers").drop("error")

@@ -10,14 +10,14 @@ from threadmill.functions.vectors import dense_vector, is_usable
 from threadmill.models.chat import ChatModel
 from threadmill.models.standins import EchoModel
 from threadmill.operators import retrieval
-from threadmill.operators.approximate import DEFAULT_RECALL, CentreCells, PostingLists, approximate_nearest
+from threadmill.operators.approximate import DEFAULT_EFFORT, CentreCells, Effort, PostingLists, approximate_nearest
 from threadmill.operators.judges import held_out
 from threadmill.operators.learned_retrieval import LearnedRetriever
 from threadmill.operators.nearest import nearest
 from threadmill.operators.retrieval import DOCUMENTS_PER_SEARCH, RAG_TEMPLATE, Retriever, id_list
 from threadmill.operators.threads import logged_calls
 from threadmill.operators.tools import SEARCH_PARAMETERS, SEARCH_TOOL, with_arguments
-from threadmill.plans.indexing import article_changes, article_index, articles
+from threadmill.plans.indexing import article_changes, article_index, article_retriever, articles, current_articles
 from threadmill.session import materialize, new_folder, spread, together
 from threadmill.sources.saved import save_report
 from threadmill.sources.tables import read_table
@@ -53,22 +53,43 @@ def similarity_search(
     k: int = DOCUMENTS_PER_SEARCH,
     folder: str | None = None,
 ) -> DataFrame:
-    """The articles closest to one text. Refused unless the saved index matches the exported articles."""
-    retriever = article_index(spark, data_dir, folder).retriever(source=articles(spark, data_dir))
-    return retriever.search_text(query, k, columns).selectExpr("hit_rank", "id AS article_id", *columns, "score")
+    """The articles closest to one text. Refused unless the index matches the export or, once synced, all changes."""
+    index = article_index(spark, data_dir, folder)
+    source = current_articles if folder and index.is_synced() else articles
+    hits = index.retriever(source(spark, data_dir)).search_text(query, k, columns)
+    return hits.selectExpr("hit_rank", "id AS article_id", *columns, "score")
+
+
+def synced_index_search(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DOCUMENTS_PER_SEARCH,
+    columns: Sequence[str] = ("content", "commit_version"),
+    folder: str | None = None,
+) -> DataFrame:
+    """Bring the saved index up to date with the change feed, check it, and search it for every evaluation question."""
+    index = article_index(spark, data_dir, folder).sync(article_changes(spark, data_dir))
+    hits = index.retriever(current_articles(spark, data_dir)).search(_questions(spark, data_dir), k, columns)
+    return hits.selectExpr("case_id", "hit_rank", "id AS article_id", "score", *columns)
 
 
 def retrieve_topk(
-    spark: SparkSession, data_dir: str, k: int = DOCUMENTS_PER_SEARCH, columns: Sequence[str] = ("content",)
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DOCUMENTS_PER_SEARCH,
+    columns: Sequence[str] = ("content",),
+    folder: str | None = None,
 ) -> DataFrame:
-    """Exactly the nearest articles for every question of the evaluation set."""
-    hits = Retriever.over(articles(spark, data_dir)).search(_questions(spark, data_dir), k, columns)
+    """Exactly the nearest articles for every question of the evaluation set, from the index in ``folder`` if given."""
+    hits = article_retriever(spark, data_dir, folder).search(_questions(spark, data_dir), k, columns)
     return hits.selectExpr("case_id", "hit_rank", "id AS article_id", "score", *columns)
 
 
-def search_calls_topk(spark: SparkSession, data_dir: str, k: int = DOCUMENTS_PER_SEARCH) -> DataFrame:
-    """Exactly the nearest articles for every documentation search in the message log."""
-    hits = Retriever.over(articles(spark, data_dir)).search(_logged_searches(spark, data_dir), k)
+def search_calls_topk(
+    spark: SparkSession, data_dir: str, k: int = DOCUMENTS_PER_SEARCH, folder: str | None = None
+) -> DataFrame:
+    """Exactly the nearest articles for every logged documentation search, from the index in ``folder`` if given."""
+    hits = article_retriever(spark, data_dir, folder).search(_logged_searches(spark, data_dir), k)
     return hits.selectExpr(*_SEARCH_HIT)
 
 
@@ -76,10 +97,13 @@ def search_calls_approx(
     spark: SparkSession,
     data_dir: str,
     k: int = DOCUMENTS_PER_SEARCH,
-    recall: float = DEFAULT_RECALL,
+    effort: Effort = DEFAULT_EFFORT,
     folder: str | None = None,
 ) -> DataFrame:
-    """Near articles for every logged search, from posting lists that are saved with the index for later batches."""
+    """Near articles for every logged search, from posting lists that are saved with the index for later batches.
+
+    ``effort`` is how far down each list a search goes, or the recall from which to work that out once.
+    """
     index = article_index(spark, data_dir, folder)
     retriever = index.retriever()
     lists = PostingLists(retriever.entries, f"{index.path}/postings/{index.version()}")
@@ -87,7 +111,7 @@ def search_calls_approx(
         lists.build()
 
     def find(questions: DataFrame) -> DataFrame:
-        return approximate_nearest(retriever.embed(questions), lists, k, recall=recall)
+        return approximate_nearest(retriever.embed(questions), lists, k, effort)
 
     return retrieval.per_distinct_question(_logged_searches(spark, data_dir), find).selectExpr(*_SEARCH_HIT)
 
@@ -99,20 +123,30 @@ def dense_topk(spark: SparkSession, data_dir: str, k: int = 3, width: int = 64)
 
 
 def dense_topk_approx(
-    spark: SparkSession, data_dir: str, k: int = 3, width: int = 64, recall: float = DEFAULT_RECALL
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 3,
+    width: int = 64,
+    effort: Effort = DEFAULT_EFFORT,
+    n_cells: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Near other vectors of every dense embedding. A lower ``recall`` makes each visit fewer cells."""
+    """Near other vectors of every dense embedding, from ``n_cells`` cells whose centres are kept in ``folder``.
+
+    ``effort`` is how many cells a vector visits, or the recall from which to work that out once.
+    """
     vectors = dense_vectors(spark, data_dir, width)
-    queries = spread(vectors).withColumnRenamed("id", "query_id")
-    hits = approximate_nearest(queries, CentreCells(vectors, width), k, recall=recall, skip_self=True)
+    cells = CentreCells(vectors, width, folder or new_folder(spark, "cells"), n_cells)
+    hits = approximate_nearest(spread(vectors).withColumnRenamed("id", "query_id"), cells, k, effort, skip_self=True)
     return hits.selectExpr(*_DENSE_HIT)
 
 
-def rag_prompt(spark: SparkSession, data_dir: str, template: str = RAG_TEMPLATE) -> DataFrame:
-    """The filled prompt of every question, for a model that runs elsewhere."""
-    prompts = retrieval.with_rag_prompt(
-        _questions(spark, data_dir), Retriever.over(articles(spark, data_dir)), template
-    )
+def rag_prompt(
+    spark: SparkSession, data_dir: str, template: str = RAG_TEMPLATE, folder: str | None = None
+) -> DataFrame:
+    """The filled prompt of every question, for a model that runs elsewhere; from the index in ``folder`` if given."""
+    retriever = article_retriever(spark, data_dir, folder)
+    prompts = retrieval.with_rag_prompt(_questions(spark, data_dir), retriever, template)
     return prompts.selectExpr("case_id", f"{id_list('source_ids')} AS source_ids", "prompt_text AS prompt")
 
 
@@ -123,16 +157,22 @@ def rag_answer(
     template: str = RAG_TEMPLATE,
     folder: str | None = None,
 ) -> DataFrame:
-    """Answer every question from the saved index: retrieve, fill the prompt, call the model, extract its text."""
-    retriever = article_index(spark, data_dir, folder).retriever()
-    answers = retrieval.answer_from_documents(_questions(spark, data_dir), retriever, model, template)
-    return answers.selectExpr("case_id", f"{id_list('source_ids')} AS source_ids", "context", "answer")
+    """Answer every question from the saved index: retrieve, fill the prompt, call the model, extract its text.
+
+    The answers are saved beside the index, with the model's ``error`` wherever one is missing.
+    """
+    index = article_index(spark, data_dir, folder)
+    answers = retrieval.answer_from_documents(_questions(spark, data_dir), index.retriever(), model, template)
+    answers = answers.selectExpr("case_id", f"{id_list('source_ids')} AS source_ids", "context", "answer", "error")
+    return save_report(answers, f"{index.path}/answers").drop("error")
 
 
-def retrieval_quality(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = (1, 3, 10)) -> DataFrame:
-    """How often retrieval finds the article that was labelled as helpful."""
+def retrieval_quality(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = (1, 3, 10), folder: str | None = None
+) -> DataFrame:
+    """How often retrieval finds the article that was labelled as helpful; in the index in ``folder`` if given."""
     labelled = _questions(spark, data_dir).where("helpful_article_id IS NOT NULL")
-    hits = Retriever.over(articles(spark, data_dir)).search(labelled, max(cutoffs))
+    hits = article_retriever(spark, data_dir, folder).search(labelled, max(cutoffs))
     return retrieval.hit_rates(labelled, hits, cutoffs)
 
 
