@@ -9,7 +9,7 @@ from tests.support.compare import assert_rows
 from threadmill.__main__ import main
 from threadmill.plans import indexing, sales
 from threadmill.session import new_folder, shared_folder
-from threadmill.sources.saved import SavedTable
+from threadmill.sources.saved import SavedLog, SavedTable
 
 
 @pytest.fixture
@@ -45,6 +45,24 @@ def test_many_writes_are_merged_and_rewrite_only_a_table_that_they_rival(spark,
     assert_rows(table.read().groupBy("value").count(), [("old", n_rows - 4), *((str(n), 1) for n in range(4))])
 
 
+def test_a_log_keeps_its_rows_in_few_folders(spark, tmp_path):
+    log = SavedLog(spark, tmp_path, "id BIGINT, value STRING", max_parts=2)
+    log.append(values(spark, (0, 100_000), "'old'"))
+    for _ in range(7):
+        log.append(values(spark, (0, 1), "'new'"))
+        assert len(log.live_folders()) <= 3
+    reopened = SavedLog(spark, tmp_path, "id BIGINT, value STRING")
+    assert_rows(reopened.read().groupBy("value").count(), [("old", 100_000), ("new", 7)])
+
+
+def test_a_lookup_of_few_keys_reads_little_of_a_large_table(spark, table):
+    table.upsert(spark.range(0, 400_000, numPartitions=4).selectExpr("id * 7919 % 400000 AS id", "md5(string(id)) AS value"))
+    found = table.matching(spark.range(1234, 1235))
+    assert len(found.collect()) == 1
+    scans = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    assert 0 < scans.head().metrics().apply("numOutputRows").value() < 8_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(values(spark, (0, 1), "'a'"))
     with pytest.raises(Exception, match="lost"):
@@ -62,6 +80,9 @@ def test_rows_are_saved_under_the_declared_types(spark, table):
 def test_a_load_wholly_replaces_its_table_and_sets_rejects_aside(spark, odd, sample):
     indexing.documents_load(spark, sample.folder, "loads.documents")
     loaded = indexing.documents_load(spark, odd.folder, "loads.documents")
+    folder = Path(loaded.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.is_relative_to(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    assert len(list(folder.glob("*.parquet"))) == len(loaded.inputFiles())
     articles = odd.distinct("kb_articles", "article_id")
     assert loaded.count() == spark.table("loads.documents").count() == sum(
         row["content"] is not None for row in articles

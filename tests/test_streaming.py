@@ -9,6 +9,7 @@ from tests.support.probes import Recorder, stopped_at_write
 from tests.support.tables import Tables
 from tests.test_job_results import expected_rows
 from threadmill.plans import agents, indexing, memory, responses, threads, traces
+from threadmill.sources.saved import SavedLog
 from threadmill.sources.tables import stream_table
 from threadmill.streaming.answers import AnswerAssembler
 from threadmill.streaming.monitors import track_usage
@@ -51,12 +52,14 @@ def test_a_redelivered_request_costs_no_model_call(spark, odd, tmp_path):
     assert replies.count() == 20
 
 
-def test_waiting_lines_survive_compaction(spark, odd, tmp_path):
+def test_waiting_lines_survive_compaction_and_folders_stay_few(spark, odd, tmp_path):
     inbox, lines = Tables.write(tmp_path / "inbox"), odd.rows("response_lines")
-    assembler = AnswerAssembler(spark, tmp_path / "state")
-    for part in (lines[::2], lines[1::2]):
+    assembler = AnswerAssembler(spark, tmp_path / "state", max_parts=1)
+    for part in (lines[::3], lines[1::3], lines[2::3]):
         inbox.deliver("response_lines", part)
-        assembler.follow(stream_table(spark, inbox.folder, "response_lines")).compact()
+        assembler.follow(stream_table(spark, inbox.folder, "response_lines"))
+        for name in ("answers", "waiting"):
+            assert len(SavedLog(spark, tmp_path / "state" / name, "request_id BIGINT").live_folders()) <= 2
     assert_rows(assembler.requests(), brute_force.chat_answer_stream(odd))
 
 

@@ -11,11 +11,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.session import estimated_bytes
+from threadmill.functions.text import sql_literal
+from threadmill.session import BROADCAST_ROWS, estimated_bytes, is_small
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +24,19 @@ log = logging.getLogger(__name__)
 _FULL, _PART, _MERGED = "full", "part", "merged"
 # Changes are merged among themselves until they reach this share of the table; then it is rewritten.
 _REWRITE_SHARE = 0.25
+_PAGE_ROWS = 1_024
+MAX_PARTS = 24
 
 
 class SavedLog:
-    """A table that only grows."""
+    """A table that only grows. Beyond ``max_parts`` folders of additions, those are merged."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_parts: int = MAX_PARTS):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self._max_parts = max_parts
+        self._live: list[str] = []
 
     def exists(self) -> bool:
         return bool(self.live_folders())
@@ -39,7 +44,7 @@ class SavedLog:
     def version(self) -> int:
         """How many writes the table has had."""
         live = self.live_folders()
-        return int(live[-1].rpartition("/")[2].partition("-")[0]) if live else 0
+        return _number(live[-1]) if live else 0
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
@@ -53,7 +58,14 @@ class SavedLog:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, all or none, and return them as saved."""
-        return self._write(rows, _PART)
+        saved = self._write(rows, _PART if self.exists() else _FULL)
+        base, *parts = self.live_folders()
+        if len(parts) > self._max_parts:
+            if estimated_bytes(self._scan(parts)) < _REWRITE_SHARE * estimated_bytes(self._scan([base])):
+                self._write(self._merged(parts), _MERGED)
+            else:
+                self.compact()
+        return saved
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as saved."""
@@ -64,26 +76,38 @@ class SavedLog:
         self.replace(self.read())
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first. All others may be archived."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        live = []
-        for name in sorted((marker.getPath().getParent().getName() for marker in markers), reverse=True):
-            if name.endswith(_FULL) or not (live and live[-1].endswith(_MERGED)):
-                live.append(f"{self.path}/{name}")
-            if name.endswith(_FULL):
-                break
-        return live[::-1]
+        """The folders that make up the table, oldest first. All others may be archived.
+
+        Only the first call lists the table's past; later ones just look for the next number.
+        """
+        live = self._live
+        while names := self._finished(f"{_number(live[-1]) + 1:010d}-*" if live else "*"):
+            for name in names:
+                kept = {_FULL: 0, _MERGED: 1}.get(name.rpartition("-")[2])
+                live = [*live[:kept], f"{self.path}/{name}"]
+        self._live = live
+        return live
+
+    def _finished(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}/_SUCCESS")
+        markers = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{self.schema.simpleString()}>)) LIMIT 0")
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{self.path}/{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        writer = rows.selectExpr(*typed).write
+        writer = self._writer(rows.selectExpr(*typed))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self._scan([folder])
 
@@ -92,37 +116,37 @@ class SavedTable(SavedLog):
     """A table with one row per key, where a later write replaces an earlier one. Keys are never null.
 
     An upsert writes only the changed rows. Readers lay them over the oldest folder, which is scanned
-    without a shuffle for as long as the changes are few. Beyond ``max_parts`` folders of changes, those are merged.
+    without a shuffle for as long as the changes are few. Every file is sorted by key and has small pages, so
+    that Parquet's page index lets a lookup of a few keys skip nearly all of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 32):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = MAX_PARTS):
+        super().__init__(spark, path, schema, max_parts)
         self.keys = list(keys)
-        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         folders = self.live_folders()
         base, parts = self._scan(folders[:1]), folders[1:]
         if not parts:
             return base
-        return self._newest(parts).unionByName(base.join(self._scan(parts), self.keys, "left_anti"))
+        return self._merged(parts).unionByName(base.join(self._scan(parts), self.keys, "left_anti"))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The saved rows whose keys occur in ``wanted``."""
-        return self.read().join(wanted.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
+        """The saved rows whose keys occur in ``wanted``. If those prove few, they are pushed into the scan."""
+        rows, keys = self.read(), wanted.selectExpr(*self.keys).distinct()
+        if not is_small(self._scan(self.live_folders())):
+            few = keys.limit(BROADCAST_ROWS.of(self.spark) + 1).toArrow()
+            if len(few) <= BROADCAST_ROWS.of(self.spark):
+                keys = self.spark.createDataFrame(few)
+                for key in self.keys:
+                    rows = rows.where(_is_among(key, few[key].drop_null().unique().to_pylist()))
+        return rows.join(keys, self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, of which there is at most one per key, and return them as saved."""
-        saved = self.append(rows) if self.exists() else self.replace(rows)
-        base, *parts = self.live_folders()
-        if len(parts) > self._max_parts:
-            if estimated_bytes(self._scan(parts)) < _REWRITE_SHARE * estimated_bytes(self._scan([base])):
-                self._write(self._newest(parts), _MERGED)
-            else:
-                self.compact()
-        return saved
+        return self.append(rows)
 
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
         """Each key's row from the last of the folders that has it."""
         rows = self._scan(folders)
         if len(folders) == 1:
@@ -130,6 +154,20 @@ class SavedTable(SavedLog):
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _metadata.file_path DESC)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def _is_among(key: str, values: Sequence[object]) -> str:
+    """SQL for a test of a string or integer key. Keys of other types aren't narrowed down."""
+    if not values or not isinstance(values[0], str | int):
+        return str(bool(values))
+    return f"{key} IN ({', '.join(sql_literal(value) if isinstance(value, str) else str(value) for value in values)})"
+
 
 def save_report(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as the newest version of the report under ``path``, and return them as saved."""

@@ -12,6 +12,7 @@ SCHEMAS = {
     "sales_raw": """
         order_date STRING, product STRING, category STRING, country STRING, quantity INT, unit_price DOUBLE,
         sales_rep STRING""",
+    "sales_questions": "question_id BIGINT, question STRING",
     "city_weather": "city STRING, temp_f INT, sky STRING, humidity INT",
     "eval_cases": f"""
         case_id BIGINT, inputs STRUCT<input: {CHAT_TURNS}>, expected_response STRING, helpful_article_id BIGINT""",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.text import sql_literal
-from threadmill.session import new_folder
 from threadmill.sources.schemas import SCHEMAS
 
 DEFAULT_DATABASE = "threadmill"
@@ -44,21 +44,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def ensure_database(spark: SparkSession, qualified_name: str) -> None:
-    """Create the database of a table or function name if the name has one and it is missing."""
+    """Create the database of a table or function name, in the warehouse, if the name has one and it is missing.
+
+    It gets a folder of its own, since a catalog that was lost with its session may have left one behind.
+    """
     database = qualified_name.rpartition(".")[0]
     if database and not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(new_folder(spark, 'database'))}")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}-{uuid.uuid4().hex[:12]}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(folder)}")
 
 
 def replace_table(rows: DataFrame, name: str) -> DataFrame:
-    """Create or wholly replace a named table, and read it back by name.
+    """Create or wholly replace a managed table, and read it back by name.
 
-    The rows go to a new folder first, so the old table serves until they are complete.
+    A table with the same columns is overwritten in place, so its name is never absent.
     """
     spark = rows.sparkSession
     ensure_database(spark, name)
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
+        rows.write.insertInto(name, overwrite=True)
+    else:
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite")
     return spark.table(name)

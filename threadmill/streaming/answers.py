@@ -10,22 +10,25 @@ from threadmill.operators.inference import with_reply
 from threadmill.operators.lookup import having_keys_of, lookup
 from threadmill.operators.requests import waiting_requests
 from threadmill.operators.responses import shown_answer, summarize_streams
-from threadmill.sources.saved import SavedLog
+from threadmill.sources.saved import MAX_PARTS, SavedLog
 from threadmill.sources.schemas import SCHEMAS
 from threadmill.streaming.trigger import run_available
 
+_ANSWERS = "request_id BIGINT, content STRING, had_error BOOLEAN"
+
 
 class AnswerAssembler:
     """Reassembles interleaved response lines, and writes each answer in the batch that completes it.
 
     The lines of incomplete requests wait in a saved table rather than in a task's memory, for as long as it
-    takes. Each batch looks up only the requests that it has lines for.
+    takes. Each batch looks up only the requests that it has lines for. After ``max_parts`` batches, the lines that
+    no longer wait are cleared out.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._answers = SavedLog(spark, f"{path}/answers", "request_id BIGINT, content STRING, had_error BOOLEAN")
-        self._waiting = SavedLog(spark, f"{path}/waiting", SCHEMAS["response_lines"])
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
+        self._path, self._max_parts = path, max_parts
+        self._answers = SavedLog(spark, f"{path}/answers", _ANSWERS, max_parts)
+        self._waiting = SavedLog(spark, f"{path}/waiting", SCHEMAS["response_lines"], max_parts)
 
     def follow(self, lines: DataFrame) -> AnswerAssembler:
         """Take in the unseen part of a stream of response lines."""
@@ -52,6 +55,8 @@ class AnswerAssembler:
             .selectExpr("request_id", f"{shown_answer('streamed')} AS content", "error IS NOT NULL AS had_error")
         )
         self._waiting.append(lookup(batch, answered.union(completed), "request_id", "left_anti"))
+        if len(self._waiting.live_folders()) > self._max_parts:
+            self.compact()
 
 
 def reply_to_requests(requests: DataFrame, model: ChatModel, path: str) -> DataFrame:
