@@ -1,14 +1,18 @@
 """Structured and free-text questions about sales. The sales here are made up for the tests."""
 
 import json
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from tests.support.brute_force import grouped, wrap
 from tests.support.compare import assert_rows
 from threadmill.models.chat import PythonModel
 from threadmill.operators.sales import SalesQuestion, answer_question, typed_sales
-from threadmill.operators.sales_questions import NO_MATCH, NOT_UNDERSTOOD, answer_text_questions, model_reader
-from threadmill.plans.sales import sales_rejects
+from threadmill.operators.sales_questions import UNANSWERED, answer_text_questions, model_reader
+from threadmill.plans.sales import sales_agent_batch, sales_rejects, sales_text_questions
+from threadmill.plans.sales_sql import VALID_SALES_SQL
 from threadmill.sources.schemas import SCHEMAS
 
 
@@ -54,39 +58,98 @@ def test_strict_mode_fails_on_nulls(spark, odd, empty):
     assert sales_rejects(spark, empty.folder, strict=True).isEmpty()
 
 
+def test_an_amount_too_large_to_total_is_named(spark, sales):
+    with pytest.raises(Exception, match="1.0E37 is too large to total"):
+        answer_question(sales.selectExpr("1e37 + quantity AS total_amount"), SalesQuestion()).collect()
+
+
 def replies_to(spark, expected, sales, reader=None):
+    """Each question's lines joined by semicolons, or its status if it has none."""
     questions = spark.createDataFrame([(question,) for question in expected], "question STRING")
-    return answer_text_questions(questions, sales, reader).select("question", "reply")
+    rows = grouped(answer_text_questions(questions, sales, reader).orderBy("place").collect(), "question")
+    return {question: "; ".join(row.reply or row.status for row in lines) for question, lines in rows.items()}
 
 
-def test_questions_are_read_by_keywords_and_names(spark, sales):
+def test_questions_are_answered_exactly_or_refused(spark, sales):
     expected = {
-        "What was our revenue?": "For all sales: revenue = 2,640.99",
-        "Revenue in aland, please": "For country aland: revenue = 2,600.99",
-        "How many orders did ANN LEE take in 2025?": "For order_year 2025, sales_rep ann lee: n_sales = 2",
-        "Units of Garden Hose": "For product garden hose: units = 3",
-        "Units of Garden by product": "For category garden: units by product, highest 2 = Rake: 4; Garden Hose: 2",
-        "Which rep had the lowest revenue?": "For all sales: revenue by sales_rep, lowest 1 = Bo: 1.01",
-        "Top 2 months by units": "For all sales: units by order_month, highest 2 = 2025-02-01: 4; 2024-12-01: 2",
-        "Revenue of Bo in 2024": NO_MATCH,
-        "Revenue in 2019": NO_MATCH,
-        "Revenue in Aland and Borduria": NOT_UNDERSTOOD,
-        "Is it raining?": NOT_UNDERSTOOD,
-        "": NOT_UNDERSTOOD,
-        None: NOT_UNDERSTOOD,
+        "What was our revenue?": "2640.99",
+        " Revenue  in aland ": "2600.99",
+        "Orders for ANN LEE in 2025?": "2",
+        "Units of Garden Hose": "3",
+        "Units by product for Garden": "Rake: 4; Garden Hose: 2",
+        "Revenue by country": "Aland: 2600.99; Borduria: 40.00",
+        "Bottom 1 reps by revenue": "Bo: 1.01",
+        "Top 2 months by units": "2025-02: 4; 2024-12: 2",
+        "Top 101 products by orders": "Garden Hose: 2; Rake: 2",
+        "Units by quarter": "2024-Q4: 2; 2025-Q1: 5",
+        "Revenue in January 2025": "1.01",
+        "Revenue in Q1 2025": "41.01",
+        "Revenue before 2025": "2599.98",
+        "Revenue after January 2025": "40.00",
+        "Revenue excluding Aland": "40.00",
+        "Orders by country excluding Rake before Q2 2025": "Aland: 2",
+        "Orders by product excluding Rake": "Garden Hose: 2",
+        "What tables do you have access to?": "sales: 4",
+        "What data do you have access to?": "sales: 4",
+        **dict.fromkeys(["Revenue of Bo in 2024", "Revenue in March 2025", "Units excluding Aland in 2024"], "no_sales"),
     }
-    assert_rows(replies_to(spark, expected, sales), expected.items())
+    refused = ["Revenue in Aland and Borduria", "Average revenue per order", "How many countries had sales?", "", None]
+    refused += ["Revenue in 2025 without returns", "Top 0 products by units", "Revenue for %", "Revenue in Q5 2025"]
+    expected |= dict.fromkeys(refused, "not_understood")
+    assert replies_to(spark, expected, sales) == expected
 
 
 def test_what_a_model_reads_is_checked_before_it_is_run(spark, sales):
     forms = [
-        ({"measure": "units", "filters": {"order_year": 2025}}, "For order_year 2025: units = 5"),
-        ({"measure": "units", "filters": {"country": "BORDURIA"}}, "For country borduria: units = 4"),
-        ({"measure": "units", "filters": {"planet": "Mars"}}, NOT_UNDERSTOOD),
-        ({"measure": "units", "filters": ["2025"]}, NOT_UNDERSTOOD),
-        ({"measure": "units", "breakdown": "1); DROP TABLE sales"}, NOT_UNDERSTOOD),
-        ({"measure": "profit"}, NOT_UNDERSTOOD),
+        ({"measure": "units", "first_month": "2025-01", "last_month": "2025-12"}, "5"),
+        ({"measure": "units", "filters": {"country": "BORDURIA"}}, "4"),
+        ({"measure": "n_reps", "filters": {"country": "Aland"}, "excluding": {"category": "Outlet"}}, "1"),
+        ({"measure": "n_products", "filters": {"country": "Aland"}, "excluding": {"country": "Borduria"}}, "1"),
+        ({"measure": "max_price", "excluding": {"country": "Aland"}}, "10.00"),
+        ({"measure": "avg_price", "filters": {"sales_rep": "Ann Lee"}}, "440.00"),
+        ({"measure": "units", "first_month": "2025-01-15"}, "not_understood"),
+        ({"measure": "units", "filters": {"planet": "Mars"}}, "not_understood"),
+        ({"measure": "units", "filters": ["2025"]}, "not_understood"),
+        ({"measure": "units", "breakdown": "1); DROP TABLE sales"}, "not_understood"),
+        ({"measure": "profit"}, "not_understood"),
     ]
-    expected = {json.dumps(form): reply for form, reply in forms} | {"no JSON": NOT_UNDERSTOOD}
-    parrot = PythonModel(lambda: lambda messages, tools: messages[-1]["content"])
-    assert_rows(replies_to(spark, expected, sales, model_reader(parrot)), expected.items())
+    expected = {json.dumps(form): reply for form, reply in forms} | {"no JSON": "not_understood", "": "failed"}
+    parrot = PythonModel(lambda: lambda messages, tools: messages[-1]["content"] or 1 / 0)
+    assert replies_to(spark, expected, sales, model_reader(parrot)) == expected
+
+
+def lines_for(reading, sales):
+    """The label and value of each line that a reading asks for, one sale at a time."""
+    totals, span = Counter(), (reading.get("first_month", "0"), reading.get("last_month", "9"))
+    for sale in sales:
+        wanted = all(sale[column] == name for column, name in reading.get("filters", {}).items())
+        unwanted = any(sale[column] == name for column, name in reading.get("excluding", {}).items())
+        if wanted and not unwanted and span[0] <= f"{sale['order_month']}-01" <= span[1]:
+            totals[sale.get(reading.get("breakdown"))] += sale[reading["measure"]]
+    return totals
+
+
+def test_the_analysts_questions_get_whole_and_right_answers(spark, sample):
+    sales = []
+    for sale in sample.sql(VALID_SALES_SQL):
+        names = {column: " ".join(value.lower().split()) for column, value in sale.items() if isinstance(value, str)}
+        measures = {"revenue": Decimal(str(sale["total_amount"])), "units": sale["quantity"], "n_sales": 1}
+        sales.append(names | measures | {"order_month": f"{sale['order_date']:%Y-%m}", "order_year": f"{sale['order_date']:%Y}"})
+    answers = grouped(sales_text_questions(spark, sample.folder).orderBy("place").collect(), "question_id")
+    assert sum(rows[0].status != "not_understood" for rows in answers.values()) > 0.75 * len(sample.rows("sales_questions"))
+    for rows in (rows for rows in answers.values() if rows[0].query and "table_rows" not in rows[0].query):
+        reading = json.loads(rows[0].query)
+        totals, lines = lines_for(reading, sales), [row for row in rows if row.status == "answered"]
+        assert all(row.value == float(totals[row.label and row.label.lower()]) for row in lines)
+        best = sorted(map(float, totals.values()), reverse=True)[: reading.get("top")]
+        assert sorted((row.value for row in lines), reverse=True) == best
+
+    def told(question_id, rows):
+        text = UNANSWERED.get(rows[0].status) or "\n".join(row.reply for row in rows)
+        return question_id, rows[0].status, sum(bool(row.place) for row in rows), text, wrap(f"You said: {text}", 70)
+
+    assert_rows(sales_agent_batch(spark, sample.folder), [told(*answer) for answer in answers.items()])
+
+
+def test_without_questions_there_are_no_answers(spark, empty):
+    assert sales_text_questions(spark, empty.folder).isEmpty() and sales_agent_batch(spark, empty.folder).isEmpty()

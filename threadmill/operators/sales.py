@@ -18,7 +18,9 @@ VALID_IF = {
 }
 
 # Money is summed as decimals, so that totals are exact and don't depend on the order of the rows.
-EXACT_REVENUE = "sum(CAST(total_amount AS DECIMAL(38, 2)))"
+EXACT_REVENUE = """sum(coalesce(
+    try_cast(total_amount AS DECIMAL(38, 2)),
+    raise_error(concat('An amount of ', total_amount, ' is too large to total exactly; correct that sale.'))))"""
 
 DIMENSIONS = {
     "order_date": "order_date",

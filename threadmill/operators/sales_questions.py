@@ -1,108 +1,135 @@
 """Answer a table of free-text questions about the sales table, all at once.
 
-A *reader* turns each question into a reading: a ``measure``, an optional ``breakdown`` with how many of its
-values to list (``top``) and from which end (``lowest``), and ``filters``, a map from dimension to value.
-Filters match whatever the case and outer spaces of the stored text.
+A *reader* turns each question into a reading, whose fields are in ``_FORM``, or leaves it out. Names match whatever
+their case and spacing. An answer is rows, one per value of the breakdown, and has a limit only if the question does.
 """
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.catalog import Parameter
 from threadmill.functions.messages import message, prompt_of, with_reply_object
-from threadmill.functions.text import joined_in_order, sql_literal, tokens
+from threadmill.functions.text import joined_in_order, sql_literal
 from threadmill.models.chat import ChatModel, ask
+from threadmill.operators.ordered import OrderedGroups, running_sum
+from threadmill.operators.profile import count_rows
 from threadmill.operators.retrieval import per_distinct_question
-from threadmill.operators.sales import DIMENSIONS, MEASURES
+from threadmill.operators.sales import EXACT_REVENUE
+from threadmill.operators.tools import Tool
 from threadmill.session import materialize
 
-# Takes rows with ``query_id`` and ``question``, and adds the columns of a reading.
+# Takes rows with ``query_id`` and ``question``; gives a reading per question that it understood, or an ``error``.
 Reader = Callable[[DataFrame], DataFrame]
 
-DEFAULT_TOP, MAX_TOP = 10, 100
-NOT_UNDERSTOOD = "I couldn't turn that into a question about the sales table."
-NO_MATCH = "No sales match that question."
-
-# The words by which the keyword reader knows measures and dimensions. The first match counts.
-_MEASURE_CUES = {
-    "n_products": "(how many|number of) (different |distinct )?products",
-    "n_reps": "(how many|number of) (different |distinct )?(sales )?reps",
-    "n_sales": "(how many|number of|most|fewest) (sales|orders)",
-    "avg_price": "(average|mean) (unit )?price",
-    "min_price": "(lowest|minimum) (unit )?price",
-    "max_price": "(highest|maximum) (unit )?price",
-    "units": "units|quantity",
-    "revenue": "revenue|sales|turnover|sold|sell|selling",
+SALES_TOOL = "ask_sales"
+# The sales tool's output for a question without an answer, by status.
+UNANSWERED = {"no_sales": "No matching sales.", "not_understood": "Query FAILED: not understood"}
+
+# ``filters`` and ``excluding`` map named dimensions to names; at most one name can be excluded.
+_FORM = {
+    "measure": "STRING",
+    "breakdown": "STRING",
+    "top": "INT",
+    "lowest": "BOOLEAN",
+    "filters": "MAP<STRING, STRING>",
+    "excluding": "MAP<STRING, STRING>",
+    "first_month": "DATE",
+    "last_month": "DATE",
+}
+_NAMED = ("product", "category", "country", "sales_rep")
+_PERIODS = {
+    "order_month": "left(string(order_date), 7)",
+    "order_quarter": "concat(left(string(order_date), 4), '-Q', quarter(order_date))",
+    "order_year": "left(string(order_date), 4)",
 }
-_DIMENSION_CUES = {
+_BREAKDOWNS = {name: f"trim({name})" for name in _NAMED} | _PERIODS
+# Each measure: the column that its totals must be kept apart by, if any, and how it follows from them.
+_MEASURES = {
+    "revenue": (None, "sum(revenue)"),
+    "units": (None, "sum(units)"),
+    "n_sales": (None, "sum(n_sales)"),
+    "n_products": ("product", "count(*)"),
+    "n_reps": ("sales_rep", "count(*)"),
+    "avg_price": ("unit_price", "sum(try_cast(detail AS DOUBLE) * n_sales) / sum(n_sales)"),
+    "min_price": ("unit_price", "min(try_cast(detail AS DOUBLE))"),
+    "max_price": ("unit_price", "max(try_cast(detail AS DOUBLE))"),
+}
+_TABLES = "table_rows"
+
+# The words by which the pattern reader knows measures and dimensions.
+_MEASURE_WORDS = {"revenue": "revenue|turnover", "units": "units(?: sold)?", "n_sales": "(?:number of |how many )?orders"}
+_DIMENSION_WORDS = {
     "product": "products?",
     "category": "category|categories",
     "country": "country|countries",
-    "sales_rep": "(sales )?reps?",
+    "sales_rep": "(?:sales )?reps?",
     "order_month": "months?",
     "order_quarter": "quarters?",
     "order_year": "years?",
 }
-_NAMED_DIMENSIONS = ("product", "category", "country", "sales_rep")
+_MONTHS = [month.name.lower() for month in calendar.Month]
+_DIMENSION = "|".join(_DIMENSION_WORDS.values())
+_PARTS = ("end", "top", "ranked", "measure", "breakdown", "link", "name", "relation", "season", "year")
+_QUESTION = (
+    rf"^(?:(?:what (?:is|was|are|were)|show(?: me)?) (?:the |our )?)?(?:(top|bottom) (\d{{1,9}}) ({_DIMENSION}) by )?"
+    rf"(?:total )?({'|'.join(_MEASURE_WORDS.values())})(?: (?:by|per) ({_DIMENSION}))?"
+    rf"(?: (for|of|in|excluding) (.+?))??(?: (in|before|after) (?:(q[1-4]|{'|'.join(_MONTHS)}) )?([1-9]\d\d\d))?$"
+)
+_DATA_QUESTION = r"^(what|which) (data|tables) (do you have( access to)?|(is|are) (there|available))$"
 
-_FORM = {
-    "measure": "STRING",
-    "breakdown": "STRING",
-    "top": "INT",
-    "lowest": "BOOLEAN",
-    "filters": "MAP<STRING, STRING>",
-}
-_READING = ["scope", "measure", "top", "lowest"]
+
+def _plain(text: str) -> str:
+    """SQL for text in lower case and with single spaces."""
+    return rf"trim(regexp_replace(lower({text}), r'(?U)\s+', ' '))"
 
 
-def _first_cue(cues: Mapping[str, str], before: str = "") -> str:
-    branches = " ".join(f"WHEN said RLIKE r' {before}({cue}) ' THEN '{name}'" for name, cue in cues.items())
-    return f"CASE {branches} END"
+def _named_by(words: Mapping[str, str], text: str) -> str:
+    return "CASE " + " ".join(f"WHEN {text} RLIKE r'^({form})$' THEN '{name}'" for name, form in words.items()) + " END"
 
 
-def keyword_reader(sales: DataFrame) -> Reader:
-    """A reader that needs no model. It looks for keywords, years, and the names that the table has.
+def pattern_reader(sales: DataFrame) -> Reader:
+    """A reader that needs no model, and takes a question only if it can account for every word.
 
-    Where names overlap, the longer one counts. A question that names two values of one dimension is beyond it.
+    It knows ``[top N DIMENSION by] MEASURE [by DIMENSION] [for|excluding NAME] [in|before|after PERIOD]``, and questions
+    for what data there is. The name must belong to exactly one column of ``sales``.
     """
 
     def read(questions: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"'{name}', {name}" for name in _NAMED_DIMENSIONS)
+        pairs = ", ".join(f"'{name}', {name}" for name in _NAMED)
         stored = sales.selectExpr(f"explode(map({pairs})) AS (dimension, text)").distinct()
-        names = materialize(stored.selectExpr("dimension", "lower(trim(text)) AS value", f"{tokens('text')} AS phrase"))
-        names = names.where("size(phrase) > 0")
-        asked = questions.selectExpr("query_id", f"{tokens('question')} AS tokens")
-        phrases = """flatten(transform(lengths, n ->
-            transform(slice(tokens, n, size(tokens)), (last, i) -> struct(i, n, slice(tokens, i + 1, n)))))"""
-        mentions = (
-            asked.withColumn("lengths", names.selectExpr("collect_set(size(phrase))").scalar())
-            .selectExpr("query_id", f"inline({phrases}) AS (start, length, phrase)")
-            .join(names, "phrase")
-            .groupBy("query_id")
-            .agg(F.expr("collect_list(struct(start, length, struct(dimension, value) AS name)) AS found"))
-        )
-        within = "o.length > m.length AND o.start <= m.start AND m.start + m.length <= o.start + o.length"
-        years = r"""array_compact(transform(tokens, (t, i) -> if(t RLIKE r'^(19|20)\d\d$',
-            struct(i AS start, 1 AS length, struct('order_year' AS dimension, t AS value) AS name), NULL)))"""
-        named = f"array_distinct(filter(found, m -> NOT exists(found, o -> {within})).name) AS named"
-        clear = "size(array_distinct(named.dimension)) = size(named)"
-        count = r"try_cast(regexp_extract(said, r' (?:top|bottom|which) (\d+) ') AS INT)"
-        return (
-            asked.join(mentions, "query_id", "left")
-            .selectExpr("query_id", "tokens", f"concat(nvl(found, array()), {years}) AS found")
-            .selectExpr("query_id", "concat(' ', array_join(tokens, ' '), ' ') AS said", named)
+        sole = F.expr("if(min(dimension) = max(dimension), min(dimension), NULL) AS dimension")
+        names = stored.groupBy(F.expr(f"{_plain('text')} AS name")).agg(sole)
+        said = questions.selectExpr("query_id", f"rtrim(' ?.!', {_plain('question')}) AS said")
+        parts = (f"nullif(regexp_extract(said, r'{_QUESTION}', {i}), '') AS {name}" for i, name in enumerate(_PARTS, 1))
+        month = f"int(array_position(array{tuple(_MONTHS)}, season))"
+        readings = (
+            said.selectExpr("query_id", *parts)
+            .join(names, "name", "left")
+            .where("measure IS NOT NULL AND (name IS NULL) = (dimension IS NULL) AND (top IS NULL OR breakdown IS NULL)")
+            .selectExpr(
+                "*",
+                "CASE WHEN season IS NULL THEN 12 WHEN season LIKE 'q_' THEN 3 ELSE 1 END AS n_months",
+                f"make_date(int(year), decode(n_months, 12, 1, 3, 3 * int(right(season, 1)) - 2, {month}), 1) AS start",
+            )
             .selectExpr(
                 "query_id",
-                f"if({clear}, {_first_cue(_MEASURE_CUES)}, NULL) AS measure",
-                _first_cue(_DIMENSION_CUES, r"(by|per|each|which|top|bottom) (\d+ )?") + " AS breakdown",
-                f"coalesce({count}, if(contains(said, ' which '), 1, NULL)) AS top",
-                "said RLIKE ' (lowest|least|fewest|worst|bottom) ' AS lowest",
-                f"if({clear}, map_from_entries(named), NULL) AS filters",
+                f"{_named_by(_MEASURE_WORDS, 'measure')} AS measure",
+                f"{_named_by(_DIMENSION_WORDS, 'nvl(ranked, breakdown)')} AS breakdown",
+                "int(top) AS top",
+                "end = 'bottom' AS lowest",
+                "if(link <> 'excluding' AND dimension IS NOT NULL, map(dimension, name), NULL) AS filters",
+                "if(link = 'excluding' AND dimension IS NOT NULL, map(dimension, name), NULL) AS excluding",
+                "add_months(start, decode(relation, 'in', 0, 'after', n_months)) AS first_month",
+                "add_months(start, decode(relation, 'in', n_months - 1, 'before', -1)) AS last_month",
             )
         )
+        about_data = said.where(f"said RLIKE r'{_DATA_QUESTION}'").selectExpr("query_id", f"'{_TABLES}' AS measure")
+        return readings.unionByName(about_data, allowMissingColumns=True).selectExpr("*", "string(NULL) AS error")
 
     return read
 
@@ -110,10 +137,11 @@ def keyword_reader(sales: DataFrame) -> Reader:
 def model_reader(model: ChatModel) -> Reader:
     """A reader that asks a language model. The model fills in a form; nothing that it writes is run as SQL."""
     instructions = (
-        'Restate the question about a sales table as JSON: {"measure": M, "breakdown": D or null, "top": number or '
-        'null, "lowest": true or false, "filters": {D: "value"}}. '
-        f"M is one of {', '.join(MEASURES)}, or null if the question doesn't fit. D is one of {', '.join(DIMENSIONS)}. "
-        "Write a date, month or quarter as its first day, YYYY-MM-DD."
+        'Restate the question about a sales table as JSON: {"measure": M, "breakdown": B, "top": number, "lowest": '
+        'true or false, "filters": {N: "name"}, "excluding": {N: "name"}, "first_month": "YYYY-MM", "last_month": '
+        f'"YYYY-MM"}}. M is one of {", ".join(_MEASURES)}, or {_TABLES} for a question about what data there is. '
+        f"B is one of {', '.join(_BREAKDOWNS)}, and N one of {', '.join(_NAMED)}. Leave out what doesn't apply. "
+        "Reply {} if this form can't express all of the question."
     )
 
     def read(questions: DataFrame) -> DataFrame:
@@ -121,87 +149,127 @@ def model_reader(model: ChatModel) -> Reader:
         forms = with_reply_object(ask(model, questions.withColumn("prompt", prompt)), "form")
         typed = (f"try_variant_get(form, '$.{name}', '{kind}') AS {name}" for name, kind in _FORM.items())
         fitting = (f"({name} IS NOT NULL OR try_variant_get(form, '$.{name}', 'STRING') IS NULL)" for name in _FORM)
-        return forms.selectExpr("query_id", "form", *typed).where(" AND ".join(fitting))
+        return forms.selectExpr("query_id", "form", "reply.error", *typed).where(" AND ".join(fitting)).drop("form")
 
     return read
 
 
-def answer_text_questions(questions: DataFrame, sales: DataFrame, reader: Reader | None = None) -> DataFrame:
-    """Add to each ``question`` its ``query`` (the reading, as JSON), a ``status`` and the ``reply``.
+def answer_text_questions(
+    questions: DataFrame, sales: DataFrame, reader: Reader | None = None, tables: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Give each row once per line of the answer to its ``question``, or once if that has none.
 
-    The status is ``answered``, ``no_match`` or ``not_understood``. A reply names the filters that were applied,
-    so that it shows when the reader missed one.
+    Adds ``status`` (``answered``, ``no_sales``, ``not_understood``, or ``failed`` with the reader's ``error``), the
+    reading as JSON in ``query``, and per line its ``place``, ``label``, ``value`` and the two as text in ``reply``.
+    Lines go by value and then label, but periods by time unless a top is asked for. A question for what data there is
+    gets the number of rows in each of ``tables``.
     """
-    reader = reader or keyword_reader(sales)
-    known = f"array({', '.join(map(repr, DIMENSIONS))})"
-    valid = f"""measure IN {tuple(MEASURES)} AND nvl(array_contains({known}, breakdown), true)
-        AND nvl(size(array_except(map_keys(filters), {known})), 0) = 0 AND nvl(top, 1) BETWEEN 1 AND {MAX_TOP}"""
-    wanted = ", ".join(f"lower(trim(filters['{name}']))" for name in DIMENSIONS)
+    reader, tables = reader or pattern_reader(sales), tables or {"sales": sales}
 
     def find(distinct: DataFrame) -> DataFrame:
-        read = materialize(reader(materialize(distinct)))
-        readings = read.where(valid).selectExpr(
-            "query_id",
-            "to_json(struct(measure, breakdown, top, lowest, filters)) AS query",
-            f"array({wanted}, breakdown) AS scope",
-            "measure",
-            f"nvl(top, {DEFAULT_TOP}) AS top",
-            "nvl(lowest, false) AS lowest",
-        )
-        replies = _replies(readings.selectExpr(*_READING).distinct(), sales)
-        return readings.join(replies, _READING, "left").drop(*_READING)
+        read = materialize(reader(distinct).withColumn("is_valid", F.expr(_is_valid())))
+        readings = read.where("is_valid")
+        sizes = count_rows(tables).selectExpr(f"'{_TABLES}' AS measure", "table_name AS label", "double(n_rows) AS value")
+        listed = readings.join(sizes, "measure").selectExpr("query_id", "label", "value", "0D AS rank_by", "top")
+        lines = materialize(_lines(readings.where(f"measure <> '{_TABLES}'"), sales).unionByName(listed))
+        placed = OrderedGroups(["query_id"], ["rank_by", "label"], like=lines).scan(lines, place=running_sum("1"))
+        kept = placed.where("nvl(place <= top, true)").selectExpr("query_id", "int(place) AS place", "label", "value")
+        query = f"if(is_valid, to_json(struct({', '.join(_FORM)})), NULL) AS query"
+        return read.selectExpr("query_id", query, "measure AS _measure", "error").join(kept, "query_id", "left")
+
+    status = """CASE WHEN error IS NOT NULL THEN 'failed' WHEN query IS NULL THEN 'not_understood'
+        WHEN place IS NULL THEN 'no_sales' ELSE 'answered' END AS status"""
+    number = "replace(format_number(value + 0, if(_measure RLIKE 'revenue|price', 2, 0)), ',', '')"
+    reply = f"nvl2(place, concat_ws(': ', label, {number}), NULL) AS reply"
+    return per_distinct_question(questions, find, "left").selectExpr("* EXCEPT (_measure)", status, reply)
+
+
+def sales_tool(sales: DataFrame, reader: Reader | None = None, tables: Mapping[str, DataFrame] | None = None) -> Tool:
+    """Offer free-text sales questions as a tool. Its output has a line per row, and its result counts them."""
+    unanswered = ", ".join(f"'{status}', {sql_literal(text)}" for status, text in UNANSWERED.items())
+    output = f"""if(status = 'answered', {joined_in_order("reply", "place", "\n")}, decode(status, {unanswered}))"""
+
+    def run(calls: DataFrame) -> DataFrame:
+        def find(questions: DataFrame) -> DataFrame:
+            lines = answer_text_questions(questions.withColumnRenamed("query_id", "asked"), sales, reader, tables)
+            outcome = F.expr("count(place) AS result"), F.expr(f"{output} AS output")
+            return lines.groupBy(F.col("asked").alias("query_id"), "status", "error").agg(*outcome)
+
+        return per_distinct_question(calls.withColumnRenamed("query", "question"), find)
+
+    question = Parameter("query", "STRING", "A question such as: Top 5 products by revenue for Garden in Q1 2025")
+    return Tool(SALES_TOOL, "Answers a question about revenue, units and orders.", (question,), run)
 
-    return per_distinct_question(questions, find, "left").selectExpr(
-        "* EXCEPT (reply)",
-        "if(query IS NULL, 'not_understood', if(reply IS NULL, 'no_match', 'answered')) AS status",
-        f"coalesce(reply, nvl2(query, {sql_literal(NO_MATCH)}, {sql_literal(NOT_UNDERSTOOD)})) AS reply",
-    )
 
+def _is_valid() -> str:
+    """SQL for whether a reading says only what can be answered exactly."""
+    named, months = f"array{_NAMED}", ("first_month", "last_month")
+    required = [
+        f"breakdown IN {tuple(_BREAKDOWNS)}",
+        "top > 0",
+        "cardinality(excluding) <= 1",
+        *(f"size(array_except(map_keys({names}), {named})) <= 0" for names in ("filters", "excluding")),
+        *(f"day({month}) = 1" for month in months),
+    ]
+    return " AND ".join([f"nvl(measure IN {(*_MEASURES, _TABLES)}, false)", *(f"nvl({it}, true)" for it in required)])
 
-def _totals(sales: DataFrame, shapes: Sequence[tuple[list[str], str | None]], measures: Sequence[str]) -> DataFrame:
-    """The ``measured`` values per ``scope`` and ``part`` of its breakdown, for each shape, from one grouping."""
-    groupings, scopes = set(), []
-    for filtered, breakdown in shapes:
-        grouped = [name for name in DIMENSIONS if name in (*filtered, breakdown)]
-        groupings.add(tuple(f"by_{name}" for name in grouped))
-        fits = " AND ".join(f"by_{name} IS {'NOT ' * (name in grouped)}NULL" for name in DIMENSIONS)
-        values = ", ".join(f"by_{name}" if name in filtered else "NULL" for name in DIMENSIONS)
-        kind, part = (f"'{breakdown}'", f"by_{breakdown}") if breakdown else ["string(NULL)"] * 2
-        scopes.append(f"if({fits}, struct(array({values}, {kind}) AS scope, {part} AS part), NULL)")
-    measured = ", ".join(f"'{name}', double({MEASURES[name]})" for name in measures)
+
+def _lines(readings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each reading's ``value`` per ``label`` that has sales, and what to ``rank_by``.
+
+    A ``scope`` is a name or null per named dimension, then the breakdown and the measure's detail. Its *shape* leaves
+    the names out, and only so many shapes exist. Totalling the sales by month in every shape that was asked for turns
+    all filters into one equi-join. What is excluded is a second scope, whose totals are subtracted.
+    """
+    detail = "decode(measure, " + ", ".join(f"'{name}', '{by}'" for name, (by, _) in _MEASURES.items() if by) + ")"
+
+    def scope(*maps: str) -> str:
+        names = (_plain(f"coalesce({', '.join(f'{it}[{name!r}]' for it in maps)})") for name in _NAMED)
+        return f"array({', '.join(names)}, breakdown, {detail})"
+
+    overlap = f"cardinality(excluding) = 1 AND {scope('excluding', 'filters')} = {scope('filters', 'excluding')}"
+    signed = f"array(struct(1, {scope('filters')}), if({overlap}, struct(-1, {scope('excluding', 'filters')}), NULL))"
+    terms = readings.selectExpr("*", f"inline(array_compact({signed})) AS (sign, scope)")
+    filtered = ", ".join(f"nvl2(scope[{i}], '{name}', NULL)" for i, name in enumerate(_NAMED))
+    shapes = terms.selectExpr(f"array({filtered}) || slice(scope, -2, 2)").distinct().collect()
+    value = "decode(measure, " + ", ".join(f"'{name}', double({sql})" for name, (_, sql) in _MEASURES.items()) + ")"
+    net = (F.expr(f"sum(if(sign > 0, {name}, -{name})) AS {name}") for name in ("n_sales", "units", "revenue"))
+    asked = ["query_id", "measure", "breakdown", "top", "lowest", "part"]
     return (
-        sales.selectExpr("*", *(f"lower(trim(string({sql}))) AS by_{name}" for name, sql in DIMENSIONS.items()))
-        .groupingSets([list(grouping) for grouping in sorted(groupings)], *(f"by_{name}" for name in DIMENSIONS))
-        .agg(F.expr(f"map({measured}) AS measured"))
-        .selectExpr("measured", f"inline(array({', '.join(scopes)}))")
+        terms.join(_totals(sales, [shape for shape, in shapes]), "scope")
+        .where("month BETWEEN nvl(first_month, month) AND nvl(last_month, month)")
+        .groupBy(*asked, "detail")
+        .agg(F.max("label").alias("label"), *net)
+        .where("n_sales > 0")
+        .groupBy(*asked)
+        .agg(F.max("label").alias("label"), F.expr(f"{value} AS value"))
+        .selectExpr(
+            "query_id",
+            "label",
+            "value",
+            f"if(top IS NULL AND breakdown IN {tuple(_PERIODS)}, 0, if(lowest, value, 0 - value)) AS rank_by",
+            "top",
+        )
     )
 
 
-def _replies(readings: DataFrame, sales: DataFrame) -> DataFrame:
-    """The reply to each reading that has sales.
+def _totals(sales: DataFrame, shapes: Sequence[Sequence[str | None]]) -> DataFrame:
+    """Monthly totals per ``scope``, ``part`` of its breakdown and ``detail``, in each shape, from one scan."""
+    keys = {name: _plain(name) for name in _NAMED} | _PERIODS | {"unit_price": "string(unit_price)"}
 
-    A ``scope`` lists a value or null per dimension, and then the breakdown. Its *shape* is which dimensions it
-    filters on and breaks down by, and only so many shapes exist. Totalling the sales in every shape that was
-    asked for turns all filters into one equi-join.
-    """
-    filtered = ", ".join(f"nvl2(scope[{i}], '{name}', NULL)" for i, name in enumerate(DIMENSIONS))
-    shape = f"struct(array_compact(array({filtered})), element_at(scope, -1))"
-    shapes, measures = readings.selectExpr(f"collect_set({shape})", "collect_set(measure)").first()
-    if not shapes:
-        return readings.selectExpr("*", "string(NULL) AS reply")
-    place = f"row_number() OVER (PARTITION BY {', '.join(_READING)} ORDER BY if(lowest, value, -value), part)"
-    number = "format_number(value, if(measure RLIKE 'revenue|price', 2, 0))"
-    listed = joined_in_order(f"concat_ws(': ', initcap(part), {number})", "place", "; ")
-    filters = ", ".join(f"concat('{name} ', scope[{i}])" for i, name in enumerate(DIMENSIONS))
-    reply = f"""concat(
-        'For ', nvl(nullif(concat_ws(', ', {filters}), ''), 'all sales'), ': ', measure,
-        nvl(concat(' by ', element_at(scope, -1), if(lowest, ', lowest ', ', highest '), count(*)), ''),
-        ' = ', {listed}) AS reply"""
+    def key(name: str | None) -> str:
+        return f"key_{name}" if name else "string(NULL)"
+
+    cells = [
+        f"""struct(
+            array({", ".join(map(key, named))}, nullif('{breakdown or ""}', ''), nullif('{detail or ""}', '')) AS scope,
+            {key(breakdown)} AS part, {key(detail)} AS detail, {_BREAKDOWNS.get(breakdown, key(None))} AS label)"""
+        for *named, breakdown, detail in shapes or [[None] * (len(_NAMED) + 2)]
+    ]
+    totals = "max(label) AS label", "count(*) AS n_sales", "sum(quantity) AS units", f"{EXACT_REVENUE} AS revenue"
     return (
-        readings.join(_totals(sales, shapes, measures), "scope")
-        .selectExpr("* EXCEPT (measured)", "measured[measure] AS value")
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {MAX_TOP} AND place <= top")
-        .groupBy(*_READING)
-        .agg(F.expr(reply))
+        sales.selectExpr("*", *(f"{sql} AS {key(name)}" for name, sql in keys.items()))
+        .selectExpr("quantity", "total_amount", "trunc(order_date, 'month') AS month", f"inline(array({', '.join(cells)}))")
+        .groupBy("scope", "part", "detail", "month")
+        .agg(*map(F.expr, totals))
     )

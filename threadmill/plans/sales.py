@@ -8,8 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.messages import with_formatted
+from threadmill.functions.text import sql_literal
+from threadmill.models.chat import ChatModel
+from threadmill.models.configured import CHAT_MODEL, configured
+from threadmill.models.standins import RELAY_MODEL
 from threadmill.operators import profile, sales
+from threadmill.operators.agent import Agent, AgentRun
+from threadmill.operators.polling import ANALYST_PROMPT, ANALYST_WIDTH
+from threadmill.operators.requests import lone_requests
+from threadmill.operators.sales_questions import UNANSWERED, Reader, answer_text_questions, model_reader, sales_tool
 from threadmill.operators.validation import require_no_nulls
+from threadmill.session import new_folder
 from threadmill.sources.tables import DEFAULT_DATABASE, read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -76,6 +86,40 @@ def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_trend(valid_sales(spark, data_dir))
 
 
+def _analyst_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Reader | None, dict[str, DataFrame]]:
+    """The sales, the reader of questions about them if the session names a chat model, and the tables to tell of."""
+    reader = model_reader(configured(spark, CHAT_MODEL)[1]) if spark.conf.get(CHAT_MODEL, None) else None
+    return valid_sales(spark, data_dir), reader, {name: read_table(spark, data_dir, name) for name in DESCRIBED_TABLES}
+
+
+def sales_text_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the analysts' free-text questions: a row per line of an answer, or one that says why there is none.
+
+    The session's chat model reads the questions. Without one, only those in a fixed, terse form are understood.
+    """
+    answers = answer_text_questions(read_table(spark, data_dir, "sales_questions"), *_analyst_sources(spark, data_dir))
+    return answers.select("question_id", "question", "status", "place", "label", "value", "reply", "query", "error")
+
+
+def sales_agent_batch(
+    spark: SparkSession, data_dir: str, model: ChatModel = RELAY_MODEL, folder: str | None = None
+) -> DataFrame:
+    """Have an analyst agent answer each question with the sales tool; its answer, and what its last call gave."""
+    agent = Agent(model, [sales_tool(*_analyst_sources(spark, data_dir))], ANALYST_PROMPT)
+    asked = "array(struct('user' AS role, nvl(question, '') AS content))"
+    requests = lone_requests(read_table(spark, data_dir, "sales_questions"), "question_id", asked)
+    finished = AgentRun(spark, folder or new_folder(spark, "analyst"), agent).answer(requests).finished()
+    last_call = "try_element_at(filter(arrays_zip(steps, notes), it -> it.steps.role = 'tool'), -1) AS last"
+    statuses = ", ".join(f"{sql_literal(text)}, '{status}'" for status, text in UNANSWERED.items())
+    return with_formatted(finished.selectExpr("*", last_call), "raw_answer", "answer", ANALYST_WIDTH).selectExpr(
+        "request_id AS question_id",
+        f"if(last.notes.result > 0, 'answered', decode(last.steps.content, {statuses}, 'failed')) AS status",
+        "bigint(nvl(last.notes.result, 0)) AS n_rows",
+        "last.steps.content AS tool_text",
+        "answer",
+    )
+
+
 def table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = DESCRIBED_TABLES) -> DataFrame:
     """Columns, types, and counts of rows, nulls and distinct values of the input tables as they are."""
     return profile.profile_tables({name: read_table(spark, data_dir, name) for name in tables})
