@@ -35,7 +35,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
     if max_edits not in (0, 1) or min_chars < 1:
         raise ValueError("max_edits must be 0 or 1, and min_chars positive.")
     lines = _lines(docs)
-    halves = F.when(F.length("line") >= min_chars, _halves(F.col("line")))
+    halves = F.when(F.col("n_chars") >= min_chars, _halves())
     firsts = materialize(
         lines.select(F.unhex(F.md5("line")).alias("digest"), "place", halves.alias("halves"))
         .groupBy("digest")
@@ -52,16 +52,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every ``line`` that isn't blank, with its ``place`` in the corpus."""
+    """Every ``line`` that isn't blank, with its ``place`` in the corpus and its ``n_chars``."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(VISIBLE)).select(F.struct("doc", "line_no").alias("place"), "line")
+    visible = lines.where(F.col("line").rlike(VISIBLE))
+    return visible.selectExpr("struct(doc, line_no) AS place", "line", "length(line) AS n_chars")
 
 
-def _halves(line: Column) -> Column:
-    """Hashes of a line's start and end, in turn: as the shorter line of a pair, then as the longer one."""
-    lengths = (F.length(line), F.length(line) - 1)
-    return F.array(*(F.xxhash64(n, side(line, F.shiftright(n, 1))) for n in lengths for side in (F.left, F.right)))
+def _halves() -> Column:
+    """Hashes of a line's start and end, in turn: as the shorter line of a pair, then as the longer one.
+
+    They cover a byte for each character of a half, since bytes can be cut without decoding the line.
+    """
+    lengths = ("n_chars", "(n_chars - 1)")
+    cuts = (f"{n}, substr(binary(line), {start}, {n} >> 1)" for n in lengths for start in (1, f"-({n} >> 1)"))
+    return F.array(*(F.expr(f"xxhash64({cut})") for cut in cuts))
 
 
 def _sharing_a_half(firsts: DataFrame) -> DataFrame:
@@ -75,15 +80,15 @@ def _sharing_a_half(firsts: DataFrame) -> DataFrame:
     return joinable(shared.groupBy("place").agg(*sides), row_bytes=128)
 
 
-def _variants(suspects: DataFrame) -> DataFrame:
-    """The hashed ``variants`` of each line with ``deleted`` (0 or 1) characters, a row per ``block`` of the line.
+def _blocks(suspects: DataFrame) -> DataFrame:
+    """Cut lines into blocks that are to lose ``deleted`` (0 or 1) characters, each with a digest of the ``rest``.
 
-    A variant is hashed from its block and a digest of the ``rest``, so a line of n characters costs n^1.5
-    rather than n^2. Blocks in which no neighbour can differ are skipped.
+    A variant is hashed from its ``block`` and that digest, so a line of n characters costs n^1.5 rather than n^2.
+    Blocks in which no neighbour can differ are skipped.
     """
     return (
         suspects.selectExpr("*", "explode(array(0, 1)) AS deleted")
-        .selectExpr("*", "length(line) - deleted AS n", "greatest(32, int(sqrt(n))) AS width")
+        .selectExpr("*", "n_chars - deleted AS n", "greatest(32, int(sqrt(n))) AS width")
         .selectExpr("*", "explode(sequence(0, n, width)) AS start")
         .where("same_start AND start + width > n DIV 2 OR same_end AND start < n DIV 2")
         .selectExpr(
@@ -92,12 +97,14 @@ def _variants(suspects: DataFrame) -> DataFrame:
             "substr(line, start + 1, width + deleted) AS block",
             r"unhex(md5(left(line, start) || '\n' || substr(line, start + width + deleted + 1))) AS rest",
         )
-        .selectExpr(
-            "*",
-            """if(deleted = 0, array(xxhash64(rest, block)), transform(
-                sequence(1, length(block)), at -> xxhash64(rest, overlay(block PLACING '' FROM at FOR 1))
-            )) AS variants""",
-        )
+    )
+
+
+def _variants(blocks: DataFrame) -> DataFrame:
+    """A row per hashed ``variant`` of a ``line``, and the position ``at`` which it lacks a character; 0 for none."""
+    shortened = "transform(sequence(1, length(block)), at -> overlay(block PLACING '' FROM at FOR 1))"
+    return blocks.selectExpr("*", f"posexplode(if(deleted = 0, array(block), {shortened})) AS (at, text)").selectExpr(
+        "xxhash64(rest, text) AS variant", "(at + 1) * deleted AS at", "struct(place, block, rest) AS line"
     )
 
 
@@ -107,13 +114,9 @@ def _later_neighbours(suspects: DataFrame) -> DataFrame:
     Lines that reach a variant by deleting the same position are all neighbours, and so is the variant itself
     to each of them. A line therefore meets only the earliest line of such a slot, however many share it.
     """
-    blocks = _variants(materialize(suspects))
-    shared = repeated(blocks.select(F.explode(F.array_distinct("variants")).alias("variant")), "variant")
-    members = materialize(
-        blocks.selectExpr("* EXCEPT (variants)", "posexplode(variants) AS (at, variant)")
-        .join(shared, "variant", "left_semi")
-        .selectExpr("variant", "(at + 1) * deleted AS at", "struct(place, block, rest) AS line")
-    )
+    blocks = materialize(_blocks(suspects))
+    variants = _variants(blocks.join(repeated(blocks, "rest"), "rest", "left_semi"))
+    members = materialize(variants.join(repeated(variants, "variant"), "variant", "left_semi"))
 
     def in_slots(if_unchanged: int, if_shortened: int) -> DataFrame:
         slots = f"explode(if(at = {_UNCHANGED}, array({if_unchanged}), array(at, {if_shortened}))) AS slot"
