@@ -37,6 +37,10 @@ SENSITIVE = (
 REACH_CHARS, CONTEXT_CHARS = 64, 512
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+# The bits per character of the narrowest alphabet that a string fits.
+_ALPHABETS = {r"[0-9A-Fa-f-]+": 4, r"[a-z0-9]+|[A-Z0-9]+=*": 5, r".+": 6}
+# A frame's entropy tables grow by about so many bytes whatever is added to it.
+_TABLE_BYTES = 2
 # Only parts of identifiers are learned, so that a key can't enter the dictionary by being copied often.
 _IDENTIFIER_PART = re.compile(r"(?<![a-z0-9])[A-Z]?[a-z]{4,24}(?![a-z0-9])|(?<=[a-z]{3})[A-Z][a-z]{3,24}")
 # Words common in names and placeholders, for corpora with little code of their own.
@@ -47,18 +51,20 @@ _CODE_WORDS = """
     insert invalid key length local manager message name number options parameter password path placeholder
     private production project provider public refresh replace request response sample secret server service
     session settings storage store string test timeout token type update user validate value variable with your
-""".split()
+"""
+_LEAD_IN = "_".join(_CODE_WORDS.split())
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "novelty": pa.float64()}))
 
 
-def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty: float = 0.75) -> DataFrame:
+def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty: float = 1.0) -> DataFrame:
     """Add ``secrets``: the kind, start, end and novelty of each finding in the whole ``text``.
 
     Positions are in code points, end exclusive. Findings are ordered by start, then by kind: those of ``FORMS``,
-    then ``novel``. Findings of different kinds may overlap. Novelty is the number of compressed bytes that a
-    string adds to its context, per character. A string of 16 or more characters is ``novel`` if it follows or
-    holds a sensitive word, isn't one plain word, and reaches ``min_novelty``. ``dictionary`` primes the
-    compressor; by default it is ``identifier_dictionary(docs)``.
+    then ``novel``. Findings of different kinds may overlap. Novelty is what a string adds to its compressed
+    context, over the entropy of a random string of its length and alphabet (base 16, 32 or 64). It is measured
+    for the strings of 16 or more characters that follow or hold a sensitive word and aren't one plain word, and those
+    that reach ``min_novelty`` are ``novel``. ``dictionary`` primes the compressor; by default it is
+    ``identifier_dictionary(docs)``.
 
     Every row comes back, repeated ones too, and an input column ``secrets`` is replaced. Null and empty texts
     have no findings. No other column is read.
@@ -73,8 +79,7 @@ def identifier_dictionary(docs: DataFrame, n_words: int = 4_096) -> bytes:
     counts = docs.select("text").mapInArrow(_count_identifiers, "word STRING, n BIGINT")
     commonest = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n_words)
     learned = " ".join(row.word for row in reversed(commonest.collect()))
-    snake = "_".join(_CODE_WORDS)
-    return " ".join([learned, snake.upper(), snake.title().replace("_", ""), snake.replace("_", "-"), snake]).encode()
+    return " ".join([learned, _LEAD_IN.upper(), _LEAD_IN.title().replace("_", "")]).encode()
 
 
 def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
@@ -104,11 +109,9 @@ def _scan(texts: pa.Array, dictionary: bytes, min_novelty: float) -> pa.StructAr
     findings = [[] for _ in range(len(texts))]
     any_sign = "|".join(f"(?:{pattern})" for pattern in [SENSITIVE, *(pattern for pattern, _ in FORMS.values())])
     for at, text in _matching(texts, any_sign):
-        spans = sorted([*_known_forms(text), *_candidates(text)], key=lambda found: found[1][0])
-        novelty = {span: _novelty(compressor, text, *span) for span in {span for _, span in spans}}
-        findings[at] = [
-            (kind, *span, novelty[span]) for kind, span in spans if kind != NOVEL or novelty[span] >= min_novelty
-        ]
+        novelty = {span: _novelty(compressor, text, *span) for span in _candidates(text)}
+        spans = [*_known_forms(text), *((NOVEL, span) for span in novelty if novelty[span] >= min_novelty)]
+        findings[at] = sorted(((kind, *span, novelty.get(span)) for kind, span in spans), key=lambda found: found[1])
     return pa.StructArray.from_arrays([pa.array(findings, _FINDINGS)], ["secrets"])
 
 
@@ -118,17 +121,21 @@ def _known_forms(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
         yield from ((kind, (start, end)) for start, end in spans if end - start >= least)
 
 
-def _candidates(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
     sensitive = re.compile(SENSITIVE, re.ASCII)
     for match in _CANDIDATE.finditer(text):
         plain_word = match[0].isalpha() and (match[0][1:].islower() or match[0].isupper())
         if not plain_word and sensitive.search(text, max(0, match.start() - REACH_CHARS), match.end()):
-            yield NOVEL, match.span()
+            yield match.span()
 
 
 def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """The bytes per character that a string adds to its compressed context, from which its copies are taken out."""
+    """How near a string comes to random, as it is or in snake case, after a context that lacks its own copies."""
     string = text[start:end]
     context = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
-    context = context.replace(string, "").encode()
-    return (len(compressor.compress(context + string.encode())) - len(compressor.compress(context))) / len(string)
+    # A short context alone would be stored as it is, and every string after it too.
+    context = (_LEAD_IN + context.replace(string, "")).encode()
+    respelled = (context + spelling.encode() for spelling in {string, re.sub("[-/]", "_", string)})
+    added = min(len(compressor.compress(longer)) for longer in respelled) - len(compressor.compress(context))
+    bits = next(bits for alphabet, bits in _ALPHABETS.items() if re.fullmatch(alphabet, string))
+    return 8 * max(added - _TABLE_BYTES, 0) / (bits * len(string))
