@@ -53,6 +53,13 @@ class Layout:
     def directions(self, points: np.ndarray) -> np.ndarray:
         return (_unit(points) @ self.rotation).astype(np.float32)
 
+    def in_blocks(self, directions: np.ndarray) -> list[np.ndarray]:
+        return np.hsplit(directions, self.block_ends[:-1])
+
+    def stored_blocks(self, rows: pa.Table) -> list[np.ndarray]:
+        widths = np.diff(self.block_ends, prepend=0)
+        return [matrix(rows[name], width, np.float32) for name, width in zip(self.block_names, widths)]
+
     def probe_order(self, queries: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Per query, all lists from the nearest to the farthest."""
         return np.argsort(-self.directions(self.points(queries)) @ self.centres.T, axis=1, kind="stable")
@@ -61,7 +68,7 @@ class Layout:
         for batch in batches:
             directions = self.directions(self.points(batch))
             cells = vectors.nearest_centres(directions, self.centres).astype(np.int32)
-            blocks = map(vectors.vectors_of, np.hsplit(directions, self.block_ends[:-1]))
+            blocks = map(vectors.vectors_of, self.in_blocks(directions))
             yield pa.record_batch([*batch.columns, cells, *blocks], ["id", "vector", "cell", *self.block_names])
 
 
@@ -189,8 +196,9 @@ class _Scanner:
             grouped = np.lexsort((shards, queries))
             cuts = runs(queries[grouped], shards[grouped])
             visits = grouped[cuts[:-1]]
-            columns = [*block.take(queries[visits]).columns, shards[visits], lists_of(cells[grouped], cuts), is_home[visits]]
-            yield pa.record_batch(columns, ["id", "vector", "shard", "cells", "is_home"])
+            visitors = block.take(queries[visits])
+            route = {"shard": shards[visits], "cells": lists_of(cells[grouped], cuts), "is_home": is_home[visits]}
+            yield pa.record_batch({"id": visitors["id"], "vector": visitors["vector"], **route})
 
     def scan(self, visits: pa.Table, shard: pa.Table) -> pa.Table:
         """Scan a shard's lists, each for the queries that probe it. A query's bar rises with every list."""
@@ -198,9 +206,10 @@ class _Scanner:
         queries, points = self.layout.points(visits), self.layout.points(shard)
         query_ids, ids, cells = visits["id"].to_numpy(), shard["id"].to_numpy(), shard["cell"].to_numpy()
         query_norms, norms = _norms(queries), _norms(points)
-        query_blocks = np.hsplit(self.layout.directions(queries), self.layout.block_ends[:-1])
-        blocks = [matrix(shard[name], it.shape[1], np.float32) for name, it in zip(self.layout.block_names, query_blocks)]
-        probing, probed = pc.list_parent_indices(visits["cells"]).to_numpy(), pc.list_flatten(visits["cells"]).to_numpy()
+        query_blocks = self.layout.in_blocks(self.layout.directions(queries))
+        blocks = self.layout.stored_blocks(shard)
+        probing = pc.list_parent_indices(visits["cells"]).to_numpy()
+        probed = pc.list_flatten(visits["cells"]).to_numpy()
         best = _Best(visits["bar"].to_numpy(), self.k)
         cuts = runs(cells, np.arange(len(cells)) // vectors.BLOCK_ROWS)
         for part in map(slice, cuts[:-1], cuts[1:]):
@@ -214,8 +223,8 @@ class _Scanner:
         rows, places = np.nonzero(best.scores > -np.inf)
         return pa.table({"query_id": query_ids[rows], "id": best.ids[rows, places], "score": best.scores[rows, places]})
 
-    def _survivors(self, queries: list[np.ndarray], points: list[np.ndarray], reach: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The pairs whose squared distance no test finds beyond their ``reach``."""
+    def _survivors(self, queries: list[np.ndarray], points: list[np.ndarray], reach: np.ndarray) -> np.ndarray:
+        """The queries and points of the pairs whose squared distance no test finds beyond their ``reach``."""
         reach = np.clip(reach + _ROUNDING, -1, 1e9).astype(np.float32)
         alive, distances = np.ones(reach.shape, bool), np.zeros_like(reach)
         for left, right, share in zip(queries, points, self.shares):
@@ -226,7 +235,7 @@ class _Scanner:
                 rows, columns = pairs = np.nonzero(alive)
                 distances[pairs] += np.square(left[rows] - right[columns]).sum(axis=1)
                 alive[pairs] = distances[pairs] <= share * reach[pairs]
-        return np.nonzero(alive)
+        return np.array(np.nonzero(alive))
 
 
 class _Best:

@@ -75,7 +75,7 @@ class LanguageModel:
             return cls([], [])
         languages, rates = [lang for lang, _ in sizes], F.lit([docs_per_language / n for _, n in sizes])
         language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        sample = labelled.where(draw("doc_id") < rates[language]).select(language.alias("language"), "text")
+        sample = labelled.where(draw("doc_id", "text") < rates[language]).select(language.alias("language"), "text")
         orders = [_WHOLE_WORD, *range(max_order, 0, -1)]
         entries = _frequencies(sample, orders).orderBy(F.desc("share"), "order", "feature", "language")
         kept = entries.limit(max_entries).toArrow()
@@ -145,12 +145,13 @@ def _frequencies(sample: DataFrame, orders: list[int]) -> DataFrame:
     counts = words.mapInArrow(partial(_count_features, orders), "language INT, order INT, feature STRING, n BIGINT")
     counts = materialize(counts.groupBy("language", "order", "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
-    # A row per language and order, and languages were counted.
-    return counts.join(F.broadcast(totals), ["language", "order"]).selectExpr("* EXCEPT (n, total)", "n / total AS share")
+    # These are at most MAX_LANGUAGES rows per order.
+    joined = counts.join(F.broadcast(totals), ["language", "order"])
+    return joined.selectExpr("* EXCEPT (n, total)", "n / total AS share")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (rows for batch in batches for rows in texts.slices(batch)):
+    for rows in texts.in_slices(batches):
         words = _words(rows["text"])
         each = pa.table({"language": rows["language"].take(words.owners), "word": words.distinct.take(words.codes)})
         yield from _summed(each.append_column("n", pa.repeat(1, len(each))))

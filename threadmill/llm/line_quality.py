@@ -87,7 +87,7 @@ def _lines(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut labelled documents into passages, each with the features of its lines end to end."""
-    for rows in (rows for batch in batches for rows in texts.slices(batch)):
+    for rows in texts.in_slices(batches):
         lines, offsets = _lines(rows["text"])
         owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
         numbers = np.arange(len(lines)) - offsets[owners]

@@ -52,7 +52,8 @@ class Mix:
     def account(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``n_copies``."""
         columns = word_count().alias("size"), self._draw().alias("draw"), F.monotonically_increasing_id().alias("row")
-        copies, note = self._copies(materialize(docs.select("doc_id", "source", *columns)), F.col("size"), F.col("draw"))
+        measured = materialize(docs.select("doc_id", "source", *columns))
+        copies, note = self._copies(measured, F.col("size"), F.col("draw"))
         return (
             copies.groupBy("row", "doc_id", "size", f"{note}.source_size", f"{note}.target")
             .agg(F.expr("sum(nvl2(copy, size, 0)) AS taken"), F.count("copy").alias("n_copies"))

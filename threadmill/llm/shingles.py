@@ -3,8 +3,7 @@
 Nearly all shingles occur in one text only. They add to the weight of that text and can match nothing, so each
 text's are merged into a single entry, and only the shared shingles travel back from the count.
 
-A posting is a column of an integer matrix: shingle hash, text id, count in that text, and later the number of
-texts. Postings cross a shuffle packed, many to a row, at about half of what a row each would take.
+A posting is a column of an integer matrix: shingle hash, text id, count in that text, and later the number of texts.
 """
 
 from __future__ import annotations
@@ -16,21 +15,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.joins import draw, per_group
-from threadmill.llm.texts import Words, lists_of, offsets_of, ranges, run_sums, runs, slices
+from threadmill.llm.joins import draw
+from threadmill.llm.packed_shuffle import PACKS, PackedShuffle
+from threadmill.llm.texts import Words, in_slices, lists_of, offsets_of, ranges, run_sums, runs
 from threadmill.session import BROADCAST_BYTES, CHUNK_ROWS, Limit, materialize
 
-# How many bytes of text have their shingles counted together by one task.
+# How many bytes of text have their shingles counted together, and to how many such buckets a task writes at most.
 BUCKET_BYTES = Limit("spark.threadmill.shingleBucketBytes", 6 << 20)
+FAN_OUT = Limit("spark.threadmill.shingleFanOut", 8_192)
 
-_PACKED = "bucket BIGINT, postings BINARY"
 _VECTORS = "id BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<INT>, frequencies ARRAY<BIGINT>"
-# The posting that carries a text's number of shingles, and the frequency of a hot shingle before it is counted.
-_LENGTH, _UNCOUNTED = np.iinfo(np.int64).min, 0
+# The shingle of the posting that carries a text's number of shingles. It sorts before all others.
+_LENGTH = np.iinfo(np.int64).min
+# What stands for the frequency of a hot shingle, whose postings no single task sees.
+_UNCOUNTED = 0
 _SAMPLES_PER_HOT_SHINGLE = 25
 
 
@@ -69,17 +70,38 @@ def shingle_vectors(
 
     No other text can reach that weighted Jaccard similarity with any text. Also gives what weighs the vectors.
     """
-    hot = _hot_shingles(texts, n_texts, width)
+    spark, hot = texts.sparkSession, _hot_shingles(texts, n_texts, width)
     # Until they are counted, hot shingles weigh the most that they could.
     weights = TfIdf(n_texts, 1 + smoothing * n_texts, hot, np.ones(len(hot), np.int64))
-    steps = _Steps(width, 1 + n_bytes // BUCKET_BYTES.of(texts.sparkSession), weights, min_shared)
-    shared = per_group(texts.mapInArrow(steps.post, _PACKED), "bucket", steps.count, _PACKED)
-    vectors = materialize(per_group(shared, "bucket", steps.gather, _VECTORS))
-    if not len(hot):
-        return vectors, weights
-    entries = vectors.selectExpr("inline(arrays_zip(shingles, frequencies))")
-    counted = entries.where(F.col("frequencies") == _UNCOUNTED).groupBy("shingles").count().toArrow().sort_by("shingles")
-    return vectors, replace(weights, hot_shingles=counted[0].to_numpy(), hot_frequencies=counted[1].to_numpy())
+    spread = pa.array(np.append(hot, _LENGTH))
+
+    def is_spread(postings: np.ndarray) -> np.ndarray:
+        return pc.is_in(postings[0], spread).to_numpy(zero_copy_only=False)
+
+    def text_keys(postings: np.ndarray) -> np.ndarray:
+        return scramble(postings[1])
+
+    def shingle_keys(postings: np.ndarray) -> np.ndarray:
+        return np.where(is_spread(postings), text_keys(postings), postings[0])
+
+    n_buckets = max(spark.sparkContext.defaultParallelism, n_bytes // BUCKET_BYTES.of(spark))
+    by_shingle = PackedShuffle(3, shingle_keys, n_buckets, FAN_OUT.of(spark))
+    by_text = PackedShuffle(4, text_keys, n_buckets, FAN_OUT.of(spark))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches):
+            yield from by_shingle.send(_postings(rows, width)).to_batches()
+
+    def count(postings: np.ndarray) -> pa.Table:
+        return by_text.send(_shared(postings, is_spread(postings)))
+
+    shared = by_shingle.receive(texts.mapInArrow(post, PACKS), count, PACKS)
+    rows = materialize(by_text.receive(shared, lambda postings: _vectors(postings, weights, min_shared), _VECTORS))
+    if len(hot):
+        tallies = rows.where("id IS NULL").selectExpr("inline(arrays_zip(shingles, frequencies))")
+        shingles, frequencies = tallies.groupBy("shingles").sum("frequencies").toArrow().sort_by("shingles").columns
+        weights = replace(weights, hot_shingles=shingles.to_numpy(), hot_frequencies=frequencies.to_numpy())
+    return rows.where("id IS NOT NULL"), weights
 
 
 def _hot_shingles(texts: DataFrame, n_texts: int, width: int) -> np.ndarray:
@@ -89,90 +111,59 @@ def _hot_shingles(texts: DataFrame, n_texts: int, width: int) -> np.ndarray:
         return np.empty(0, np.int64)
 
     def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, _, _ in _postings(batches, width):
+        for rows in in_slices(batches):
+            shingles = _postings(rows, width)[0]
             yield pa.record_batch({"shingle": shingles[shingles != _LENGTH]})
 
     least = min(_SAMPLES_PER_HOT_SHINGLE, part_rows)
-    counts = texts.where(draw("id") < least / part_rows).mapInArrow(each_once, "shingle BIGINT").groupBy("shingle").count()
-    hottest = counts.where(F.col("count") > least).orderBy(F.desc("count"), "shingle")
+    sampled = texts.where(draw("id") < least / part_rows).mapInArrow(each_once, "shingle BIGINT")
+    hottest = sampled.groupBy("shingle").count().where(F.col("count") > least).orderBy(F.desc("count"), "shingle")
     return np.sort(hottest.limit(1 + BROADCAST_BYTES.of(texts.sparkSession) // 64).toArrow()["shingle"].to_numpy())
 
 
-def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Per slice of texts: a posting per text and distinct shingle, and one with the text's number of shingles."""
-    for rows in (rows for batch in batches for rows in slices(batch)):
-        words, ids = Words.split(rows["text"]), rows["id"].to_numpy()
-        spellings = pc.utf8_lower(words.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-        # Texts are laid out with gaps of zeros, so that one of too few words has a single, padded shingle.
-        firsts = words.offsets[:-1] + width * np.arange(len(ids))
-        spaced = np.zeros(len(words.codes) + width * len(ids), np.int64)
-        spaced[ranges(firsts, words.counts)] = hashes[words.codes]
-        shingles = spaced
-        for shift in range(1, width):
-            shingles = scramble(shingles[:-1]) + spaced[shift:]
-        lengths = np.maximum(words.counts - width + 1, words.counts > 0)
-        shingles = np.concatenate([np.sort(shingles[first : first + n]) for first, n in zip(firsts, lengths)])
-        owners = np.repeat(ids, lengths)
-        cuts = runs(owners, shingles)
-        totals = np.stack([np.full_like(ids, _LENGTH), ids, lengths])[:, lengths > 0]
-        yield np.hstack([totals, np.stack([shingles[cuts[:-1]], owners[cuts[:-1]], np.diff(cuts)])])
-
-
-@dataclass(frozen=True)
-class _Steps:
-    """What tasks do before, between and after the two shuffles."""
-
-    width: int
-    n_buckets: int
-    weights: TfIdf
-    min_shared: float
-
-    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Deal postings out by shingle. Those of hot shingles are spread by text instead."""
-        for postings in _postings(batches, self.width):
-            keys = postings[0].copy()
-            spread = self._is_spread(keys)
-            keys[spread] = scramble(postings[1, spread])
-            yield self._pack(postings, keys)
-
-    def count(self, bucket: pa.Table) -> pa.Table:
-        """Add each shingle's number of texts, and deal the shared postings out by text."""
-        postings = _unpack(bucket, 3)
-        ordered = np.sort(postings[0])
-        shared, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-        found = pc.index_in(postings[0], pa.array(shared)).fill_null(-1).to_numpy()
-        frequencies = np.where(self._is_spread(postings[0]), _UNCOUNTED, np.append(repeats, 0)[found] + 1)
-        kept = np.vstack([postings[:, frequencies != 1], frequencies[frequencies != 1]])
-        return pa.table(self._pack(kept, scramble(kept[1].copy())))
-
-    def gather(self, bucket: pa.Table) -> pa.Table:
-        """Make a vector per text, whose first entry stands for all the shingles that only this text has."""
-        postings = _unpack(bucket, 4)
-        shingles, owners, counts, frequencies = np.take(postings, np.lexsort(postings[:2]), axis=1)
-        offsets = runs(owners)
-        own = offsets[:-1]
-        counts[own], shingles[own], frequencies[own] = 2 * counts[own] - run_sums(counts, offsets), scramble(~owners[own]), 1
-        weights = self.weights.weigh(shingles, counts, frequencies)
-        may_match = weights[own] <= (1 - self.min_shared + 1e-9) * run_sums(weights, offsets)
-        filled = counts > 0
-        offsets = offsets_of(filled)[offsets]
-        columns = [lists_of(column[filled], offsets) for column in (shingles, counts.astype(np.int32), frequencies)]
-        return pa.table([owners[own], *columns], ["id", "shingles", "counts", "frequencies"]).filter(may_match)
-
-    def _is_spread(self, shingles: np.ndarray) -> np.ndarray:
-        spread = pa.array(np.append(self.weights.hot_shingles, _LENGTH))
-        return pc.is_in(shingles, spread).to_numpy(zero_copy_only=False)
-
-    def _pack(self, postings: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        buckets = (keys % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        cuts, compress = runs(buckets[order]), zstandard.ZstdCompressor(level=1).compress
-        packs = [compress(np.take(postings, part, axis=1).tobytes()) for part in np.split(order, cuts)[1:-1]]
-        numbers = buckets[order[cuts[:-1]]].astype(np.int64)
-        return pa.record_batch({"bucket": numbers, "postings": pa.array(packs, pa.binary())})
-
-
-def _unpack(bucket: pa.Table, n_rows: int) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return np.hstack([np.frombuffer(decompress(pack.as_py()), np.int64).reshape(n_rows, -1) for pack in bucket["postings"]])
+def _postings(rows: pa.RecordBatch, width: int) -> np.ndarray:
+    """A posting per text and distinct shingle, and one with the text's number of shingles."""
+    words, ids = Words.split(rows["text"]), rows["id"].to_numpy()
+    spellings = pc.utf8_lower(words.distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+    # Texts are laid out with gaps of zeros, so that one of too few words has a single, padded shingle.
+    firsts = words.offsets[:-1] + width * np.arange(len(ids))
+    spaced = np.zeros(len(words.codes) + width * len(ids), np.int64)
+    spaced[ranges(firsts, words.counts)] = hashes[words.codes]
+    shingles = spaced
+    for shift in range(1, width):
+        shingles = scramble(shingles[:-1]) + spaced[shift:]
+    lengths = np.maximum(words.counts - width + 1, words.counts > 0)
+    shingles = np.concatenate([np.sort(shingles[first : first + n]) for first, n in zip(firsts, lengths)])
+    owners = np.repeat(ids, lengths)
+    cuts = runs(owners, shingles)
+    totals = np.stack([np.full_like(ids, _LENGTH), ids, lengths])[:, lengths > 0]
+    return np.hstack([totals, np.stack([shingles[cuts[:-1]], owners[cuts[:-1]], np.diff(cuts)])])
+
+
+def _shared(postings: np.ndarray, is_spread: np.ndarray) -> np.ndarray:
+    """Add each shingle's number of texts, and leave out the postings for which that is one."""
+    ordered = np.sort(postings[0])
+    shared, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    found = pc.index_in(postings[0], pa.array(shared)).fill_null(-1).to_numpy()
+    frequencies = np.where(is_spread, _UNCOUNTED, np.append(repeats, 0)[found] + 1)
+    return np.vstack([postings[:, frequencies != 1], frequencies[frequencies != 1]])
+
+
+def _vectors(postings: np.ndarray, tf_idf: TfIdf, min_shared: float) -> pa.Table:
+    """A vector per text that shares enough, and a row with a null id that tallies the hot shingles of all texts."""
+    shingles, owners, counts, frequencies = np.take(postings, np.lexsort(postings[:2]), axis=1)
+    hot, n_texts = np.unique(shingles[(frequencies == _UNCOUNTED) & (shingles != _LENGTH)], return_counts=True)
+    offsets = runs(owners)
+    # A text's first posting holds its length. It becomes the one entry for all the shingles that only this text has.
+    private = offsets[:-1]
+    counts[private] -= run_sums(counts, offsets) - counts[private]
+    shingles[private], frequencies[private] = scramble(~owners[private]), 1
+    weights = tf_idf.weigh(shingles, counts, frequencies)
+    may_match = weights[private] <= (1 - min_shared + 1e-9) * run_sums(weights, offsets)
+    columns = {"shingles": shingles, "counts": counts.astype(np.int32), "frequencies": frequencies}
+    filled = counts > 0
+    lists = {name: lists_of(column[filled], offsets_of(filled)[offsets]) for name, column in columns.items()}
+    vectors = pa.table({"id": owners[private], **lists}).filter(may_match)
+    tally = pa.table({"shingles": [hot], "frequencies": [n_texts]})
+    return pa.concat_tables([vectors, tally], promote_options="default")

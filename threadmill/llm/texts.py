@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,21 +16,20 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 << 20
 
 
-def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
-    """Cut a batch, between rows, into runs of at most ``SLICE_BYTES``. A longer row is a run of its own."""
-    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
-        yield from slices(rows.slice(0, len(rows) // 2))
-        yield from slices(rows.slice(len(rows) // 2))
-    elif len(rows):
-        yield rows
+def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
+    """Cut batches, between rows, into slices of at most ``SLICE_BYTES``. A longer row is a slice of its own."""
+    for rows in batches:
+        if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
+            yield from in_slices([rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)])
+        elif len(rows):
+            yield rows
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], data_type: str | StructType) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of its argument."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, slices(batch))
+        return map(function, in_slices(batches))
 
     return F.arrow_udf(apply, data_type)
 

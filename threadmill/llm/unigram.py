@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from threadmill.llm.double_array import DoubleArrayTrie
-from threadmill.llm.texts import bytes_of, char_offsets, cut_bytes, lists_of, offsets_of, sliced_udf, struct_of, with_fields
+from threadmill.llm.texts import (
+    bytes_of,
+    char_offsets,
+    cut_bytes,
+    lists_of,
+    offsets_of,
+    sliced_udf,
+    struct_of,
+    with_fields,
+)
 from threadmill.llm.vocabulary import SPACE_MARKER, Vocabulary
 
 # How much worse than the rarest piece it is to spell a character in bytes.

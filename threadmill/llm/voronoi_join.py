@@ -78,12 +78,13 @@ class VoronoiJoin:
         pivots = vectors.fit_centres(sample, min(self.max_pivots, math.isqrt(n_rows)), passes=3)
         data, queries = _in_cells(data, pivots), _in_cells(vectors.finite_vectors(queries), pivots)
         summary = _Summary.of(data, pivots, self.k + exclude_self, self.shard_rows)
-        queries = queries.select(Shards.of(queries, len(pivots), self.group_rows).column().alias("group"), "id", "vector")
+        group = Shards.of(queries, len(pivots), self.group_rows).column()
+        queries = queries.select(group.alias("group"), "id", "vector")
         needs = materialize(per_group(queries, "group", summary.needs, _NEEDS))
         copies = data.withColumn("shard", summary.shards.column()).join(needs, ["shard", "cell"])
         grouped = queries.join(needs.select("group", "shard").distinct(), "group")
-        columns = [F.col(name).alias(name) for name in ("group", "shard", "id", "vector")]
-        return grouped.select("group", "shard", "id", "vector"), copies.where("distance >= least").select(columns), width
+        columns = "group", "shard", "id", "vector"
+        return grouped.select(*columns), copies.where("distance >= least").select(*columns).toDF(*columns), width
 
 
 @dataclass(frozen=True)

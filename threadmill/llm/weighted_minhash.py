@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.components import components
 from threadmill.llm.joins import annotate, document_key, joinable, per_group
 from threadmill.llm.shingles import TfIdf, scramble, shingle_vectors
-from threadmill.llm.texts import lists_of, offsets_of, ranges, run_sums, slices
+from threadmill.llm.texts import in_slices, lists_of, offsets_of, ranges, run_sums
 from threadmill.session import Limit, materialize
 
 # About how many shingles the texts of one tile hold.
@@ -130,7 +130,7 @@ class _Linker:
 
     def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_bands, n_samples = self.settings.bands, self.settings.bands * self.settings.band_rows
-        for rows in (rows for batch in batches for rows in slices(batch)):
+        for rows in in_slices(batches):
             shingles, weights, offsets = self.weights.of(rows)
             vectors = zip(np.split(shingles, offsets[1:-1]), np.split(weights, offsets[1:-1]))
             samples = np.stack([consistent_samples(*vector, n_samples) for vector in vectors])
@@ -141,10 +141,11 @@ class _Linker:
     def _verify(self, task: pa.Table) -> pa.Table:
         """Merge the labels of similar texts that share a band and are on different sides. Gives the changed labels."""
         shingles, weights, offsets = self.weights.of(task)
-        codes, lengths = pa.array(shingles).dictionary_encode().indices.to_numpy(), np.diff(offsets)
+        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        lengths, totals = np.diff(offsets), run_sums(weights, offsets)
         bands = pc.list_flatten(task["bands"]).to_numpy().reshape(len(task), -1)
         sides, given = task["side"].to_numpy(), task["label"].to_numpy()
-        totals, labels, dense = run_sums(weights, offsets), given.copy(), np.zeros(len(codes))
+        labels, dense = given.copy(), np.zeros(len(codes))
         for text in range(1, len(task)):
             others = np.flatnonzero((labels[:text] != labels[text]) & (sides[:text] != sides[text]))
             others = others[(bands[others] == bands[text]).any(axis=1)]
@@ -160,7 +161,11 @@ class _Linker:
 
 
 def consistent_samples(shingles: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
-    """Samples of a weighted set, each of which two sets share with their weighted Jaccard similarity."""
+    """Samples of a weighted set. Two sets agree in each with a probability of their weighted Jaccard similarity.
+
+    Per shingle and sample, a hash gives two Gamma(2, 1) draws and a uniform one. They cut the log weight into levels
+    and price the shingle at its level; the sample is the cheapest shingle together with that level.
+    """
     salts, columns = scramble(np.arange(1, 2 + 5 * n_samples // 4)), np.arange(n_samples)
     least, samples = np.full(n_samples, np.inf), np.zeros(n_samples, np.int64)
     for start in range(0, len(shingles), _SAMPLED_AT_ONCE):
@@ -172,12 +177,13 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, n_samples: int
         cost = np.log(scale) - rate * (level - phase + 1)
         best = cost.argmin(axis=0)
         picked = scramble(shingles[part][best] + level[best, columns].astype(np.int64))
-        samples, least = np.where(cost[best, columns] < least, picked, samples), np.minimum(cost[best, columns], least)
+        samples = np.where(cost[best, columns] < least, picked, samples)
+        least = np.minimum(cost[best, columns], least)
     return samples
 
 
 def _tiled(signed: DataFrame) -> DataFrame:
-    """A row per text and ``bucket`` that it shares, with the bucket's least id, the ``leader``, and the text's ``tile``.
+    """A row per text and ``bucket`` that it shares, with the bucket's least id as ``leader`` and the text's ``tile``.
 
     Texts with the same least leader are a family. A family too large for one tile is hashed into several.
     """
