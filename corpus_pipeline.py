@@ -1,4 +1,8 @@
-"""From raw documents to the token ids of a training mix, in five stages that each save what they keep."""
+"""From raw documents to the token ids of a training mix, in five stages that each save what they keep.
+
+Every stage takes nulls in any column, texts of any length and empty tables, and drops extra columns. Repeated rows
+pass through the first two stages alike and become one in the third. The operators' docstrings have the details.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,10 @@ from threadmill.llm import jobs
 from threadmill.llm.line_dedup import VISIBLE, dedup_lines
 from threadmill.llm.weighted_minhash import NearDuplicates
 from threadmill.session import new_folder, spread
+from threadmill.sources.saved import SavedLog
 
+DOCUMENTS = jobs.SCHEMAS["documents"]
+ENCODED = f"{DOCUMENTS}, token_ids ARRAY<INT>, n_tokens INT, round_trips BOOLEAN"
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A document stays if one language explains its words better than all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -55,12 +62,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Run all stages over the ``documents`` in ``sf_dir``, and return what the last one saved.
 
     Each stage's rows are written as Parquet under ``folder``, by default a new one in the session's shared folder,
-    and are read from there by the next. Columns other than those of ``documents`` are dropped, and an empty table
-    gives an empty result.
+    and are read from there by the next. Given the same folder again, a run goes on after the last finished stage.
+    Columns other than those of ``documents`` are dropped, and an empty table gives an empty result.
     """
     folder, docs = folder or new_folder(spark, "corpus"), jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        saved = SavedLog(spark, f"{folder}/{name}", ENCODED if stage is encode_pieces else DOCUMENTS)
+        docs = saved.read() if saved.exists() else saved.replace(stage(spark, docs, sf_dir))
     return docs
