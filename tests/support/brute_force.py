@@ -140,7 +140,8 @@ def retrieve_topk(tables):
 
 def synced_index_search(tables):
     corpus = articles(tables, synced=True)
-    versions = {row["article_id"]: row["commit_version"] for row in tables.distinct("kb_changes", "commit_version", "article_id")}
+    changes = tables.distinct("kb_changes", "commit_version", "article_id")
+    versions = {row["article_id"]: row["commit_version"] for row in changes}
     for case in (case for case in cases(tables) if case["question"] is not None):
         for rank, key, score in corpus.best(case["question"]):
             yield case["case_id"], rank, key, score, corpus.items[key], versions.get(key)
@@ -576,7 +577,8 @@ def assistant_replay(tables):
             elif tool == "get_weather":
                 arguments, content = {"city": args[0]}, report(*args)
             elif tool == "save_user_memory":
-                arguments = {"memory_key": args[0], "memory_data_json": json.dumps({"info": args[1]}, ensure_ascii=False)}
+                fact = json.dumps({"info": args[1]}, ensure_ascii=False)
+                arguments = {"memory_key": args[0], "memory_data_json": fact}
                 status, content = check_save(user, *arguments.values())
                 if status == "saved":
                     store[namespace(user)][args[0]] = arguments
@@ -584,8 +586,10 @@ def assistant_replay(tables):
                 arguments, content = {"query": args[0]}, recall_reply(store, user, *args)[1]
             else:
                 arguments, content, hits = {"query": args[0]}, corpus.sources(*args)[0], corpus.best(*args)
-            own_items += [("function_call", tool, arguments, None, None), ("function_call_output", tool, None, result, content)]
-            own_spans += [(0, "CHAT_MODEL", None, n_input + 2 * number, None, None), (0, "TOOL", tool, None, None, None)]
+            own_items.append(("function_call", tool, arguments, None, None))
+            own_items.append(("function_call_output", tool, None, result, content))
+            own_spans.append((0, "CHAT_MODEL", None, n_input + 2 * number, None, None))
+            own_spans.append((0, "TOOL", tool, None, None, None))
             own_spans += [(len(own_spans) - 1, "FETCH", None, None, *hit[1:]) for hit in hits]
         if answer:
             own_items.append(("message", None, None, None, answer))

@@ -179,7 +179,8 @@ def test_a_registered_python_function_serves_as_a_tool_only_if_it_never_fails(sp
     spark.udf.register("shout", lambda text: text and text.upper(), "STRING")
     calls = [{"name": "shout", "arguments": '{"text": "hi"}'}]
     desk.deliver("thread_messages", [{"seq": 1, "thread_id": "t", "role": "assistant", "tool_calls": calls}])
-    shout = Tool("shout", "Shouts.", (Parameter("text", "STRING", "What to shout"),), function="shout", never_fails=True)
+    text = Parameter("text", "STRING", "What to shout")
+    shout = Tool("shout", "Shouts.", (text,), function="shout", never_fails=True)
     with pytest.raises(ValueError, match="python_tool"):
         replace(shout, never_fails=False)
     assert_rows(agents.tool_dispatch(spark, desk.folder, [shout]).select("output"), [("HI",)])

@@ -27,7 +27,8 @@ def requests(*turns):
     """Requests of one user, ten minutes apart, from pairs of thread and text."""
     for number, (thread, said) in enumerate(turns, 1):
         ids = {"request_id": number, "thread_id": thread, "user_id": "ann", "channel": "chat"}
-        yield {**ids, "received_at": START + timedelta(minutes=10 * number), "messages": [{"role": "user", "content": said}]}
+        received = START + timedelta(minutes=10 * number)
+        yield {**ids, "received_at": received, "messages": [{"role": "user", "content": said}]}
 
 
 def recalls(assistant):
@@ -37,7 +38,7 @@ def recalls(assistant):
 
 @pytest.fixture
 def forgetful(tmp_path):
-    turns = ("a", "recall pet"), ("b", "remember pet: cat"), ("a", "add 1 and 1; remember car: red"), ("c", "recall car")
+    turns = zip("abac", ["recall pet", "remember pet: cat", "add 1 and 1; remember car: red", "recall car"])
     return Tables.write(tmp_path / "tables", chat_requests=list(requests(*turns)))
 
 
@@ -46,7 +47,7 @@ def test_items_traces_responses_and_memory_equal_a_sequential_replay(spark, tabl
     items, spans, memories = brute_force.assistant_replay(tables)
     found = sorted(assistant.items().drop("call_id").collect())
     assert [(*row[:4], row.arguments and json.loads(row.arguments), *row[5:]) for row in found] == sorted(items)
-    columns = "request_id", "span_index", "parent_index", "session_id", "span_type", "tool", "n_input", "article_id", "score"
+    columns = "request_id span_index parent_index session_id span_type tool n_input article_id score".split()
     assert_rows(assistant.spans().select(*columns), spans)
     assert span_trees(assistant.spans()).where("orphaned OR depth > 2").isEmpty()
     assert_rows(assistant.store.memories().select("namespace", "memory_key", "value_json"), memories)
@@ -55,7 +56,8 @@ def test_items_traces_responses_and_memory_equal_a_sequential_replay(spark, tabl
         response = responses.pop(request["request_id"])
         expected = {} if request["channel"] == "chat" else request["custom_inputs"]
         expected |= {"thread_id": request["thread"] or response.new_thread_id}
-        assert json.loads(response.custom_outputs) == expected | ({"user_id": request["user"]} if request["user"] else {})
+        expected |= {"user_id": request["user"]} if request["user"] else {}
+        assert json.loads(response.custom_outputs) == expected
         assert bool(response.new_thread_id) != bool(response.thread_id)
         assert response.n_items == sum(item[0] == response.request_id for item in items)
     assert not responses
@@ -75,8 +77,8 @@ def test_a_run_that_stops_after_saving_memories_changes_no_recall(spark, forgetf
 
 def test_a_long_thread_reaches_the_model_whole_and_a_failed_request_is_tried_again(spark, tmp_path):
     saved = json.dumps({"messages": [{"role": "user", "content": str(n)} for n in range(1_500)]})
-    checkpoint = {"thread_id": "t", "step": 1, "checkpoint_json": saved}
-    tables = Tables.write(tmp_path / "tables", chat_requests=list(requests(("t", "hi"))), saved_checkpoints=[checkpoint])
+    dump = [{"thread_id": "t", "step": 1, "checkpoint_json": saved}]
+    tables = Tables.write(tmp_path / "tables", chat_requests=list(requests(("t", "hi"))), saved_checkpoints=dump)
     calls, folder = Recorder(tmp_path / "calls"), tmp_path / "state"
     broken = calls.model(lambda messages, tools: 1 / 0)
     assert agents.assistant_batch(spark, tables.folder, folder, model=broken).first().status == "failed"
@@ -98,4 +100,5 @@ def test_custom_outputs_continue_a_fresh_thread_on_a_synced_index_even_if_tracin
     sent_back = {"request_id": 2, "channel": "api", "custom_inputs": json.loads(first.custom_outputs)}
     tables.deliver("chat_requests", [{**request, **sent_back} for request in requests((None, "thanks"))])
     spans = agents.assistant_traces(spark, tables.folder, **settings).where("span_type IN ('CHAT_MODEL', 'FETCH')")
-    assert_rows(spans.select("request_id", "n_input", "article_id"), [(1, 2, None), (1, None, 2), (1, 4, None), (2, 7, None)])
+    expected = [(1, 2, None), (1, None, 2), (1, 4, None), (2, 7, None)]
+    assert_rows(spans.select("request_id", "n_input", "article_id"), expected)

@@ -71,7 +71,7 @@ def test_a_second_batch_neither_refits_nor_calibrates(spark, sample, tmp_path, m
 
 
 def test_a_router_learns_even_the_rarest_of_many_tools(spark, monkeypatch):
-    requests = spark.range(139).selectExpr("concat('use', id % 70) AS question", "concat('tool', id % 70) AS actual_tool")
+    requests = spark.range(139).selectExpr("concat('tool', id % 70) AS question", "upper(question) AS actual_tool")
     assert judges.ToolRouter.train(requests).route(requests).where("predicted_tool <> actual_tool").isEmpty()
     monkeypatch.setattr(judges, "MAX_ROUTES", 69)
     with pytest.raises(ValueError, match="too large"):

@@ -91,7 +91,9 @@ def test_questions_are_answered_exactly_or_refused(spark, sales):
         "Orders by product excluding Rake": "Garden Hose: 2",
         "What tables do you have access to?": "sales: 4",
         "What data do you have access to?": "sales: 4",
-        **dict.fromkeys(["Revenue of Bo in 2024", "Revenue in March 2025", "Units excluding Aland in 2024"], "no_sales"),
+        "Revenue of Bo in 2024": "no_sales",
+        "Revenue in March 2025": "no_sales",
+        "Units excluding Aland in 2024": "no_sales",
     }
     refused = ["Revenue in Aland and Borduria", "Average revenue per order", "How many countries had sales?", "", None]
     refused += ["Revenue in 2025 without returns", "Top 0 products by units", "Revenue for %", "Revenue in Q5 2025"]
@@ -134,9 +136,11 @@ def test_the_analysts_questions_get_whole_and_right_answers(spark, sample):
     for sale in sample.sql(VALID_SALES_SQL):
         names = {column: " ".join(value.lower().split()) for column, value in sale.items() if isinstance(value, str)}
         measures = {"revenue": Decimal(str(sale["total_amount"])), "units": sale["quantity"], "n_sales": 1}
-        sales.append(names | measures | {"order_month": f"{sale['order_date']:%Y-%m}", "order_year": f"{sale['order_date']:%Y}"})
+        periods = {"order_month": f"{sale['order_date']:%Y-%m}", "order_year": f"{sale['order_date']:%Y}"}
+        sales.append(names | measures | periods)
     answers = grouped(sales_text_questions(spark, sample.folder).orderBy("place").collect(), "question_id")
-    assert sum(rows[0].status != "not_understood" for rows in answers.values()) > 0.75 * len(sample.rows("sales_questions"))
+    assert sum(rows[0].status != "not_understood" for rows in answers.values()) > 0.75 * len(answers)
+    assert len(answers) == len(sample.rows("sales_questions"))
     for rows in (rows for rows in answers.values() if rows[0].query and "table_rows" not in rows[0].query):
         reading = json.loads(rows[0].query)
         totals, lines = lines_for(reading, sales), [row for row in rows if row.status == "answered"]

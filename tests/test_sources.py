@@ -56,7 +56,7 @@ def test_a_log_keeps_its_rows_in_few_folders(spark, tmp_path):
 
 
 def test_a_lookup_of_few_keys_reads_little_of_a_large_table(spark, table):
-    table.upsert(spark.range(0, 400_000, numPartitions=4).selectExpr("id * 7919 % 400000 AS id", "md5(string(id)) AS value"))
+    table.upsert(spark.range(0, 400_000, 1, 4).selectExpr("id * 7919 % 400000 AS id", "md5(string(id)) AS value"))
     found = table.matching(spark.range(1234, 1235))
     assert len(found.collect()) == 1
     scans = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()

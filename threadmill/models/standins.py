@@ -59,7 +59,8 @@ class ScriptedModel:
 
     def respond(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
         state = self._read(rows, tools).selectExpr("*", "get(_clauses, size(_results)) AS clause")
-        reply = reply_of(f"if(clause IS NULL, concat('{ECHO_PREFIX}', _said), NULL)", self._calls(tools, "size(_results)"))
+        answer = f"if(clause IS NULL, concat('{ECHO_PREFIX}', _said), NULL)"
+        reply = reply_of(answer, self._calls(tools, "size(_results)"))
         return state.selectExpr("* EXCEPT (_said, _results, _clauses, clause)", f"{reply} AS reply")
 
     def foresee(self, rows: DataFrame, tools: Sequence[ToolSpec]) -> DataFrame:
@@ -78,7 +79,8 @@ class ScriptedModel:
 
     def _calls(self, tools: Sequence[ToolSpec], number: str) -> str:
         """SQL for the calls that ``clause`` makes as the request's call of that number."""
-        cases = (f"WHEN clause RLIKE r'{form}' THEN {_call(name, number, args)}" for name, form, args in self._forms(tools))
+        forms = self._forms(tools)
+        cases = (f"WHEN clause RLIKE r'{form}' THEN {_call(name, number, args)}" for name, form, args in forms)
         return f"CASE WHEN clause IS NULL THEN NULL {' '.join(cases)} END"
 
     @staticmethod

@@ -118,10 +118,11 @@ class AgentRun:
     def trail(self) -> DataFrame:
         """One row per tool call, with its outcome, and one per reply or failure that ended a request."""
         calls = """zip_with(steps, notes, (step, note) -> if(step.role = 'tool', struct(
-            note.round_no, note.tool AS name, note.result, if(note.has_output, step.content, NULL) AS output, note.error,
-            if(status = 'max_rounds' AND note.round_no = round_no, status, 'called') AS status), NULL))"""
+            note.round_no, note.tool AS name, note.result, if(note.has_output, step.content, NULL) AS output,
+            note.error, if(status = 'max_rounds' AND note.round_no = round_no, status, 'called') AS status), NULL))"""
         ending = """if(status = 'max_rounds', NULL, struct(
-            round_no + int(status = 'failed') AS round_no, NULL AS name, NULL AS result, NULL AS output, error, status))"""
+            round_no + int(status = 'failed') AS round_no, NULL AS name, NULL AS result, NULL AS output,
+            error, status))"""
         return self.finished().selectExpr("request_id", f"inline(array_compact({calls} || array({ending})))")
 
     def _latest(self) -> DataFrame:
@@ -182,11 +183,13 @@ class AgentRun:
             gathered = done.selectExpr("carried AS request", f"array({outcome}) AS outcomes")
         else:
             gathered = done.groupBy("request_id").agg(
-                F.expr("any_value(carried, true) AS request"), F.expr(f"sort_array(collect_list({outcome})) AS outcomes")
+                F.expr("any_value(carried, true) AS request"),
+                F.expr(f"sort_array(collect_list({outcome})) AS outcomes"),
             )
         text = "coalesce(o.it.output, string(o.it.result), concat('Error: ', o.it.error), 'null')"
         told = message("'tool'", text, tool_call_id="o.call_id")
-        noted = "struct(request.round_no, now(), NULL, o.name, o.it.result, o.it.output IS NOT NULL, o.it.error, o.it.hits)"
+        noted = """struct(
+            request.round_no, now(), NULL, o.name, o.it.result, o.it.output IS NOT NULL, o.it.error, o.it.hits)"""
         return gathered.selectExpr(
             "request.* EXCEPT (steps, notes)",
             f"request.steps || transform(outcomes, o -> {told}) AS steps",

@@ -50,10 +50,11 @@ def request_spans(finished: DataFrame, agent_version: int) -> DataFrame:
         error="nullif(status, 'answered')",
     )
     formatting = f"""if(status = 'answered', array({_span(span_type="'PARSER'", started_at="ended")}), array())"""
+    in_order = f"array({root}) || {steps} || {formatting}"
     ended = "array_max(transform(notes, note -> timestampadd(MILLISECOND, nvl(note.usage.latency_ms, 0), note.at)))"
     return (
         finished.selectExpr("*", "nvl(array_min(notes.at), now()) AS began", f"nvl({ended}, now()) AS ended")
-        .selectExpr("request_id", "session_id", f"posexplode(array({root}) || {steps} || {formatting}) AS (span_index, it)")
+        .selectExpr("request_id", "session_id", f"posexplode({in_order}) AS (span_index, it)")
         .selectExpr(
             "* EXCEPT (it)",
             "it.* EXCEPT (latency_ms)",

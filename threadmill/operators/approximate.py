@@ -154,7 +154,8 @@ class CentreCells:
         if saved.exists():
             self._cells = Cells.of(saved.read())
         else:
-            self._cells = fit_cells(self.corpus, width, n_cells or default_cells(corpus.count(), width), unsettled_share)
+            n_cells = n_cells or default_cells(corpus.count(), width)
+            self._cells = fit_cells(self.corpus, width, n_cells, unsettled_share)
             if len(self._cells.centres):
                 saved.replace(self._cells.as_table(corpus.sparkSession))
 

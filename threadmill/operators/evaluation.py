@@ -135,7 +135,8 @@ def agent_predictor(run: AgentRun) -> Predictor:
     """A real agent: each case is a request on a thread of its own, answered with the model and its tools."""
 
     def predict(cases: DataFrame) -> DataFrame:
-        answers = with_formatted(run.answer(lone_requests(cases, "case_id", "messages")).finished(), "raw_answer", "answer")
+        requests = lone_requests(cases, "case_id", "messages")
+        answers = with_formatted(run.answer(requests).finished(), "raw_answer", "answer")
         error = "coalesce(error, nullif(status, 'answered')) AS error"
         return cases.join(answers.selectExpr("request_id AS case_id", "answer", error), "case_id")
 

@@ -83,7 +83,7 @@ def custom_outputs(thread_id: str) -> str:
 def lone_requests(rows: DataFrame, request_id: str, messages: str) -> DataFrame:
     """Rows as requests without a user, each on a thread of its own; from SQL for their ids and messages."""
     return rows.selectExpr(
-        f"{request_id} AS request_id", "current_timestamp() AS received_at", "string(NULL) AS user_id", f"{messages} AS messages"
+        f"{request_id} AS request_id", "now() AS received_at", "string(NULL) AS user_id", f"{messages} AS messages"
     )
 
 

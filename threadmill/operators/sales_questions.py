@@ -62,7 +62,7 @@ _MEASURES = {
 _TABLES = "table_rows"
 
 # The words by which the pattern reader knows measures and dimensions.
-_MEASURE_WORDS = {"revenue": "revenue|turnover", "units": "units(?: sold)?", "n_sales": "(?:number of |how many )?orders"}
+_MEASURE_WORDS = {"revenue": "revenue|turnover", "units": "units(?: sold)?", "n_sales": "(?:number of )?orders"}
 _DIMENSION_WORDS = {
     "product": "products?",
     "category": "category|categories",
@@ -95,8 +95,8 @@ def _named_by(words: Mapping[str, str], text: str) -> str:
 def pattern_reader(sales: DataFrame) -> Reader:
     """A reader that needs no model, and takes a question only if it can account for every word.
 
-    It knows ``[top N DIMENSION by] MEASURE [by DIMENSION] [for|excluding NAME] [in|before|after PERIOD]``, and questions
-    for what data there is. The name must belong to exactly one column of ``sales``.
+    It knows ``[top N DIMENSION by] MEASURE [by DIMENSION] [for|excluding NAME] [in|before|after PERIOD]``, and
+    questions for what data there is. The name must belong to exactly one column of ``sales``.
     """
 
     def read(questions: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def pattern_reader(sales: DataFrame) -> Reader:
         readings = (
             said.selectExpr("query_id", *parts)
             .join(names, "name", "left")
-            .where("measure IS NOT NULL AND (name IS NULL) = (dimension IS NULL) AND (top IS NULL OR breakdown IS NULL)")
+            .where("measure IS NOT NULL AND (name IS NULL) = (dimension IS NULL)")
+            .where("top IS NULL OR breakdown IS NULL")
             .selectExpr(
                 "*",
                 "CASE WHEN season IS NULL THEN 12 WHEN season LIKE 'q_' THEN 3 ELSE 1 END AS n_months",
@@ -165,11 +166,11 @@ def answer_text_questions(
     gets the number of rows in each of ``tables``.
     """
     reader, tables = reader or pattern_reader(sales), tables or {"sales": sales}
+    sizes = count_rows(tables).selectExpr(f"'{_TABLES}' AS measure", "table_name AS label", "double(n_rows) AS value")
 
     def find(distinct: DataFrame) -> DataFrame:
         read = materialize(reader(distinct).withColumn("is_valid", F.expr(_is_valid())))
         readings = read.where("is_valid")
-        sizes = count_rows(tables).selectExpr(f"'{_TABLES}' AS measure", "table_name AS label", "double(n_rows) AS value")
         listed = readings.join(sizes, "measure").selectExpr("query_id", "label", "value", "0D AS rank_by", "top")
         lines = materialize(_lines(readings.where(f"measure <> '{_TABLES}'"), sales).unionByName(listed))
         placed = OrderedGroups(["query_id"], ["rank_by", "label"], like=lines).scan(lines, place=running_sum("1"))
@@ -269,7 +270,7 @@ def _totals(sales: DataFrame, shapes: Sequence[Sequence[str | None]]) -> DataFra
     totals = "max(label) AS label", "count(*) AS n_sales", "sum(quantity) AS units", f"{EXACT_REVENUE} AS revenue"
     return (
         sales.selectExpr("*", *(f"{sql} AS {key(name)}" for name, sql in keys.items()))
-        .selectExpr("quantity", "total_amount", "trunc(order_date, 'month') AS month", f"inline(array({', '.join(cells)}))")
+        .selectExpr("*", "trunc(order_date, 'month') AS month", f"inline(array({', '.join(cells)}))")
         .groupBy("scope", "part", "detail", "month")
         .agg(*map(F.expr, totals))
     )

@@ -76,7 +76,8 @@ class Tool:
 
 def _runs_python(tool: Tool) -> bool:
     arguments = ", ".join(f"CAST(id AS {parameter.sql_type})" for parameter in tool.parameters)
-    return "EvalPython" in SparkSession.active().sql(f"EXPLAIN SELECT {tool.function}({arguments}) FROM range(1)").first()[0]
+    explained = SparkSession.active().sql(f"EXPLAIN SELECT {tool.function}({arguments}) FROM range(1)")
+    return "EvalPython" in explained.first().plan
 
 
 def with_arguments(calls: DataFrame, parameters: Sequence[Parameter]) -> DataFrame:
@@ -220,7 +221,7 @@ def memory_tools(store: MemoryStore, writer: str = "tools", all_saves: DataFrame
         return with_recall_reply(searches, hits).withColumnRenamed("reply", "output")
 
     return [
-        Tool(SAVE_TOOL, "Remembers a fact about the user for later conversations.", _SAVE_PARAMETERS, save, writes=True),
+        Tool(SAVE_TOOL, "Remembers a fact about the user for later chats.", _SAVE_PARAMETERS, save, writes=True),
         Tool(RECALL_TOOL, "Recalls what is remembered about the user on a topic.", SEARCH_PARAMETERS, recall),
     ]
 
@@ -237,7 +238,8 @@ def _search_in_turn(searches: DataFrame, saves: DataFrame, store: MemoryStore) -
     def placed(*values: str) -> list[str]:
         return [f"{value} AS {name}" for value, name in zip(values, order)]
 
-    memory, moment = ("namespace", "memory_key", "value_json", f"{MEMORY_TEXT} AS text"), ("turn[0]", "turn[1]", "turn[2]")
+    memory = "namespace", "memory_key", "value_json", f"{MEMORY_TEXT} AS text"
+    moment = "turn[0]", "turn[1]", "turn[2]"
     stored = store.memories().selectExpr(*memory, *placed(*[BEFORE_ALL] * len(order)))
     written = saves.where("status = 'saved'").selectExpr(*memory, *placed(*moment, "turn[3]"))
     asked = searches.selectExpr("namespace", "query_id", "query AS text", *placed(*moment, f"turn[3] + {2**31}"))
