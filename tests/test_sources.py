@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_rows
 from threadmill.__main__ import main
 from threadmill.plans import indexing, sales
-from threadmill.session import new_folder, shared_folder
+from threadmill.session import estimated_bytes, materialize, new_folder, shared_folder
 from threadmill.sources.saved import SavedLog, SavedTable
 
 
@@ -100,6 +100,13 @@ def test_loaded_and_rejected_sales_add_up_to_the_input(spark, odd, caplog):
     assert not spark.table("loads.sales_rejects").where("isnan(unit_price)").isEmpty()
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(7):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows.count() == 3 and estimated_bytes(rows).bit_length() <= 512
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "a") != new_folder(spark, "a")
     assert new_folder(spark, "a").startswith(shared_folder(spark))

@@ -42,6 +42,7 @@ GROUP_ROWS = Limit("spark.threadmill.groupRows", 512)
 _TASK_BYTES = 192 << 10
 _SHUFFLE_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
+_ABSURD_BYTES = 1 << 512
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -87,9 +88,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop of joins the number's
+    digits would double until planning stalls, so an absurd one is replaced by the true size of a written table.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if estimated_bytes(rows) < _ABSURD_BYTES:
+        return rows.checkpoint()
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
