@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from threadmill.llm.texts import runs
@@ -32,36 +34,35 @@ class PackedShuffle:
 
     def send(self, records: np.ndarray) -> pa.Table:
         """Within a task: the rows of ``PACKS`` that carry ``records``."""
-        return self._pack(self._strides()[0], records)
+        return self._pack(self._strides()[0], TaskContext.get().partitionId(), records)
 
     def receive(self, packs: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to all the records of each bucket."""
         for stride in self._strides()[1:]:
             packs = self._per_bucket(packs, partial(self._pack, stride), PACKS)
-        return self._per_bucket(packs, function, schema)
+        return self._per_bucket(packs, lambda _, records: function(records), schema)
 
     def _strides(self) -> list[int]:
         """Per hop, the size of the range of buckets within which a record may still land anywhere."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.n_buckets:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        n_hops = next(n for n in count(1) if self.fan_out**n >= self.n_buckets)
+        radix = next(radix for radix in count(1) if radix**n_hops >= self.n_buckets)
+        return [radix**hop for hop in reversed(range(n_hops))]
 
-    def _pack(self, stride: int, records: np.ndarray) -> pa.Table:
-        keys = self.keys(records)
-        anywhere = (keys[:1].sum() >> 32) % stride
-        targets = (keys % self.n_buckets // stride).astype(np.min_scalar_type(self.fan_out))
+    def _pack(self, stride: int, sender: int, records: np.ndarray) -> pa.Table:
+        """Where within its range a record lands depends on the ``sender`` alone, so a retried task sends it alike."""
+        targets = (self.keys(records) % self.n_buckets // stride).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(targets, kind="stable")
         cuts = runs(targets[order])
         compress = zstandard.ZstdCompressor(level=1).compress
         packs = [compress(np.take(records, part, axis=1).tobytes()) for part in np.split(order, cuts)[1:-1]]
-        buckets = targets[order[cuts[:-1]]].astype(np.int64) * stride + anywhere
+        buckets = targets[order[cuts[:-1]]].astype(np.int64) * stride + sender % stride
         return pa.table({"bucket": buckets.astype(np.int32), "records": pa.array(packs, pa.binary())})
 
-    def _per_bucket(self, packs: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def _per_bucket(self, packs: DataFrame, function: Callable[[int, np.ndarray], pa.Table], schema: str) -> DataFrame:
         def unpack(bucket: pa.Table) -> pa.Table:
             unpacked = map(zstandard.ZstdDecompressor().decompress, bucket["records"].to_pylist())
-            return function(np.hstack([np.frombuffer(data, np.int64).reshape(self.n_fields, -1) for data in unpacked]))
+            records = np.hstack([np.frombuffer(data, np.int64).reshape(self.n_fields, -1) for data in unpacked])
+            return function(bucket["bucket"][0].as_py(), records)
 
         # Buckets are dealt to the tasks in turn. They are few and heavy, so hashing would load tasks unevenly.
         n_tasks = min(self.n_buckets, 4 * shuffle_partitions(packs.sparkSession))
