@@ -13,15 +13,15 @@ from threadmill.session import build_session
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="threadmill", description=__doc__)
-    parser.add_argument("job", help="a function in threadmill.plans, such as retrieval.rag_answer")
+    parser.add_argument("job", help="a function in threadmill.plans, such as retrieval.rag_answer, or module:name")
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--folder", help="where the job keeps what it saves; give the same one again to resume")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     options = parser.parse_args(arguments)
     try:
-        job = pkgutil.resolve_name(f"threadmill.plans.{options.job}")
+        job = pkgutil.resolve_name(options.job if ":" in options.job else f"threadmill.plans.{options.job}")
         parameters = inspect.signature(job).parameters
-    except (AttributeError, TypeError, ValueError):
+    except (AttributeError, ImportError, TypeError, ValueError):
         parser.error(f"there is no job {options.job}")
     if options.folder and "folder" not in parameters:
         parser.error(f"{options.job} takes no --folder")

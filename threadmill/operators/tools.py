@@ -75,6 +75,9 @@ class Tool:
 
 
 def _runs_python(tool: Tool) -> bool:
+    """Python functions belong to a session, so a function in a database can neither be one nor call one."""
+    if "." in tool.function:
+        return False
     arguments = ", ".join(f"CAST(id AS {parameter.sql_type})" for parameter in tool.parameters)
     explained = SparkSession.active().sql(f"EXPLAIN SELECT {tool.function}({arguments}) FROM range(1)")
     return "EvalPython" in explained.first().plan
