@@ -19,7 +19,7 @@ from threadmill.functions.text import sql_literal
 from threadmill.models.chat import USAGE, ChatModel, ask
 from threadmill.operators.threads import SYSTEM_PROMPT
 from threadmill.operators.tools import HITS, OUTCOME_TYPES, Tool, dispatch
-from threadmill.session import materialize
+from threadmill.session import materialize, summarize
 from threadmill.sources.saved import SavedLog
 
 # What is known of a step beyond its message. ``tool`` is null for a reply of the model.
@@ -131,11 +131,11 @@ class AgentRun:
 
     def _finish(self, rows: DataFrame) -> None:
         """Make passes until no request is open. A pass plans only for the tools that have pending calls."""
-        tools = [tool for tool in self.agent.tools if not (self._prepared and tool.name in self._prepared.names)]
+        tools = self.agent.tools
         awaited = [f"bool_or(array_contains({_PENDING_CALLS}.name, {sql_literal(tool.name)}))" for tool in tools]
         while True:
             waiting = rows.where(_OPEN)
-            most_calls, *is_awaited = waiting.selectExpr(f"max(size({_PENDING_CALLS}))", *awaited).first()
+            most_calls, *is_awaited = summarize(waiting, f"max(size({_PENDING_CALLS}))", *awaited)
             if most_calls is None:
                 return
             rows = self._call_model(self._run_tools(waiting, list(compress(tools, is_awaited)), most_calls))
@@ -174,8 +174,9 @@ class AgentRun:
         calls = rows.selectExpr("*", f"posexplode({_PENDING_CALLS}) AS (call_index, entry)").selectExpr(
             "request_id", f"if(call_index = 0, {request}, NULL) AS carried", "call_index", "entry.*", *_CALL_CONTEXT
         )
-        done, values = dispatch(calls, tools), f"struct({', '.join(OUTCOME_TYPES)})"
-        if self._prepared:
+        unprepared = [tool for tool in tools if not (self._prepared and tool.name in self._prepared.names)]
+        done, values = dispatch(calls, unprepared), f"struct({', '.join(OUTCOME_TYPES)})"
+        if len(unprepared) < len(tools):
             done = done.join(self._prepared.outcomes.selectExpr("turn", f"{values} AS prepared"), "turn", "left")
             values = f"nvl(prepared, {values})"
         outcome = f"struct(call_index, call_id, name, {values} AS it)"

@@ -32,6 +32,7 @@ from threadmill.session import (
     materialize,
     rare_rows,
     shuffle_partitions,
+    summarize,
 )
 
 _SEARCH_COLUMNS = {"vector", "cell", "moment", "valid_from", "valid_to"}
@@ -66,7 +67,7 @@ def nearest(
     vectors = corpus.selectExpr("id", "vector")
     matcher = _Matcher.of(queries, vectors, k + skip_self, cosine)
     queries, most_bytes = materialize(queries), BROADCAST_BYTES.of(queries.sparkSession)
-    n_queries, n_bytes = queries.selectExpr("count(*)", f"{_COMPONENT_BYTES} * sum(size(vector.weights))").first()
+    n_queries, n_bytes = summarize(queries, "count(*)", f"{_COMPONENT_BYTES} * sum(size(vector.weights))")
     fetched = corpus.selectExpr(*dict.fromkeys(["id", *fetch]))
     if n_queries <= BROADCAST_ROWS.of(queries.sparkSession) and (n_bytes or 0) <= most_bytes:
         batch = queries.toArrow()

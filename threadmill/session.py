@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -105,7 +105,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialize ``rows``, and count those that meet ``condition``."""
     kept = materialize(rows)
-    return kept, kept.where(condition).count()
+    return kept, summarize(kept, f"count_if({condition})")[0]
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -113,6 +113,11 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def summarize(rows: DataFrame, *aggregates: str) -> Row:
+    """The one row of some SQL aggregates. A small input takes a single task, which saves a shuffle."""
+    return (rows.coalesce(1) if is_small(rows) else rows).selectExpr(*aggregates).first()
+
+
 def rare_rows(rows: DataFrame) -> DataFrame | None:
     """Compute rows that are expected to be few, such as a list of hot keys, for joining. None if there are none.
 
