@@ -6,7 +6,7 @@ import numpy as np
 import regex
 
 from tests.llm.corpora import ODD_TEXTS, Corpus, frame, with_clutter
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from threadmill.llm import jobs
 from threadmill.llm.language_id import UNSEEN_FACTOR, LanguageModel
 
@@ -89,6 +89,8 @@ def test_a_small_sample_and_model_still_identify_most_documents(spark, corpus):
     assert model.identify(docs).selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.95
 
 
-def test_with_nothing_learned_every_text_is_undetermined(spark):
+def test_with_nothing_learned_every_text_is_undetermined_and_a_filter_costs_no_second_pass(spark):
     docs = frame(spark, [(None, "words", None)] * 2, LABELLED)
-    assert_rows(LanguageModel.fit(docs).identify(docs).select("lang_pred", "score"), [("und", 0.0)] * 2)
+    unsure = LanguageModel.fit(docs).identify(docs).where("score < 0.5")
+    assert plan_of(unsure).count(") ArrowEvalPython") == 1
+    assert_rows(unsure.select("lang_pred", "score"), [("und", 0.0)] * 2)

@@ -46,12 +46,17 @@ def per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table
     return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
 
 
+def spare_name(rows: DataFrame) -> str:
+    """A column name that is longer than any of ``rows``."""
+    return "_" * max(map(len, rows.columns)) + "spare"
+
+
 def annotate(docs: DataFrame, key: Column, notes: DataFrame) -> tuple[DataFrame, str]:
     """Look ``key`` up in the first column of ``notes``, and add the other columns as one struct, null if not found.
 
     Also gives the name of that struct, which no column of ``docs`` has.
     """
-    note = "_" * max(map(len, docs.columns)) + "note"
+    note = spare_name(docs)
     first, *others = notes.columns
     packed = notes.select(F.col(first).alias(f"{note}_key"), F.struct(*others).alias(note))
     return docs.join(packed, key == F.col(f"{note}_key"), "left").drop(f"{note}_key"), note

@@ -33,6 +33,8 @@ _LENGTH = np.iinfo(np.int64).min
 # What stands for the frequency of a hot shingle, whose postings no single task sees.
 _UNCOUNTED = 0
 _SAMPLES_PER_HOT_SHINGLE = 25
+# Postings take little memory, and the more text is posted at once, the fuller their packs are.
+_POSTED_BYTES = 4 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ def shingle_vectors(
     by_text = PackedShuffle(4, text_keys, n_buckets, FAN_OUT.of(spark))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches):
+        for rows in in_slices(batches, _POSTED_BYTES):
             yield from by_shingle.send(_postings(rows, width)).to_batches()
 
     def count(postings: np.ndarray) -> pa.Table:

@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A task's working memory is a small multiple of this, or of its longest row.
-SLICE_BYTES = 4 << 20
+from threadmill.llm.joins import spare_name
 
+# A task's working memory is up to a hundred times this, or its longest row.
+SLICE_BYTES = 3 << 19
 
-def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
-    """Cut batches, between rows, into slices of at most ``SLICE_BYTES``. A longer row is a slice of its own."""
+
+def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], n_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
+    """Cut batches, between rows, into slices of at most ``n_bytes``. A longer row is a slice of its own."""
     for rows in batches:
-        if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
-            yield from in_slices([rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)])
+        if len(rows) > 1 and rows.nbytes > n_bytes:
+            yield from in_slices([rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)], n_bytes)
         elif len(rows):
             yield rows
 
@@ -36,9 +38,10 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], data_type: str | Struct
 
 def with_fields(docs: DataFrame, function: Callable[[pa.Array], pa.StructArray], fields: str) -> DataFrame:
     """Add the fields that ``function`` computes from ``text``. They replace input columns of the same names."""
-    schema = StructType.fromDDL(fields)
-    result = sliced_udf(function, schema)("text")
-    return docs.withColumns({name: result[name] for name in schema.names})
+    schema, result = StructType.fromDDL(fields), spare_name(docs)
+    # Unless it is marked so, Spark runs the function a second time for a filter on one of the fields.
+    computed = docs.withColumn(result, sliced_udf(function, schema).asNondeterministic()("text"))
+    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
