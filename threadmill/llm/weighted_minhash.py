@@ -20,6 +20,7 @@ from threadmill.llm.components import components
 from threadmill.llm.joins import annotate, document_key, joinable, per_group
 from threadmill.llm.shingles import TfIdf, scramble, shingle_vectors
 from threadmill.llm.texts import in_slices, lists_of, offsets_of, ranges, run_sums
+from threadmill.operators.lookup import lookup
 from threadmill.session import Limit, materialize
 
 # About how many shingles the texts of one tile hold.
@@ -117,7 +118,7 @@ class _Linker:
         members = _tiled(signed)
 
         def verified(seats: DataFrame) -> DataFrame:
-            seated = seats.distinct().join(signed, "id").join(vectors, "id")
+            seated = lookup(seats.distinct(), signed.join(vectors, "id"), "id", "inner", like=seats)
             return per_group(seated, "task", self._verify, "id BIGINT, label BIGINT")
 
         # Each band's leader is a guest of the tile, which is how the tiles of a large group come to share a label.
@@ -203,9 +204,9 @@ def _across_tiles(members: DataFrame) -> DataFrame:
     """Seats for a task per pair of tiles that share a bucket in which one of them strays from the commonest label."""
     sizes = members.groupBy("bucket", "label").count()
     commonest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, label)).label AS usual"), F.count("*").alias("n"))
-    unsettled = members.join(joinable(commonest.where("n > 1").drop("n")), "bucket")
-    tiles = unsettled.groupBy("bucket", F.col("tile").alias("other")).agg(F.expr("any(label != usual) AS strays"))
-    tiles = joinable(tiles)
+    unsettled = materialize(members.join(joinable(commonest.where("n > 1").drop("n")), "bucket"))
+    has_strays = F.expr("any(label != usual) AS strays")
+    tiles = joinable(unsettled.groupBy("bucket", F.col("tile").alias("other")).agg(has_strays))
     strays = unsettled.where("label != usual").join(tiles, "bucket")
     meetings = strays.unionByName(unsettled.where("label = usual").join(tiles.where("strays"), "bucket"))
     task = "xxhash64(least(tile, other), greatest(tile, other)) AS task"
