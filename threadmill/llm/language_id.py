@@ -89,7 +89,8 @@ class LanguageModel:
         unknown script ties all languages. Text that is null or has no letter is ``und`` with score 0, as is all
         text if nothing was learned.
 
-        Every row comes back, repeated ones too, and input columns of those two names are replaced.
+        Every row comes back, repeated ones too, and input columns of those two names are replaced. No text is too
+        long, and an empty table gives no rows.
         """
         return texts.with_fields(docs, self._identify, "lang_pred STRING, score DOUBLE")
 

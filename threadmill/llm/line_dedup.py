@@ -30,7 +30,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
     Every row comes back, with ``text`` rewritten and with ``n_lines`` and ``n_removed``, which replace input
     columns of those names. Null text stays null and has no lines; text that loses every line becomes empty.
     Null ids come last. Texts under one id are ordered by their hash, and rows equal in both id and text are one
-    document: each gets the same result.
+    document: each gets the same result. No line or text is too long, and an empty table gives no rows.
     """
     if max_edits not in (0, 1) or min_chars < 1:
         raise ValueError("max_edits must be 0 or 1, and min_chars positive.")

@@ -68,7 +68,7 @@ class QualityModel:
 
         Only ``text`` is read, all of it. Lines end at a line feed, which counts towards their length. Null and
         empty texts are scored as one empty line. Every row comes back, repeated ones too, and input columns of
-        those two names are replaced.
+        those two names are replaced. An empty table gives no rows.
         """
         return texts.with_fields(docs, self._score, "score DOUBLE, line_scores ARRAY<DOUBLE>")
 

@@ -31,7 +31,8 @@ class Mix:
     A source's rate is its target over its size. A document is taken floor(rate) times, and once more if a hash of
     ``seed``, ``doc_id`` and ``text`` falls under the rate's fraction. So reruns agree, and so do repeated rows,
     which each count. The null source is a source like any other. Null and empty texts have size 0 and follow their
-    source's rate, which is 0 if the source has no words. Texts aren't shuffled unless the sources are very many.
+    source's rate, which is 0 if the source has no words. A text is taken whole or not at all, however long it is, and
+    an empty table gives no rows. Texts aren't shuffled unless the sources are very many.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]

@@ -67,7 +67,7 @@ def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty:
     ``identifier_dictionary(docs)``.
 
     Every row comes back, repeated ones too, and an input column ``secrets`` is replaced. Null and empty texts
-    have no findings. No other column is read.
+    have no findings, no text is too long, and an empty table gives no rows. No other column is read.
     """
     dictionary = identifier_dictionary(docs) if dictionary is None else dictionary
     scan = partial(_scan, dictionary=dictionary, min_novelty=min_novelty)

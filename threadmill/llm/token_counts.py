@@ -94,7 +94,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     that greedy matching can't finish is unknown, and counts as one token.
 
     Every row comes back, repeated ones too, and input columns of those three names are replaced. Null and empty
-    texts count zero. No other column is read.
+    texts count zero, and an empty table gives no rows. No other column is read.
     """
     count = partial(_count, automaton=LongestMatchAutomaton(pieces))
     return with_fields(docs, count, "n_words BIGINT, n_tokens BIGINT, n_unknown BIGINT")

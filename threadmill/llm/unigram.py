@@ -39,7 +39,7 @@ class UnigramTokenizer:
     the longer last piece wins.
 
     Each method returns every row, repeated ones too, and replaces input columns that are named like its own.
-    Null gives null, and the empty text has no ids.
+    Null gives null, the empty text has no ids, no word or text is too long, and an empty table gives no rows.
     """
 
     def __init__(self, vocabulary: Vocabulary):

@@ -43,7 +43,7 @@ class NearDuplicates:
 
     Equal texts are always in one group, also when they are empty or have no words. Null text matches nothing.
     Rows that share a ``doc_id`` are one document, for which the text with the least hash stands. Rows with a null
-    ``doc_id`` take no part.
+    ``doc_id`` take no part. No text is too long, no other column is read, and an empty table gives no rows.
     """
 
     threshold: float = 0.8
