@@ -30,7 +30,7 @@ NOTES = f"""ARRAY<STRUCT<
 # ``steps`` are the agent's own messages so far, each with its note, and ``round_no`` counts the model's replies.
 _PROGRESS = f"""
     request_id BIGINT, received_at TIMESTAMP, user_id STRING, messages {MESSAGES}, steps {MESSAGES}, notes {NOTES},
-    round_no INT, pass_no BIGINT, status STRING, error STRING"""
+    round_no INT, status STRING, error STRING"""
 
 _OPEN = "status = 'called'"
 _PENDING_CALLS = "try_element_at(steps, -1).tool_calls"
@@ -126,7 +126,7 @@ class AgentRun:
         return self.finished().selectExpr("request_id", f"inline(array_compact({calls} || array({ending})))")
 
     def _latest(self) -> DataFrame:
-        latest = self._progress.read().groupBy("request_id").agg(F.expr("max_by(struct(*), pass_no) AS row"))
+        latest = self._progress.read().groupBy("request_id").agg(F.expr("max_by(struct(*), size(steps)) AS row"))
         return latest.selectExpr("row.*")
 
     def _finish(self, rows: DataFrame) -> None:
@@ -153,14 +153,15 @@ class AgentRun:
             WHEN array_size(reply.tool_calls) > 0 THEN 'called'
             ELSE 'answered' END"""
         said = message("'assistant'", "reply.content", "reply.tool_calls")
-        noted = f"CAST(array(struct(round_no + 1, now(), reply.usage, NULL, NULL, NULL, NULL, NULL)) AS {NOTES})"
+        # Within a lambda the time stays out of the generated code, which every pass can then reuse.
+        note = "usage -> struct(round_no + 1, now(), usage, NULL, NULL, NULL, NULL, NULL)"
+        noted = f"CAST(transform(array(reply.usage), {note}) AS {NOTES})"
         return self._progress.append(
             replied.selectExpr("*", f"{status} AS status").selectExpr(
                 "* EXCEPT (steps, notes, round_no, reply)",
                 f"if(reply.error IS NULL, steps || array({said}), steps) AS steps",
                 f"if(reply.error IS NULL, notes || {noted}, notes) AS notes",
                 "round_no + int(reply.error IS NULL) AS round_no",
-                f"{self._progress.version()} AS pass_no",
                 "if(status = 'failed', reply.error, NULL) AS error",
             )
         )
