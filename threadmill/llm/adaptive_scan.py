@@ -78,7 +78,7 @@ class AdaptiveIndex:
 
     Tables of vectors have ``id`` and ``vector``; other columns are ignored. Rows with a null id, and vectors that
     are null, zero or hold a null or non-finite component, take no part. Of the rows that share an id the least
-    vector counts. Shorter vectors end in zeros.
+    vector counts. Shorter vectors end in zeros. An empty table makes an index in which nothing is found.
     """
 
     rows: DataFrame
@@ -111,7 +111,7 @@ class AdaptiveIndex:
         n_probes: int,
         exclude_self: bool = False,
         significance: float = 0.002,
-        task_queries: int = 512,
+        task_queries: int = 2_048,
     ) -> DataFrame:
         """Give ``query_id``, ``rank``, ``id`` and ``score``: each query's ``k`` best in its ``n_probes`` nearest lists.
 

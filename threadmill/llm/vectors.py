@@ -78,10 +78,11 @@ class Shards:
     parts: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, n_cells: int, shard_rows: int) -> Shards:
-        """Lay out rows by their ``cell``, a number under ``n_cells``."""
+    def of(cls, rows: DataFrame, n_cells: int, shard_rows: int, min_shards: int = 16) -> Shards:
+        """Lay out rows by their ``cell``, a number under ``n_cells``. Few rows get small shards, to keep cores busy."""
         counts, sizes = rows.groupBy("cell").count().toArrow(), np.zeros(n_cells, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+        shard_rows = min(shard_rows, max(BLOCK_ROWS, sizes.sum() // min_shards))
         return cls(sizes, offsets_of(sizes)[:-1] // shard_rows, -(-sizes // shard_rows))
 
     def column(self) -> Column:

@@ -53,7 +53,7 @@ class VoronoiJoin:
         Ties go to the smaller id. With fewer than ``k`` candidates a query gets them all, and with ``exclude_self``
         never the one with its own id. Rows with a null id, vector or component take no part, and of the rows that
         share an id the least vector counts. Shorter vectors end in zeros. Other columns are ignored. Vectors so
-        long that a score might not fit 64 bits stop the job.
+        long that a score might not fit 64 bits stop the job. If either table is empty, so is the result.
         """
         grouped, copies, width = self.replicate(queries, data, exclude_self)
 
@@ -78,7 +78,7 @@ class VoronoiJoin:
         pivots = vectors.fit_centres(sample, min(self.max_pivots, math.isqrt(n_rows)), passes=3)
         data, queries = _in_cells(data, pivots), _in_cells(vectors.finite_vectors(queries), pivots)
         summary = _Summary.of(data, pivots, self.k + exclude_self, self.shard_rows)
-        group = Shards.of(queries, len(pivots), self.group_rows).column()
+        group = Shards.of(queries, len(pivots), self.group_rows, min_shards=1).column()
         queries = queries.select(group.alias("group"), "id", "vector")
         needs = materialize(per_group(queries, "group", summary.needs, _NEEDS))
         copies = data.withColumn("shard", summary.shards.column()).join(needs, ["shard", "cell"])
