@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.messages import NO_MESSAGES, as_messages, length_of, message
+from threadmill.functions.messages import as_messages, length_of, message
 from threadmill.functions.strict_json import with_json
 from threadmill.functions.times import exact_json, zoned_instant
 from threadmill.operators.lookup import having_keys_of, lookup
