@@ -36,6 +36,20 @@ def test_ties_zeros_and_negative_scores_fill_the_list(spark, request, tiny_batch
     assert_rows(hits.select("query_id", "hit_rank", "id", "score"), expected)
 
 
+def test_a_task_emits_k_hits_per_query_however_many_batches_it_scans(spark, tiny_batches, monkeypatch):
+    monkeypatch.setattr("threadmill.operators.nearest._ranked", lambda candidates, *_: candidates)
+    corpus = frame(spark, sparse=True).coalesce(1)
+    assert nearest(corpus.withColumnRenamed("id", "query_id"), corpus, k=3).count() == 3 * len(VECTORS)
+
+
+@pytest.mark.parametrize("sparse", [True, False])
+def test_ties_between_the_batches_of_a_task_go_to_the_lower_id(spark, tiny_batches, sparse):
+    corpus = frame(spark, sparse).coalesce(1).sortWithinPartitions("id", ascending=False)
+    hits = nearest(corpus.withColumnRenamed("id", "query_id"), corpus, k=3)
+    expected = [(key, *hit) for key, vector in VECTORS.items() for hit in Corpus(VECTORS, np.array).best(vector, 3)]
+    assert_rows(hits.select("query_id", "hit_rank", "id", "score"), expected)
+
+
 def test_no_hit_crosses_cells(spark, tight_limits, tiny_batches):
     corpus = frame(spark, sparse=True).selectExpr("*", "if(id < 30, 0, id % 7) AS cell")
     hits = nearest_in_cells(corpus.withColumnRenamed("id", "query_id"), corpus.where("cell <> 1"), k=5)

@@ -51,6 +51,14 @@ def best_matches(
     return query_rows, corpus_rows, _pair_products(queries, query_rows, corpus, corpus_rows) / lengths
 
 
+def best_of(query_rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Narrow candidates down to each query's ``k`` best. Ties go to the lower id."""
+    order = np.lexsort((ids, -np.rint(scores * 10.0**TIE_DECIMALS), query_rows))
+    grouped = query_rows[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(grouped, grouped) < k]
+    return query_rows[kept], ids[kept], scores[kept]
+
+
 def _slices(size: int, step: int) -> list[slice]:
     return [slice(start, min(start + step, size)) for start in range(0, size, step)]
 

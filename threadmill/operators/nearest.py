@@ -4,7 +4,7 @@ Queries have the columns ``query_id`` and ``vector``, and the corpus has ``id``
 queries' other columns are carried into the hits. Hits are ranked by score rounded to nine decimals, then
 by lower id.
 
-Pairs never become rows. A task scores one block of each side and emits only each query's best ``k``,
+Pairs never become rows. A task scores a block of each side at a time and emits only each query's best ``k``,
 and a window over those few rows picks the overall best.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from threadmill.functions.similarity import TIE_DECIMALS, best_matches
+from threadmill.functions.similarity import TIE_DECIMALS, best_matches, best_of
 from threadmill.functions.vectors import VectorBlock
 from threadmill.operators.lookup import lookup
 from threadmill.session import (
@@ -141,13 +141,21 @@ class _Matcher:
 
 
 def _match_broadcast(queries: pa.Table, corpus: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Scan the corpus where it lies. A task keeps each query's best so far, and emits them once, at its end."""
     shared = corpus.sparkSession.sparkContext.broadcast(queries.combine_chunks())
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, best = VectorBlock.of(shared.value["vector"].combine_chunks()), None
         for block in filter(len, batches):
             block = block.sort_by("id")
-            for asked in shared.value.to_batches():
-                yield matcher.match(asked, block)
+            query_rows, rows, scores = best_matches(asked, VectorBlock.of(block["vector"]), matcher.k, matcher.cosine)
+            found = query_rows, block["id"].to_numpy(zero_copy_only=False)[rows], scores
+            best = best_of(*map(np.concatenate, zip(best, found)), matcher.k) if best else found
+        if best:
+            query_rows, ids, scores = best
+            hits = shared.value.select(matcher.query_columns).take(query_rows)
+            columns = [*hits.columns, pa.array(ids, block["id"].type), pa.array(scores)]
+            yield from pa.table(columns, names=matcher.schema.names).to_batches()
 
     return (corpus if queries.num_rows else corpus.limit(0)).mapInArrow(match_partition, matcher.schema)
 
