@@ -11,7 +11,7 @@ from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, job_name, rows_of
 from tests.support.tables import Tables
 from threadmill.operators import judges
-from threadmill.operators.approximate import CentreCells, Recall, calibrate
+from threadmill.operators.approximate import CentreCells, PostingLists, Recall, approximate_nearest, calibrate
 from threadmill.plans import evaluation, indexing, responses, retrieval, traces
 
 
@@ -48,6 +48,20 @@ def test_posting_lists_are_reused_and_give_the_same_hits(spark, odd, tmp_path, r
     assert len(list(tmp_path.glob("postings/*/*/_SUCCESS"))) == 1
 
 
+def test_later_batches_read_the_saved_list_heads_until_the_lists_are_rebuilt(spark, tmp_path):
+    def corpus(first_id, weight="1"):
+        vector = f"struct(array(int(id % 2)) AS positions, array(float({weight})) AS weights) AS vector"
+        return spark.range(first_id, first_id + 6).selectExpr("id", vector)
+
+    def search(lists):
+        queries = corpus(0).where("id < 2").withColumnRenamed("id", "query_id")
+        return approximate_nearest(queries, lists, k=1, effort=2).select("query_id", "id")
+
+    assert_rows(search(PostingLists(corpus(0), tmp_path).build()), [(0, 0), (1, 1)])
+    assert_rows(search(PostingLists(corpus(0, "raise_error('The corpus was read.')"), tmp_path)), [(0, 0), (1, 1)])
+    assert_rows(search(PostingLists(corpus(10), tmp_path).build()), [(0, 10), (1, 11)])
+
+
 def test_approximate_dense_neighbours(spark, tables):
     corpus = brute_force.dense_vectors(tables)
     scores = {

@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.vectors import norm_sq
+from threadmill.functions.vectors import VECTOR, norm_sq
 from threadmill.operators.cells import CENTRES, MAX_CENTRE_COMPONENTS, Cells, fit_cells
 from threadmill.operators.nearest import nearest, nearest_in_cells
 from threadmill.operators.ordered import OrderedGroups, running_sum
@@ -105,6 +105,9 @@ class PostingLists:
     Each position and sign has a list of the rows that have it, in the order of its share of their length.
     A query searches the lists of its own components, and the effort is how far down. That cuts the long
     lists of common words, which cost the most and tell the least.
+
+    The heads of the lists are saved with their vectors at the first search. They hold at most twice the width times
+    the effort in rows, however large the corpus is, so later batches don't scan the corpus to fill them.
     """
 
     def __init__(self, corpus: DataFrame, path: str):
@@ -127,7 +130,11 @@ class PostingLists:
         return self
 
     def members(self, effort: int) -> DataFrame:
-        return self._postings.read().where(f"depth <= {effort}").drop("depth").join(self.corpus, "id")
+        path = f"{self.path}/heads/{self._postings.version()}-{effort}"
+        heads = SavedLog(self.corpus.sparkSession, path, f"id BIGINT, cell INT, vector {VECTOR}")
+        if heads.exists():
+            return heads.read()
+        return heads.replace(self._postings.read().where(f"depth <= {effort}").join(self.corpus, "id"))
 
     def visits(self, queries: DataFrame, effort: int = 0) -> DataFrame:
         cells = f"zip_with(vector.positions, vector.weights, (p, x) -> {_signed_position('p', 'x')})"
