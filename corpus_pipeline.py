@@ -6,6 +6,8 @@ pass through the first two stages alike and become one in the third. The operato
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from threadmill.llm.weighted_minhash import NearDuplicates
 from threadmill.session import new_folder, spread
 from threadmill.sources.saved import SavedLog
 
+log = logging.getLogger(__name__)
+
 DOCUMENTS = jobs.SCHEMAS["documents"]
 ENCODED = f"{DOCUMENTS}, token_ids ARRAY<INT>, n_tokens INT, round_trips BOOLEAN"
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -23,8 +27,16 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with null text, no letter or no clear language. A missing ``lang`` becomes the predicted one."""
-    known = jobs.identify_languages(spread(docs)).where(F.col("score") > MIN_LANGUAGE_SCORE)
+    """Drop documents with null text, no letter or no clear language. A missing ``lang`` becomes the predicted one.
+
+    With no ``lang`` to learn from, no language can be called unclear: every document with a letter stays as it is.
+    """
+    docs = spread(docs)
+    model = jobs.learn_languages(docs)
+    if not model.languages:
+        log.warning("No document has a lang to learn from, so only those without a letter are dropped.")
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    known = model.identify(docs).where(F.col("score") > MIN_LANGUAGE_SCORE)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
@@ -62,11 +74,19 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Run all stages over the ``documents`` in ``sf_dir``, and return what the last one saved.
 
     Each stage's rows are written as Parquet under ``folder``, by default a new one in the session's shared folder,
-    and are read from there by the next. Given the same folder again, a run goes on after the last finished stage.
-    Columns other than those of ``documents`` are dropped, and an empty table gives an empty result.
+    and are read from there by the next. Given the same folder and unchanged input files, a run goes on after the last
+    finished stage; other input gets a subfolder of its own. Columns other than those of ``documents`` are dropped, and
+    an empty table gives an empty result.
     """
-    folder, docs = folder or new_folder(spark, "corpus"), jobs.read_table(spark, sf_dir, "documents")
+    docs = jobs.read_table(spark, sf_dir, "documents")
+    folder = f"{folder}/{_version(docs)}" if folder else new_folder(spark, "corpus")
     for name, stage in STAGES:
         saved = SavedLog(spark, f"{folder}/{name}", ENCODED if stage is encode_pieces else DOCUMENTS)
         docs = saved.read() if saved.exists() else saved.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def _version(table: DataFrame) -> str:
+    """A digest of the paths, sizes and times of a table's files. No column is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.selectExpr("hex(nvl(bit_xor(xxhash64(*)), 0))").first()[0]

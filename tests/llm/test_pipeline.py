@@ -35,7 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path, mo
     planted = [(-1, "12345"), (-2, "東京タワー"), (-5, fresh), (-4, fresh), (-3, f"{fresh} and more")]
     tables = Corpus.write(tmp_path, documents=[*docs, *((i, text, None, "src0", len(text)) for i, text in planted)])
     encoded = corpus_pipeline.run(spark, tables.folder, f"{tmp_path}/out").collect()
-    saved = [spark.read.parquet(f"{tmp_path}/out/{name}/*") for name, _ in corpus_pipeline.STAGES[:-1]]
+    saved = [spark.read.parquet(f"{tmp_path}/out/*/{name}/*") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == jobs.read_table(spark, tables.folder, "documents").dtypes for stage in saved)
     known, distinct, single, mixed = ([row.doc_id for row in stage.collect()] for stage in saved)
     assert [{i for i in ids if i < 0} for ids in (known, distinct, single)] == [{-5, -4, -3}, {-5, -3}, {-5}]
@@ -47,6 +47,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path, mo
     assert corpus_pipeline.run(spark, tables.folder, f"{tmp_path}/out").count() == len(encoded)
 
 
+def test_a_folder_never_answers_for_documents_that_have_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda spark, docs, sf_dir: docs)])
+    for text in ("first", "later"):
+        docs = frame(spark, [(1, text, "en", "web", 5)], jobs.SCHEMAS["documents"])
+        docs.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        assert [row.text for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [text]
+
+
+def test_a_corpus_without_languages_keeps_the_documents_that_have_a_letter(spark):
+    rows = [(i, text, None, "web", 0) for i, text in enumerate(["some words", "東京", "123", "", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows, jobs.SCHEMAS["documents"]), "")
+    assert sorted(kept.collect()) == rows[:2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=job_name)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
     text = prose(Random(13), 50)

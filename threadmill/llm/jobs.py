@@ -118,13 +118,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from four fifths of them. The rest are ``held_out``."""
-    identified = identify_languages(_documents(spark, data_dir))
+    docs = _documents(spark, data_dir)
+    identified = learn_languages(docs).identify(docs)
     return identified.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
 
 
-def identify_languages(docs: DataFrame) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, by a model learned from four fifths of ``docs``."""
-    return LanguageModel.fit(docs.where(_fold(5) != 0)).identify(docs)
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """A model learned from four fifths of ``docs``."""
+    return LanguageModel.fit(docs.where(_fold(5) != 0))
 
 
 def encode_checked(docs: DataFrame, model: str | None = None) -> DataFrame:
