@@ -94,3 +94,10 @@ def test_with_nothing_learned_every_text_is_undetermined_and_a_filter_costs_no_s
     unsure = LanguageModel.fit(docs).identify(docs).where("score < 0.5")
     assert plan_of(unsure).count(") ArrowEvalPython") == 1
     assert_rows(unsure.select("lang_pred", "score"), [("und", 0.0)] * 2)
+
+
+def test_a_saved_model_identifies_alike_and_supersedes_the_one_before(spark, tmp_path):
+    docs = frame(spark, enumerate([*ODD_TEXTS, "the weather", "Wetterstation", "погодка"]))
+    for model in (LanguageModel([], []), LanguageModel.fit(frame(spark, SENTENCES, LABELLED))):
+        model.save(spark, tmp_path)
+        assert LanguageModel.load(spark, tmp_path).identify(docs).collect() == model.identify(docs).collect()

@@ -78,3 +78,11 @@ def test_missing_one_sided_and_conflicting_labels(spark, labels, expected):
     docs = with_clutter(frame(spark, [(0, None), (4, "Some text."), (4, "Some text.")]), "label", "quality")
     fitted = QualityModel.fit(docs, frame(spark, labels, "doc_id BIGINT, quality INT"))
     assert [np.sign(row.score - 0.5) for row in fitted.score(docs).collect()] == [expected] * 3
+
+
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    docs = frame(spark, enumerate(ODD_TEXTS))
+    with pytest.raises(FileNotFoundError):
+        QualityModel.load(spark, tmp_path)
+    model.save(spark, tmp_path)
+    assert QualityModel.load(spark, tmp_path).score(docs).collect() == model.score(docs).collect()

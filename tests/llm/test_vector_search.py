@@ -107,3 +107,10 @@ def test_a_higher_significance_abandons_more_candidates(spark, corpus):
     searches = (index.search(data.where("id % 20 = 0"), 20, 10**6, True, level).collect() for level in (0.002, 0.5))
     careful, hasty = (recall(found, expected) for found in searches)
     assert hasty < 0.95 < careful
+
+
+def test_a_saved_index_finds_the_same_hits(spark, tmp_path):
+    data = frame(spark, enumerate(clustered(400, 14).tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+    index, queries = AdaptiveIndex.build(data), data.where("id % 10 = 0")
+    index.save(tmp_path)
+    assert_rows(AdaptiveIndex.load(spark, tmp_path).search(queries, 5, 3), index.search(queries, 5, 3).collect())

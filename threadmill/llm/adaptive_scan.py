@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm import vectors
 from threadmill.llm.joins import joinable
+from threadmill.llm.model_files import load_arrays, save_arrays
 from threadmill.llm.texts import lists_of, runs
 from threadmill.llm.vectors import Shards, matrix
 from threadmill.session import materialize
@@ -104,6 +106,20 @@ class AdaptiveIndex:
         shards = Shards.of(rows, len(centres), shard_rows)
         return cls(rows.withColumn("shard", shards.column()), layout, shards)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> AdaptiveIndex:
+        """The index last saved under ``path``."""
+        saved = load_arrays(spark, f"{path}/layout")
+        layout = Layout(saved["rotation"], saved["centres"], saved["block_ends"].tolist())
+        shards = Shards(saved["sizes"], saved["firsts"], saved["parts"])
+        return cls(spark.read.parquet(f"{path}/{saved['rows']}"), layout, shards)
+
+    def save(self, path: str) -> None:
+        """Keep the index for later searches. Its layout is written last, so a stopped save leaves the one before."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        self.rows.write.parquet(f"{path}/{folder}")
+        save_arrays(self.rows.sparkSession, f"{path}/layout", rows=folder, **vars(self.layout), **vars(self.shards))
+
     def search(
         self,
         queries: DataFrame,

@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm import texts
 from threadmill.llm.joins import draw
+from threadmill.llm.model_files import load_arrays, save_arrays
 from threadmill.llm.texts import Words
 from threadmill.session import materialize
 
@@ -81,6 +82,23 @@ class LanguageModel:
         kept = entries.limit(max_entries).toArrow()
         return cls(languages, [_Level.of(order, kept, len(languages)) for order in orders])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model last saved under ``path``."""
+        saved, levels = load_arrays(spark, path), []
+        for order in saved["orders"].tolist():
+            features = texts.cut_bytes(saved[f"bytes_{order}"], saved[f"offsets_{order}"]).cast(pa.string())
+            levels.append(_Level(order, features, saved[f"scores_{order}"]))
+        return cls(saved["languages"].tolist(), levels)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model, to identify later documents that have no ``lang``."""
+        arrays = {"languages": self.languages, "orders": [level.order for level in self.levels]}
+        for level in self.levels:
+            arrays[f"bytes_{level.order}"], arrays[f"offsets_{level.order}"] = texts.bytes_of(level.features)
+            arrays[f"scores_{level.order}"] = level.scores
+        save_arrays(spark, path, **arrays)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score``, from the whole ``text`` and nothing else.
 

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm import texts
 from threadmill.llm.crf import Chains
+from threadmill.llm.model_files import load_arrays, save_arrays
 from threadmill.llm.texts import Words, run_sums
 
 # The kinds of ASCII character whose shares describe a line. Control and non-ASCII characters are two more.
@@ -63,6 +64,15 @@ class QualityModel:
         offsets = np.append(texts.offsets_of(n_lines)[:-1:CHAIN_PASSAGES], len(features))
         return cls(_chains(features, offsets).fit(np.repeat(passages["label"].to_numpy(), n_lines), l2))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model last saved under ``path``."""
+        return cls(load_arrays(spark, path)["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model, to score later documents without labels."""
+        save_arrays(spark, path, weights=self.weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``line_scores``, each line's probability of being good, and ``score``, their mean by length.
 
