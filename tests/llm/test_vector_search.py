@@ -80,6 +80,25 @@ def test_the_voronoi_join_is_exact_and_copies_only_part_of_clustered_data(spark)
     assert max(task["count"] for task in tasks) < 3 * 300
 
 
+def test_the_voronoi_join_leaves_out_most_of_loosely_clustered_unit_vectors(spark):
+    random = np.random.default_rng(15)
+    points = random.normal(size=(20, 64))[random.integers(0, 20, 4_000)] + random.normal(0, 0.5, (4_000, 64))
+    points = np.floor(1024 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    data = frame(spark, enumerate(points.tolist()), "id BIGINT, vector ARRAY<INT>")
+    queries, join = data.where("id % 10 = 0"), VoronoiJoin(k=5, group_rows=20)
+    copies = join.replicate(queries, data, exclude_self=True)[1].groupBy("group").count().collect()
+    assert np.mean([group["count"] for group in copies]) < 0.4 * len(points)
+    assert_rows(join.search(queries, data, exclude_self=True), brute_force(points, range(0, 4_000, 10), 5))
+
+
+def test_bounds_lose_no_hit_that_lies_exactly_on_them(spark):
+    # A small grid is full of ties, parallel vectors and zeros, and each query is about alone in its group.
+    points = np.random.default_rng(16).integers(-3, 4, (600, 2))
+    data = frame(spark, enumerate(points.tolist()), "id BIGINT, vector ARRAY<INT>")
+    found = VoronoiJoin(k=4, group_rows=1).search(data.where("id % 4 = 0"), data, exclude_self=True)
+    assert_rows(found, brute_force(points, range(0, 600, 4), 4))
+
+
 def test_products_beyond_double_precision_are_exact_or_stop_the_job(spark):
     data = frame(spark, [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])], "id BIGINT, vector ARRAY<BIGINT>")
     assert_rows(VoronoiJoin(k=1).search(data.where("id = 1"), data), [(1, 1, 3, 2**60 + 3)])

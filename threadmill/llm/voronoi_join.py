@@ -1,9 +1,10 @@
 """Exact top-k by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, VLDB 2012).
 
-Queries and data are grouped by their nearest pivot. A vector x at distance d from its pivot p scores within
-``q.p - |q| d`` and ``q.p + |q| d``. The lower end, for the few nearest vectors of each cell, bounds a query's k-th
-best score. The upper end then tells from which distance on a cell's vectors can matter to a group of queries, and
-only those are copied to that group.
+Queries and data are grouped by their nearest pivot. A vector at distance d from its pivot p scores at least
+``q.p - |q| d``, so the few nearest vectors of each cell put a floor under a query's k-th best score. So do the true
+scores of a few sampled vectors, the witnesses. What reaches the floor, and is no longer than the longest vector of its
+cell, lies in a cap of a ball. The pivot's distance from that cap tells from where on a cell's vectors can matter to a
+group of queries, and only those are copied to that group.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from threadmill.llm.vectors import Shards, matrix
 from threadmill.session import materialize
 
 # Bounds are computed in floating point, and widened by this share of the largest score possible.
-_SLACK = 1e-9
+_SLACK = 1e-6
 _NEEDS = "group BIGINT, shard BIGINT, cell INT, least DOUBLE"
 
 
@@ -38,12 +39,14 @@ class VoronoiJoin:
     """Finds each query's ``k`` highest inner products among integer vectors, exactly.
 
     About the square root of the data's rows, and at most ``max_pivots``, pivots are fitted to ``sample_rows`` of it.
-    A task joins about ``group_rows`` queries with about ``shard_rows`` vectors. None of these affects the result.
+    Up to ``witness_rows`` of that sample go to the tasks that compute bounds. A task joins about ``group_rows`` queries
+    with about ``shard_rows`` vectors. None of these affects the result.
     """
 
     k: int = 10
     max_pivots: int = 2_048
     sample_rows: int = 16_384
+    witness_rows: int = 2_048
     group_rows: int = 2_048
     shard_rows: int = 8_192
 
@@ -77,7 +80,7 @@ class VoronoiJoin:
         sample = matrix(vectors.sample_of(data, self.sample_rows)["vector"], width)
         pivots = vectors.fit_centres(sample, min(self.max_pivots, math.isqrt(n_rows)), passes=3)
         data, queries = _in_cells(data, pivots), _in_cells(vectors.finite_vectors(queries), pivots)
-        summary = _Summary.of(data, pivots, self.k + exclude_self, self.shard_rows)
+        summary = _Summary.of(data, pivots, sample[: self.witness_rows], self.k + exclude_self, self.shard_rows)
         group = Shards.of(queries, len(pivots), self.group_rows, min_shards=1).column()
         queries = queries.select(group.alias("group"), "id", "vector")
         needs = materialize(per_group(queries, "group", summary.needs, _NEEDS))
@@ -89,22 +92,24 @@ class VoronoiJoin:
 
 @dataclass(frozen=True)
 class _Summary:
-    """Per cell: its pivot, its radius, and the distances of its few nearest vectors, infinite where it has fewer."""
+    """Per cell: its pivot, its radius, its greatest length, and its few least distances, infinite if it has fewer."""
 
     pivots: np.ndarray
     radii: np.ndarray
+    longest: np.ndarray
     nearest: np.ndarray
+    witnesses: np.ndarray
     shards: Shards
 
     @classmethod
-    def of(cls, data: DataFrame, pivots: np.ndarray, depth: int, shard_rows: int) -> _Summary:
-        radii, nearest = np.zeros(len(pivots)), np.full((len(pivots), depth), np.inf)
-        cells, distances = data.groupBy("cell").agg(F.max("distance")).toArrow().columns
-        radii[cells.to_numpy()] = distances.to_numpy()
+    def of(cls, data: DataFrame, pivots: np.ndarray, witnesses: np.ndarray, depth: int, shard_rows: int) -> _Summary:
+        radii, longest, nearest = *np.zeros((2, len(pivots))), np.full((len(pivots), depth), np.inf)
+        cells, distances, lengths = data.groupBy("cell").max("distance", "length").toArrow().columns
+        radii[cells.to_numpy()], longest[cells.to_numpy()] = distances.to_numpy(), lengths.to_numpy()
         placed = data.selectExpr("cell", "row_number() OVER (PARTITION BY cell ORDER BY distance) AS place", "distance")
         cells, places, distances = placed.where(F.col("place") <= depth).toArrow().columns
         nearest[cells.to_numpy(), places.to_numpy() - 1] = distances.to_numpy()
-        return cls(pivots, radii, nearest, Shards.of(data, len(pivots), shard_rows))
+        return cls(pivots, radii, longest, nearest, witnesses, Shards.of(data, len(pivots), shard_rows))
 
     def needs(self, group: pa.Table) -> pa.Table:
         """The cells that a group of queries needs, each from the ``least`` distance to its pivot on."""
@@ -116,24 +121,38 @@ class _Summary:
         return pa.table({"group": number, "shard": shards, "cell": cells, "least": least[cells]})
 
     def _least_distances(self, queries: np.ndarray) -> np.ndarray:
-        norms, depth = np.linalg.norm(queries, axis=1, keepdims=True), self.nearest.shape[1]
-        at_pivots = queries / np.maximum(norms, 1) @ self.pivots.T
-        assured = (at_pivots[:, :, None] - self.nearest).reshape(len(queries), -1)
-        floors = np.partition(assured, -depth, axis=1)[:, [-depth]]
-        return (floors - at_pivots).min(axis=0) - _SLACK * np.max(np.linalg.norm(self.pivots, axis=1) + self.radii)
+        """Per cell, how near its pivot a hit of any of the queries can lie: along the query, and across it."""
+        directions = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1)
+        along, pivot_lengths = directions @ self.pivots.T, np.linalg.norm(self.pivots, axis=1)
+        slack = _SLACK * np.max(pivot_lengths + self.radii)
+        floors = self._floors(directions, along) - slack
+        across = _other_leg(pivot_lengths, along) - _other_leg(self.longest, np.maximum(floors, 0))
+        distances = np.hypot(np.maximum(floors - along, 0), np.maximum(across, 0))
+        return np.where(floors > self.longest, np.inf, distances).min(axis=0) - slack
+
+    def _floors(self, directions: np.ndarray, along: np.ndarray) -> np.ndarray:
+        """A column with the score that enough vectors are sure to reach for each direction."""
+        depth = self.nearest.shape[1]
+        assured = (along[:, :, None] - self.nearest).reshape(len(directions), -1), directions @ self.witnesses.T
+        return np.max([np.partition(it, -depth, axis=1)[:, [-depth]] for it in assured if it.shape[1] >= depth], axis=0)
+
+
+def _other_leg(hypotenuse: np.ndarray, leg: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(np.square(hypotenuse) - np.square(leg), 0))
 
 
 def _in_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each row's ``cell`` and its ``distance`` from that cell's pivot."""
+    """Add each row's ``cell``, its ``distance`` from that cell's pivot, and its ``length``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = matrix(batch["vector"], pivots.shape[1])
             cells = vectors.nearest_centres(points, pivots)
-            distances = np.linalg.norm(points - pivots[cells], axis=1)
-            yield batch.append_column("cell", cells.astype(np.int32)).append_column("distance", distances)
+            distances, lengths = np.linalg.norm(points - pivots[cells], axis=1), np.linalg.norm(points, axis=1)
+            placed = batch.append_column("cell", cells.astype(np.int32))
+            yield placed.append_column("distance", distances).append_column("length", lengths)
 
-    return materialize(rows.mapInArrow(assign, f"{rows.schema.toDDL()}, cell INT, distance DOUBLE"))
+    return materialize(rows.mapInArrow(assign, f"{rows.schema.toDDL()}, cell INT, distance DOUBLE, length DOUBLE"))
 
 
 def _exact_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
