@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import components
+from threadmill.llm.id_masks import without_ids
 from threadmill.llm.joins import annotate, document_key, joinable, per_group
 from threadmill.llm.shingles import TfIdf, scramble, shingle_vectors
 from threadmill.llm.texts import in_slices, lists_of, offsets_of, ranges, run_sums
@@ -94,16 +95,15 @@ class _Copies:
 
     def without(self, docs: DataFrame, unwanted: DataFrame) -> DataFrame:
         """One row of each document whose ``doc_id`` isn't in ``unwanted``."""
+        if not self._has_repeats:
+            return without_ids(docs, F.col("doc_id"), unwanted.select("doc_id"))
         fates = self._documents.join(unwanted.selectExpr("doc_id", "true AS unwanted"), "doc_id", "left")
         fates = fates.where("unwanted OR n_rows > 1").selectExpr("key", "unwanted IS NULL AS stays", "doc_id")
-        if self._has_repeats:
-            versions = self._rows.selectExpr("version.key.id AS doc_id", "version.key AS other").distinct()
-            fates = fates.join(versions, "doc_id").selectExpr("other AS key", "stays AND other = key AS stays")
-        noted, note = annotate(docs, document_key(), joinable(fates.select("key", "stays")))
+        versions = self._rows.selectExpr("version.key.id AS doc_id", "version.key AS other").distinct()
+        fates = fates.join(versions, "doc_id").selectExpr("other AS key", "stays AND other = key AS stays")
+        noted, note = annotate(docs, document_key(), joinable(fates))
         single = noted.where(F.col(note).isNull())
-        if self._has_repeats:
-            return single.unionAll(noted.where(F.col(note)["stays"]).dropDuplicates(["doc_id"])).drop(note)
-        return single.drop(note)
+        return single.unionAll(noted.where(F.col(note)["stays"]).dropDuplicates(["doc_id"])).drop(note)
 
 
 @dataclass(frozen=True)
