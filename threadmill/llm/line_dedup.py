@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.llm.id_masks import maybe_among
 from threadmill.llm.joins import annotate, document_key, joinable, repeated
 from threadmill.operators.lookup import lookup
 from threadmill.session import materialize
@@ -34,17 +35,18 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
     """
     if max_edits not in (0, 1) or min_chars < 1:
         raise ValueError("max_edits must be 0 or 1, and min_chars positive.")
-    lines = _lines(docs)
     halves = F.when(F.col("n_chars") >= min_chars, _halves())
     firsts = materialize(
-        lines.select(F.unhex(F.md5("line")).alias("digest"), "place", halves.alias("halves"))
+        _lines(docs)
+        .select(F.unhex(F.md5("line")).alias("digest"), "place", halves.alias("halves"))
         .groupBy("digest")
         .agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
         .drop("digest")
     )
     kept = firsts.select("place")
     if max_edits:
-        suspects = lines.join(_sharing_a_half(firsts), "place")
+        places = _sharing_a_half(firsts)
+        suspects = _lines(maybe_among(docs, document_key()["id"], places.select("place.doc.id"))).join(places, "place")
         kept = kept.join(joinable(_later_neighbours(suspects)), "place", "left_anti")
     per_document = kept.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("kept"))
     noted, note = annotate(docs, document_key(), per_document)
