@@ -1,10 +1,14 @@
 """The similarity join gives the same hits by every route."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support.brute_force import Corpus
 from tests.support.compare import assert_rows
+from threadmill.functions import similarity
+from threadmill.functions.batches import in_blocks
+from threadmill.functions.vectors import VectorBlock
 from threadmill.operators.nearest import nearest, nearest_in_cells
 
 VECTORS = dict(enumerate(np.random.default_rng(0).integers(-1, 2, (60, 4)).astype(float).tolist())) | {60: [0.0] * 4}
@@ -18,6 +22,10 @@ def frame(spark, sparse):
     return spark.createDataFrame(rows, "id BIGINT, vector STRUCT<positions: ARRAY<INT>, weights: ARRAY<FLOAT>>")
 
 
+def dense_block(matrix):
+    return VectorBlock(np.arange(len(matrix) + 1) * matrix.shape[1], None, matrix.ravel())
+
+
 @pytest.fixture
 def tiny_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
@@ -62,6 +70,43 @@ def test_no_hit_crosses_cells(spark, tight_limits, tiny_batches):
     assert_rows(hits.select("query_id", "hit_rank", "id", "score"), expected)
 
 
+def test_the_rows_shuffled_for_a_search_grow_in_proportion_to_its_input(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr("threadmill.operators.nearest._match_tiles", lambda tiles, *_: tiles)
+    monkeypatch.setattr("threadmill.operators.nearest._ranked", lambda tiles, *_: tiles)
+
+    def shuffled(n_rows):
+        corpus = spark.range(n_rows).crossJoin(frame(spark, sparse=False).where("id = 0").drop("id"))
+        return nearest(corpus.withColumnRenamed("id", "query_id"), corpus, k=1).count()
+
+    assert shuffled(2_000) == 4 * shuffled(500)
+
+
+def test_blocks_have_the_asked_size_however_the_rows_arrive():
+    rows = pa.record_batch({"id": range(20)})
+    blocks = in_blocks([rows[:2], rows[2:2], rows[2:18], rows[18:]], 6)
+    assert [block["id"].to_pylist() for block in blocks] == [list(range(20))[at : at + 6] for at in (0, 6, 12, 18)]
+
+
+def test_few_dense_pairs_are_scored_in_double_precision(monkeypatch):
+    admit, scored = similarity._admit, []
+    monkeypatch.setattr(similarity, "_admit", lambda scores, *rest: (scored.append(scores.size), admit(scores, *rest)))
+    queries, corpus = np.split(np.random.default_rng(1).normal(size=(5_600, 32)), [600])
+    _, rows, _ = similarity.best_matches(dense_block(queries), dense_block(corpus), k=3, cosine=False)
+    assert rows.tolist() == np.argsort(-queries @ corpus.T)[:, :3].ravel().tolist()
+    assert sum(scored) < 0.05 * len(queries) * len(corpus)
+
+
+@pytest.mark.parametrize(("cosine", "scale"), [(True, 1), (True, 1e30), (False, 1), (False, 1e-5), (False, 0)])
+def test_screening_loses_no_tie_and_no_hit_that_wins_by_less_than_single_precision(cosine, scale):
+    random = np.random.default_rng(2)
+    alike = random.normal(size=32) + 1e-7 * random.normal(size=(1_500, 32))
+    queries, corpus = scale * np.vstack([np.zeros(32), random.normal(size=(99, 32))]), scale * np.vstack([alike] * 2)
+    asked, offered = dense_block(queries), dense_block(corpus)
+    scores = queries @ corpus.T / (np.sqrt(np.outer(asked.norms_sq(), offered.norms_sq())) if cosine else 1)
+    _, rows, _ = similarity.best_matches(asked, offered, 3, cosine)
+    assert rows.tolist() == np.argsort(-np.rint(scores * 1e9), kind="stable")[:, :3].ravel().tolist()
+
+
 def test_at_least_one_result_must_be_asked_for(spark):
     corpus = frame(spark, sparse=True)
     with pytest.raises(ValueError, match="at least 1"):
