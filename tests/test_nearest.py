@@ -1,5 +1,7 @@
 """The similarity join gives the same hits by every route."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from tests.support.compare import assert_rows
 from threadmill.functions import similarity
 from threadmill.functions.batches import in_blocks
 from threadmill.functions.vectors import VectorBlock
+from threadmill.models.embedders import DEFAULT_EMBEDDER
 from threadmill.operators.nearest import nearest, nearest_in_cells
 
 VECTORS = dict(enumerate(np.random.default_rng(0).integers(-1, 2, (60, 4)).astype(float).tolist())) | {60: [0.0] * 4}
@@ -26,6 +29,19 @@ def dense_block(matrix):
     return VectorBlock(np.arange(len(matrix) + 1) * matrix.shape[1], None, matrix.ravel())
 
 
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture
+def long_texts():
+    return pa.array([None, "", *(" ".join(f"w{word}" for word in range(i, i + 1_000)) for i in range(198))])
+
+
 @pytest.fixture
 def tiny_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
@@ -107,6 +123,29 @@ def test_screening_loses_no_tie_and_no_hit_that_wins_by_less_than_single_precisi
     assert rows.tolist() == np.argsort(-np.rint(scores * 1e9), kind="stable")[:, :3].ravel().tolist()
 
 
+def test_embedding_a_larger_batch_takes_little_more_memory_than_its_vectors(long_texts):
+    few, least = with_peak_bytes(lambda: DEFAULT_EMBEDDER._vectors(long_texts))
+    many, most = with_peak_bytes(lambda: DEFAULT_EMBEDDER._vectors(pa.concat_arrays([long_texts] * 8)))
+    assert many.equals(pa.concat_arrays([few] * 8))
+    assert most < 2 * least + many.nbytes
+
+
+def test_scanning_a_larger_batch_takes_no_more_memory(spark, long_texts, monkeypatch):
+    corpus = frame(spark, sparse=True)
+    monkeypatch.setattr(type(corpus), "mapInArrow", lambda _, task, schema: task)
+    monkeypatch.setattr("threadmill.operators.nearest._ranked", lambda task, *_: task)
+    task = nearest(corpus.withColumnRenamed("id", "query_id"), corpus, k=1)
+    vectors = DEFAULT_EMBEDDER._vectors(long_texts)
+
+    def scan(copies):
+        batch = pa.record_batch({"id": range(copies * len(vectors)), "vector": pa.concat_arrays([vectors] * copies)})
+        return with_peak_bytes(lambda: list(task([batch])))
+
+    (hits, least), (same_hits, most) = scan(2), scan(16)
+    assert same_hits == hits and len(hits[0]) == len(VECTORS)
+    assert most < 2 * least
+
+
 def test_at_least_one_result_must_be_asked_for(spark):
     corpus = frame(spark, sparse=True)
     with pytest.raises(ValueError, match="at least 1"):

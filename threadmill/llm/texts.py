@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,20 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.functions.batches import in_slices
 from threadmill.llm.joins import spare_name
 
-# A task's working memory is up to a hundred times this, or its longest row.
-SLICE_BYTES = 3 << 19
-
-
-def in_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], n_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
-    """Cut batches, between rows, into slices of at most ``n_bytes``. A longer row is a slice of its own."""
-    for rows in batches:
-        if len(rows) > 1 and rows.nbytes > n_bytes:
-            yield from in_slices([rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)], n_bytes)
-        elif len(rows):
-            yield rows
-
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], data_type: str | StructType) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of its argument."""

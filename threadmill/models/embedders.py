@@ -14,6 +14,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.batches import in_slices
 from threadmill.functions.text import WORD_CHARACTERS
 from threadmill.functions.vectors import VECTOR, matrix_rows
 
@@ -72,7 +73,12 @@ class HashingEmbedder:
         return hash_words(F.lower(text))
 
     def _vectors(self, texts: pa.Array) -> pa.Array:
-        """Embed a batch, hashing each distinct word once rather than once per text."""
+        """Embed a batch in slices, since its words take many times the memory of its texts."""
+        slices = list(in_slices([texts])) or [texts]
+        return pa.concat_arrays([self._slice_vectors(part) for part in slices])
+
+    def _slice_vectors(self, texts: pa.Array) -> pa.Array:
+        """Embed some texts, hashing each distinct word once rather than once per text."""
         pieces = pc.split_pattern_regex(texts, f"[^{WORD_CHARACTERS}]+")
         encoded = pieces.flatten().dictionary_encode()
         positions, signs = self._hash(encoded.dictionary)

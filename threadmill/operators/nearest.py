@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from threadmill.functions.batches import in_blocks, in_runs
+from threadmill.functions.batches import SLICE_BYTES, in_blocks, in_runs, in_slices
 from threadmill.functions.similarity import TIE_DECIMALS, Hidden, best_matches, best_of
 from threadmill.functions.vectors import VectorBlock
 from threadmill.operators.lookup import lookup
@@ -167,10 +167,12 @@ def _hidden_pairs(queries: pa.RecordBatch, corpus: pa.RecordBatch) -> Hidden | N
 def _match_broadcast(queries: pa.Table, corpus: DataFrame, matcher: _Matcher) -> DataFrame:
     """Scan the corpus where it lies. A task keeps each query's best so far, and emits them once, at its end."""
     shared = corpus.sparkSession.sparkContext.broadcast(queries.combine_chunks())
+    # The queries are prepared again for every slice of the corpus, so a slice should outweigh them.
+    slice_bytes = max(SLICE_BYTES, 2 * queries.nbytes)
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, best = VectorBlock.of(shared.value["vector"].combine_chunks()), None
-        for block in filter(len, batches):
+        for block in in_slices(batches, slice_bytes):
             block = block.sort_by("id")
             query_rows, rows, scores = best_matches(asked, VectorBlock.of(block["vector"]), matcher.k, matcher.cosine)
             found = query_rows, block["id"].to_numpy(zero_copy_only=False)[rows], scores
